@@ -1,0 +1,23 @@
+"""Small helpers for shaping a DataFrame's columns."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however often later steps use them.
+
+    Spark copies a column's expression into every filter on it, which would parse a JSON or CSV text again
+    for each field that is tested. The output of a generator is not copied in this way.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def lower_case_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def with_prefix(rows: DataFrame, prefix: str) -> DataFrame:
+    """Rename every column to ``<prefix>_<name>``, to join one table to both ends of a flight."""
+    return rows.toDF(*(f"{prefix}_{name}" for name in rows.columns))
