@@ -7,7 +7,7 @@ from blocktime.functions.clock import is_clock
 from blocktime.functions.geo import great_circle_miles
 from blocktime.functions.instants import DAY, MINUTE, seconds_between
 from blocktime.functions.predicates import all_present, is_finite
-from blocktime.operators.columns import with_costly_columns, with_prefix
+from blocktime.operators.columns import one_row_each, with_costly_columns, with_prefix
 from blocktime.operators.correction import REJECT_REASONS, accepted_flights, flight_columns, with_corrected_times
 from blocktime.schemas import CLOCKS, EVENT_TIME_COLUMNS, FLIGHT_KEY, RAW_FLIGHT
 
@@ -22,13 +22,13 @@ def column_profile(table: DataFrame) -> DataFrame:
     those counts, so a clock is tested once per distinct value.
     """
 
-    def cell(position: int, name: str) -> Column:
+    def cell(position: int, name: str) -> dict[str, Column]:
         # Adding zero turns -0.0 into 0.0, so that equal numbers have equal texts.
         value = F.col(name) + 0.0 if RAW_FLIGHT[name] == "double" else F.col(name)
-        return F.struct(F.lit(position).alias("position"), value.cast("string").alias("value"))
+        return {"position": F.lit(position), "value": value.cast("string")}
 
-    cells = F.array(*(cell(position, name) for position, name in enumerate(RAW_FLIGHT)))
-    counted = flight_columns(table).select(F.inline(cells)).groupBy("position", "value").count()
+    cells = one_row_each(*(cell(position, name) for position, name in enumerate(RAW_FLIGHT)))
+    counted = flight_columns(table).select(cells).groupBy("position", "value").count()
     every_column = table.sparkSession.range(len(RAW_FLIGHT)).select(F.col("id").cast("int").alias("position"))
     value, name = F.col("value"), F.col("column_name")
     texts = [column for column, kind in RAW_FLIGHT.items() if kind == "string"]

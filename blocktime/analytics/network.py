@@ -9,7 +9,7 @@ from blocktime.analytics.reports import completed_with
 from blocktime.functions.instants import MINUTE, add_seconds
 from blocktime.functions.predicates import is_completed, is_finite
 from blocktime.operators.graphs import connected_components, random_walk_shares, shortest_paths
-from blocktime.runtime import checkpointed, measure
+from blocktime.runtime import checkpointed, loop_settings, measure
 from blocktime.schemas import ARRIVED
 
 MINUTES_TO_CONNECT = 45
@@ -68,22 +68,17 @@ def earliest_arrivals(events: DataFrame, start: Column) -> DataFrame:
     flown = events.where((F.col("event_type") == ARRIVED) & is_completed() & (F.col("dep_time") < F.col("arr_time")))
     busiest = flown.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
     hub = F.lit(busiest.origin if busiest else None).cast("string")
-    legs = checkpointed(
-        flown.where((F.col("dep_time") >= start) & (F.col("dest") != hub))
-        .groupBy("origin", "dest", "dep_time")
-        .agg(F.min("arr_time").alias("arr_time"))
-    )
-    boarded, best = legs.where(F.col("origin") == hub), None
-    for taken in count(1):
-        arrivals = boarded.groupBy("dest").agg(F.min("arr_time").alias("arrival_time"), F.lit(taken).alias("legs"))
-        best = checkpointed(
-            (arrivals if best is None else best.union(arrivals))
-            .groupBy("dest")
-            .agg(F.min(F.struct("arrival_time", "legs")).alias("earliest"))
-            .select("dest", "earliest.*")
-        )
-        ready = add_seconds("arrival_time", MINUTES_TO_CONNECT * MINUTE).alias("ready")
-        sooner = measure(best.where(F.col("legs") == taken).select(F.col("dest").alias("origin"), ready))
-        if sooner.count == 0:
-            return best.select(F.col("dest").alias("airport"), hub.alias("hub"), "arrival_time", "legs")
-        boarded = legs.join(sooner.for_join(), "origin").where(F.col("dep_time") >= F.col("ready"))
+    onward = flown.where((F.col("dep_time") >= start) & (F.col("dest") != hub))
+    legs = measure(checkpointed(onward.groupBy("origin", "dest", "dep_time").agg(F.min("arr_time").alias("arr_time"))))
+    ready = add_seconds("arr_time", MINUTES_TO_CONNECT * MINUTE).alias("ready")
+    boarded, best = legs.rows.where(F.col("origin") == hub), None
+    with loop_settings(events.sparkSession, legs.count):
+        for taken in count(1):
+            arrivals = boarded.groupBy("dest").agg(F.min("arr_time").alias("arr_time"), F.lit(taken).alias("legs"))
+            known = arrivals if best is None else best.union(arrivals)
+            earliest = known.groupBy("dest").agg(F.min(F.struct("arr_time", "legs")).alias("journey"))
+            best = checkpointed(earliest.select("dest", "journey.*"))
+            sooner = measure(best.where(F.col("legs") == taken).select(F.col("dest").alias("origin"), ready))
+            if sooner.count == 0:
+                return best.select("dest", hub, "arr_time", "legs").toDF("airport", "hub", "arrival_time", "legs")
+            boarded = legs.rows.join(sooner.for_join(), "origin").where(F.col("dep_time") >= F.col("ready"))

@@ -5,12 +5,13 @@ averages are then taken over those totals, whose number depends on the network a
 how many flights a busy airport has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import clock_instant, is_clock
 from blocktime.functions.instants import floor_div, utc_date, utc_hour
 from blocktime.functions.predicates import LATE_MINUTES, all_present, is_completed, is_late, share
+from blocktime.operators.columns import one_row_each
 from blocktime.operators.running import exact_percentile, running_sum, with_cumulative_counts, with_earlier
 
 
@@ -21,16 +22,13 @@ def completed_with(flights: DataFrame, *columns: str) -> DataFrame:
 
 def airport_daily_delays(flights: DataFrame) -> DataFrame:
     """Departures, arrivals and mean delays per airport and date, with a seven-day mean departure delay."""
-    ends = F.array(
-        F.struct(F.col("origin").alias("airport"), F.lit(True).alias("leaving")),
-        F.struct(F.col("dest").alias("airport"), F.lit(False).alias("leaving")),
-    )
+    ends = one_row_each(*({"airport": F.col(side), "leaving": F.lit(side == "origin")} for side in ("origin", "dest")))
     leaving = F.col("leaving")
     dep_delay = F.when(leaving, F.col("dep_delay").cast("double"))
     week = Window.partitionBy("airport").orderBy(F.unix_date("fl_date")).rangeBetween(-6, 0)
     return (
         completed_with(flights, "fl_date")
-        .select("fl_date", "dep_delay", "arr_delay", F.inline(ends))
+        .select("fl_date", "dep_delay", "arr_delay", ends)
         .where(all_present("airport"))
         .groupBy("airport", "fl_date")
         .agg(
@@ -186,7 +184,7 @@ def ontime_by_departure_delay(flights: DataFrame) -> DataFrame:
 def disrupted_airport_days(flights: DataFrame) -> DataFrame:
     """The days on which an origin's delay was far above its median, measured in its median deviation."""
 
-    def median_of_origin(value: str):
+    def median_of_origin(value: str) -> Column:
         return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value}) OVER (PARTITION BY origin)")
 
     excess = F.col("day_delay") - F.col("usual_delay")

@@ -13,7 +13,7 @@ from blocktime.functions.instants import (
     utc_date,
 )
 from blocktime.functions.predicates import all_present, is_completed
-from blocktime.operators.columns import with_prefix
+from blocktime.operators.columns import one_row_each, with_prefix
 from blocktime.operators.delays import SLIDE_SECONDS, WINDOW_SECONDS, delay_windows, gate_events
 from blocktime.operators.running import running_sum, with_earlier
 from blocktime.runtime import as_lookup
@@ -66,12 +66,7 @@ def departures_in_context(events: DataFrame) -> DataFrame:
 
 def _start_and_end(start: Column, end: Column) -> Column:
     """Two rows for an interval: at ``moment`` the number of open intervals changes by ``change``."""
-    return F.inline(
-        F.array(
-            F.struct(start.alias("moment"), F.lit(1).alias("change")),
-            F.struct(end.alias("moment"), F.lit(-1).alias("change")),
-        )
-    )
+    return one_row_each({"moment": start, "change": F.lit(1)}, {"moment": end, "change": F.lit(-1)})
 
 
 def inbound_airborne(events: DataFrame) -> DataFrame:

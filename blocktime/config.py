@@ -58,6 +58,8 @@ class StreamOptions:
         heartbeat: Let the wall clock stand in for the clock of the bus, so that windows close within
             ``idle_timeout`` even if every channel is silent. Only for a bus that carries live traffic.
         strict: Fail on input that would otherwise be quarantined or skipped.
+        parsing_tasks: Shuffle each micro-batch into this many tasks before its payloads are parsed. Worth it
+            only if the bus delivers fewer files or partitions at a time than there are cores.
     """
 
     checkpoint: str
@@ -67,6 +69,7 @@ class StreamOptions:
     idle_timeout: timedelta | None = None
     heartbeat: bool = False
     strict: bool = False
+    parsing_tasks: int | None = None
 
     def __post_init__(self) -> None:
         if not self.checkpoint:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import DAY, HOUR, MINUTE, add_seconds
+from blocktime.functions.instants import DAY, add_seconds
 
 
 def is_clock(reading: Column | str) -> Column:
@@ -11,15 +11,16 @@ def is_clock(reading: Column | str) -> Column:
     return F.coalesce(F.rlike(reading, F.lit(r"\A[0-9]{4}\z")), F.lit(False))
 
 
-def clock_instant(date: Column | str, reading: Column | str, utc_offset: Column | int = 0) -> Column:
+def clock_instant(date: str, reading: str, utc_offset: Column | int = 0) -> Column:
     """The instant at which a clock that is ``utc_offset`` seconds ahead of UTC shows ``reading``.
 
     The reading is a duration from the midnight that starts ``date``, so ``2400`` is the next midnight.
     The result is null if the reading is no clock or the offset is null.
     """
-    hours, minutes = (F.substring(reading, start, 2).cast("int") for start in (1, 3))
-    midnight = F.unix_date(date).cast("bigint") * DAY - utc_offset
-    return F.when(is_clock(reading), F.timestamp_seconds(midnight + hours * HOUR + minutes * MINUTE))
+    hhmm = F.when(is_clock(reading), F.col(reading).cast("int"))
+    # 3600 HH + 60 MM, from the one number 100 HH + MM.
+    since_midnight = hhmm * 36 + hhmm % 100 * 24
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * DAY - utc_offset + since_midnight)
 
 
 def roll_overnight(instant: Column, departure: Column) -> Column:

@@ -14,7 +14,7 @@ _ZONE = r"( ?(UTC|GMT|Z|[+-][0-9]{2}:[0-9]{2}))"
 
 
 def floor_div(number: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards minus infinity."""
     divisor = F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, divisor), divisor)
 
@@ -49,19 +49,27 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(floor_div(F.unix_seconds(instant), HOUR), F.lit(24)).cast("int")
 
 
-def _format_utc(instant: Column | str, pattern: str) -> Column:
-    since_epoch = F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)
-    return F.date_format(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, pattern)
-
+def format_instant(instant: Column | str, quote: str = "") -> Column:
+    """The form used in JSON, ``2015-05-01 13:05:00``. Fractions of a second are dropped.
 
-def format_instant(instant: Column | str) -> Column:
-    """The form used in JSON, ``2015-05-01 13:05:00``. Fractions of a second are dropped."""
-    return _format_utc(instant, "yyyy-MM-dd HH:mm:ss")
+    ``date_format`` is faster, but works in the session's zone. The optimizer keeps only one branch.
+    """
+    since_epoch = F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)
+    zoneless = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.when(
+        F.expr("current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')"),
+        F.date_format(instant, f"{quote}yyyy-MM-dd HH:mm:ss{quote}"),
+    ).otherwise(F.concat(F.lit(quote), zoneless.cast("string"), F.lit(quote)))
 
 
 def format_rfc3339(instant: Column | str) -> Column:
     """The form used on message envelopes, ``2015-05-01T13:05:00+00:00``."""
-    return _format_utc(instant, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    return F.concat(F.replace(format_instant(instant), F.lit(" "), F.lit("T")), F.lit("+00:00"))
+
+
+def is_datetime(text: Column | str, pattern: str = "yyyy-M-d H:m:s") -> Column:
+    """True if the text is a real date and time in the given pattern, false otherwise and for null."""
+    return F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
 
 
 def parse_date(text: Column) -> Column:

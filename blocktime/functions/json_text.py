@@ -28,13 +28,12 @@ def json_value(value: Column, kind: str) -> Column:
     A missing time is ``""``, as consumers of the feed expect. Every other null is ``null``, and so are
     the numbers that JSON cannot express.
     """
-    quote = F.lit('"')
     if kind == "timestamp":
-        return F.coalesce(F.concat(quote, format_instant(value), quote), F.lit('""'))
+        return F.coalesce(format_instant(value, quote='"'), F.lit('""'))
     if kind == "string":
         return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
     if kind == "date":
-        text = F.concat(quote, value.cast("string"), quote)
+        text = F.concat(F.lit('"'), value.cast("string"), F.lit('"'))
     else:
         text = _plain_number(value) if kind == "double" else value.cast("string")
     return F.coalesce(text, F.lit("null"))

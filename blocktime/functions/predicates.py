@@ -1,8 +1,5 @@
 """Conditions on flights and events that many jobs must agree on."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ def is_late(delay: str) -> Column:
 
 
 def all_present(*names: str) -> Column:
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def is_finite(number: Column | str) -> Column:

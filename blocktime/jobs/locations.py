@@ -1,12 +1,16 @@
 """Getting the airports' positions and zones: from the master file, or from a ready-made location CSV."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.config import JobConfig
 from blocktime.errors import JobSetupError
 from blocktime.operators.airports import DEFAULT_COUNTRY, airport_locations, parse_locations
+from blocktime.operators.zone_rules import zone_offset_periods
 from blocktime.operators.zones import ZoneLookup
 from blocktime.sources.files import read_lines, write_locations
+from blocktime.sources.tables import replace_rows
 
 
 def extract_locations(
@@ -22,6 +26,18 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return parse_locations(read_lines(spark, path))
 
 
+def build_zone_offsets(spark: SparkSession, config: JobConfig, first_year: int, last_year: int) -> None:
+    """Replace the offsets table for the zones of the job's location CSV or, without one, of its polygons."""
+    if first_year > last_year:
+        raise JobSetupError(f"the first year, {first_year}, is after the last, {last_year}")
+    if config.location_csv:
+        zones = read_locations(spark, config.location_csv).withColumnRenamed("timezone", "zone_name")
+    else:
+        zones = spark.table(config.tables.zone_polygons)
+    periods = zone_offset_periods(zones, date(first_year, 1, 1), date(last_year + 1, 1, 1))
+    replace_rows(periods, config.tables.zone_offsets)
+
+
 def load_zones(spark: SparkSession, config: JobConfig) -> ZoneLookup:
     """The lookup that a correction needs, from whichever airport file the job names."""
     if bool(config.airport_master) == bool(config.location_csv):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
+from blocktime.operators.columns import one_row_each
 from blocktime.runtime import checkpointed
 
 FACTOR_COLUMNS = {"carrier": "unique_carrier", "origin": "origin", "dest": "dest"}
@@ -33,9 +34,9 @@ def delay_effects(flights: DataFrame) -> DataFrame:
         .groupBy(*FACTOR_COLUMNS.values())
         .agg(F.count("*").alias("flights"), F.sum(F.col("arr_delay").cast("double")).alias("minutes"))
     )
-    roles = (F.struct(F.lit(factor).alias("factor"), F.col(name).alias("code")) for factor, name in FACTOR_COLUMNS.items())
+    roles = ({"factor": F.lit(factor), "code": F.col(name)} for factor, name in FACTOR_COLUMNS.items())
     levels = checkpointed(
-        cells.select("flights", "minutes", F.inline(F.array(*roles)))
+        cells.select("flights", "minutes", one_row_each(*roles))
         .groupBy("factor", "code")
         .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
     ).withColumn("terms", F.array(_term(F.col("factor"), "code")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.analytics.reports import completed_with
 from blocktime.functions.clock import is_clock
 from blocktime.functions.predicates import is_late
+from blocktime.operators.columns import one_row_each
 from blocktime.operators.running import running_sum, with_earlier
 from blocktime.runtime import checkpointed, measure
 from blocktime.schemas import FLIGHT_KEY
@@ -43,9 +44,9 @@ class DelayRiskModel:
 
     @classmethod
     def fit(cls, departures: DataFrame) -> "DelayRiskModel":
-        levels = (F.struct(F.lit(name).alias("factor"), value.alias("level")) for name, value in _risk_factors().items())
+        levels = ({"factor": F.lit(name), "level": value} for name, value in _risk_factors().items())
         tallies = checkpointed(
-            departures.select("late", F.inline(F.array(*levels)))
+            departures.select("late", one_row_each(*levels))
             .groupBy("factor", "level")
             .agg(F.count_if("late").alias("left_late"), F.count_if(~F.col("late")).alias("left_in_time"))
         )

@@ -1,17 +1,32 @@
 """Small helpers for shaping a DataFrame's columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def one_row_each(*records: Mapping[str, Column]) -> Column:
+    """A generator that turns every input row into one row per record, with the records' keys as columns."""
+    structs = (F.struct(*(value.alias(name) for name, value in record.items())) for record in records)
+    return F.inline(F.array(*structs))
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however often later steps use them.
 
     Spark copies a column's expression into every filter on it, which would parse a JSON or CSV text again
     for each field that is tested. The output of a generator is not copied in this way.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", one_row_each(columns))
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """Keep Spark from fusing the steps before and after into one method, too long for the JVM to compile.
+
+    Asking for more partitions than there are moves no data, but ends the fused stage.
+    """
+    return rows.coalesce(2**31 - 1)
 
 
 def lower_case_names(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ summer it runs an hour ahead of true UTC wherever clocks change. :func:`daylight
 true UTC for use beside other data.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,17 +52,21 @@ def _lacks_offsets(side: str) -> Column:
     return all_present(f"{side}_zone") & F.col(f"{side}_utc_offset").isNull() & (first | second | third)
 
 
+@cache
+def _reject_reason() -> Column:
+    return (
+        F.when(~F.col("valid"), INVALID)
+        .when(~(F.col("origin_known") & F.col("dest_known")), UNKNOWN_AIRPORT)
+        .when(_lacks_offsets("origin") | _lacks_offsets("dest"), UNKNOWN_ZONE)
+    )
+
+
 def assess_flights(table: DataFrame, zones: ZoneLookup) -> DataFrame:
     """Every flight once, with the zone and offsets of both airports and the ``reason`` to drop it, if any."""
     flights = validate_flights(table)
     for side in CLOCKS_BY_SIDE:
         flights = zones.with_offsets(flights, side)
-    reason = (
-        F.when(~F.col("valid"), INVALID)
-        .when(~(F.col("origin_known") & F.col("dest_known")), UNKNOWN_AIRPORT)
-        .when(_lacks_offsets("origin") | _lacks_offsets("dest"), UNKNOWN_ZONE)
-    )
-    return flights.withColumn("reason", reason)
+    return flights.withColumn("reason", _reject_reason())
 
 
 def accepted_flights(assessed: DataFrame) -> DataFrame:
@@ -72,29 +78,35 @@ def rejected_flights(assessed: DataFrame) -> DataFrame:
     return assessed.where(all_present("reason")).select(*RAW_FLIGHT, "reason")
 
 
-def with_corrected_times(assessed: DataFrame) -> DataFrame:
-    """Turn the six clocks into instants, and add the two offsets that were applied.
-
-    A clock that is not four digits, or whose airport has no zone, becomes null. All six are read against
-    the date of the scheduled departure, so those that then precede the actual departure move to the next
-    day. A side's offset is reported only if the aircraft used its runway there, and is 0 otherwise.
-    """
-    instants = {
+@cache
+def _same_day_instants() -> dict[str, Column]:
+    return {
         name: clock_instant("fl_date", name, standard_offset(side))
         for side, names in CLOCKS_BY_SIDE.items()
         for name in names
     }
 
+
+@cache
+def _repairs_and_offsets() -> dict[str, Column]:
     def applied_offset(side: str, runway_time: str) -> Column:
         return F.when(all_present(runway_time), standard_offset(side)).otherwise(0).cast("double")
 
-    return assessed.withColumns(instants).withColumns(
-        {
-            **{name: roll_overnight(F.col(name), F.col("dep_time")) for name in _TIMES_AFTER_DEPARTURE},
-            "dep_airport_tzoffset": applied_offset("origin", "wheels_off"),
-            "arr_airport_tzoffset": applied_offset("dest", "wheels_on"),
-        }
-    )
+    return {
+        **{name: roll_overnight(F.col(name), F.col("dep_time")) for name in _TIMES_AFTER_DEPARTURE},
+        "dep_airport_tzoffset": applied_offset("origin", "wheels_off"),
+        "arr_airport_tzoffset": applied_offset("dest", "wheels_on"),
+    }
+
+
+def with_corrected_times(assessed: DataFrame) -> DataFrame:
+    """Turn the six clocks into instants, and add the two offsets that were applied.
+
+    A clock that is not four digits, or whose airport has no zone, becomes null. All six are read against
+    the date of the scheduled departure, so those that then precede the actual departure move to the next
+    day. A side's offset is reported only if the aircraft used its runway there, and is 0 otherwise.
+    """
+    return assessed.withColumns(_same_day_instants()).withColumns(_repairs_and_offsets())
 
 
 def corrected_flights(assessed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ airport is, it sends one row per slice and task into the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import HOUR, MINUTE, floor_time
+from blocktime.functions.instants import DAY, HOUR, MINUTE, floor_div, floor_time
 from blocktime.functions.predicates import is_completed
 from blocktime.schemas import ARRIVED, DELAY_TOTALS, DEPARTED, GATE_EVENT_TYPES
 
@@ -71,16 +71,25 @@ def statistics() -> list[Column]:
     ]
 
 
-def window_statistics(totals: DataFrame) -> DataFrame:
-    """Rows of the delay table, from totals per ``airport`` and ``window``."""
-    return totals.select("airport", F.col("window.start").alias("window_start"), *statistics())
-
-
 def delay_windows(events: DataFrame, time_column: str = "event_time") -> DataFrame:
-    """One row of statistics per ``airport`` and non-empty window, for a batch of events."""
-    return window_statistics(
-        events.groupBy("airport", floor_time(time_column, SLIDE_SECONDS).alias("slice_start"))
+    """One row of statistics per ``airport`` and non-empty window, for a batch of events.
+
+    Slices are sent to the one or two days on which their windows start, and are copied into the windows
+    only there, so the twelve copies are never shuffled.
+    """
+    last_start, day = F.col("slice_start"), F.col("day")
+    first_start = last_start - (WINDOW_SECONDS - SLIDE_SECONDS)
+    days = F.sequence(floor_div(first_start, DAY), floor_div(last_start, DAY))
+    starts_on_day = F.sequence(
+        F.greatest(first_start, day * DAY), F.least(last_start, (day + 1) * DAY - SLIDE_SECONDS), F.lit(SLIDE_SECONDS)
+    )
+    return (
+        events.groupBy("airport", F.unix_seconds(floor_time(time_column, SLIDE_SECONDS)).alias("slice_start"))
         .agg(*totals_of_events())
-        .groupBy("airport", sliding_window("slice_start"))
+        .withColumn("day", F.explode(days))
+        .repartition("airport", "day")
+        .withColumn("start", F.explode(starts_on_day))
+        .groupBy("airport", "day", "start")
         .agg(*totals_of_totals())
+        .select("airport", F.timestamp_seconds("start").alias("window_start"), *statistics())
     )

@@ -1,6 +1,7 @@
 """Events: what happened to a flight, told with only what was known at the time."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from blocktime.functions.instants import format_rfc3339, utc_date
 from blocktime.functions.json_text import json_object, json_value
 from blocktime.functions.predicates import all_present, is_completed
+from blocktime.operators.columns import compiled_apart, one_row_each
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS, EVENT_TYPES, UNKNOWN_AT_EVENT
 
 
+@cache
 def _json_fields() -> dict[str, Column]:
     return {name: json_value(F.col(name), kind) for name, kind in CORRECTED_FLIGHT.items()}
 
 
 def flight_json_lines(corrected: DataFrame) -> DataFrame:
     """Each corrected flight as one JSON object with all of its fields, in the column ``json_line``."""
-    return corrected.select(json_object(_json_fields()).alias("json_line"))
+    return compiled_apart(corrected).select(json_object(_json_fields()).alias("json_line"))
 
 
+@cache
 def _payload(event_type: str) -> Column:
     carried = (name for name in CORRECTED_FLIGHT if name not in UNKNOWN_AT_EVENT[event_type])
     return json_object(
@@ -31,6 +35,7 @@ def _payload(event_type: str) -> Column:
     )
 
 
+@cache
 def _if_known(name: str) -> Column:
     too_early = [event_type for event_type, unknown in UNKNOWN_AT_EVENT.items() if name in unknown]
     if not too_early:
@@ -53,10 +58,10 @@ def flight_events(
             event["event_data"] = _payload(event_type)
         candidates.append(event)
     if with_payload:
-        corrected = corrected.withColumns({f"json_{name}": text for name, text in _json_fields().items()})
-    events = F.array(*(F.struct(*(value.alias(name) for name, value in event.items())) for event in candidates))
+        rendered = {f"json_{name}": text for name, text in _json_fields().items()}
+        corrected = compiled_apart(corrected).withColumns(rendered)
     return (
-        corrected.select(*CORRECTED_FLIGHT, F.inline(events))
+        corrected.select(*CORRECTED_FLIGHT, one_row_each(*candidates))
         .where(all_present("event_time"))
         .select(*map(_if_known, CORRECTED_FLIGHT), *candidates[0])
     )

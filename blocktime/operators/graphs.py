@@ -4,59 +4,74 @@ Each runs until its result no longer changes, never for a set number of steps, a
 a reliable checkpoint as it goes.
 """
 
+import operator
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.runtime import checkpointed, measure
+from blocktime.operators.columns import one_row_each
+from blocktime.runtime import checkpointed, loop_settings, measure
 
-_STEPS_PER_CHECKPOINT = 8
+_WALK_STEPS = 8
 
 
-def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def _walk_links(edges: DataFrame) -> DataFrame:
+    """The ``chance`` of each edge; and a link that ``stays`` at each node, never taken, to keep it in view."""
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    chance = (F.col("weight") / F.col("outflow")).alias("chance")
+    moves = edges.join(outflow, "source").select("source", "target", chance, F.lit(False).alias("stays"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+
+
+def _steadiest_mix(products: Sequence[float]) -> list[float]:
+    """Weights that sum to 1 and make the steps' changes cancel best, from the changes' inner products."""
+    gram = np.reshape(products, (_WALK_STEPS, _WALK_STEPS)) / products[0]
+    weights = np.linalg.solve(gram + 1e-14 * np.trace(gram) * np.eye(_WALK_STEPS), np.ones(_WALK_STEPS))
+    return (weights / weights.sum()).tolist()
+
+
+def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank: the long-run ``share`` of each ``node``, for distinct edges ``source, target, weight``.
 
     With probability ``damping`` the walk follows an edge in proportion to its weight. Otherwise, and from a
-    node without edges, it jumps to any node. Jumps bring every node the same amount, so the shares solve
-    ``rank = jump + damping * inflow`` for any constant ``jump``, up to scale. That spares each step a
-    global sum. The shares' errors add up to at most ``tolerance``.
+    node without edges, it jumps to any node. Jumps bring every node the same amount, so up to scale the
+    shares solve ``rank = 1 + damping * inflow``, and a step needs no global sum. The shares' errors add up
+    to at most ``tolerance``. ``edges`` are read three times, so they should be checkpointed.
+
+    Between hubs and spokes the ranks swing back and forth for a long time. After every few steps the walk
+    therefore goes on from the mix of them that changes least (reduced rank extrapolation), for as long as
+    that does better than plain steps are sure to.
     """
-    edges = checkpointed(edges)
-    ends = F.array(
-        F.struct(F.col("source"), F.col("weight")),
-        F.struct(F.col("target").alias("source"), (F.col("weight") * 0).alias("weight")),
-    )
-    nodes = edges.select(F.inline(ends)).groupBy("source").agg(F.sum("weight").alias("outflow"))
-    moves = edges.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("outflow")).alias("chance"))
-    # A link from each node to itself, never taken, keeps nodes without inflow in the result.
-    stays = nodes.select(
-        "source", F.col("source").alias("target"), F.lit(0.0).alias("chance"), (F.col("outflow") == 0).alias("dead_end")
+    links = measure(checkpointed(_walk_links(edges)))
+    ranks = [F.col(f"rank_{step}") for step in range(_WALK_STEPS + 1)]
+    kept = [F.max(F.when(F.col("stays"), rank)).alias(f"rank_{step}") for step, rank in enumerate(ranks)]
+    moved = [(1 + damping * F.sum(F.col("chance") * rank)).alias(f"rank_{step}") for step, rank in enumerate(ranks, 1)]
+    changes = [after - before for before, after in pairwise(ranks)]
+    progress = (
+        F.sum(ranks[-1]),
+        F.sum(F.abs(changes[-1])),
+        F.array(*(F.sum(first * second) for first in changes for second in changes)),
     )
-    links = measure(checkpointed(stays.unionByName(moves, allowMissingColumns=True)))
-    is_stay = F.col("dead_end").isNotNull()
-    ranks = links.rows.where(is_stay).select("source", F.lit(1.0).alias("rank"))
-    jump, total, error = 1 - damping, 1.0, float("inf") if links.count else 0.0
-    while error > tolerance:
-        step = (
-            (jump + damping * F.sum(F.col("chance") * F.col("rank"))).alias("rank"),
-            F.max(F.when(is_stay, F.col("rank"))).alias("before"),
-            F.max("dead_end").alias("dead_end"),
-        )
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            inflow = ranks.select("source", "rank").join(links.for_join(), "source")
-            ranks = inflow.groupBy(F.col("target").alias("source")).agg(*step)
-        ranks = checkpointed(ranks)
-        count, total, stuck, change = ranks.agg(
-            F.count("*"),
-            F.sum("rank"),
-            F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
-            F.sum(F.abs(F.col("rank") - F.col("before"))),
-        ).first()
-        error = 2 * damping / (1 - damping) * change / total
-        # The jump that keeps the total where it is; with any other, the total would settle only slowly.
-        jump = ((1 - damping) * total + damping * stuck) / count
-    return ranks.select(F.col("source").alias("node"), (F.col("rank") / total).alias("share"))
+
+    start = links.rows.where("stays").select("source", F.lit(1.0).alias("rank_0"))
+    last_change, extrapolating = float("inf"), True
+    with loop_settings(edges.sparkSession, links.count):
+        while True:
+            walk = start
+            for step in range(_WALK_STEPS):
+                arrivals = walk.join(links.for_join(), "source").groupBy(F.col("target").alias("source"))
+                walk = arrivals.agg(*kept[: step + 1], moved[step])
+            walk = checkpointed(walk)
+            total, change, products = walk.agg(*progress).first()
+            if not total or 2 * damping / (1 - damping) * change / total <= tolerance:
+                return walk.select(F.col("source").alias("node"), (ranks[-1] / F.lit(total)).alias("share"))
+            extrapolating &= change < last_change * damping**_WALK_STEPS
+            mix = sum(map(operator.mul, ranks[1:], _steadiest_mix(products))) if extrapolating else ranks[-1]
+            start, last_change = walk.select("source", F.greatest(mix, F.lit(1.0)).alias("rank_0")), change
 
 
 def _with_least_neighbour(pairs: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -75,8 +90,7 @@ def _with_least_neighbour(pairs: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 
 def _both_ways(first: Column, second: Column) -> Column:
-    pairs = ((first, second), (second, first))
-    return F.inline(F.array(*(F.struct(one.alias("node"), other.alias("neighbour")) for one, other in pairs)))
+    return one_row_each({"node": first, "neighbour": second}, {"node": second, "neighbour": first})
 
 
 def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -87,47 +101,50 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     Beyond", 2014), so even a long chain takes only a logarithmic number of passes.
     """
     node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-    pairs = edges.select(*graph, _both_ways(F.col("source"), F.col("target")))
-    while True:
-        adjacent = checkpointed(_with_least_neighbour(pairs, graph))
-        if adjacent.where((least < node) & (neighbour != least) & (neighbour != node)).isEmpty():
-            return adjacent.select(*graph, node, least.alias("component")).distinct()
-        larger = adjacent.where(neighbour >= node).select(*graph, neighbour.alias("node"), least.alias("neighbour"))
-        moved = F.when(neighbour == least, node).otherwise(neighbour)
-        pairs = _with_least_neighbour(larger, graph).select(*graph, _both_ways(moved, least))
+    given = measure(checkpointed(edges))
+    pairs = given.rows.select(*graph, _both_ways(F.col("source"), F.col("target")))
+    with loop_settings(edges.sparkSession, 2 * given.count):
+        while True:
+            adjacent = checkpointed(_with_least_neighbour(pairs, graph))
+            if adjacent.where((least < node) & (neighbour != least) & (neighbour != node)).isEmpty():
+                return adjacent.select(*graph, node, least.alias("component")).distinct()
+            larger = adjacent.where(neighbour >= node)
+            large_star = larger.select(*graph, neighbour.alias("node"), least.alias("neighbour"))
+            small_star = _both_ways(F.when(neighbour == least, node).otherwise(neighbour), least)
+            pairs = _with_least_neighbour(large_star, graph).select(*graph, small_star)
+
+
+def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """The best paths after those that were just ``improved`` have been extended by one edge."""
+    longer = (
+        paths.where("improved")
+        .join(onward, "target")
+        .where(F.col("source") != F.col("next"))
+        .selectExpr("source", "next AS target", "length + further AS length", "hops + 1 AS hops")
+    )
+    return (
+        paths.withColumn("known", F.col("length"))
+        .unionByName(longer, allowMissingColumns=True)
+        .groupBy("source", "target")
+        .agg(
+            F.min("length").alias("length"),
+            F.min("hops").alias("hops"),
+            (~F.min("known").eqNullSafe(F.min("length"))).alias("improved"),
+        )
+    )
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` and the least ``length`` from every ``source`` to every other reachable ``target``.
 
-    ``edges`` are distinct rows ``source, target, length`` with positive lengths. Each pass extends, by one
-    edge, only the paths that the pass before it improved.
+    ``edges`` are distinct rows ``source, target, length`` with positive lengths. Each pass extends only the
+    paths that the pass before it improved, and its candidates are reduced to the best before the shuffle.
     """
     direct = measure(checkpointed(edges))
-    onward = direct.for_join().select(
-        F.col("source").alias("target"), F.col("target").alias("next"), F.col("length").alias("further")
-    )
-    paths = direct.rows.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-    while not paths.where("improved").isEmpty():
-        longer = (
-            paths.where("improved")
-            .join(onward, "target")
-            .where(F.col("source") != F.col("next"))
-            .select(
-                "source",
-                F.col("next").alias("target"),
-                (F.col("length") + F.col("further")).alias("length"),
-                (F.col("hops") + 1).alias("hops"),
-            )
-        )
-        paths = checkpointed(
-            paths.withColumn("known", F.col("length"))
-            .unionByName(longer, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(
-                F.min("length").alias("length"),
-                F.min("hops").alias("hops"),
-                (~F.min("known").eqNullSafe(F.min("length"))).alias("improved"),
-            )
-        )
+    onward = direct.for_join().selectExpr("source AS target", "target AS next", "length AS further")
+    (sources,) = direct.rows.agg(F.count_distinct("source")).first()
+    with loop_settings(edges.sparkSession, sources * direct.count):
+        paths = direct.rows.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
+        while not paths.where("improved").isEmpty():
+            paths = checkpointed(_extended(paths, onward))
     return paths.select("source", "target", "hops", "length")

@@ -17,7 +17,7 @@ from blocktime.jobs.reload import DateRange, reload_dates
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.plans.dataset import Workspace
 from blocktime.runtime import JOB_SETTINGS, session_settings, spread
-from blocktime.schemas import EVENT_TIME_COLUMNS
+from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
 from blocktime.sources.files import read_lines
@@ -34,9 +34,7 @@ RELOADS = (
 
 def correction_config(work: Workspace, **more_tables: layouts.Layout) -> JobConfig:
     """The correction job's parameters for a workspace, with its target tables created."""
-    tables = work.tables(
-        corrected=layouts.CORRECTED, events=layouts.EVENTS, rejected_flights=layouts.REJECTED_FLIGHTS, **more_tables
-    )
+    tables = work.tables(**layouts.LOADED_WHOLE, **more_tables)
     return JobConfig(Mode.BATCH, tables, airport_master=work.text_file("airport_lines"), json_export=work.path("json"))
 
 
@@ -96,15 +94,11 @@ def batch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_date_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three overlapping date ranges in turn, and return the corrected table with each row's load."""
     work = Workspace(spark, data_dir)
-    tables = work.tables(
-        corrected=layouts.RELOADABLE_CORRECTED,
-        events=layouts.RELOADABLE_EVENTS,
-        rejected_flights=layouts.RELOADABLE_REJECTED_FLIGHTS,
-    )
+    tables = work.tables(**layouts.LOADED_BY_DATE)
     zones = work.data.zones()
     for load_no, dates in enumerate(RELOADS, start=1):
         reload_dates(spark, tables, zones, dates, load_no)
-    return work.rows(tables.corrected).select(*layouts.RELOADABLE_CORRECTED.columns)
+    return work.rows(tables.corrected).select(*CORRECTED_FLIGHT, "load_no")
 
 
 def event_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +160,7 @@ def flight_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_json_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the delivered files against the location CSV, and return the corrected table."""
     work = Workspace(spark, data_dir)
-    tables = work.tables(
-        corrected=layouts.CORRECTED,
-        events=layouts.EVENTS,
-        rejected_flights=layouts.REJECTED_FLIGHTS,
-        rejected_lines=layouts.REJECTED_LINES,
-    )
+    tables = work.tables(**layouts.LOADED_WHOLE)
     zones = locations.load_zones(spark, JobConfig(tables=tables, location_csv=work.text_file("location_lines")))
     deliveries.correct_flight_files(spark, work.delivery_folder(), zones, tables)
     return work.rows(tables.corrected)

@@ -30,7 +30,8 @@ TABLES = {
     "zone_offsets": schemas.ZONE_OFFSET,
 }
 
-_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+# About 50,000 recorded messages; a task with fewer spends most of its time on starting and committing.
+_BYTES_PER_TASK = 2 * 1024 * 1024
 
 
 class Dataset:
@@ -113,11 +114,16 @@ class Workspace:
     def replay(self, recording: str | None = None, **overrides) -> Iterator[StreamOptions]:
         """Options that run a streaming job over recorded input to its end, with no message counted as late.
 
-        A stream cannot merge small shuffle partitions as a batch does, so a small recording gets fewer.
+        A stream cannot adapt its number of tasks as a batch does, so they are fitted to the recording here.
         """
-        defaults = {"checkpoint": self.path("checkpoint"), "until": Until.DRAINED, "allowed_lateness": None}
         size = storage.size_in_bytes(self.spark, recording or self.data.path("feed_messages"))
-        enough = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), enough)
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {
+            "checkpoint": self.path("checkpoint"),
+            "until": Until.DRAINED,
+            "allowed_lateness": None,
+            "parsing_tasks": cores if size < cores * _BYTES_PER_TASK else None,
+        }
+        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 2 + size // _BYTES_PER_TASK)
         with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             yield StreamOptions(**defaults | overrides)

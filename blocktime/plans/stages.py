@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import clock_instant, is_clock, roll_overnight
-from blocktime.functions.instants import format_instant, format_rfc3339, parse_typed_instant
+from blocktime.functions.instants import format_instant, format_rfc3339, is_datetime, parse_typed_instant
 from blocktime.functions.predicates import is_completed
 from blocktime.jobs.feed import parse_time_range
 from blocktime.operators import correction, delays, events
@@ -147,14 +147,20 @@ def parse_event_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_payload(messages).where("well_formed").select("message_id", "payload.*")
 
 
+def _payload_time_texts(data: Dataset) -> DataFrame:
+    messages = with_payload(data.read("feed_messages"), ["event_time"]).where("well_formed")
+    texts = with_costly_columns(messages, time_text=F.get_json_object("event_data", "$.event_time"))
+    return texts.select("message_id", "time_text")
+
+
 def valid_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event time text of every payload on the bus, whether it is a time, and which instant."""
-    messages, text = Dataset(spark, data_dir).read("feed_messages"), F.get_json_object("event_data", "$.event_time")
-    return (
-        with_costly_columns(messages, time_text=text)
-        .select("message_id", "time_text", parse_typed_instant(F.col("time_text")).alias("instant"))
-        .withColumn("valid", F.col("instant").isNotNull())
-    )
+    """The event time text of every well-formed payload on the bus, and whether it is a date and time."""
+    return _payload_time_texts(Dataset(spark, data_dir)).withColumn("valid", is_datetime("time_text"))
+
+
+def parse_utc_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same texts read as leniently as a feed's bounds, to see which bad times could be recovered."""
+    return _payload_time_texts(Dataset(spark, data_dir)).withColumn("instant", parse_typed_instant(F.col("time_text")))
 
 
 def event_airport_key(spark: SparkSession, data_dir: str) -> DataFrame:

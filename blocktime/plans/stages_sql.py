@@ -96,11 +96,15 @@ SELECT message_id, {", ".join(f"{payload_field(name)} AS {name}" for name in EVE
 FROM deliveries WHERE document IS NOT NULL
 """
 
+_TIME_TEXTS = "SELECT message_id, document ->> 'event_time' AS time_text FROM deliveries WHERE document IS NOT NULL"
+
 VALID_DATETIME = f"""
+WITH {DELIVERIES} SELECT *, try_strptime(time_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL AS valid FROM ({_TIME_TEXTS})
+"""
+
+PARSE_UTC_INSTANT = f"""
 WITH {DELIVERIES}
-SELECT message_id, document ->> 'event_time' AS time_text,
-    try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS instant, instant IS NOT NULL AS valid
-FROM deliveries
+SELECT *, if(time_text LIKE '%:%:%', try_cast(time_text AS TIMESTAMP), NULL) AS instant FROM ({_TIME_TEXTS})
 """
 
 EVENT_AIRPORT_KEY = f"WITH {STORED} SELECT event_type, event_time, origin, dest, {AIRPORT} AS airport FROM stored"

@@ -33,8 +33,6 @@ IDLE_CHANNEL_LATENESS = timedelta(minutes=1)
 IDLE_CHANNEL_TIMEOUT = timedelta(minutes=5)
 FILE_DELIVERIES = 3
 
-_INTAKE_TABLES = {"archive": layouts.ARCHIVE, "dead_letters": layouts.DEAD_LETTERS}
-
 _SingleTableJob = Callable[[SparkSession, Bus, str, StreamOptions], None]
 
 
@@ -48,7 +46,7 @@ def _replay(work: Workspace, job: _SingleTableJob, layout: layouts.Layout, **opt
 def stream_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole delay job, archive and quarantine included, and return the delay table."""
     work = Workspace(spark, data_dir)
-    tables = work.tables(delays=layouts.DELAYS, **_INTAKE_TABLES)
+    tables = work.tables(**layouts.STREAMED)
     with work.replay() as stream:
         run(spark, JobConfig(Mode.STREAMING, tables, bus=work.data.bus(), stream=stream))
     return work.rows(tables.delays)
@@ -57,7 +55,7 @@ def stream_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_to_delay_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the correction job, the feed job and the delay job in turn, and return the delay table."""
     work = Workspace(spark, data_dir)
-    config, feeds = correction_config(work, delays=layouts.DELAYS, **_INTAKE_TABLES), FileBus(work.path("feeds"))
+    config, feeds = correction_config(work, **layouts.STREAMED), FileBus(work.path("feeds"))
     run(spark, config)
     export_feed(spark, config.tables.events, FEED_START, FEED_END, feeds)
     with work.replay(feeds.path) as stream:
@@ -68,7 +66,7 @@ def flights_to_delay_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed archive of every usable departure and arrival."""
     work = Workspace(spark, data_dir)
-    tables = work.tables(**_INTAKE_TABLES)
+    tables = work.tables(archive=layouts.ARCHIVE, dead_letters=layouts.DEAD_LETTERS)
     with work.replay() as stream:
         run_archive(spark, work.data.bus(), tables, stream)
     return work.rows(tables.archive)
@@ -156,12 +154,7 @@ def stream_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files in three micro-batches, and return the event table."""
     work = Workspace(spark, data_dir)
-    tables = work.tables(
-        corrected=layouts.DELIVERED_CORRECTED,
-        events=layouts.DELIVERED_EVENTS,
-        rejected_flights=layouts.DELIVERED_REJECTED_FLIGHTS,
-        rejected_lines=layouts.DELIVERED_REJECTED_LINES,
-    )
+    tables = work.tables(**layouts.LOADED_AS_DELIVERED)
     zones = load_zones(spark, JobConfig(tables=tables, location_csv=work.text_file("location_lines")))
     folder = work.delivery_folder()
     files_per_batch = math.ceil(len(read_deliveries(spark, folder).inputFiles()) / FILE_DELIVERIES)

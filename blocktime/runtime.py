@@ -7,7 +7,7 @@ executor, so a lost executor costs a job no more than the tasks that it was runn
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -20,11 +20,15 @@ from blocktime.sources import storage
 BROADCAST_LIMIT_SETTING = "spark.blocktime.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_ROWS_PER_SHORT_TASK = 50_000
+
 JOB_SETTINGS = {
     # Adaptive execution splits the partitions of a busy key or day, in joins and before writes.
     "spark.sql.adaptive.enabled": "true",
     # Spark's default, INT96, has no min/max statistics, so a time range could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows here are costly, so even a file of a few megabytes is worth splitting among cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # The JVM never compiles longer methods. Wide projections run faster unfused than interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A key that is repeated inside a nested JSON value does not make its line malformed.
@@ -48,6 +52,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def loop_settings(spark: SparkSession, rows_per_step: int) -> AbstractContextManager[None]:
+    """Settings for a loop whose steps each handle about this many rows.
+
+    Steps that are small spend their time on being planned again after every stage, so they get a fixed
+    number of tasks and no adaptive execution. Larger ones keep the session's settings.
+    """
+    tasks, cores = 2 + rows_per_step // _ROWS_PER_SHORT_TASK, spark.sparkContext.defaultParallelism
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(min(tasks, cores))}
+    return session_settings(spark, fixed if tasks <= 10 * cores else {})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -123,10 +138,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return measure(checkpointed(rows)).for_join()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """True if a scan has so few splits that at least half of the cores would get none."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

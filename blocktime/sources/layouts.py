@@ -21,21 +21,16 @@ def _appended(columns: Columns, **partitions: str) -> Layout:
 
 
 _FLIGHT_KEY = {name: schemas.CORRECTED_FLIGHT[name] for name in schemas.FLIGHT_KEY}
-_REJECTED_FLIGHT = {**schemas.RAW_FLIGHT, "reason": "string"}
-_REJECTED_LINE = {"file_name": "string", "line_text": "string", "reason": "string", "field_name": "string"}
 
 # Tables that a job replaces as a whole.
 FLIGHTS = Layout(schemas.RAW_FLIGHT)
 CORRECTED = Layout(schemas.CORRECTED_FLIGHT)
 EVENTS = Layout(schemas.EVENT)
-REJECTED_FLIGHTS = Layout(_REJECTED_FLIGHT)
-REJECTED_LINES = Layout(_REJECTED_LINE)
+REJECTED_FLIGHTS = Layout({**schemas.RAW_FLIGHT, "reason": "string"})
+REJECTED_LINES = Layout({"file_name": "string", "line_text": "string", "reason": "string", "field_name": "string"})
 ZONE_OFFSETS = Layout(schemas.ZONE_OFFSET)
 
-# Tables in which a range of dates can also be replaced, or read, on its own.
-RELOADABLE_CORRECTED = Layout({**schemas.CORRECTED_FLIGHT, "load_no": "int"}, ("fl_date",))
-RELOADABLE_EVENTS = Layout({**schemas.EVENT, "load_no": "int"}, ("fl_date",))
-RELOADABLE_REJECTED_FLIGHTS = Layout({**_REJECTED_FLIGHT, "load_no": "int"}, ("load_no",))
+# Daily sketches, replaced a month at a time.
 SERVICE_SUMMARIES = Layout(
     {"origin": "string", "fl_date": "date", "flights": "bigint", "sketch": "binary", "month_start": "date"},
     ("month_start",),
@@ -53,10 +48,6 @@ DEAD_LETTERS = _appended(
         "reason": "string",
     }
 )
-DELIVERED_CORRECTED = _appended(schemas.CORRECTED_FLIGHT)
-DELIVERED_EVENTS = _appended(schemas.EVENT)
-DELIVERED_REJECTED_FLIGHTS = _appended(_REJECTED_FLIGHT)
-DELIVERED_REJECTED_LINES = _appended(_REJECTED_LINE)
 CLEANED_FEED = _appended(
     {"event_type": "string", "notify_time": "timestamp", "event_data": "string", "digest": "binary"},
     channel="string",
@@ -147,3 +138,21 @@ AIRPORT_BOARD = Layout(
         "batch_id": "string",
     }
 )
+
+# The outputs of the correction by their roles in ``config.Tables``, for each way of loading flights.
+LOADED_WHOLE = {
+    "corrected": CORRECTED,
+    "events": EVENTS,
+    "rejected_flights": REJECTED_FLIGHTS,
+    "rejected_lines": REJECTED_LINES,
+}
+LOADED_BY_DATE = {
+    "corrected": Layout({**schemas.CORRECTED_FLIGHT, "load_no": "int"}, ("fl_date",)),
+    "events": Layout({**schemas.EVENT, "load_no": "int"}, ("fl_date",)),
+    "rejected_flights": Layout({**REJECTED_FLIGHTS.columns, "load_no": "int"}, ("load_no",)),
+    "rejected_lines": REJECTED_LINES,
+}
+LOADED_AS_DELIVERED = {role: _appended(layout.columns) for role, layout in LOADED_WHOLE.items()}
+
+# The outputs of the delay job, likewise.
+STREAMED = {"archive": ARCHIVE, "dead_letters": DEAD_LETTERS, "delays": DELAYS}

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.config import StreamOptions, Tables
-from blocktime.operators.delays import (
-    DELAY_FIELDS,
-    SLIDE_SECONDS,
-    sliding_window,
-    statistics,
-    totals_of_events,
-    window_statistics,
-)
+from blocktime.operators.delays import DELAY_FIELDS, SLIDE_SECONDS, sliding_window, statistics, totals_of_events
 from blocktime.schemas import GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
 from blocktime.streaming.intake import intake_output
@@ -21,7 +14,7 @@ DEFAULT_ALERT_MINUTES = 30.0
 
 
 def closed_windows(subscription: Subscription) -> DataFrame:
-    """The totals of each airport and window, once, when the window closes.
+    """The statistics of each airport and window, once, when the window closes.
 
     A message is placed by the time on its envelope. If it is late it still counts in those of its twelve
     windows that are open. The state is one row of totals per airport and open window.
@@ -32,11 +25,13 @@ def closed_windows(subscription: Subscription) -> DataFrame:
         .where(subscription.in_time_for("window"))
         .groupBy("airport", "window")
         .agg(*totals_of_events())
+        .select("airport", "window", *statistics())
     )
 
 
 def _delay_output(subscription: Subscription, table: str) -> Output:
-    return Output("delays", window_statistics(closed_windows(subscription)), append_to(subscription.spark, table))
+    windows = closed_windows(subscription).withColumn("window_start", F.col("window.start")).drop("window")
+    return Output("delays", windows, append_to(subscription.spark, table))
 
 
 def run_delay_job(spark: SparkSession, bus: Bus, tables: Tables, options: StreamOptions) -> None:
@@ -62,7 +57,7 @@ def run_delay_alerts(
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
     spells = (
         closed_windows(subscription)
-        .select("airport", "window", F.col("window.end").alias("window_end"), *statistics())
+        .withColumn("window_end", F.col("window.end"))
         .where(F.col("avg_dep_delay") >= threshold)
         .groupBy("airport", F.session_window("window", f"{SLIDE_SECONDS} seconds"))
         .agg(

@@ -104,7 +104,8 @@ class Subscription:
 
     def messages(self) -> DataFrame:
         """The channels merged, as they were delivered."""
-        return _union(self._channels)
+        merged = _union(self._channels)
+        return merged.repartition(self.options.parsing_tasks) if self.options.parsing_tasks else merged
 
     def usable(self, fields: Iterable[str] = ()) -> DataFrame:
         """The usable messages, with their ``airport`` and the named payload fields."""
