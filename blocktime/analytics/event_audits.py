@@ -1,13 +1,13 @@
 """Checks of stored events before they are fed, and of how the bus delivered them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import MICROS_PER_SECOND, MINUTE
+from blocktime.functions.instants import DAY, MICROS_PER_SECOND, MINUTE, add_seconds, floor_div
 from blocktime.functions.predicates import all_present
 from blocktime.operators.columns import with_costly_columns
 from blocktime.operators.messages import with_payload
-from blocktime.operators.running import running_max, with_earlier
+from blocktime.operators.running import running_max, running_sum, with_earlier
 from blocktime.schemas import EVENT_PAYLOAD, EVENT_TYPES, FLIGHT_KEY
 
 # The waiting times, in minutes, for which the lateness profile is reported.
@@ -80,3 +80,27 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
         )
         .withColumn("late_share", F.col("late_messages") / F.col("messages"))
     )
+
+
+def channel_stalls(messages: DataFrame, shortest_minutes: int = 10) -> DataFrame:
+    """The silences of a channel during which the others went on, to choose a streaming job's idle timeout.
+
+    ``other_messages`` counts the deliveries on other channels in the whole clock minutes of the silence.
+    It tells a stall, which has many, from a quiet night. Only one row per channel and minute is ever sorted.
+    """
+    minutes = messages.groupBy(
+        F.col("event_type").alias("channel"), floor_div(F.unix_seconds("publish_time"), MINUTE).alias("minute")
+    ).agg(F.count("*").alias("n"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+    in_order = Window.partitionBy("channel").orderBy("minute")
+    return (
+        with_earlier(minutes, [], "minute", DAY // MINUTE, {"before": running_sum("n")})
+        .withColumn("through", F.col("before") + F.sum("n").over(Window.partitionBy("minute")))
+        .select(
+            "channel",
+            F.lag("last").over(in_order).alias("silent_from"),
+            F.col("first").alias("silent_until"),
+            (F.col("before") - F.lag("through").over(in_order)).alias("other_messages"),
+        )
+        .where(F.col("silent_until") >= add_seconds("silent_from", shortest_minutes * MINUTE))
+        .where(F.col("other_messages") > 0)
+    )

@@ -1,5 +1,7 @@
 """Checks of raw flights before a load, and of what the correction makes of them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from blocktime.functions.clock import is_clock
 from blocktime.functions.geo import great_circle_miles
 from blocktime.functions.instants import DAY, MINUTE, seconds_between
 from blocktime.functions.predicates import all_present, is_finite
-from blocktime.operators.columns import one_row_each, with_costly_columns, with_prefix
+from blocktime.operators.columns import one_row, with_costly_columns, with_prefix
 from blocktime.operators.correction import REJECT_REASONS, accepted_flights, flight_columns, with_corrected_times
 from blocktime.schemas import CLOCKS, EVENT_TIME_COLUMNS, FLIGHT_KEY, RAW_FLIGHT
 
@@ -16,20 +18,21 @@ DISTANCE_TOLERANCE_MILES = 5
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values, empty texts and bad clocks for each flight column, from one scan.
+    """Nulls, exact distinct values, empty texts and bad clocks for each flight column. Each is read once.
 
     Every cell becomes a row, and equal cells are counted before the shuffle. All figures then follow from
     those counts, so a clock is tested once per distinct value.
     """
+    flights = flight_columns(table)
 
-    def cell(position: int, name: str) -> dict[str, Column]:
-        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal texts.
-        value = F.col(name) + 0.0 if RAW_FLIGHT[name] == "double" else F.col(name)
-        return {"position": F.lit(position), "value": value.cast("string")}
+    def value_counts(kind: str) -> DataFrame:
+        names = [column for column, stored_as in flights.dtypes if stored_as == kind]
+        cells = flights.select(F.posexplode(F.array(names))).groupBy("pos", "col").count()
+        return cells.select(F.lit(names)[F.col("pos")], F.col("col").cast("string"), "count")
 
-    cells = one_row_each(*(cell(position, name) for position, name in enumerate(RAW_FLIGHT)))
-    counted = flight_columns(table).select(cells).groupBy("position", "value").count()
-    every_column = table.sparkSession.range(len(RAW_FLIGHT)).select(F.col("id").cast("int").alias("position"))
+    kinds = sorted({kind for _, kind in flights.dtypes})
+    counted = reduce(DataFrame.union, map(value_counts, kinds)).toDF("column_name", "value", "count")
+    every_column = one_row(table.sparkSession).select(F.explode(F.lit(flights.columns)).alias("column_name"))
     value, name = F.col("value"), F.col("column_name")
     texts = [column for column, kind in RAW_FLIGHT.items() if kind == "string"]
 
@@ -38,7 +41,6 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     return (
         counted.unionByName(every_column, allowMissingColumns=True)
-        .withColumn("column_name", F.lit(list(RAW_FLIGHT))[F.col("position")])
         .groupBy("column_name")
         .agg(
             F.zeroifnull(F.sum("count")).alias("row_count"),

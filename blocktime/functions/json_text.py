@@ -39,11 +39,19 @@ def json_value(value: Column, kind: str) -> Column:
     return F.coalesce(text, F.lit("null"))
 
 
-def json_object(members: Mapping[str, Column]) -> Column:
-    """A compact object of values that are already JSON text, so that objects can share the rendering."""
+def json_members(values: Mapping[str, Column]) -> Column:
+    """``"name":value,"name":value`` for values that are already JSON text. Objects can share such a run."""
     pieces = []
-    for name, value in members.items():
-        pieces += [F.lit(("," if pieces else "{") + f'"{name}":'), value]
+    for name, value in values.items():
+        pieces += [F.lit(("," if pieces else "") + f'"{name}":'), value]
+    return F.concat(*pieces)
+
+
+def json_object(*runs: Column | str) -> Column:
+    """A compact object, from runs of :func:`json_members`."""
+    pieces = []
+    for run in runs:
+        pieces += [F.lit("," if pieces else "{"), run]
     return F.concat(*pieces, F.lit("}"))
 
 
@@ -54,8 +62,20 @@ def is_json_object(text: Column, parsed_cleanly: Column) -> Column:
     if the text ends at its first closing brace, as nearly all do. The others are read again inside an
     object and inside an array; no trailing text is valid in both places.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    ends_at_first_brace = text.endswith("}") & ~all_but_last_byte.contains("}")
     in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", STANDARD_JSON)
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     stands_alone = text.rlike(r"\A[ \t\r\n]*\{") & in_object["end"].isNotNull() & in_array.eqNullSafe(1)
     return F.when(parsed_cleanly & ends_at_first_brace, True).when(stands_alone, True).otherwise(False)
+
+
+def is_json_string(text: Column, key: str, value: Column) -> Column:
+    """True if ``value``, which ``from_json`` read from the object ``text`` at ``key``, was a JSON string.
+
+    Spark reads any JSON value into a string field, as the text of that value. The few that look like such
+    a text are read again as a variant, which keeps its type but is much slower.
+    """
+    ambiguous = value.rlike(r'\A([{\["]|(true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\z)')
+    typed = F.from_json(text, f"{key} variant", STANDARD_JSON)[key]
+    return F.when(ambiguous, F.schema_of_variant(typed) == "STRING").otherwise(True)

@@ -1,5 +1,7 @@
 """Strict conversions of delivered text. Each gives null where the text does not fit."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +15,12 @@ _DIGITS = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _EXPONENT = r"[eE][+-]?[0-9]+"
 
 
-def csv_fields(line: Column, count: int) -> Column:
-    """The first ``count`` fields of a CSV line, as a struct of texts named ``field_0``, ``field_1``, ...
+def csv_fields(line: Column, names: Iterable[str]) -> Column:
+    """The leading fields of a CSV line, as a struct of texts with the given names.
 
     Quoted fields may hold commas and doubled quotes. Missing and empty fields are null.
     """
-    schema = ", ".join(f"field_{position} string" for position in range(count))
-    return F.from_csv(line, F.lit(schema), {"escape": '"'})
+    return F.from_csv(line, F.lit(", ".join(f"{name} string" for name in names)), {"escape": '"'})
 
 
 def parse_integer(text: Column) -> Column:

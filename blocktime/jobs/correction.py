@@ -17,7 +17,7 @@ from blocktime.operators.events import flight_events, flight_json_lines
 from blocktime.operators.sampling import sample_rows
 from blocktime.runtime import JOB_SETTINGS, concurrently, session_settings, spread, staged
 from blocktime.schemas import CORRECTED_FLIGHT
-from blocktime.sources.files import write_lines
+from blocktime.sources.files import require_replaceable, write_lines
 from blocktime.sources.tables import clustered_for, read_table, replace_rows, require_tables
 
 
@@ -51,27 +51,26 @@ def replace_events(corrected: DataFrame, table: str) -> None:
     replace_rows(flight_events(corrected), table)
 
 
-def selected_flights(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """The flights that a run works on: all of them, or the sample that its rate and seed draw."""
-    return sample_rows(flight_columns(spark.table(config.tables.flights)), config.sample_rate, config.seed)
+def _flights_to_correct(spark: SparkSession, config: JobConfig) -> DataFrame:
+    flights = flight_columns(spark.table(config.tables.flights))
+    sample = sample_rows(flights, config.sample_rate, config.seed)
+    return flights if sample is flights else staged(sample)
 
 
-def run_correction(spark: SparkSession, config: JobConfig) -> None:
-    """Correct the flights and replace the three outputs and the quarantine.
+def run_correction(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Correct the flights, or a sample, and replace the three outputs and the quarantine. Returns the input.
 
     The export and the events are made from the corrected table once it is written. All three therefore
     hold the same flights, and nothing is kept in executors' memory between the writes. The writes are not
     one transaction, but each replaces its output, so a rerun repairs whatever a stop left behind.
     """
     tables = config.tables
-    require_export_path(config.json_export)
+    require_replaceable(spark, require_export_path(config.json_export), "text")
     require_tables(spark, tables.corrected, tables.events, tables.rejected_flights)
     with session_settings(spark, JOB_SETTINGS):
         zones = load_zones(spark, config)
-        flights = selected_flights(spark, config)
-        if config.sample_rate is not None and config.sample_rate < 1:
-            flights = staged(flights)
-        assessed = assess_flights(flights, zones)
+        flights = _flights_to_correct(spark, config)
+        assessed = assess_flights(spread(flights), zones)
         if config.strict:
             refuse_invalid_flights(assessed)
         concurrently(
@@ -79,9 +78,10 @@ def run_correction(spark: SparkSession, config: JobConfig) -> None:
             lambda: replace_rows(clustered_for(corrected_flights(assessed), tables.corrected), tables.corrected),
             lambda: quarantine_flights(assessed, tables.rejected_flights),
         )
-        corrected = spread(read_table(spark, tables.corrected).select(*CORRECTED_FLIGHT))
+        corrected = read_table(spark, tables.corrected).select(*CORRECTED_FLIGHT)
         concurrently(
             spark,
             lambda: replace_events(corrected, tables.events),
             lambda: export_json(corrected, config.json_export),
         )
+    return flights

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.functions.instants import parse_typed_instant
+from blocktime.operators.columns import one_row
 from blocktime.operators.events import feed_messages
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.sources.bus import Bus
@@ -13,7 +14,7 @@ from blocktime.sources.bus import Bus
 def parse_time_range(spark: SparkSession, start: str, end: str) -> tuple[Column, Column]:
     """Two texts such as ``2015-05-01 00:00:00 UTC`` as timestamp constants. Refuses what does not parse."""
     parsed = (F.unix_micros(parse_typed_instant(F.lit(text).cast("string"))) for text in (start, end))
-    first, last = spark.sql("VALUES (0)").select(*parsed).first()
+    first, last = one_row(spark).select(*parsed).first()
     for text, micros in ((start, first), (end, last)):
         if micros is None:
             raise JobSetupError(f"{text!r} is not a time like '2015-05-01 00:00:00 UTC'")

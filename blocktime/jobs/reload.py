@@ -12,7 +12,7 @@ from blocktime.operators.correction import assess_flights, corrected_flights, re
 from blocktime.operators.events import flight_events
 from blocktime.operators.zones import ZoneLookup
 from blocktime.runtime import JOB_SETTINGS, concurrently, session_settings
-from blocktime.sources.tables import clustered_for, replace_where, require_partitioned
+from blocktime.sources.tables import clustered_for, read_table, replace_where, require_partitioned
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,13 @@ def reload_dates(spark: SparkSession, tables: Tables, zones: ZoneLookup, dates:
     with session_settings(spark, JOB_SETTINGS):
         in_range = dates.holds(F.col("fl_date"))
         assessed = assess_flights(spark.table(tables.flights), zones).where(in_range)
-        # Flights are gathered by date before they become events, which are about ten times their size.
         corrected = clustered_for(corrected_flights(assessed), tables.corrected)
         rejected = rejected_flights(assessed).hint("rebalance")
         concurrently(
             spark,
-            lambda: replace_where(marked(flight_events(corrected)), tables.events, in_range),
             lambda: replace_where(marked(corrected), tables.corrected, in_range),
             lambda: replace_where(marked(rejected), tables.rejected_flights, F.col("load_no") == load_no),
         )
+        # The stored flights already lie by date, so their events, ten times their size, need no shuffle.
+        stored = read_table(spark, tables.corrected).where(in_range)
+        replace_where(marked(flight_events(stored)), tables.events, in_range)

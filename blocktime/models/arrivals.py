@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
-from blocktime.functions.predicates import is_finite, is_late
+from blocktime.functions.predicates import all_present, is_finite, is_late
 from blocktime.models.linear import LinearModel, least_squares
 from blocktime.runtime import checkpointed
 
@@ -24,7 +24,8 @@ def takeoffs_with_outcome(flights: DataFrame) -> DataFrame:
 
 def carrier_regressions(flights: DataFrame) -> DataFrame:
     """Per carrier with enough flights and a unique fit, what a minute or a mile adds to the arrival delay."""
-    fits = least_squares(takeoffs_with_outcome(flights), TAKEOFF_FEATURES, "arr_delay", by=["unique_carrier"])
+    takeoffs = takeoffs_with_outcome(flights).where(all_present("unique_carrier"))
+    fits = least_squares(takeoffs, TAKEOFF_FEATURES, "arr_delay", by=["unique_carrier"])
     return (
         fits.where(F.col("unique") & (F.col("n") >= MIN_FLIGHTS_PER_CARRIER))
         .drop("unique")

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.operators.columns import one_row
+from blocktime.sources.files import replacing
+
 # A feature adds nothing if the others explain all but this share of its variance.
 _COLLINEAR = 1e-11
 
@@ -25,10 +28,10 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         weights = F.create_map(*(F.lit(part) for term in self.weights.items() for part in term))
-        model = spark.sql("VALUES (0)").select(
+        model = one_row(spark).select(
             F.lit(self.intercept).alias("intercept"), weights.cast("map<string, double>").alias("weights")
         )
-        model.write.mode("overwrite").json(path)
+        replacing(model, path, "json").save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

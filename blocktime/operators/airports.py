@@ -1,6 +1,6 @@
 """Airport tables from the lines (``line_text``) of the airport master CSV and of location CSVs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_date
@@ -8,20 +8,14 @@ from blocktime.functions.predicates import all_present
 from blocktime.functions.text import csv_fields, parse_decimal, parse_integer
 from blocktime.operators.columns import with_costly_columns
 from blocktime.operators.zones import with_zone_names
+from blocktime.schemas import AIRPORT_LOCATION
 
 DEFAULT_COUNTRY = "United States"
 
 # The master file: how its header line starts, and the positions of the fields that are used here.
 MASTER_HEADER = "AIRPORT_SEQ_ID"
 MASTER_FIELD_COUNT = 32
-MASTER_POSITIONS = {
-    "airport_seq_id": 0,
-    "airport_id": 1,
-    "state_code": 10,
-    "latitude": 21,
-    "longitude": 26,
-    "start_date": 28,
-}
+MASTER_FIELDS = {0: "airport_seq_id", 1: "airport_id", 10: "state_code", 21: "latitude", 26: "longitude", 28: "started"}
 
 # Older location files spell a missing zone like this; an empty field means the same.
 NO_ZONE = "None"
@@ -29,18 +23,24 @@ NO_ZONE = "None"
 _END_OF_LINE = "<end of line>"
 
 
+def _id_and_position() -> list[Column]:
+    return [
+        parse_integer(F.trim("fields.airport_seq_id")).alias("airport_seq_id"),
+        parse_decimal(F.trim("fields.latitude")).alias("latitude"),
+        parse_decimal(F.trim("fields.longitude")).alias("longitude"),
+    ]
+
+
 def master_records(lines: DataFrame) -> DataFrame:
     """The typed fields of each master line that has a version id. A field that does not parse is null."""
-    field = {name: F.col(f"fields.field_{position}") for name, position in MASTER_POSITIONS.items()}
+    names = (MASTER_FIELDS.get(position, f"unused_{position}") for position in range(MASTER_FIELD_COUNT))
     return (
-        with_costly_columns(lines, fields=csv_fields(F.col("line_text"), MASTER_FIELD_COUNT))
+        with_costly_columns(lines, fields=csv_fields(F.col("line_text"), names))
         .select(
-            parse_integer(F.trim(field["airport_seq_id"])).alias("airport_seq_id"),
-            parse_integer(F.trim(field["airport_id"])).alias("airport_id"),
-            F.nullif(field["state_code"], F.lit("")).alias("state_code"),
-            parse_decimal(F.trim(field["latitude"])).alias("latitude"),
-            parse_decimal(F.trim(field["longitude"])).alias("longitude"),
-            parse_date(field["start_date"]).alias("start_date"),
+            *_id_and_position(),
+            parse_integer(F.trim("fields.airport_id")).alias("airport_id"),
+            F.nullif("fields.state_code", F.lit("")).alias("state_code"),
+            parse_date(F.col("fields.started")).alias("start_date"),
         )
         .where(all_present("airport_seq_id"))
     )
@@ -75,17 +75,12 @@ def airport_locations(lines: DataFrame, polygons: DataFrame, country: str = DEFA
 def parse_locations(lines: DataFrame) -> DataFrame:
     """One location per id from ``id,latitude,longitude,zone`` lines. Unusable lines are dropped."""
     # An empty zone is allowed and a missing one is not; the appended field tells the two apart.
-    fields = csv_fields(F.concat("line_text", F.lit(f",{_END_OF_LINE}")), 5)
-    zone = F.col("fields.field_3")
+    fields = csv_fields(F.concat("line_text", F.lit(f",{_END_OF_LINE}")), [*AIRPORT_LOCATION, "appended"])
+    zone = F.col("fields.timezone")
     locations = (
         with_costly_columns(lines, fields=fields)
         .where(~zone.eqNullSafe(_END_OF_LINE))
-        .select(
-            parse_integer(F.trim("fields.field_0")).alias("airport_seq_id"),
-            parse_decimal(F.trim("fields.field_1")).alias("latitude"),
-            parse_decimal(F.trim("fields.field_2")).alias("longitude"),
-            F.when(~zone.isin("", NO_ZONE), zone).alias("timezone"),
-        )
+        .select(*_id_and_position(), F.when(~zone.isin("", NO_ZONE), zone).alias("timezone"))
     )
     return _one_per_id(locations, "latitude", "longitude", "timezone")
 

@@ -2,10 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, on which to evaluate constants."""
+    return spark.sql("VALUES (0)").select()
+
+
 def one_row_each(*records: Mapping[str, Column]) -> Column:
     """A generator that turns every input row into one row per record, with the records' keys as columns."""
     structs = (F.struct(*(value.alias(name) for name, value in record.items())) for record in records)
@@ -18,7 +23,8 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a column's expression into every filter on it, which would parse a JSON or CSV text again
     for each field that is tested. The output of a generator is not copied in this way.
     """
-    return rows.select("*", one_row_each(columns))
+    computed = rows.withColumns({f"computed_{name}": value for name, value in columns.items()})
+    return computed.select(*rows.columns, one_row_each({name: F.col(f"computed_{name}") for name in columns}))
 
 
 def compiled_apart(rows: DataFrame) -> DataFrame:

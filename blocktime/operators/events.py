@@ -2,45 +2,59 @@
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import format_rfc3339, utc_date
-from blocktime.functions.json_text import json_object, json_value
+from blocktime.functions.json_text import json_members, json_object, json_value
 from blocktime.functions.predicates import all_present, is_completed
 from blocktime.operators.columns import compiled_apart, one_row_each
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS, EVENT_TYPES, UNKNOWN_AT_EVENT
 
 
+def _events_without(name: str) -> list[str]:
+    return [event_type for event_type, unknown in UNKNOWN_AT_EVENT.items() if name in unknown]
+
+
+# The flight's fields, cut wherever the events that carry them change.
+_FIELD_RUNS = [tuple(run) for _, run in groupby(CORRECTED_FLIGHT, _events_without)]
+
+
+@cache
+def _json_field(name: str) -> Column:
+    return json_value(F.col(name), CORRECTED_FLIGHT[name])
+
+
 @cache
-def _json_fields() -> dict[str, Column]:
-    return {name: json_value(F.col(name), kind) for name, kind in CORRECTED_FLIGHT.items()}
+def _json_run(names: tuple[str, ...]) -> Column:
+    return json_members({name: _json_field(name) for name in names})
 
 
 def flight_json_lines(corrected: DataFrame) -> DataFrame:
     """Each corrected flight as one JSON object with all of its fields, in the column ``json_line``."""
-    return compiled_apart(corrected).select(json_object(_json_fields()).alias("json_line"))
+    return compiled_apart(corrected).select(json_object(*map(_json_run, _FIELD_RUNS)).alias("json_line"))
+
+
+def _with_payload_parts(corrected: DataFrame) -> DataFrame:
+    runs = {f"run_{run[0]}": _json_run(run) for run in _FIELD_RUNS}
+    times = {f"time_{event_type}": _json_field(name) for event_type, name in EVENT_TIME_COLUMNS.items()}
+    return compiled_apart(corrected).withColumns(runs | times)
 
 
 @cache
 def _payload(event_type: str) -> Column:
-    carried = (name for name in CORRECTED_FLIGHT if name not in UNKNOWN_AT_EVENT[event_type])
-    return json_object(
-        {
-            **{name: F.col(f"json_{name}") for name in carried},
-            "event_type": F.lit(f'"{event_type}"'),
-            "event_time": F.col(f"json_{EVENT_TIME_COLUMNS[event_type]}"),
-        }
-    )
+    carried = (f"run_{run[0]}" for run in _FIELD_RUNS if event_type not in _events_without(run[0]))
+    own = {"event_type": F.lit(f'"{event_type}"'), "event_time": F.col(f"time_{event_type}")}
+    return json_object(*carried, json_members(own))
 
 
 @cache
 def _if_known(name: str) -> Column:
-    too_early = [event_type for event_type, unknown in UNKNOWN_AT_EVENT.items() if name in unknown]
-    if not too_early:
-        return F.col(name)
-    return F.when(~F.col("event_type").isin(too_early), F.col(name)).alias(name)
+    if too_early := _events_without(name):
+        return F.when(~F.col("event_type").isin(too_early), F.col(name)).alias(name)
+    return F.col(name)
 
 
 def flight_events(
@@ -58,8 +72,7 @@ def flight_events(
             event["event_data"] = _payload(event_type)
         candidates.append(event)
     if with_payload:
-        rendered = {f"json_{name}": text for name, text in _json_fields().items()}
-        corrected = compiled_apart(corrected).withColumns(rendered)
+        corrected = _with_payload_parts(corrected)
     return (
         corrected.select(*CORRECTED_FLIGHT, one_row_each(*candidates))
         .where(all_present("event_time"))

@@ -1,5 +1,7 @@
 """Delivered JSON-lines flights: any case of keys, numbers as text, flags as words."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,52 +12,63 @@ from blocktime.operators.columns import with_costly_columns
 from blocktime.schemas import RAW_FLIGHT, REQUIRED_FLIGHT_FIELDS
 
 
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``well_formed``, and ``tokens``: for each flight field its value as text and whether it was text.
+@cache
+def _tokens() -> Column:
+    """For each flight field, its value in ``members`` as text, and whether it was delivered as text."""
+    keys, values, names = F.map_keys("members"), F.map_values("members"), F.lit(list(RAW_FLIGHT))
 
-    A line is read as a map of variants, which keeps the order of repeated keys and the type of each value.
-    """
-    line, members = F.col("line_text"), F.col("members")
-    parsed = with_costly_columns(lines, members=F.from_json(line, "map<string, variant>", STANDARD_JSON))
-    keyed = with_costly_columns(parsed, keys_from_last=F.reverse(F.transform(F.map_keys(members), F.lower)))
+    def pick(keys_from_last: Column) -> Column:
+        def last_value(name: Column) -> Column:
+            return F.try_element_at(values, -F.nullifzero(F.array_position(keys_from_last, name)).cast("int"))
 
-    def last_value(name: Column) -> Column:
-        from_last = F.nullifzero(F.array_position("keys_from_last", name)).cast("int")
-        return F.try_element_at(F.map_values(members), -from_last)
+        return F.transform(names, last_value)
 
     def token(value: Column) -> Column:
         was_text = F.schema_of_variant(value) == "STRING"
         return F.struct(value.try_cast("string").alias("text"), was_text.alias("was_text"))
 
-    return with_costly_columns(
-        keyed,
-        well_formed=members.isNotNull() & is_json_object(line, members.isNotNull()),
-        tokens=F.transform(F.transform(F.lit(list(RAW_FLIGHT)), last_value), token),
-    )
+    # Most lines have exactly the flight's fields in their usual order, and need no search for each.
+    in_usual_order = (F.size(keys) == len(RAW_FLIGHT)) & (F.lower(F.array_join(keys, ",")) == ",".join(RAW_FLIGHT))
+    searched = F.transform(F.array(F.reverse(F.transform(keys, F.lower))), pick)[0]
+    return F.transform(F.when(in_usual_order, values).otherwise(searched), token)
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Every line once: its typed fields or, if it is invalid, its text, ``reason`` and ``field_name``.
+def _token(name: str) -> Column:
+    return F.col("tokens")[list(RAW_FLIGHT).index(name)]
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {name: coerce(_token(name)["text"], kind, _token(name)["was_text"]) for name, kind in RAW_FLIGHT.items()}
 
-    ``reason`` is ``malformed`` if the line is not one JSON object. Otherwise it describes the first faulty
-    field: ``missing`` if it is required and absent or null, ``bad_value`` if its value does not fit. Keys
-    match in any case, the last of equal keys wins, and unknown keys are ignored.
-    """
-    tokens = {name: F.col("tokens")[position] for position, name in enumerate(RAW_FLIGHT)}
-    values = {name: coerce(token["text"], RAW_FLIGHT[name], token["was_text"]) for name, token in tokens.items()}
 
+@cache
+def _first_fault() -> Column:
     def fault(reason: str, field_name: str | None) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
 
-    first_fault = F.when(~F.col("well_formed"), fault("malformed", None))
-    for name, token in tokens.items():
+    faults = F.when(~F.col("well_formed"), fault("malformed", None))
+    for name in RAW_FLIGHT:
         lacking = F.col(name).isNull()
-        first_fault = first_fault.when(lacking & token["text"].isNotNull(), fault("bad_value", name))
+        faults = faults.when(lacking & _token(name)["text"].isNotNull(), fault("bad_value", name))
         if name in REQUIRED_FLIGHT_FIELDS:
-            first_fault = first_fault.when(lacking, fault("missing", name))
-    typed = with_costly_columns(_with_tokens(lines), **values)
-    text_if_invalid = F.when(all_present("fault"), F.col("line_text")).alias("line_text")
-    return with_costly_columns(typed, fault=first_fault).select("file_name", text_if_invalid, *RAW_FLIGHT, "fault.*")
+            faults = faults.when(lacking, fault("missing", name))
+    return faults
+
+
+def parse_flight_lines(lines: DataFrame) -> DataFrame:
+    """Every line once: its typed fields or, if it is invalid, its text, ``reason`` and ``field_name``.
+
+    ``reason`` is ``malformed`` if the line is not one JSON object. Otherwise it describes the first faulty
+    field: ``missing`` if it is required and absent or null, ``bad_value`` if its value does not fit. Keys
+    match in any case, the last of equal keys wins, and unknown keys are ignored.
+    """
+    line, parsed = F.col("line_text"), all_present("members")
+    # A map of variants keeps the order of repeated keys and the JSON type of each value.
+    lines = with_costly_columns(lines, members=F.from_json(line, "map<string, variant>", STANDARD_JSON))
+    lines = with_costly_columns(lines, well_formed=parsed & is_json_object(line, parsed), tokens=_tokens())
+    lines = with_costly_columns(lines.withColumns(_typed_fields()), fault=_first_fault())
+    return lines.select("file_name", F.when(all_present("fault"), line).alias("line_text"), *RAW_FLIGHT, "fault.*")
 
 
 def valid_flights(parsed: DataFrame) -> DataFrame:

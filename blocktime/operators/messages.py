@@ -1,12 +1,13 @@
 """Reading the JSON payloads of stored events and of bus messages, in batches and in streams."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_date, parse_instant
-from blocktime.functions.json_text import STANDARD_JSON, is_json_object
+from blocktime.functions.json_text import STANDARD_JSON, is_json_object, is_json_string
 from blocktime.functions.predicates import all_present
 from blocktime.operators.columns import with_costly_columns
 from blocktime.operators.delays import event_airport
@@ -15,16 +16,17 @@ from blocktime.schemas import EVENT_PAYLOAD, ddl
 # The payload fields that decide whether a message can be used.
 _ESSENTIAL_FIELDS = ("event_type", "origin", "dest", "event_time")
 
-# Spark reads any JSON value into a string field, so texts are read as variants, which keep their type.
-_READ_AS = {"string": "variant", "date": "string", "timestamp": "string"}
+_READ_AS = {"date": "string", "timestamp": "string"}
 
 
-def _typed(value: Column, kind: str) -> Column:
+@cache
+def _typed_member(name: str) -> Column:
+    value, kind = F.col(f"members.{name}"), EVENT_PAYLOAD[name]
     if kind == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-    if kind == "date":
-        return parse_date(value)
-    return parse_instant(value) if kind == "timestamp" else value
+        value = F.when(is_json_string(F.col("event_data"), name, value), value)
+    elif kind in _READ_AS:
+        value = parse_date(value) if kind == "date" else parse_instant(value)
+    return value.alias(name)
 
 
 def with_payload(rows: DataFrame, fields: Iterable[str] = EVENT_PAYLOAD) -> DataFrame:
@@ -40,7 +42,7 @@ def with_payload(rows: DataFrame, fields: Iterable[str] = EVENT_PAYLOAD) -> Data
     return with_costly_columns(
         with_costly_columns(rows, members=F.from_json(text, schema, options)),
         well_formed=is_json_object(text, members.isNotNull() & members["_faulty"].isNull()),
-        payload=F.struct(*(_typed(members[name], kind).alias(name) for name, kind in kinds.items())),
+        payload=F.struct(*map(_typed_member, kinds)),
     ).drop("members")
 
 

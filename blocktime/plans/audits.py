@@ -59,3 +59,8 @@ def flights_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each channel delivers, to choose the streaming jobs' allowed lateness."""
     return event_audits.lateness_profile(Dataset(spark, data_dir).read("feed_messages"))
+
+
+def feed_channel_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When one channel fell silent while the others went on, to choose the streaming jobs' idle timeout."""
+    return event_audits.channel_stalls(Dataset(spark, data_dir).read("feed_messages"))

@@ -137,3 +137,17 @@ SELECT channel, allowed_minutes, count(*) AS messages,
     late_messages / messages AS late_share
 FROM (SELECT *, unnest([0, 1, 5, 15, 60, 240]) AS allowed_minutes FROM behind) GROUP BY channel, allowed_minutes
 """
+
+FEED_CHANNEL_STALLS = f"""
+WITH {DELIVERIES},
+silences AS (
+    SELECT channel, lag(publish_time) OVER (PARTITION BY channel ORDER BY publish_time) AS silent_from,
+        publish_time AS silent_until
+    FROM deliveries QUALIFY silent_until >= silent_from + INTERVAL 10 MINUTE
+)
+SELECT silences.*, count(*) AS other_messages
+FROM silences JOIN deliveries
+    ON date_trunc('minute', publish_time) > date_trunc('minute', silent_from)
+    AND date_trunc('minute', publish_time) < date_trunc('minute', silent_until)
+GROUP BY ALL
+"""

@@ -50,11 +50,11 @@ def batch_correction_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the correction job on one flight in a thousand, and count what went in and what came out."""
     work = Workspace(spark, data_dir)
     config = replace(correction_config(work), sample_rate=TRIAL_SAMPLE_RATE)
-    run(spark, config)
+    sample = correction.run_correction(spark, config)
     corrected, rows = work.rows(config.tables.corrected), F.count("*")
     counts = {
         "flights_read": work.data.read("flights").agg(rows),
-        "sampled": correction.selected_flights(spark, config).agg(rows),
+        "sampled": sample.agg(rows),
         "rejected": work.rows(config.tables.rejected_flights).agg(rows),
         "json_lines": read_lines(spark, config.json_export).agg(rows),
         "corrected_rows": corrected.agg(rows),

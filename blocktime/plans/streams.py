@@ -5,19 +5,25 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blocktime.analytics.event_audits import channel_stalls
 from blocktime.config import JobConfig, Mode, StreamOptions, Until
+from blocktime.functions.instants import add_seconds
 from blocktime.jobs.delay_table import repair_delays
 from blocktime.jobs.feed import export_feed
 from blocktime.jobs.locations import load_zones
 from blocktime.jobs.main import run
 from blocktime.models.arrivals import fit_arrival_delay
+from blocktime.operators.delays import WINDOW_SECONDS
 from blocktime.plans.batch import FEED_END, FEED_START, correction_config
 from blocktime.plans.dataset import Workspace
+from blocktime.schemas import GATE_EVENT_TYPES
 from blocktime.sources import layouts
 from blocktime.sources.bus import Bus, FileBus
 from blocktime.sources.files import read_deliveries
+from blocktime.sources.tables import read_table
 from blocktime.streaming.board import run_airport_board
 from blocktime.streaming.dedup import run_message_dedup
 from blocktime.streaming.delays import run_delay_alerts, run_delay_windows
@@ -82,10 +88,34 @@ def stream_delays_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(Workspace(spark, data_dir), run_delay_windows, layouts.DELAYS, allowed_lateness=timedelta(0))
 
 
+def _worst_stall(recorded: DataFrame) -> tuple[Column, Column, Column]:
+    """The channel, start and end of the stall that the other channels outran most; nulls if there is none."""
+    worst_first = channel_stalls(recorded).orderBy(F.desc("other_messages"), "silent_from", "channel")
+    stall = worst_first.select("channel", F.unix_micros("silent_from"), F.unix_micros("silent_until")).first()
+    channel, *times = map(F.lit, stall or (None, None, None))
+    return channel.cast("string"), *(F.timestamp_micros(micros.cast("bigint")) for micros in times)
+
+
 def stream_delays_idle_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay table when a window waits one minute for messages, and five more for a channel that lags."""
-    waits = {"allowed_lateness": IDLE_CHANNEL_LATENESS, "idle_timeout": IDLE_CHANNEL_TIMEOUT}
-    return _replay(Workspace(spark, data_dir), run_delay_windows, layouts.DELAYS, **waits)
+    """The delay table when a window waits one minute for messages, and five more for a channel that lags.
+
+    The bus first delivers everything up to the last moment of its worst stall, then the backlog and the
+    rest. ``published_without`` names the silent channel for the windows that went out in spite of it.
+    """
+    work = Workspace(spark, data_dir)
+    table, bus = work.table("delays", layouts.DELAYS), FileBus(work.path("bus"))
+    recorded = work.data.read("feed_messages").where(F.col("event_type").isin(*GATE_EVENT_TYPES))
+    channel, silent_from, silent_until = _worst_stall(recorded)
+    before_recovery = F.coalesce(F.col("publish_time") < silent_until, F.lit(False))
+    with work.replay(allowed_lateness=IDLE_CHANNEL_LATENESS, idle_timeout=IDLE_CHANNEL_TIMEOUT) as stream:
+        recorded.where(before_recovery).write.mode("append").parquet(bus.path)
+        run_delay_windows(spark, bus, table, replace(stream, until=Until.CAUGHT_UP))
+        (last_batch_of_stall,) = read_table(spark, table).agg(F.max("batch_id")).first()
+        recorded.where(~before_recovery).write.mode("append").parquet(bus.path)
+        run_delay_windows(spark, bus, table, stream)
+    ended_in_silence = add_seconds("window_start", WINDOW_SECONDS) > silent_from
+    without = F.when(ended_in_silence & (F.col("batch_id") <= F.lit(last_batch_of_stall).cast("string")), channel)
+    return read_table(spark, table).withColumn("published_without", without).drop("batch_id")
 
 
 def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ WITH {MESSAGES} SELECT message_id, channel, notify_time, event_data, reason FROM
 
 STREAM_DELAYS_LATE_DATA = f"WITH {MESSAGES} {_PUNCTUAL_WINDOWS}"
 
-STREAM_DELAYS_IDLE_CHANNEL = f"""
+DELAYS_WITH_A_MINUTE_OF_LATENESS = f"""
 WITH {MESSAGES} {delay_windows("at_gates", "notify_time", "publish_time < window_start + INTERVAL 61 MINUTE")}
 """
 

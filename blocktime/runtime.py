@@ -138,14 +138,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return measure(checkpointed(rows)).for_join()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """True if a scan has so few splits that at least half of the cores would get none."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large scans are left alone."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
+    """Give every core a share of a small scan before costly per-row work. Large scans are left alone.
+
+    Below about 2 MB per core, a Parquet table has too few row groups to be split evenly.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        splits = scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

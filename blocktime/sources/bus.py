@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_typed_instant
 from blocktime.schemas import EVENT_TYPES, MESSAGE, ddl
+from blocktime.sources.files import replacing
 
 # The name of the message attribute that carries the event time, as RFC 3339 text.
 EVENT_TIME_ATTRIBUTE = "EventTimeStamp"
@@ -68,8 +69,7 @@ class FileBus:
         """Replace the folder's feeds. A feed's files, taken in the order of their names, are in time order."""
         # The last sort key lets the messages of one crowded instant go to several tasks.
         ordered = messages.withColumn("part", F.spark_partition_id()).orderBy("event_type", "notify_time", "part")
-        writer = ordered.drop("part").write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("event_type").parquet(self.path)
+        replacing(ordered.drop("part"), self.path, "parquet", "event_type").save(self.path, compression="zstd")
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What :meth:`publish` wrote, feed by feed, in the order in which it lies in the files."""

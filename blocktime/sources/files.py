@@ -1,9 +1,13 @@
 """Text files: the airport master, location CSVs, delivered flights and the JSON export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.errors import JobSetupError
 from blocktime.schemas import AIRPORT_LOCATION
+from blocktime.sources import storage
+
+_SUFFIXES = {"text": "txt"}
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
 _DELIVERY_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -29,13 +33,31 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
     return _with_file_name(spark.readStream.options(**_DELIVERY_OPTIONS, **limit).text(folder))
 
 
+def require_replaceable(spark: SparkSession, folder: str, file_format: str, partition: str | None = None) -> None:
+    """Refuse a folder that holds anything but earlier output of this kind, so a mistyped path erases nothing."""
+    if not storage.exists(spark, folder):
+        return
+    sub_folder = f"{partition}=[^/]*/" if partition else ""
+    depth = storage.qualified(spark, folder).count("/")
+    own = rf"\A([^/]*/){{{depth + 1}}}{sub_folder}part-[^/]*\.{_SUFFIXES.get(file_format, file_format)}[^/]*\z"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if other := files.select("path").where(~F.col("path").rlike(own)).first():
+        raise JobSetupError(f"{folder} is not replaced, because {other.path} is not from an earlier run")
+
+
+def replacing(rows: DataFrame, folder: str, file_format: str, partition: str | None = None) -> DataFrameWriter:
+    """A writer that takes the place of the folder's earlier output, after :func:`require_replaceable`."""
+    require_replaceable(rows.sparkSession, folder, file_format, partition)
+    writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition) if partition else writer
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write a single text column as sharded files, in place of the folder's earlier content."""
-    lines.write.mode("overwrite").text(folder)
+    """Write a single text column as sharded files, in place of those of an earlier run."""
+    replacing(lines, folder, "text").save(folder)
 
 
 def write_locations(locations: DataFrame, folder: str) -> None:
     """Write headerless ``id,latitude,longitude,zone`` files. A null zone is an empty field."""
-    locations.select(*AIRPORT_LOCATION).write.mode("overwrite").csv(
-        folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = replacing(locations.select(*AIRPORT_LOCATION), folder, "csv")
+    writer.save(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -33,7 +39,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

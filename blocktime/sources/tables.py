@@ -12,6 +12,7 @@ from blocktime.functions.instants import utc_date
 from blocktime.runtime import cached
 from blocktime.schemas import ddl
 from blocktime.sources import storage
+from blocktime.sources.files import replacing
 from blocktime.sources.layouts import Layout
 
 # The formats that are known to replace single partitions when asked to.
@@ -21,6 +22,8 @@ _FILE_FORMATS = ("parquet", "orc")
 def create_table(spark: SparkSession, table: str, layout: Layout, location: str | None = None) -> None:
     """Create an empty Parquet table, unless one of that name exists."""
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(layout.columns)}) USING parquet"
+    # Payloads take half the room that they would with Snappy, at the same speed.
+    statement += " OPTIONS (compression 'zstd')"
     if layout.partitioned_by:
         statement += f" PARTITIONED BY ({', '.join(layout.partitioned_by)})"
     if location:
@@ -166,7 +169,7 @@ class TableUpdater:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all rows if the table has no partitions."""
-        clustered_for(rows, self.table).write.mode("overwrite").parquet(self.journal)
+        replacing(clustered_for(rows, self.table), self.journal, "parquet").save(self.journal)
         storage.touch(self.spark, f"{self.journal}/_PENDING")
         self._apply_journal()
 

@@ -21,18 +21,19 @@ _QUANTILE_ACCURACY = 1_000
 def run_feed_health(spark: SparkSession, bus: Bus, table: str, options: StreamOptions) -> None:
     """Append, per channel and hour of publishing, its volume, redeliveries, unusable messages and lag.
 
-    Deliveries are first totalled per message, which makes the number of different messages an exact count
-    that is spread over all tasks.
+    Deliveries are first totalled per run of 64 message ids, with one bit for each id that was seen. That
+    counts the different messages exactly, spreads the count over all tasks, and keeps the state small.
     """
     subscription = Subscription(spark, bus, [ALL_CHANNELS], options)
     lag = seconds_between("notify_time", "publish_time")
     envelopes = parse_messages(subscription.messages()).select(
         "channel", "message_id", "publish_time", "notify_time", "reason"
     )
-    per_message = (
+    per_run = (
         subscription.with_watermark(envelopes, "publish_time")
-        .groupBy("channel", "message_id", F.window("publish_time", "1 hour"))
+        .groupBy("channel", F.shiftright("message_id", 6).alias("run"), F.window("publish_time", "1 hour"))
         .agg(
+            F.expr("bit_or(shiftleft(1L, int(message_id & 63)))").alias("seen"),
             F.count("*").alias("deliveries"),
             F.count("reason").alias("unusable"),
             F.sum(lag).alias("lag_sum"),
@@ -41,10 +42,10 @@ def run_feed_health(spark: SparkSession, bus: Bus, table: str, options: StreamOp
             F.count_if(lag > SLOW_SECONDS).alias("slow"),
         )
     )
-    per_hour = per_message.groupBy("channel", "window").agg(
+    per_hour = per_run.groupBy("channel", "window").agg(
         F.col("window.start").alias("hour_start"),
         F.sum("deliveries").alias("deliveries"),
-        F.count("message_id").alias("messages"),
+        F.zeroifnull(F.sum(F.bit_count("seen"))).alias("messages"),
         F.sum("unusable").alias("unusable"),
         F.try_divide(F.sum("lag_sum"), F.sum("lag_count")).alias("avg_lag_seconds"),
         F.max("max_lag").alias("max_lag_seconds"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocktime.config import StreamOptions, Until
+from blocktime.operators.columns import one_row
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.sources import storage
@@ -148,8 +149,7 @@ class Subscription:
 
     def _tick(self, instant: Column) -> None:
         with session_settings(self.spark, JOB_SETTINGS):
-            tick = self.spark.sql("VALUES (0)").select(instant.alias("instant"))
-            tick.write.mode("append").parquet(self._tick_folder)
+            one_row(self.spark).select(instant.alias("instant")).write.mode("append").parquet(self._tick_folder)
 
     def _heartbeat(self) -> None:
         self._tick(_earlier(F.current_timestamp(), self.options.idle_timeout))

@@ -18,7 +18,7 @@ _NULLABLE_EVENT_COLUMNS = ("crs_dep_time", "dep_time", "dep_delay", "wheels_off"
 
 
 def _odd_flights(rows: list[dict], dice: random.Random) -> list[dict]:
-    changes = [{name: None} for name in rows[0] for _ in range(3)] + [
+    changes = [{name: None} for name in rows[0] for _ in range(len(rows) // 200)] + [
         {"crs_dep_time": "2400", "dep_time": "9999"},
         {"dep_time": "0930\n", "arr_time": " 930", "wheels_on": "+930"},
         {"fl_date": date(1999, 12, 31)},

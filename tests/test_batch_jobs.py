@@ -15,7 +15,7 @@ from blocktime.jobs.deliveries import load_flight_files
 from blocktime.jobs.feed import export_feed
 from blocktime.jobs.main import run
 from blocktime.jobs.reload import DateRange, reload_dates
-from blocktime.operators.events import flight_events, flight_json_lines
+from blocktime.operators.events import as_messages, flight_events, flight_json_lines
 from blocktime.plans import batch, batch_sql
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
@@ -81,6 +81,17 @@ def test_the_correction_refuses_before_it_writes_anything(spark, work):
     assert work.rows(config.tables.corrected).isEmpty() and not local(config.json_export).exists()
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "table/part-00000.txt", "part-00000.parquet"])
+def test_a_folder_with_other_files_is_never_replaced(spark, work, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("precious")
+    with pytest.raises(JobSetupError, match="not from an earlier run"):
+        run(spark, JobConfig(json_export=str(tmp_path)))
+    with pytest.raises(JobSetupError, match="not from an earlier run"):
+        FileBus(str(tmp_path)).publish(as_messages(events(spark)))
+    assert (tmp_path / name).read_text() == "precious"
+
+
 def test_a_reload_replaces_its_range_and_touches_no_other_file(spark, work):
     tables, zones = work.tables(flights=layouts.FLIGHTS, **layouts.LOADED_BY_DATE), zone_lookup(spark)
     first, second, third = (date(2015, 1, day) for day in (1, 2, 3))

@@ -62,7 +62,9 @@ def test_a_feed_pushes_its_range_into_the_scan_and_reads_only_its_days(spark, sm
 
 
 def test_texts_are_parsed_once_however_many_fields_are_tested(medium, explain):
-    assert explain(usable_messages(parse_messages(medium.read("feed_messages")))).count("StructField(origin,") == 1
+    plan = explain(usable_messages(parse_messages(medium.read("feed_messages"))))
+    # The variant is the second look that only a code like "123" gets.
+    assert sorted(re.findall(r"StructField\(origin,(\w+)", plan)) == ["StringType", "VariantType"]
     assert explain(invalid_lines(parse_flight_lines(medium.read("flight_lines")))).count("from_json(MapType") == 1
 
 

@@ -53,6 +53,10 @@ def test_a_message_gets_the_first_reason_that_applies(spark):
     expected = {
         payload(): None,
         payload(dest=None): None,
+        payload(origin="123"): None,
+        payload(origin="[true]"): None,
+        payload(origin=1e300): "no_airport",
+        payload(origin=[True]): "no_airport",
         payload("arrived", origin=5): None,
         payload()[:-1]: "malformed",
         "42": "malformed",

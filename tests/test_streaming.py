@@ -191,6 +191,14 @@ def test_a_silent_channel_holds_windows_back_only_until_the_timeout(spark, work,
     assert counts_at(work, table) == [1] * closed + [2] * (12 - closed)
 
 
+def test_windows_keep_coming_through_a_recorded_stall(spark, medium_dir):
+    found = streams.stream_delays_idle_channel(spark, medium_dir)
+    assert_same_rows(found.drop("published_without"), run_sql(streams_sql.DELAYS_WITH_A_MINUTE_OF_LATENESS, medium_dir))
+    # The recorded arrivals stall from 18:00 to 19:00 on this day.
+    starts = values(found.where(F.col("published_without") == "arrived"), "window_start")
+    assert at("2015-06-03 17:45") <= max(starts) <= at("2015-06-03 17:50")
+
+
 def test_a_heartbeat_closes_windows_while_the_whole_bus_is_silent(spark, work, publisher, options):
     table = work.table("delays", layouts.DELAYS)
     live = replace(options, until=Until.STOPPED, interval=timedelta(seconds=1), idle_timeout=NO_WAIT, heartbeat=True)
