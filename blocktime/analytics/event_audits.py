@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.instants import DAY, MICROS_PER_SECOND, MINUTE, add_seconds, floor_div
 from blocktime.functions.predicates import all_present
-from blocktime.operators.columns import with_costly_columns
+from blocktime.operators.frames import with_costly_columns
 from blocktime.operators.messages import with_payload
 from blocktime.operators.running import running_max, running_sum, with_earlier
 from blocktime.schemas import EVENT_PAYLOAD, EVENT_TYPES, FLIGHT_KEY

@@ -9,8 +9,8 @@ from blocktime.functions.clock import is_clock
 from blocktime.functions.geo import great_circle_miles
 from blocktime.functions.instants import DAY, MINUTE, seconds_between
 from blocktime.functions.predicates import all_present, is_finite
-from blocktime.operators.columns import one_row, with_costly_columns, with_prefix
 from blocktime.operators.correction import REJECT_REASONS, accepted_flights, flight_columns, with_corrected_times
+from blocktime.operators.frames import one_row, with_costly_columns, with_prefix
 from blocktime.schemas import CLOCKS, EVENT_TIME_COLUMNS, FLIGHT_KEY, RAW_FLIGHT
 
 # A reported distance is suspect if it is further than this from the great circle.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.clock import clock_instant, is_clock
 from blocktime.functions.instants import floor_div, utc_date, utc_hour
 from blocktime.functions.predicates import LATE_MINUTES, all_present, is_completed, is_late, share
-from blocktime.operators.columns import one_row_each
+from blocktime.operators.frames import one_row_each
 from blocktime.operators.running import exact_percentile, running_sum, with_cumulative_counts, with_earlier
 
 

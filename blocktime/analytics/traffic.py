@@ -13,8 +13,8 @@ from blocktime.functions.instants import (
     utc_date,
 )
 from blocktime.functions.predicates import all_present, is_completed
-from blocktime.operators.columns import one_row_each, with_prefix
 from blocktime.operators.delays import SLIDE_SECONDS, WINDOW_SECONDS, delay_windows, gate_events
+from blocktime.operators.frames import one_row_each, with_prefix
 from blocktime.operators.running import running_sum, with_earlier
 from blocktime.runtime import as_lookup
 from blocktime.schemas import ARRIVED, DEPARTED, WHEELSOFF

@@ -13,6 +13,7 @@ from blocktime.jobs import compaction, delay_table, deliveries, feed, locations,
 from blocktime.jobs.main import run
 from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.plans.catalog import all_plans
+from blocktime.runtime import APPLICATION_SETTINGS
 from blocktime.sources import layouts
 from blocktime.sources.bus import Bus, FileBus, KafkaBus
 from blocktime.sources.tables import create_table
@@ -301,15 +302,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    spark = (
-        SparkSession.builder.appName(f"blocktime {args.action.__name__}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the Python call site of every column expression would double the time spent on planning.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"blocktime {args.action.__name__}").config(map=APPLICATION_SETTINGS)
     try:
-        args.action(spark, args)
+        args.action(builder.getOrCreate(), args)
     except (JobSetupError, InvalidInputError) as error:
         parser.exit(1, f"blocktime: {error}\n")

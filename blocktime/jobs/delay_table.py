@@ -81,8 +81,9 @@ def repair_delays(
 ) -> DataFrame:
     """Recompute windows from the messages on the bus, late ones included, and :func:`merge_windows`.
 
-    With a ``time_range`` only the windows that start in it are recomputed. Give one whenever the bus no
-    longer holds all messages, since windows at the edge of what it holds would come out too small.
+    With a ``time_range`` only the windows that start in it are recomputed. Give one unless the stream has
+    been drained and the bus still holds all its messages: windows at the edge of what the bus holds would
+    come out too small, and windows that the stream has yet to close would be stored twice.
     """
     require_partitioned(spark, table, by="batch_id")
     with session_settings(spark, JOB_SETTINGS):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.functions.instants import parse_typed_instant
-from blocktime.operators.columns import one_row
 from blocktime.operators.events import feed_messages
+from blocktime.operators.frames import one_row
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.sources.bus import Bus
 

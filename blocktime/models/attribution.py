@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
-from blocktime.operators.columns import one_row_each
+from blocktime.operators.frames import one_row_each
 from blocktime.runtime import checkpointed
 
 FACTOR_COLUMNS = {"carrier": "unique_carrier", "origin": "origin", "dest": "dest"}

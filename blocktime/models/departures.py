@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.analytics.reports import completed_with
 from blocktime.functions.clock import is_clock
 from blocktime.functions.predicates import is_late
-from blocktime.operators.columns import one_row_each
+from blocktime.operators.frames import one_row_each
 from blocktime.operators.running import running_sum, with_earlier
 from blocktime.runtime import checkpointed, measure
 from blocktime.schemas import FLIGHT_KEY

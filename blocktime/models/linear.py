@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.operators.columns import one_row
+from blocktime.operators.frames import one_row
 from blocktime.sources.files import replacing
 
 # A feature adds nothing if the others explain all but this share of its variance.

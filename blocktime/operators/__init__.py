@@ -1 +1,5 @@
-"""DataFrame transformations that the batch jobs, the streaming jobs and the analytics share."""
+"""DataFrame transformations that the batch jobs, the streaming jobs and the analytics share.
+
+Building a wide expression takes thousands of calls into the JVM, and a stream may need it for every
+micro-batch. The functions that build such expressions are therefore cached; no data ever is.
+"""

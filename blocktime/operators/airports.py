@@ -1,12 +1,14 @@
 """Airport tables from the lines (``line_text``) of the airport master CSV and of location CSVs."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_date
 from blocktime.functions.predicates import all_present
 from blocktime.functions.text import csv_fields, parse_decimal, parse_integer
-from blocktime.operators.columns import with_costly_columns
+from blocktime.operators.frames import with_costly_columns
 from blocktime.operators.zones import with_zone_names
 from blocktime.schemas import AIRPORT_LOCATION
 
@@ -23,12 +25,13 @@ NO_ZONE = "None"
 _END_OF_LINE = "<end of line>"
 
 
-def _id_and_position() -> list[Column]:
-    return [
+@cache
+def _id_and_position() -> tuple[Column, ...]:
+    return (
         parse_integer(F.trim("fields.airport_seq_id")).alias("airport_seq_id"),
         parse_decimal(F.trim("fields.latitude")).alias("latitude"),
         parse_decimal(F.trim("fields.longitude")).alias("longitude"),
-    ]
+    )
 
 
 def master_records(lines: DataFrame) -> DataFrame:

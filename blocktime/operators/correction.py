@@ -14,7 +14,7 @@ from blocktime.functions.clock import clock_instant, is_clock, roll_overnight
 from blocktime.functions.instants import DAY, MINUTE, add_seconds
 from blocktime.functions.predicates import all_present
 from blocktime.functions.text import coerce
-from blocktime.operators.columns import lower_case_names
+from blocktime.operators.frames import lower_case_names
 from blocktime.operators.zones import ZoneLookup, standard_offset
 from blocktime.schemas import CLOCKS_BY_SIDE, CORRECTED_FLIGHT, FLIGHT_KEY, RAW_FLIGHT, REQUIRED_FLIGHT_FIELDS
 

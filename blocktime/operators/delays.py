@@ -6,6 +6,8 @@ five-minute slice once and copies the slices, not the events, into their windows
 airport is, it sends one row per slice and task into the shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ SLIDE_SECONDS = 5 * MINUTE
 DELAY_FIELDS = ("dep_delay", "arr_delay")
 
 
+@cache
 def event_airport() -> Column:
     """Where an event counts: a departure at its origin, anything else at its destination."""
     return F.when(F.col("event_type") == DEPARTED, F.col("origin")).otherwise(F.col("dest"))
@@ -35,11 +38,12 @@ def sliding_window(time_column: str) -> Column:
     return F.window(time_column, f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
 
 
-def totals_of_events() -> list[Column]:
+@cache
+def totals_of_events() -> tuple[Column, ...]:
     """Aggregates from events to ``DELAY_TOTALS``. An arrival repeats its departure delay, which is ignored."""
     arr_delay = F.when(F.col("event_type") == ARRIVED, F.col("arr_delay").cast("double"))
     dep_delay = F.when(F.col("event_type") == DEPARTED, F.col("dep_delay").cast("double"))
-    return [
+    return (
         F.sum(arr_delay).alias("arr_delay_sum"),
         F.count(arr_delay).alias("arr_delay_count"),
         F.sum(dep_delay).alias("dep_delay_sum"),
@@ -47,7 +51,7 @@ def totals_of_events() -> list[Column]:
         F.count("*").alias("num_flights"),
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
-    ]
+    )
 
 
 def totals_of_totals() -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.instants import format_rfc3339, utc_date
 from blocktime.functions.json_text import json_members, json_object, json_value
 from blocktime.functions.predicates import all_present, is_completed
-from blocktime.operators.columns import compiled_apart, one_row_each
+from blocktime.operators.frames import compiled_apart, one_row_each
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS, EVENT_TYPES, UNKNOWN_AT_EVENT
 
 

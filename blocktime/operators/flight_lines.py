@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.json_text import STANDARD_JSON, is_json_object
 from blocktime.functions.predicates import all_present
 from blocktime.functions.text import coerce
-from blocktime.operators.columns import with_costly_columns
+from blocktime.operators.frames import with_costly_columns
 from blocktime.schemas import RAW_FLIGHT, REQUIRED_FLIGHT_FIELDS
 
 

@@ -1,4 +1,4 @@
-"""Small helpers for shaping a DataFrame's columns."""
+"""Small helpers for shaping DataFrames."""
 
 from collections.abc import Mapping
 
@@ -35,6 +35,11 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
+def sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort across partitions. Rows that tie, such as those of one crowded instant, may go to several tasks."""
+    return rows.withColumn("came_from", F.spark_partition_id()).orderBy(*keys, "came_from").drop("came_from")
+
+
 def lower_case_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.operators.columns import one_row_each
+from blocktime.operators.frames import one_row_each
 from blocktime.runtime import checkpointed, loop_settings, measure
 
 _WALK_STEPS = 8

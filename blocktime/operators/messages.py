@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from blocktime.functions.instants import parse_date, parse_instant
 from blocktime.functions.json_text import STANDARD_JSON, is_json_object, is_json_string
 from blocktime.functions.predicates import all_present
-from blocktime.operators.columns import with_costly_columns
 from blocktime.operators.delays import event_airport
+from blocktime.operators.frames import with_costly_columns
 from blocktime.schemas import EVENT_PAYLOAD, ddl
 
 # The payload fields that decide whether a message can be used.
@@ -29,6 +29,11 @@ def _typed_member(name: str) -> Column:
     return value.alias(name)
 
 
+@cache
+def _well_formed() -> Column:
+    return is_json_object(F.col("event_data"), F.expr("members IS NOT NULL AND members._faulty IS NULL"))
+
+
 def with_payload(rows: DataFrame, fields: Iterable[str] = EVENT_PAYLOAD) -> DataFrame:
     """Add ``well_formed``, and the struct ``payload`` with the named fields of ``event_data``.
 
@@ -38,10 +43,9 @@ def with_payload(rows: DataFrame, fields: Iterable[str] = EVENT_PAYLOAD) -> Data
     kinds = {name: EVENT_PAYLOAD[name] for name in fields}
     schema = ddl({**{name: _READ_AS.get(kind, kind) for name, kind in kinds.items()}, "_faulty": "string"})
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "_faulty"}
-    text, members = F.col("event_data"), F.col("members")
     return with_costly_columns(
-        with_costly_columns(rows, members=F.from_json(text, schema, options)),
-        well_formed=is_json_object(text, members.isNotNull() & members["_faulty"].isNull()),
+        with_costly_columns(rows, members=F.from_json("event_data", schema, options)),
+        well_formed=_well_formed(),
         payload=F.struct(*map(_typed_member, kinds)),
     ).drop("members")
 

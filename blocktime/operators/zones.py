@@ -5,15 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.columns import with_prefix
+from blocktime.operators.frames import with_prefix
 from blocktime.runtime import as_lookup, concurrently
 
 _BANDS_PER_DEGREE = 4
 
+# A ray due east from the point meets the edge. The edge has its southern end, but not its northern.
+_RAY_CROSSES_EDGE = """
+    south.lat <= latitude AND latitude < north.lat
+    AND longitude < south.lon + try_divide((latitude - south.lat) * (north.lon - south.lon), north.lat - south.lat)
+"""
+
 
 def _band(latitude: str) -> Column:
     """The number of a latitude's band. Values beyond the poles share the outermost bands."""
-    return F.floor(F.greatest(F.least(latitude, F.lit(90.0)), F.lit(-90.0)) * _BANDS_PER_DEGREE)
+    return F.expr(f"floor(greatest(least({latitude}, 90), -90) * {_BANDS_PER_DEGREE})")
 
 
 def _edges_by_band(polygons: DataFrame) -> DataFrame:
@@ -22,17 +28,14 @@ def _edges_by_band(polygons: DataFrame) -> DataFrame:
     Two zones that share a border list it in opposite directions. Turned the same way, it gives both the
     same floating-point result, so a point on the border is in exactly one of them.
     """
-    ring, count = F.col("ring"), F.size("ring") - 1
-    ends = F.arrays_zip(F.slice(ring, 1, count).alias("a"), F.slice(ring, 2, count).alias("b"))
-    rising = F.col("a.lat") < F.col("b.lat")
-    south = F.when(rising, F.col("a")).otherwise(F.col("b"))
-    north = F.when(rising, F.col("b")).otherwise(F.col("a"))
+    polygon = ("polygon_id", "zone_name")
+    ends = F.arrays_zip(*(F.expr(f"slice(ring, {start}, size(ring) - 1)") for start in (1, 2)))
     return (
-        polygons.select("polygon_id", "zone_name", F.explode("rings").alias("ring"))
-        .where(count > 0)
-        .select("polygon_id", "zone_name", F.inline(ends))
-        .where(F.col("a.lat") != F.col("b.lat"))
-        .select("polygon_id", "zone_name", south.alias("south"), north.alias("north"))
+        polygons.select(*polygon, F.explode("rings").alias("ring"))
+        .where("size(ring) > 1")
+        .select(*polygon, F.inline(ends).alias("a", "b"))
+        .where("a.lat != b.lat")
+        .selectExpr(*polygon, "if(a.lat < b.lat, a, b) AS south", "if(a.lat < b.lat, b, a) AS north")
         .withColumn("band", F.explode(F.sequence(_band("south.lat"), _band("north.lat"))))
     )
 
@@ -45,16 +48,13 @@ def with_zone_names(points: DataFrame, polygons: DataFrame) -> DataFrame:
     lowest ``polygon_id`` wins; outside all of them the zone is null. A point meets only the edges of its
     own latitude band, so detailed boundaries stay cheap.
     """
-    lat, south, north = F.col("latitude"), F.col("south"), F.col("north")
-    edge_lon = south.lon + (lat - south.lat) * (north.lon - south.lon) / F.nullifzero(north.lat - south.lat)
-    crossed = (south.lat <= lat) & (lat < north.lat) & (F.col("longitude") < edge_lon)
-    holder = F.when(F.col("crossings") % 2 == 1, F.col("polygon_id"))
+    crossed = (_band("latitude") == F.col("band")) & F.expr(_RAY_CROSSES_EDGE)
     return (
-        points.join(_edges_by_band(polygons), (_band("latitude") == F.col("band")) & crossed, "left")
+        points.join(_edges_by_band(polygons), crossed, "left")
         .groupBy(*points.columns, "polygon_id", "zone_name")
-        .agg(F.count("polygon_id").alias("crossings"))
+        .agg(F.expr("count(polygon_id) % 2 = 1 AS inside"))
         .groupBy(*points.columns)
-        .agg(F.min_by("zone_name", holder).alias("timezone"))
+        .agg(F.expr("min_by(zone_name, polygon_id) FILTER (WHERE inside) AS timezone"))
     )
 
 

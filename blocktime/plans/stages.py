@@ -8,7 +8,7 @@ from blocktime.functions.instants import format_instant, format_rfc3339, is_date
 from blocktime.functions.predicates import is_completed
 from blocktime.jobs.feed import parse_time_range
 from blocktime.operators import correction, delays, events
-from blocktime.operators.columns import with_costly_columns
+from blocktime.operators.frames import sorted_by, with_costly_columns
 from blocktime.operators.messages import with_payload
 from blocktime.operators.zones import standard_offset
 from blocktime.plans.batch import FEED_END, FEED_START
@@ -127,7 +127,7 @@ def scan_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All those messages in one repeatable time order, across channels."""
-    return scan_event_messages(spark, data_dir).orderBy("notify_time", "event_type", "event_data")
+    return sorted_by(scan_event_messages(spark, data_dir), "notify_time", "event_type", "event_data")
 
 
 def format_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROWS_PER_SHORT_TASK = 50_000
 
+# What jobs apply for as long as they run.
 JOB_SETTINGS = {
     # Adaptive execution splits the partitions of a busy key or day, in joins and before writes.
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +36,15 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# For a session that runs nothing else. None of these is needed for right results.
+APPLICATION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression would double the time spent on planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_typed_instant
+from blocktime.operators.frames import sorted_by
 from blocktime.schemas import EVENT_TYPES, MESSAGE, ddl
 from blocktime.sources.files import replacing
 
@@ -67,9 +68,8 @@ class FileBus:
 
     def publish(self, messages: DataFrame) -> None:
         """Replace the folder's feeds. A feed's files, taken in the order of their names, are in time order."""
-        # The last sort key lets the messages of one crowded instant go to several tasks.
-        ordered = messages.withColumn("part", F.spark_partition_id()).orderBy("event_type", "notify_time", "part")
-        replacing(ordered.drop("part"), self.path, "parquet", "event_type").save(self.path, compression="zstd")
+        ordered = sorted_by(messages, "event_type", "notify_time")
+        replacing(ordered, self.path, "parquet", "event_type").save(self.path, compression="zstd")
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What :meth:`publish` wrote, feed by feed, in the order in which it lies in the files."""
@@ -137,4 +137,5 @@ class KafkaBus:
         return self.from_records(spark.read.format("kafka").options(**self._read_options(ALL_CHANNELS)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        self.to_records(messages.orderBy("notify_time")).write.format("kafka").options(**self._connection()).save()
+        records = self.to_records(sorted_by(messages, "notify_time"))
+        records.write.format("kafka").options(**self._connection()).save()

@@ -1,7 +1,7 @@
 """Reading and writing catalog tables. Jobs never create their targets: a mistyped name must fail."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.functions.instants import utc_date
-from blocktime.runtime import cached
+from blocktime.runtime import cached, measure
 from blocktime.schemas import ddl
 from blocktime.sources import storage
 from blocktime.sources.files import replacing
@@ -100,29 +100,34 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
     _insert_overwrite(rows, table, "dynamic")
 
 
+def _empty_partition(spark: SparkSession, table: str, partition: Mapping[str, str]) -> None:
+    which = ", ".join(f"{key} = :{key}" for key in partition)
+    spark.sql(
+        f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({which}) SELECT * FROM {{nothing}}",
+        {"table": table, **partition},
+        nothing=spark.createDataFrame([], spark.table(table).drop(*partition).schema).limit(0),
+    )
+
+
 def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
     """Make ``rows`` the whole content of the partitions that meet the condition ``scope``.
 
-    The new rows go in first, so readers never find the range empty. Partitions in the scope that got no
-    rows still hold their old files after that; they are found by those files' names and emptied.
+    The new rows go in first, so readers never find the range empty. Every write names its files anew, so a
+    partition that has the same first file afterwards got no rows, and is emptied.
     """
     spark = rows.sparkSession
     keys = _partition_columns(spark, table)
 
-    def partitions_and_a_file() -> set[tuple[str, ...]]:
+    def first_files() -> set[tuple[str, ...]]:
         in_scope = read_table(spark, table).where(scope).select(*keys, "_metadata.file_name")
         per_partition = in_scope.groupBy(*(F.col(key).cast("string") for key in keys)).agg(F.min("file_name"))
         return set(map(tuple, per_partition.collect()))
 
-    before = partitions_and_a_file()
+    before = first_files()
     replace_partitions(rows, table)
-    for *values, _ in before and before & partitions_and_a_file():
-        spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({', '.join(f'{key} = :{key}' for key in keys)})"
-            " SELECT * FROM {nothing}",
-            {"table": table, **dict(zip(keys, values))},
-            nothing=spark.createDataFrame([], spark.table(table).drop(*keys).schema).limit(0),
-        )
+    if before:
+        for *values, _file_name in before & first_files():
+            _empty_partition(spark, table, dict(zip(keys, values)))
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: str) -> None:
@@ -134,20 +139,22 @@ def append_unseen(rows: DataFrame, table: str, batch_id: str, key: Sequence[str]
     """:func:`append_batch` for those of the distinct ``rows`` that no other batch has stored.
 
     The table itself remembers what has been seen, so a repeat is recognised however late it comes, and no
-    state grows. Repeats agree in ``time_column``; only the stored keys of the batch's times are read.
+    state grows. Repeats agree in ``time_column``, so only the stored keys of the batch's days and times are
+    read. They are looked up among the batch's keys, and are not shuffled if those fit a broadcast.
     """
-    key = [*key, time_column]
+    key, micros = [*key, time_column], F.unix_micros(time_column)
     with cached(rows.withColumn("day", utc_date(time_column))) as batch:
-        days, first, last = batch.agg(
-            F.collect_set("day"), F.unix_micros(F.min(time_column)), F.unix_micros(F.max(time_column))
-        ).first()
+        days, *span = batch.agg(F.collect_set("day"), F.min(micros), F.max(micros)).first()
         if not days:
             return
-        same_times = F.col(time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        seen = read_table(rows.sparkSession, table).where(
+        same_times = F.col(time_column).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        stored = read_table(rows.sparkSession, table).where(
             F.col("day").isin(days) & same_times & ~F.col("batch_id").eqNullSafe(batch_id)
         )
-        append_batch(batch.join(seen.select(key), key, "left_anti"), table, batch_id)
+        if not stored.isEmpty():
+            seen = stored.select(key).join(measure(batch.select(key)).for_join(), key, "left_semi")
+            batch = batch.join(seen, key, "left_anti")
+        append_batch(batch, table, batch_id)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Matching each departure with its arrival, and reporting flights whose arrival never came."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.config import StreamOptions
@@ -14,39 +14,56 @@ from blocktime.streaming.runner import STATE_ON_DISK, Output, Subscription, appe
 LONGEST_FLIGHT_SECONDS = DAY
 
 
+def _each_with_next_arrival(departures: str, sorted_arrivals: str) -> Column:
+    """Each departure with the first arrival that is not before it, from one sort of both.
+
+    If the k-th departure is at place p of that order, then p - k arrivals precede it.
+    """
+
+    def tagged(times: str, arrives: bool) -> Column:
+        return F.transform(times, lambda time: F.struct(time.alias("time"), F.lit(arrives).alias("arrives")))
+
+    def with_arrival(departure: Column, k: Column) -> Column:
+        arrival = F.get(sorted_arrivals, departure["place"] - k)
+        return F.struct(departure["time"].alias("departed_at"), arrival.alias("next_arrival"))
+
+    in_order = F.sort_array(F.concat(tagged(departures, False), tagged(sorted_arrivals, True)))
+    placed = F.transform(in_order, lambda event, place: event.withField("place", place))
+    return F.transform(F.filter(placed, lambda event: ~event["arrives"]), with_arrival)
+
+
 def _outcomes(flights: DataFrame) -> DataFrame:
-    """One row per departure, from each flight's distinct ``departures`` and ``arrivals``."""
-    deadline = add_seconds("departed_at", LONGEST_FLIGHT_SECONDS)
-    in_time = F.filter("arrivals", lambda arrival: arrival.between(F.col("departed_at"), deadline))
-    return (
-        flights.withColumn("departed_at", F.explode("departures"))
-        .select(*FLIGHT_KEY, "departed_at", F.array_min(in_time).alias("arrived_at"))
-        .withColumns(
-            {
-                "block_minutes": F.floor(seconds_between("departed_at", "arrived_at") / MINUTE),
-                "status": F.when(all_present("arrived_at"), "arrived").otherwise("overdue"),
-            }
-        )
+    """One row per departure, from a flight's distinct ``departures`` and sorted ``arrivals``."""
+    seconds = seconds_between("departed_at", "next_arrival")
+    in_time = seconds <= LONGEST_FLIGHT_SECONDS
+    return flights.select(*FLIGHT_KEY, F.inline(_each_with_next_arrival("departures", "arrivals"))).select(
+        *FLIGHT_KEY,
+        "departed_at",
+        F.when(in_time, F.col("next_arrival")).alias("arrived_at"),
+        F.when(in_time, F.floor(seconds / MINUTE)).alias("block_minutes"),
+        F.when(in_time, "arrived").otherwise("overdue").alias("status"),
     )
 
 
 def run_flight_pairing(spark: SparkSession, bus: Bus, table: str, options: StreamOptions) -> None:
     """Append the outcome of each departure: its earliest arrival within 24 hours, or that it is overdue.
 
-    A departure and every arrival that it could match lie within a day of each other, so they fall in one
-    session of that flight. The session keeps only the distinct times, normally one of each kind. Unlike a
-    join of the two streams it stores no payloads, and repeats collapse before the shuffle.
+    A flight's departures of one UTC day are kept with its arrivals of that day and the next, and settled
+    when the second day is over. Only distinct times are kept: normally one of each kind, and never more
+    than the two days have seconds. Unlike in a join of the two streams, repeats collapse before the shuffle
+    and no pairs are formed.
     """
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
-    events = subscription.usable(FLIGHT_KEY).where(
-        (F.col("event_type") == F.col("channel")) & all_present(*FLIGHT_KEY)
-    )
+    channel, time = F.col("channel"), F.col("event_time")
+    events = subscription.usable(FLIGHT_KEY).where((F.col("event_type") == channel) & all_present(*FLIGHT_KEY))
     flights = (
         subscription.with_watermark(events, "event_time")
-        .groupBy(*FLIGHT_KEY, F.session_window("event_time", f"{LONGEST_FLIGHT_SECONDS} seconds"))
+        .select("*", F.window(time, f"{DAY + LONGEST_FLIGHT_SECONDS} seconds", f"{DAY} seconds"))
+        .where((channel == ARRIVED) | (time < add_seconds("window.start", DAY)))
+        .groupBy(*FLIGHT_KEY, "window")
         .agg(
-            F.collect_set(F.when(F.col("channel") == DEPARTED, F.col("event_time"))).alias("departures"),
-            F.collect_set(F.when(F.col("channel") == ARRIVED, F.col("event_time"))).alias("arrivals"),
+            F.collect_set(F.when(channel == DEPARTED, time)).alias("departures"),
+            F.sort_array(F.collect_set(F.when(channel == ARRIVED, time))).alias("arrivals"),
         )
     )
     subscription.run(Output("pairing", _outcomes(flights), append_to(spark, table), STATE_ON_DISK))

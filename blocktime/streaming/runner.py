@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocktime.config import StreamOptions, Until
-from blocktime.operators.columns import one_row
+from blocktime.operators.frames import one_row
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.sources import storage

@@ -4,15 +4,16 @@ import pytest
 
 from blocktime.cli import main
 from blocktime.plans import batch, streams_sql
+from blocktime.runtime import JOB_SETTINGS
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
 def blocktime(spark):
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    yield lambda *arguments: main(arguments)
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    """The command line in the tests' session, which gets its settings back afterwards."""
+    with session_settings(spark, {**JOB_SETTINGS, "spark.sql.session.timeZone": "UTC"}):
+        yield lambda *arguments: main(arguments)
 
 
 def test_the_three_jobs_in_turn(blocktime, work, small_dir, tmp_path):

@@ -242,11 +242,15 @@ def test_a_departure_takes_the_earliest_arrival_within_a_day(spark, work, publis
     table = work.table("outcomes", layouts.OUTCOMES)
     arrivals = [("A", "09:59"), ("A", "12:00"), ("A", "11:00:59"), ("B", "2015-06-02 10:00")]
     arrivals += [("C", "2015-06-02 10:00:01"), ("D", "10:00")]
+    publisher.deliver(*(message("departed", moment, dest="A") for moment in ("09:00", "11:30", "12:01")))
     publisher.deliver(*(message("arrived", moment, dest=dest) for dest, moment in arrivals))
     publisher.deliver(*(message("departed", "10:00", dest=dest) for dest in "AABCD"), message("arrived", "12:00"))
     run_flight_pairing(spark, publisher.bus, table, replace(options, until=Until.DRAINED, allowed_lateness=None))
-    assert sorted(values(work.rows(table), "dest", "block_minutes", "status")) == [
+    assert values(work.rows(table).orderBy("dest", "departed_at"), "dest", "block_minutes", "status") == [
+        ("A", 59, "arrived"),
         ("A", 60, "arrived"),
+        ("A", 30, "arrived"),
+        ("A", None, "overdue"),
         ("B", 1_440, "arrived"),
         ("C", None, "overdue"),
         ("D", 0, "arrived"),
