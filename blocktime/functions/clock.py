@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.instants import DAY, add_seconds
 
+MORNING, MIDDAY, EVENING = DAY_PARTS = ("morning", "midday", "evening")
+
 
 def is_clock(reading: Column | str) -> Column:
     """True for exactly four ASCII digits, false otherwise and for null. The range is not checked."""
     return F.coalesce(F.rlike(reading, F.lit(r"\A[0-9]{4}\z")), F.lit(False))
 
 
+def day_part(reading: str) -> Column:
+    """The part of the day of a valid clock: morning before 1100, midday up to 1659, and then evening."""
+    return F.when(F.col(reading) < "1100", MORNING).when(F.col(reading) <= "1659", MIDDAY).otherwise(EVENING)
+
+
 def clock_instant(date: str, reading: str, utc_offset: Column | int = 0) -> Column:
     """The instant at which a clock that is ``utc_offset`` seconds ahead of UTC shows ``reading``.
 

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import utc_date
+from blocktime.operators.frames import lower_case_names
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.sources.layouts import Layout
-from blocktime.sources.tables import create_table, describe_table, read_table, replace_rows, require_tables
+from blocktime.sources.tables import (
+    clustered_for,
+    create_table,
+    describe_table,
+    read_table,
+    replace_rows,
+    require_tables,
+)
+
+COMPACTED_BATCH = "compacted"
 
 _DRAFT, _RETIRED = "_compacted_", "_retired_"
 
@@ -39,12 +49,25 @@ def _counts_agree(old: DataFrame, new: DataFrame) -> bool:
     return per_date.where(F.col("balance") != 0).isEmpty()
 
 
+def _write_draft(spark: SparkSession, table: str, draft: str) -> None:
+    """Copy a table to a new one beside it. Its own partitions stay, below the date, so its writers can go on."""
+    entry = describe_table(spark, table)
+    partitions = tuple(dict.fromkeys(["event_date", *map(str.lower, entry["partition_columns"])]))
+    events = lower_case_names(read_table(spark, table)).withColumn("event_date", utc_date("event_time"))
+    if "batch_id" in partitions:
+        events = events.withColumn("batch_id", F.lit(COMPACTED_BATCH))
+    location = f"{entry['location'].rstrip('/').rpartition('/')[0]}/{draft.rpartition('.')[2]}"
+    create_table(spark, draft, Layout(dict(events.dtypes), partitions), location)
+    replace_rows(clustered_for(events, draft).sortWithinPartitions(*partitions, "event_time"), draft)
+
+
 def compact_events(spark: SparkSession, table: str) -> str:
     """Store a table's events by ``event_date``, the UTC date of their time, in files that are in time order.
 
-    The rows are copied to a draft table beside the old one. Only if both then count the same rows on every
-    date does the draft take over the name, so a stop at any point loses nothing and a rerun repeats
-    nothing. The old table is kept under the name that is returned; drop it once its readers are done.
+    The rows are copied to a draft table. Only if both then count the same rows on every date does the draft
+    take over the name, so a stop at any point loses nothing and a rerun repeats nothing. The old table is
+    kept under the name that is returned; drop it once its readers are done. Let a stream that appends to the
+    table catch up and end first, since its batches are merged into one.
     """
     if retired := _finish_interrupted_swap(spark, table):
         return retired
@@ -52,11 +75,7 @@ def compact_events(spark: SparkSession, table: str) -> str:
     run_id = uuid.uuid4().hex[:12]
     draft, retired = table + _DRAFT + run_id, table + _RETIRED + run_id
     with session_settings(spark, JOB_SETTINGS):
-        events = read_table(spark, table).withColumn("event_date", utc_date("event_time"))
-        parent = describe_table(spark, table)["location"].rstrip("/").rpartition("/")[0]
-        location = f"{parent}/{draft.rpartition('.')[2]}"
-        create_table(spark, draft, Layout(dict(events.dtypes), ("event_date",)), location)
-        replace_rows(events.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time"), draft)
+        _write_draft(spark, table, draft)
         if not _counts_agree(read_table(spark, table), read_table(spark, draft)):
             raise RuntimeError(f"{table} and its copy {draft} count different rows; {table} is unchanged")
     _rename(spark, table, retired)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
-from blocktime.functions.clock import is_clock
+from blocktime.functions.clock import DAY_PARTS, day_part, is_clock
 from blocktime.functions.predicates import is_late, share
 from blocktime.runtime import checkpointed
 
-# The parts of the day, as the first and last scheduled clock of each.
-DAY_PARTS = {"morning_late": ("0000", "1099"), "midday_late": ("1100", "1659"), "evening_late": ("1660", "9999")}
+LATE_SHARES = [f"{part}_late" for part in DAY_PARTS]
 MIN_FLIGHTS_PER_PART = 5
 
 _MAX_ITERATIONS = 10_000
@@ -21,16 +20,14 @@ _MAX_ITERATIONS = 10_000
 
 def delay_patterns(flights: DataFrame) -> DataFrame:
     """The share of late departures in each part of the day, for origins with enough flights in all parts."""
-    late_in = {
-        part: F.when(F.col("crs_dep_time").between(*clocks), is_late("dep_delay")) for part, clocks in DAY_PARTS.items()
-    }
+    late_in = [F.when(day_part("crs_dep_time") == part, is_late("dep_delay")) for part in DAY_PARTS]
     return (
         completed_with(flights, "origin", "dep_delay")
         .where(is_clock("crs_dep_time"))
         .groupBy("origin")
         .agg(
-            F.least(*map(F.count, late_in.values())).alias("fewest"),
-            *(share(late).alias(part) for part, late in late_in.items()),
+            F.least(*map(F.count, late_in)).alias("fewest"),
+            *(share(late).alias(name) for name, late in zip(LATE_SHARES, late_in)),
         )
         .where(F.col("fewest") >= MIN_FLIGHTS_PER_PART)
         .drop("fewest")
@@ -48,11 +45,11 @@ def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
 def cluster_airports(flights: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """:func:`delay_patterns` with a ``cluster_id`` from 0."""
     patterns = checkpointed(delay_patterns(flights))
-    point = F.array(*DAY_PARTS)
+    point = F.array(LATE_SHARES)
     different = [row.point for row in patterns.select(point.alias("point")).distinct().take(clusters + 1)]
     if len(different) <= clusters:
         each_alone = F.lit(sorted(different)).cast("array<array<double>>")
         return patterns.withColumn("cluster_id", (F.array_position(each_alone, point) - 1).cast("int"))
-    points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(patterns)
+    points = VectorAssembler(inputCols=LATE_SHARES, outputCol="features").transform(patterns)
     assigned = _fit(points, clusters, seed).transform(points)
     return assigned.select(*patterns.columns, F.col("prediction").alias("cluster_id", metadata={}))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
-from blocktime.functions.clock import is_clock
+from blocktime.functions.clock import day_part, is_clock
 from blocktime.functions.predicates import is_late
 from blocktime.operators.frames import one_row_each
 from blocktime.operators.running import running_sum, with_earlier
@@ -29,14 +29,19 @@ def departures_with_outcome(flights: DataFrame) -> DataFrame:
 
 
 def _risk_factors() -> dict[str, Column]:
-    return {"hour": F.substring("crs_dep_time", 1, 2), "carrier": F.col("unique_carrier"), "origin": F.col("origin")}
+    return {
+        "hour": F.substring("crs_dep_time", 1, 2),
+        "carrier": F.col("unique_carrier"),
+        "origin": F.concat_ws(" at ", day_part("crs_dep_time"), "origin"),
+    }
 
 
 @dataclass(frozen=True)
 class DelayRiskModel:
     """Naive Bayes: the overall odds of leaving late, times a ratio each for the hour, carrier and origin.
 
-    A ratio is drawn towards 1 where there are few flights, and is 1 for a code that was never seen.
+    An origin has a ratio for each part of the day, since airports differ in when they are congested. A ratio
+    is drawn towards 1 where there are few flights, and is 1 for a code that was never seen.
     """
 
     base_odds: float

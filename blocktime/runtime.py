@@ -36,7 +36,7 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# For a session that runs nothing else. None of these is needed for right results.
+# For a session that runs nothing else. The jobs give the same results in any other, only more slowly.
 APPLICATION_SETTINGS = {
     **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.instants import parse_typed_instant
 from blocktime.operators.frames import sorted_by
 from blocktime.schemas import EVENT_TYPES, MESSAGE, ddl
-from blocktime.sources.files import replacing
+from blocktime.sources.files import PARQUET_OPTIONS, replacing
 
 # The name of the message attribute that carries the event time, as RFC 3339 text.
 EVENT_TIME_ATTRIBUTE = "EventTimeStamp"
@@ -44,7 +44,7 @@ class FileBus:
 
     A message without a ``publish_time``, as in an exported feed, counts as published at its event time.
     With ``files_per_batch`` a backlog is taken oldest file first, which suits only files that were written
-    in the order of publishing. An exported feed is written in parallel and is read as one delivery.
+    in the order of publishing. An exported feed is written in parallel: read it once it is complete, unthrottled.
     """
 
     path: str
@@ -69,7 +69,7 @@ class FileBus:
     def publish(self, messages: DataFrame) -> None:
         """Replace the folder's feeds. A feed's files, taken in the order of their names, are in time order."""
         ordered = sorted_by(messages, "event_type", "notify_time")
-        replacing(ordered, self.path, "parquet", "event_type").save(self.path, compression="zstd")
+        replacing(ordered, self.path, "parquet", "event_type").save(self.path, **PARQUET_OPTIONS)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What :meth:`publish` wrote, feed by feed, in the order in which it lies in the files."""

@@ -1,4 +1,4 @@
-"""Text files: the airport master, location CSVs, delivered flights and the JSON export."""
+"""Folders of files: the airport master, location CSVs, delivered flights and the JSON export."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,13 @@ from blocktime.errors import JobSetupError
 from blocktime.schemas import AIRPORT_LOCATION
 from blocktime.sources import storage
 
+# Payloads take half the room that they would with Snappy, and gain nothing from dictionaries or bounds.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary#event_data": "false",
+    "parquet.column.statistics.enabled#event_data": "false",
+}
+
 _SUFFIXES = {"text": "txt"}
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
@@ -39,9 +46,10 @@ def require_replaceable(spark: SparkSession, folder: str, file_format: str, part
         return
     sub_folder = f"{partition}=[^/]*/" if partition else ""
     depth = storage.qualified(spark, folder).count("/")
-    own = rf"\A([^/]*/){{{depth + 1}}}{sub_folder}part-[^/]*\.{_SUFFIXES.get(file_format, file_format)}[^/]*\z"
+    relative_path = F.split("path", "/", depth + 2)[depth + 1]
+    own = rf"\A{sub_folder}part-[^/]*\.{_SUFFIXES.get(file_format, file_format)}[^/]*\z"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    if other := files.select("path").where(~F.col("path").rlike(own)).first():
+    if other := files.select("path").where(~relative_path.rlike(own)).first():
         raise JobSetupError(f"{folder} is not replaced, because {other.path} is not from an earlier run")
 
 

@@ -12,7 +12,7 @@ from blocktime.functions.instants import utc_date
 from blocktime.runtime import cached, measure
 from blocktime.schemas import ddl
 from blocktime.sources import storage
-from blocktime.sources.files import replacing
+from blocktime.sources.files import PARQUET_OPTIONS, replacing
 from blocktime.sources.layouts import Layout
 
 # The formats that are known to replace single partitions when asked to.
@@ -21,9 +21,9 @@ _FILE_FORMATS = ("parquet", "orc")
 
 def create_table(spark: SparkSession, table: str, layout: Layout, location: str | None = None) -> None:
     """Create an empty Parquet table, unless one of that name exists."""
-    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(layout.columns)}) USING parquet"
-    # Payloads take half the room that they would with Snappy, at the same speed.
-    statement += " OPTIONS (compression 'zstd')"
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in PARQUET_OPTIONS.items())
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(layout.columns)})"
+    statement += f" USING parquet OPTIONS ({options})"
     if layout.partitioned_by:
         statement += f" PARTITIONED BY ({', '.join(layout.partitioned_by)})"
     if location:

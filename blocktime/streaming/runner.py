@@ -60,7 +60,7 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
         writer = writer.trigger(processingTime=as_interval(options.interval))
     else:
         writer = writer.trigger(availableNow=True)
-    with session_settings(output.rows.sparkSession, {**JOB_SETTINGS, **output.settings}):
+    with session_settings(output.rows.sparkSession, output.settings):
         return writer.option("checkpointLocation", f"{options.checkpoint}/{output.name}").start()
 
 
@@ -68,7 +68,7 @@ def run_outputs(
     outputs: Sequence[Output], options: StreamOptions, every_interval: Callable[[], None] | None = None
 ) -> list[StreamingQuery]:
     """Run the queries side by side, and return them once they have ended. If one fails, all are stopped."""
-    with ExitStack() as started:
+    with session_settings(outputs[0].rows.sparkSession, JOB_SETTINGS), ExitStack() as started:
         queries = []
         for output in outputs:
             queries.append(_start(output, options))

@@ -19,7 +19,11 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 def run_airport_sessions(
     spark: SparkSession, bus: Bus, table: str, options: StreamOptions, silence: timedelta = DEFAULT_SILENCE
 ) -> None:
-    """Append each of an airport's sessions once it has been followed by more than ``silence``."""
+    """Append each of an airport's sessions once it has been followed by more than ``silence``.
+
+    A message that is later than the job allows cannot reopen a stored session: it starts a new one, or is
+    dropped if that one would already be over too.
+    """
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
     sessions = (
         subscription.with_watermark(subscription.usable(), "notify_time")

@@ -181,6 +181,16 @@ def test_compaction_survives_a_stop_and_a_rerun(spark, work, small_dir, scattere
         assert times == sorted(times)
 
 
+def test_compaction_merges_streamed_batches_and_leaves_the_old_table_readable(spark, work):
+    table, source = work.table("events", layouts.LOADED_AS_DELIVERED["events"]), work.data.read("stored_events")
+    for batch_id in "abc":
+        append_batch(source, table, batch_id)
+    retired = compaction.compact_events(spark, table)
+    assert len(work.rows(table).inputFiles()) == len(set(values(work.rows(table), "event_date")))
+    assert_same_rows(work.rows(table).drop("event_date"), source.union(source).union(source))
+    assert_same_rows(work.rows(retired), source.union(source).union(source))
+
+
 def test_compaction_keeps_the_old_table_if_the_copy_lacks_rows(spark, work, scattered, monkeypatch):
     monkeypatch.setattr(compaction, "replace_rows", lambda rows, table: replace_rows(rows.offset(1), table))
     with pytest.raises(RuntimeError, match="count different rows"):

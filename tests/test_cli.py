@@ -1,11 +1,15 @@
 """The command line, from empty tables to published delays."""
 
+from datetime import date
+
 import pytest
 
 from blocktime.cli import main
-from blocktime.plans import batch, streams_sql
-from blocktime.runtime import JOB_SETTINGS
-from tests.builders import values
+from blocktime.jobs.locations import read_locations
+from blocktime.models.arrivals import fit_arrival_delay
+from blocktime.plans import batch, batch_sql, streams_sql
+from blocktime.runtime import JOB_SETTINGS, session_settings
+from tests.builders import CHICAGO, flight_line, message, messages, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -35,6 +39,67 @@ def test_the_three_jobs_in_turn(blocktime, work, small_dir, tmp_path):
     assert 5 <= min(values(work.rows(alerts), "peak_avg_dep_delay")) < 30
 
 
+@pytest.fixture
+def supplier(blocktime, work, tmp_path):
+    """Set up a site that gets flights as files. Returns its options, and its folder with one flight in it."""
+
+    def set_up(loaded: str):
+        (tmp_path / "locations.csv").write_text(f"{CHICAGO},41.98,-87.9,America/Chicago\n")
+        site = (f"--database={work.database}", f"--location-csv={tmp_path}/locations.csv")
+        blocktime("create-tables", site[0], "--loaded", loaded, "--inputs", "flights", "zone_offsets")
+        blocktime("build-zone-offsets", *site, "2015", "2015")
+        (tmp_path / "in").mkdir()
+        (tmp_path / "in" / "first.json").write_text(flight_line(dep_time="1730", arr_time="1900"))
+        return site, tmp_path / "in"
+
+    return set_up
+
+
+def test_deliveries_go_on_after_a_compaction(blocktime, work, supplier):
+    site, folder = supplier("as-delivered")
+    watch = ("watch-files", *site, str(folder), "--checkpoint", work.path("watch"), "--until=caught-up")
+    blocktime(*watch)
+    blocktime("compact-events", site[0])
+    (folder / "second.json").write_text(flight_line())
+    blocktime(*watch)
+    assert len(values(work.rows(f"{work.database}.flight_events"), "event_date")) == 6
+
+
+def test_reloads_and_backfills_go_on_after_a_compaction(blocktime, work, supplier):
+    site, folder = supplier("by-date")
+    blocktime("correct-files", *site, str(folder))
+    blocktime("compact-events", site[0])
+    (folder / "first.json").write_text(flight_line())
+    blocktime("load-files", site[0], str(folder), "--strict")
+    blocktime("reload-dates", *site, "--first=2015-01-05", "--load-no=2")
+    assert values(work.rows(f"{work.database}.flight_events"), "event_date", "load_no") == [(date(2015, 1, 5), 2)] * 3
+    blocktime("backfill-delays", *site)
+    assert work.rows(f"{work.database}.airport_delays").count() == 24
+
+
+def test_repair_and_prediction(blocktime, spark, work):
+    database, bus, table = f"--database={work.database}", f"--bus-folder={work.path('bus')}", f"{work.database}.eta"
+    sent = messages(spark, message("departed", "10:03"), message("wheelsoff", "10:20", dep_delay=100, taxi_out=17))
+    sent.write.parquet(work.path("bus"))
+    blocktime("create-tables", database)
+    blocktime("repair-delays", database, bus, "--journal", work.path("journal"))
+    assert work.rows(f"{work.database}.airport_delays").count() == 12
+
+    blocktime("fit-model", "--flights-table", work.data.table_name("flights"), work.path("model"))
+    blocktime("create-stream-table", "prediction", table)
+    stream = ("--checkpoint", work.path("eta"), "--until=caught-up", "--model-path", work.path("model"))
+    blocktime("stream", "prediction", table, bus, *stream)
+    model = fit_arrival_delay(work.data.read("flights"))
+    expected = model.intercept + 100 * model.weights["dep_delay"] + 17 * model.weights["taxi_out"]
+    assert values(work.rows(table), "predicted_arr_delay") == [pytest.approx(expected)]
+
+
+def test_extracting_locations(blocktime, spark, work, small_dir):
+    polygons = ("--zone-polygons-table", work.data.table_name("zone_polygons"))
+    blocktime("extract-locations", *polygons, work.text_file("airport_lines"), work.path("out"))
+    assert_same_rows(read_locations(spark, work.path("out")), run_sql(batch_sql.AIRPORT_LOCATION_EXTRACT, small_dir))
+
+
 def test_a_query_by_name(blocktime, small_dir, capsys):
     blocktime("query", small_dir, "carrier_monthly_ontime")
     assert "on_time_share" in capsys.readouterr().out

@@ -63,7 +63,7 @@ def test_timetable_risks_are_calibrated_and_rank_late_flights_higher(spark, medi
     late = scored["late"]
     assert scored["risk"].between(0, 1).all() and abs(scored["risk"].mean() - late.mean()) <= 0.06
     ranked_higher = (scored["risk"].rank()[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
-    assert ranked_higher >= 0.55
+    assert ranked_higher >= 0.59
 
 
 def test_unseen_codes_get_the_overall_risk(spark):
@@ -123,7 +123,7 @@ def test_clusters_are_a_fixed_point_that_explains_much_of_the_spread(spark, medi
     part = np.digitize(known["crs_dep_time"].astype(int), [1100, 1660])
     by_part = (known["dep_delay"] >= 15).groupby([known["origin"], part])
     expected = by_part.mean().unstack()[(by_part.size().unstack() >= 5).all(axis=1)]
-    points = found[list(clusters.DAY_PARTS)].to_numpy()
+    points = found[clusters.LATE_SHARES].to_numpy()
     assert list(found.index) == list(expected.index) and np.allclose(points, expected)
 
     means = np.array([points[found["cluster_id"] == cluster].mean(axis=0) for cluster in range(4)])
