@@ -1,6 +1,7 @@
 """Run a flight data job. Arguments can also be read from a file, one per line, named as @FILE."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, timedelta
@@ -302,6 +303,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("blocktime").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"blocktime {args.action.__name__}").config(map=APPLICATION_SETTINGS)
     try:
         args.action(builder.getOrCreate(), args)

@@ -45,10 +45,11 @@ def fit_arrival_delay(flights: DataFrame) -> LinearModel:
 def fit_on_time(takeoffs: DataFrame) -> LinearModel:
     """The log-odds of arriving on time, by logistic regression on :func:`takeoffs_with_outcome`.
 
-    Flights that agree in features and outcome become one weighted row, so the solver's passes do not grow
-    with the flights.
+    Flights that agree in outcome, minutes and hundreds of miles become one weighted row, so the solver's
+    passes do not grow with the flights.
     """
-    cases = checkpointed(takeoffs.groupBy(*TAKEOFF_FEATURES, F.col("on_time").cast("double").alias("label")).count())
+    alike = takeoffs.withColumns({"distance": F.expr("rint(distance / 100) * 100"), "label": F.expr("double(on_time)")})
+    cases = checkpointed(alike.groupBy(*TAKEOFF_FEATURES, "label").count())
     total, on_time = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()
     if on_time in (0, total):
         return LinearModel(math.log((on_time + 1) / (total - on_time + 1)), {})

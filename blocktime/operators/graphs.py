@@ -4,18 +4,16 @@ Each runs until its result no longer changes, never for a set number of steps, a
 a reliable checkpoint as it goes.
 """
 
-import operator
+import math
 from collections.abc import Sequence
-from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.operators.frames import one_row_each
 from blocktime.runtime import checkpointed, loop_settings, measure
 
-_WALK_STEPS = 8
+_STEPS_PER_CHECKPOINT = 8
 
 
 def _walk_links(edges: DataFrame) -> DataFrame:
@@ -27,11 +25,14 @@ def _walk_links(edges: DataFrame) -> DataFrame:
     return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
 
 
-def _steadiest_mix(products: Sequence[float]) -> list[float]:
-    """Weights that sum to 1 and make the steps' changes cancel best, from the changes' inner products."""
-    gram = np.reshape(products, (_WALK_STEPS, _WALK_STEPS)) / products[0]
-    weights = np.linalg.solve(gram + 1e-14 * np.trace(gram) * np.eye(_WALK_STEPS), np.ones(_WALK_STEPS))
-    return (weights / weights.sum()).tolist()
+def _walk(ranks: DataFrame, links: DataFrame, damping: float, momentum: float) -> DataFrame:
+    """Several steps. Each node keeps its ``rank``, the one ``before``, and what a plain step ``makes`` of that."""
+    makes = 1 + damping * F.sum(F.col("chance") * F.col("rank"))
+    own_rank, own_before = (F.max(F.when(F.col("stays"), F.col(name))) for name in ("rank", "before"))
+    step = ((makes + momentum * (makes - own_before)).alias("rank"), own_rank.alias("before"), makes.alias("makes"))
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        ranks = ranks.join(links, "source").groupBy(F.col("target").alias("source")).agg(*step)
+    return checkpointed(ranks)
 
 
 def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -42,36 +43,22 @@ def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     shares solve ``rank = 1 + damping * inflow``, and a step needs no global sum. The shares' errors add up
     to at most ``tolerance``. ``edges`` are read three times, so they should be checkpointed.
 
-    Between hubs and spokes the ranks swing back and forth for a long time. After every few steps the walk
-    therefore goes on from the mix of them that changes least (reduced rank extrapolation), for as long as
-    that does better than plain steps are sure to.
+    Where most routes are flown both ways, momentum (the Chebyshev semi-iteration) cuts the steps to a third.
+    It is given up as soon as it does worse than plain steps are sure to, as on one-way rings.
     """
     links = measure(checkpointed(_walk_links(edges)))
-    ranks = [F.col(f"rank_{step}") for step in range(_WALK_STEPS + 1)]
-    kept = [F.max(F.when(F.col("stays"), rank)).alias(f"rank_{step}") for step, rank in enumerate(ranks)]
-    moved = [(1 + damping * F.sum(F.col("chance") * rank)).alias(f"rank_{step}") for step, rank in enumerate(ranks, 1)]
-    changes = [after - before for before, after in pairwise(ranks)]
-    progress = (
-        F.sum(ranks[-1]),
-        F.sum(F.abs(changes[-1])),
-        F.array(*(F.sum(first * second) for first in changes for second in changes)),
-    )
-
-    start = links.rows.where("stays").select("source", F.lit(1.0).alias("rank_0"))
-    last_change, extrapolating = float("inf"), True
+    start = F.lit(1 / (1 - damping))
+    ranks = links.rows.where("stays").select("source", start.alias("rank"), start.alias("before"))
+    momentum, last_change = 2 / (1 + math.sqrt(1 - damping**2)) - 1, math.inf
     with loop_settings(edges.sparkSession, links.count):
         while True:
-            walk = start
-            for step in range(_WALK_STEPS):
-                arrivals = walk.join(links.for_join(), "source").groupBy(F.col("target").alias("source"))
-                walk = arrivals.agg(*kept[: step + 1], moved[step])
-            walk = checkpointed(walk)
-            total, change, products = walk.agg(*progress).first()
-            if not total or 2 * damping / (1 - damping) * change / total <= tolerance:
-                return walk.select(F.col("source").alias("node"), (ranks[-1] / F.lit(total)).alias("share"))
-            extrapolating &= change < last_change * damping**_WALK_STEPS
-            mix = sum(map(operator.mul, ranks[1:], _steadiest_mix(products))) if extrapolating else ranks[-1]
-            start, last_change = walk.select("source", F.greatest(mix, F.lit(1.0)).alias("rank_0")), change
+            ranks = _walk(ranks, links.for_join(), damping, momentum)
+            total, change = ranks.agg(F.sum("makes"), F.sum(F.abs(F.col("makes") - F.col("before")))).first()
+            if total is None or 2 * damping / (1 - damping) * change <= tolerance * total:
+                return ranks.select(F.col("source").alias("node"), (F.col("makes") / F.lit(total)).alias("share"))
+            if change > last_change * damping**_STEPS_PER_CHECKPOINT:
+                momentum = 0.0
+            last_change = change
 
 
 def _with_least_neighbour(pairs: DataFrame, graph: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``.
 executor, so a lost executor costs a job no more than the tasks that it was running.
 """
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from blocktime.errors import JobSetupError
 from blocktime.sources import storage
 
+log = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.blocktime.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -65,12 +68,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def loop_settings(spark: SparkSession, rows_per_step: int) -> AbstractContextManager[None]:
     """Settings for a loop whose steps each handle about this many rows.
 
-    Steps that are small spend their time on being planned again after every stage, so they get a fixed
-    number of tasks and no adaptive execution. Larger ones keep the session's settings.
+    Small steps spend their time on being planned and compiled, so they get a fixed number of tasks, no
+    adaptive execution, and the same generated code each time. Larger ones keep the session's settings.
     """
     tasks, cores = 2 + rows_per_step // _ROWS_PER_SHORT_TASK, spark.sparkContext.defaultParallelism
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(min(tasks, cores))}
-    return session_settings(spark, fixed if tasks <= 10 * cores else {})
+    for_small_steps = {
+        "spark.sql.shuffle.partitions": str(min(tasks, cores)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_settings(spark, for_small_steps if tasks <= 10 * cores else {})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -123,14 +131,13 @@ class Measured:
     count: int
     size_in_bytes: int
 
-    @property
-    def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_in_bytes <= int(limit)
-
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough. Otherwise the join shuffles."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        if self.size_in_bytes <= limit:
+            return F.broadcast(self.rows)
+        log.info("%d bytes exceed %s, so a join will shuffle", self.size_in_bytes, BROADCAST_LIMIT_SETTING)
+        return self.rows
 
 
 def measure(rows: DataFrame) -> Measured:

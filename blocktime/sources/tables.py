@@ -1,6 +1,7 @@
 """Reading and writing catalog tables. Jobs never create their targets: a mistyped name must fail."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from blocktime.sources import storage
 from blocktime.sources.files import PARQUET_OPTIONS, replacing
 from blocktime.sources.layouts import Layout
 
+log = logging.getLogger(__name__)
+
 # The formats that are known to replace single partitions when asked to.
 _FILE_FORMATS = ("parquet", "orc")
 
@@ -87,6 +90,7 @@ def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
         {"table": table},
         rows=rows.select(*map(value, stored)),
     )
+    log.info("replaced %s of %s", "all rows" if mode == "static" else "partitions", table)
 
 
 def replace_rows(rows: DataFrame, table: str) -> None:

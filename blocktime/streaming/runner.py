@@ -4,6 +4,7 @@ Windows are closed by the clock of the bus, that is by ``publish_time``, and nev
 One message with an event time far in the future therefore cannot make all later ones late.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
@@ -22,6 +23,8 @@ from blocktime.sources import storage
 from blocktime.sources.bus import Bus
 from blocktime.sources.tables import append_batch, require_partitioned
 
+log = logging.getLogger(__name__)
+
 # For jobs that keep state per flight or per message, which need not fit in the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,6 +57,7 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
         # The query's id lives in its checkpoint, so a new checkpoint cannot overwrite an old one's batches.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         output.write(batch, f"{query_id}-{number:09d}")
+        log.info("%s: wrote micro-batch %d", output.name, number)
 
     writer = output.rows.writeStream.foreachBatch(write)
     if options.until == Until.STOPPED:

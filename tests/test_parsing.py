@@ -1,11 +1,13 @@
 """Delivered flight lines and message payloads. The broken texts are made up."""
 
+import json
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from blocktime.operators.flight_lines import parse_flight_lines, valid_flights
-from blocktime.operators.messages import parse_messages
+from blocktime.operators.messages import parse_messages, with_payload
 from blocktime.runtime import JOB_SETTINGS, session_settings
 from blocktime.schemas import EVENT_PAYLOAD
 from tests.builders import flight, flight_line, lines, message, messages, payload, records, values
@@ -78,3 +80,42 @@ def test_an_ill_typed_field_is_null_and_leaves_the_others(spark):
     (found,) = records(parse_messages(messages(spark, row), EVENT_PAYLOAD))
     assert [found[name] for name in wrong] == [None] * len(wrong)
     assert (found["fl_date"], found["airport"], found["arr_airport_tzoffset"]) == (date(2015, 6, 1), "aaa ", 0.0)
+
+
+def damaged(text: str, copies: int) -> set[str]:
+    """Copies of a text, each with a few characters removed, replaced or put in."""
+    dice, results = random.Random(5), set()
+    pieces = [*'{}[]",:\\ \t0-.e+é', "", "", "null", "true", '"x":', "{}", "\\u00e9"]
+    for _ in range(copies):
+        copy = text
+        for _ in range(dice.randint(1, 2)):
+            place = dice.choice([0, len(copy)]) if dice.random() < 0.1 else dice.randrange(len(copy))
+            copy = copy[:place] + dice.choice(pieces) + copy[place + dice.choice([0, 0, 1, 5]) :]
+        results.add(copy)
+    return results
+
+
+def json_object_in(text: str) -> dict | None:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_damaged_payloads_are_read_as_a_standard_parser_reads_them(spark):
+    kinds = {"origin": (str,), "dep_delay": (int,), "distance": (int, float), "cancelled": (bool,)}
+    texts = damaged('{"origin": "AAA", "dep_delay": [1], "more": [1, {"a": "b"}], "distance": "4.5"}', 20_000)
+    texts |= damaged('{"origin": "123", "dep_delay": 12, "distance": 4.5, "cancelled": false}', 20_000)
+    for row in records(with_payload(lines(spark, texts).toDF("event_data"), kinds)):
+        expected = json_object_in(row["event_data"])
+        assert row["well_formed"] == (expected is not None), row
+        if expected is not None:
+            typed = {name: expected[name] for name, types in kinds.items() if type(expected.get(name)) in types}
+            assert row["payload"] == dict.fromkeys(kinds) | typed, row
+
+
+def test_damaged_lines_are_malformed_exactly_if_a_standard_parser_says_so(spark):
+    texts = damaged(flight_line(), 10_000)
+    malformed = values(parsed_lines(spark, texts).where("reason = 'malformed'"), "line_text")
+    assert set(malformed) == {text for text in texts if json_object_in(text) is None}
