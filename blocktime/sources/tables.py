@@ -114,24 +114,23 @@ def _empty_partition(spark: SparkSession, table: str, partition: Mapping[str, st
 
 
 def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
-    """Make ``rows`` the whole content of the partitions that meet the condition ``scope``.
+    """Make ``rows`` the whole content of the partitions that meet ``scope``, a condition on their columns.
 
     The new rows go in first, so readers never find the range empty. Every write names its files anew, so a
-    partition that has the same first file afterwards got no rows, and is emptied.
+    partition that still has an old file afterwards got no rows, and is emptied.
     """
     spark = rows.sparkSession
-    keys = _partition_columns(spark, table)
-
-    def first_files() -> set[tuple[str, ...]]:
-        in_scope = read_table(spark, table).where(scope).select(*keys, "_metadata.file_name")
-        per_partition = in_scope.groupBy(*(F.col(key).cast("string") for key in keys)).agg(F.min("file_name"))
-        return set(map(tuple, per_partition.collect()))
-
-    before = first_files()
+    old_files = set(read_table(spark, table).where(scope).inputFiles())
     replace_partitions(rows, table)
-    if before:
-        for *values, _file_name in before & first_files():
-            _empty_partition(spark, table, dict(zip(keys, values)))
+    if not old_files:
+        return
+    in_scope = read_table(spark, table).where(scope)
+    old_file_by_folder = dict(url.rsplit("/", 1) for url in in_scope.inputFiles() if url in old_files)
+    # A listing may ignore the scope, so it only names suspects. Normally there are none, and no row is read.
+    left_over = in_scope.where(F.col("_metadata.file_name").isin(list(old_file_by_folder.values())))
+    keys = (F.col(key).cast("string") for key in _partition_columns(spark, table))
+    for partition in left_over.select(*keys).distinct().collect():
+        _empty_partition(spark, table, partition.asDict())
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: str) -> None:

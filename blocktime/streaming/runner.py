@@ -145,11 +145,16 @@ class Subscription:
         """Per channel, a stream of the instants up to which that channel is taken to be complete."""
         if self.options.allowed_lateness is None:
             return [ticks]
-        published = [channel.select(F.col("publish_time").alias("instant")) for channel in self._channels]
-        shared = [ticks]
-        if (timeout := self.options.idle_timeout) is not None:
-            shared += [times.select(_earlier(F.col("instant"), timeout).alias("instant")) for times in published]
-        return [_union([own, *shared]) for own in published]
+        timeout = self.options.idle_timeout
+
+        def published(channel: DataFrame, less: timedelta) -> DataFrame:
+            return channel.select(_earlier(F.col("publish_time"), less).alias("instant"))
+
+        def clock(own: DataFrame) -> DataFrame:
+            others = [] if timeout is None else [channel for channel in self._channels if channel is not own]
+            return _union([published(own, timedelta(0)), ticks, *(published(other, timeout) for other in others)])
+
+        return [clock(channel) for channel in self._channels]
 
     def _tick(self, instant: Column) -> None:
         with session_settings(self.spark, JOB_SETTINGS):

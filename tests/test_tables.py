@@ -49,10 +49,12 @@ def test_replacing_all_rows_ignores_the_sessions_overwrite_mode(spark, table):
     assert stored(spark, table) == [2]
 
 
-def test_partitions_in_a_scope_that_get_no_rows_are_emptied(spark, table):
-    for number, batch_id in enumerate("abc"):
-        tables.append_batch(numbers(spark, number), table, batch_id)
-    tables.replace_where(numbers(spark, 7).withColumn("batch_id", F.lit("a")), table, F.col("batch_id") <= "b")
+@pytest.mark.parametrize("listings_are_pruned", ["true", "false"])
+def test_only_partitions_in_the_scope_are_emptied_if_they_get_no_rows(spark, table, listings_are_pruned):
+    one_task = spark.createDataFrame(list(enumerate("abc")), "number int, batch_id string").coalesce(1)
+    tables.replace_rows(one_task, table)
+    with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": listings_are_pruned}):
+        tables.replace_where(numbers(spark, 7).withColumn("batch_id", F.lit("a")), table, F.col("batch_id") <= "b")
     assert stored(spark, table) == [2, 7]
 
 
