@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.instants import utc_date
 from blocktime.operators.frames import lower_case_names
-from blocktime.runtime import JOB_SETTINGS, session_settings
+from blocktime.runtime import job_settings
 from blocktime.sources.layouts import Layout
 from blocktime.sources.tables import (
     clustered_for,
@@ -74,7 +74,7 @@ def compact_events(spark: SparkSession, table: str) -> str:
     require_tables(spark, table)
     run_id = uuid.uuid4().hex[:12]
     draft, retired = table + _DRAFT + run_id, table + _RETIRED + run_id
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         _write_draft(spark, table, draft)
         if not _counts_agree(read_table(spark, table), read_table(spark, draft)):
             raise RuntimeError(f"{table} and its copy {draft} count different rows; {table} is unchanged")

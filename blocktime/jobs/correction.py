@@ -15,7 +15,7 @@ from blocktime.operators.correction import (
 )
 from blocktime.operators.events import flight_events, flight_json_lines
 from blocktime.operators.sampling import sample_rows
-from blocktime.runtime import JOB_SETTINGS, concurrently, session_settings, spread, staged
+from blocktime.runtime import concurrently, job_settings, spread, staged
 from blocktime.schemas import CORRECTED_FLIGHT
 from blocktime.sources.files import require_replaceable, write_lines
 from blocktime.sources.tables import clustered_for, read_table, replace_rows, require_tables
@@ -67,7 +67,7 @@ def run_correction(spark: SparkSession, config: JobConfig) -> DataFrame:
     tables = config.tables
     require_replaceable(spark, require_export_path(config.json_export), "text")
     require_tables(spark, tables.corrected, tables.events, tables.rejected_flights)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         zones = load_zones(spark, config)
         flights = _flights_to_correct(spark, config)
         assessed = assess_flights(spread(flights), zones)

@@ -11,7 +11,7 @@ from blocktime.operators.delays import DELAY_FIELDS, WINDOW_SECONDS, delay_windo
 from blocktime.operators.events import flight_events
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import JOB_SETTINGS, as_lookup, session_settings, staged
+from blocktime.runtime import as_lookup, job_settings, staged
 from blocktime.schemas import DELAY_WINDOW, GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
 from blocktime.sources.tables import TableUpdater, replace_where, require_partitioned
@@ -39,7 +39,7 @@ def windows_of_messages(messages: DataFrame) -> DataFrame:
 def backfill_delays(spark: SparkSession, tables: Tables, zones: ZoneLookup) -> None:
     """Store the windows of all raw flights in place of an earlier backfill. Streamed rows stay."""
     require_partitioned(spark, tables.delays, by="batch_id")
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         windows = windows_of_flights(spark.table(tables.flights), zones)
         batch = F.lit(BACKFILL_BATCH)
         replace_where(windows.withColumn("batch_id", batch), tables.delays, F.col("batch_id") == batch)
@@ -86,7 +86,7 @@ def repair_delays(
     come out too small, and windows that the stream has yet to close would be stored twice.
     """
     require_partitioned(spark, table, by="batch_id")
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         messages, wanted = bus.history(spark), F.lit(True)
         if time_range:
             start, end = parse_time_range(spark, *time_range)

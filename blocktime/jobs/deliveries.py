@@ -10,7 +10,7 @@ from blocktime.operators.correction import assess_flights, corrected_flights, re
 from blocktime.operators.events import flight_events
 from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines, valid_flights
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import JOB_SETTINGS, cached, concurrently, session_settings
+from blocktime.runtime import cached, concurrently, job_settings
 from blocktime.sources.files import read_deliveries
 from blocktime.sources.tables import clustered_for, replace_rows, require_tables
 
@@ -29,7 +29,7 @@ def quarantine_lines(parsed: DataFrame, table: str, strict: bool = False, store:
 def load_flight_files(spark: SparkSession, folder: str, tables: Tables, strict: bool = False) -> None:
     """Replace the raw flights table with a folder's valid lines, and the line quarantine with the others."""
     require_tables(spark, tables.flights, tables.rejected_lines)
-    with session_settings(spark, JOB_SETTINGS), cached(parse_flight_lines(read_deliveries(spark, folder))) as parsed:
+    with job_settings(spark), cached(parse_flight_lines(read_deliveries(spark, folder))) as parsed:
         quarantine_lines(parsed, tables.rejected_lines, strict)
         replace_rows(clustered_for(valid_flights(parsed), tables.flights), tables.flights)
 
@@ -53,5 +53,5 @@ def correct_flight_files(
 ) -> None:
     """Replace the corrected and event tables straight from files, without a raw flights table."""
     require_tables(spark, tables.corrected, tables.events, tables.rejected_flights, tables.rejected_lines)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         correct_lines(parse_flight_lines(read_deliveries(spark, folder)), zones, tables, strict, replace_rows)

@@ -7,7 +7,7 @@ from blocktime.errors import JobSetupError
 from blocktime.functions.instants import parse_typed_instant
 from blocktime.operators.events import feed_messages
 from blocktime.operators.frames import one_row
-from blocktime.runtime import JOB_SETTINGS, session_settings
+from blocktime.runtime import job_settings
 from blocktime.sources.bus import Bus
 
 
@@ -26,5 +26,5 @@ def parse_time_range(spark: SparkSession, start: str, end: str) -> tuple[Column,
 def export_feed(spark: SparkSession, event_table: str, start: str, end: str, bus: Bus) -> None:
     """Publish the events of completed flights from ``start`` up to, not including, ``end``."""
     time_range = parse_time_range(spark, start, end)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         bus.publish(feed_messages(spark.table(event_table), *time_range))

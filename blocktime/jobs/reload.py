@@ -11,7 +11,7 @@ from blocktime.errors import JobSetupError
 from blocktime.operators.correction import assess_flights, corrected_flights, rejected_flights
 from blocktime.operators.events import flight_events
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import JOB_SETTINGS, concurrently, session_settings
+from blocktime.runtime import concurrently, job_settings
 from blocktime.sources.tables import clustered_for, read_table, replace_where, require_partitioned
 
 
@@ -43,7 +43,7 @@ def reload_dates(spark: SparkSession, tables: Tables, zones: ZoneLookup, dates:
     def marked(rows: DataFrame) -> DataFrame:
         return rows.withColumn("load_no", F.lit(load_no))
 
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         in_range = dates.holds(F.col("fl_date"))
         assessed = assess_flights(spark.table(tables.flights), zones).where(in_range)
         corrected = clustered_for(corrected_flights(assessed), tables.corrected)

@@ -16,7 +16,7 @@ from blocktime.jobs.main import run
 from blocktime.jobs.reload import DateRange, reload_dates
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.plans.dataset import Workspace
-from blocktime.runtime import JOB_SETTINGS, session_settings, spread
+from blocktime.runtime import job_settings, session_settings, spread
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
@@ -25,6 +25,7 @@ from blocktime.sources.tables import replace_rows
 
 FEED_START, FEED_END = "2015-05-01 00:00:00 UTC", "2015-05-04 00:00:00 UTC"
 TRIAL_SAMPLE_RATE = 0.001
+SMALL_FILE_ROWS = 200_000
 RELOADS = (
     DateRange(last=date(2015, 4, 15)),
     DateRange(first=date(2015, 4, 1)),
@@ -69,7 +70,7 @@ def batch_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the correction job's event table, and return it."""
     work = Workspace(spark, data_dir)
     table = work.table("events", layouts.EVENTS)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         correction.replace_events(work.data.corrected_flights(), table)
     return work.rows(table)
 
@@ -77,7 +78,7 @@ def batch_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the correction job's JSON export, and return its lines."""
     work = Workspace(spark, data_dir)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         correction.export_json(work.data.corrected_flights(), work.path("json"))
     return read_lines(spark, work.path("json")).toDF("json_line")
 
@@ -86,7 +87,7 @@ def batch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the correction job's quarantine, and return it."""
     work = Workspace(spark, data_dir)
     table = work.table("rejected_flights", layouts.REJECTED_FLIGHTS)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         correction.quarantine_flights(work.data.assessed_flights(), table)
     return work.rows(table)
 
@@ -110,11 +111,12 @@ def event_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a working copy of the stored events, in which every file holds all dates, and return it."""
+    """Compact a working copy of the stored events that is kept in many small files, and return it."""
     work = Workspace(spark, data_dir)
     table, events = work.table("events", layouts.EVENTS), work.data.read("stored_events")
-    with session_settings(spark, JOB_SETTINGS):
-        replace_rows(events.repartition(max(32, 4 * events.rdd.getNumPartitions())), table)
+    rows_per_file = min(1 + events.count() // 32, SMALL_FILE_ROWS)
+    with job_settings(spark), session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        replace_rows(events, table)
     compact_events(spark, table)
     return work.rows(table)
 
@@ -152,7 +154,7 @@ def flight_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that are invalid, and return them with their first fault."""
     work = Workspace(spark, data_dir)
     table = work.table("rejected_lines", layouts.REJECTED_LINES)
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         deliveries.quarantine_lines(parse_flight_lines(spread(work.data.read("flight_lines"))), table)
     return work.rows(table)
 

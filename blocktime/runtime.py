@@ -65,6 +65,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """``JOB_SETTINGS``, and several tasks per core in a scan, so that one left-over task does not run alone."""
+    splits = 3 * spark.sparkContext.defaultParallelism
+    return session_settings(spark, {**JOB_SETTINGS, "spark.sql.files.minPartitionNum": str(splits)})
+
+
 def loop_settings(spark: SparkSession, rows_per_step: int) -> AbstractContextManager[None]:
     """Settings for a loop whose steps each handle about this many rows.
 
@@ -103,7 +109,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write a large intermediate result once, as Parquet, so that all its readers see the same rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

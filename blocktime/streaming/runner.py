@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blocktime.config import StreamOptions, Until
 from blocktime.operators.frames import one_row
 from blocktime.operators.messages import parse_messages, usable_messages
-from blocktime.runtime import JOB_SETTINGS, session_settings
+from blocktime.runtime import job_settings, session_settings
 from blocktime.sources import storage
 from blocktime.sources.bus import Bus
 from blocktime.sources.tables import append_batch, require_partitioned
@@ -72,7 +72,7 @@ def run_outputs(
     outputs: Sequence[Output], options: StreamOptions, every_interval: Callable[[], None] | None = None
 ) -> list[StreamingQuery]:
     """Run the queries side by side, and return them once they have ended. If one fails, all are stopped."""
-    with session_settings(outputs[0].rows.sparkSession, JOB_SETTINGS), ExitStack() as started:
+    with job_settings(outputs[0].rows.sparkSession), ExitStack() as started:
         queries = []
         for output in outputs:
             queries.append(_start(output, options))
@@ -157,7 +157,7 @@ class Subscription:
         return [clock(channel) for channel in self._channels]
 
     def _tick(self, instant: Column) -> None:
-        with session_settings(self.spark, JOB_SETTINGS):
+        with job_settings(self.spark):
             one_row(self.spark).select(instant.alias("instant")).write.mode("append").parquet(self._tick_folder)
 
     def _heartbeat(self) -> None:

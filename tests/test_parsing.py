@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blocktime.operators.flight_lines import parse_flight_lines, valid_flights
 from blocktime.operators.messages import parse_messages, with_payload
-from blocktime.runtime import JOB_SETTINGS, session_settings
+from blocktime.runtime import job_settings
 from blocktime.schemas import EVENT_PAYLOAD
 from tests.builders import flight, flight_line, lines, message, messages, payload, records, values
 
@@ -28,7 +28,7 @@ def test_lines_in_any_style_give_the_same_flight(spark):
         flight_line(source={"origin": "ZZZ", "tags": [1, 2]}, remarks="x" * 100_000),
         '{"dep_delay": 99, "nested": {"twice": 1, "twice": 2}, ' + plain[1:],
     ]
-    with session_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         assert records(valid_flights(parsed_lines(spark, styles))) == [flight()] * len(styles)
 
 
