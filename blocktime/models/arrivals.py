@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
+from blocktime.functions.geo import EARTH_RADIUS_MILES
 from blocktime.functions.predicates import all_present, is_finite, is_late
 from blocktime.models.linear import LinearModel, least_squares
 from blocktime.runtime import checkpointed
@@ -42,21 +43,29 @@ def fit_arrival_delay(flights: DataFrame) -> LinearModel:
     return LinearModel(fit.intercept or 0.0, {name: fit[name] or 0.0 for name in features})
 
 
+def _with_hundreds_of_miles(takeoffs: DataFrame) -> DataFrame:
+    """No flight goes further than half way around the earth; a wild distance must not upset the fit."""
+    miles = F.greatest(F.least("distance", F.lit(math.pi * EARTH_RADIUS_MILES)), F.lit(0.0))
+    return takeoffs.withColumn("hundreds_of_miles", F.rint(miles / 100))
+
+
 def fit_on_time(takeoffs: DataFrame) -> LinearModel:
     """The log-odds of arriving on time, by logistic regression on :func:`takeoffs_with_outcome`.
 
     Flights that agree in outcome, minutes and hundreds of miles become one weighted row, so the solver's
     passes do not grow with the flights.
     """
-    alike = takeoffs.withColumns({"distance": F.expr("rint(distance / 100) * 100"), "label": F.expr("double(on_time)")})
-    cases = checkpointed(alike.groupBy(*TAKEOFF_FEATURES, "label").count())
+    features, label = ["dep_delay", "taxi_out", "hundreds_of_miles"], F.col("on_time").cast("double").alias("label")
+    cases = checkpointed(_with_hundreds_of_miles(takeoffs).groupBy(*features, label).count())
     total, on_time = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()
     if on_time in (0, total):
         return LinearModel(math.log((on_time + 1) / (total - on_time + 1)), {})
-    examples = VectorAssembler(inputCols=list(TAKEOFF_FEATURES), outputCol="features").transform(cases)
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(cases)
     fit = LogisticRegression(weightCol="count").fit(examples)
-    return LinearModel(fit.intercept, dict(zip(TAKEOFF_FEATURES, fit.coefficients.toArray().tolist())))
+    return LinearModel(fit.intercept, dict(zip(features, fit.coefficients.toArray().tolist())))
 
 
 def with_on_time_probability(takeoffs: DataFrame, model: LinearModel) -> DataFrame:
-    return takeoffs.withColumn("probability", 1 / (1 + F.exp(-model.value())))
+    """Add ``probability``, by a model from :func:`fit_on_time`."""
+    probability = 1 / (1 + F.exp(-model.value()))
+    return _with_hundreds_of_miles(takeoffs).select(*takeoffs.columns, probability.alias("probability"))

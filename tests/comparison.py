@@ -16,8 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def _comparable(table: pa.Table) -> pa.Table:
-    """The table in a fixed order, its timestamps without a zone. Doubles sort last, as they may be a bit off."""
+def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows in a fixed order, their timestamps without a zone. Doubles sort last, as they may be a bit off."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [
         pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
@@ -26,10 +27,9 @@ def _comparable(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in order])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, repeats included. Doubles may differ by rounding."""
-    found = _comparable(actual.toArrow())
-    wanted = _comparable(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    found, wanted = _comparable(actual), _comparable(expected)
     assert found.schema.equals(wanted.schema), f"{found.schema}\ninstead of\n{wanted.schema}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"
     for name in found.column_names:

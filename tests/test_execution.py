@@ -9,7 +9,7 @@ from blocktime.jobs.feed import parse_time_range
 from blocktime.operators.events import feed_messages
 from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines
 from blocktime.operators.messages import parse_messages, usable_messages
-from blocktime.plans import audits, batch, reports, reports_sql, stages, stages_sql
+from blocktime.plans import audits, batch, reports, reports_sql, stages, stages_sql, streams
 from blocktime.plans.catalog import plans_in
 from blocktime.runtime import BROADCAST_LIMIT_SETTING, session_settings
 from tests.comparison import assert_same_rows, run_sql
@@ -61,6 +61,16 @@ def test_a_feed_pushes_its_range_into_the_scan_and_reads_only_its_days(spark, sm
     assert "GreaterThanOrEqual(event_time" in plan and "unique_carrier" not in plan
 
 
+def test_one_busy_date_of_the_status_table_is_written_by_several_tasks(spark, medium_dir):
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, tiny_tasks):
+        files = streams.stream_flight_status(spark, medium_dir).inputFiles()
+    assert sum("fl_date=2015-06-02" in name for name in files) > 1
+
+
 def test_texts_are_parsed_once_however_many_fields_are_tested(medium, explain):
     plan = explain(usable_messages(parse_messages(medium.read("feed_messages"))))
     # The variant is the second look that only a code like "123" gets.

@@ -58,6 +58,13 @@ def test_the_classifier_copes_with_one_outcome_or_none(spark, arr_delays, low, h
     assert low <= probability <= high
 
 
+def test_the_classifier_copes_with_wild_distances_and_separable_outcomes(spark):
+    rows = [flight(dep_delay=delay, arr_delay=delay, distance=miles) for delay in (0, 60) for miles in (1e300, -1e300)]
+    takeoffs = arrivals.takeoffs_with_outcome(flights(spark, *rows))
+    scored = arrivals.with_on_time_probability(takeoffs, arrivals.fit_on_time(takeoffs))
+    assert values(scored, "probability") == pytest.approx([1, 1, 0, 0], abs=0.01)
+
+
 def test_timetable_risks_are_calibrated_and_rank_late_flights_higher(spark, medium_dir):
     scored = predictions.departure_delay_risk(spark, medium_dir).toPandas()
     late = scored["late"]

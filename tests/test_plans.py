@@ -1,5 +1,7 @@
 """Every plan with an exact result, against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blocktime.plans import (
@@ -20,19 +22,32 @@ from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {batch: batch_sql, streams: streams_sql, audits: audits_sql, reports: reports_sql, stages: stages_sql}
 
-CASES = [
-    pytest.param(plan, getattr(statements, name.upper()), id=name)
+CASES = {
+    name: (plan, getattr(statements, name.upper()))
     for module, statements in STATEMENTS.items()
     for name, plan in plans_in(module).items()
     if hasattr(statements, name.upper())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, request):
+    """The selected plans' results to come. One plan leaves most cores idle, so several run side by side."""
+
+    def run(name: str):
+        return CASES[name][0](spark.newSession(), medium_dir).toArrow()
+
+    selected = [item.callspec.params["plan"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("plan", "statement"), CASES)
-def test_plan_returns_what_its_statement_says(spark, medium_dir, plan, statement):
-    expected = run_sql(statement, medium_dir)
+@pytest.mark.parametrize("plan", CASES)
+def test_plan_returns_what_its_statement_says(results, medium_dir, plan):
+    expected = run_sql(CASES[plan][1], medium_dir)
     assert expected.num_rows > 0
-    assert_same_rows(plan(spark, medium_dir), expected)
+    assert_same_rows(results[plan].result(), expected)
 
 
 def test_sorted_events_come_in_order(spark, medium_dir):
