@@ -1,6 +1,7 @@
 """The session and the datasets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -59,3 +60,23 @@ def medium(spark, medium_dir) -> Dataset:
 @pytest.fixture
 def work(spark, small_dir) -> Workspace:
     return Workspace(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark, request):
+    """Gives ``run(session, case)`` for one ``case`` of a module's one test that uses this fixture.
+
+    One small job leaves most cores idle, so the first call starts all of the test's selected cases, a few
+    at a time and each in a session of its own.
+    """
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def outcome(run, case: str):
+        if not started:
+            tests = (item for item in request.session.items if item.module is request.module)
+            cases = [item.callspec.params["case"] for item in tests if "side_by_side" in item.fixturenames]
+            started.update({name: pool.submit(run, spark.newSession(), name) for name in cases})
+        return started[case].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)

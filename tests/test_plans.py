@@ -1,7 +1,5 @@
 """Every plan with an exact result, against its independent statement in SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from blocktime.plans import (
@@ -30,24 +28,12 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, medium_dir, request):
-    """The selected plans' results to come. One plan leaves most cores idle, so several run side by side."""
-
-    def run(name: str):
-        return CASES[name][0](spark.newSession(), medium_dir).toArrow()
-
-    selected = [item.callspec.params["plan"] for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("plan", CASES)
-def test_plan_returns_what_its_statement_says(results, medium_dir, plan):
-    expected = run_sql(CASES[plan][1], medium_dir)
+@pytest.mark.parametrize("case", CASES)
+def test_plan_returns_what_its_statement_says(side_by_side, medium_dir, case):
+    found = side_by_side(lambda session, name: CASES[name][0](session, medium_dir).toArrow(), case)
+    expected = run_sql(CASES[case][1], medium_dir)
     assert expected.num_rows > 0
-    assert_same_rows(results[plan].result(), expected)
+    assert_same_rows(found, expected)
 
 
 def test_sorted_events_come_in_order(spark, medium_dir):

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -17,6 +18,7 @@ from blocktime.errors import JobSetupError
 from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.operators.events import as_messages
 from blocktime.plans import streams, streams_sql
+from blocktime.plans.dataset import Workspace
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus, KafkaBus
 from blocktime.streaming import runner
@@ -37,6 +39,8 @@ from tests.comparison import assert_same_rows, run_sql
 PATIENT = timedelta(hours=30)
 NO_WAIT = timedelta(0)
 
+DOOMED = ContextVar("doomed", default=False)
+
 
 class Publisher:
     """A bus that gains one file per delivery."""
@@ -68,27 +72,36 @@ def thirds(small_dir) -> list[list[dict]]:
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
 
-def fail_after_writing(job, monkeypatch) -> None:
-    """Run a job that fails at the worst moment: its rows are written, but its checkpoint does not know."""
+@pytest.fixture(scope="module", autouse=True)
+def failures_on_demand():
+    """Queries that are started while ``DOOMED`` is set fail right after their first write."""
     start = runner._start
 
-    def start_failing(output, stream):
-        def write(batch, batch_id):
+    def start_doomed_or_not(output, stream):
+        def write_and_fail(batch, batch_id):
             output.write(batch, batch_id)
             raise OSError("lost the cluster")
 
-        return start(output._replace(write=write), stream)
+        return start(output._replace(write=write_and_fail) if DOOMED.get() else output, stream)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "_start", start_doomed_or_not)
+        yield
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the cluster"):
-        patch.setattr(runner, "_start", start_failing)
-        job()
+
+def fail_after_writing(job) -> None:
+    """Run a job that fails at the worst moment: its rows are written, but its checkpoint does not know."""
+    context = copy_context()
+    context.run(DOOMED.set, True)
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        context.run(job)
 
 
-def run_with_interruptions(job, options, publisher, thirds, monkeypatch) -> None:
+def run_with_interruptions(job, options, publisher, thirds) -> None:
     publisher.deliver(*thirds[0])
     job(options)
     publisher.deliver(*thirds[1])
-    fail_after_writing(partial(job, options), monkeypatch)
+    fail_after_writing(partial(job, options))
     publisher.deliver(*thirds[2])
     job(replace(options, until=Until.DRAINED))
 
@@ -98,50 +111,54 @@ def assert_table_is(work, table: str, statement: str) -> None:
     assert_same_rows(work.rows(table).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "layout", "lateness", "statement"),
-    [
-        pytest.param(run_delay_windows, layouts.DELAYS, NO_WAIT, streams_sql.STREAM_DELAYS_LATE_DATA, id="windows"),
-        pytest.param(run_delay_alerts, layouts.ALERTS, PATIENT, streams_sql.STREAM_DELAY_ALERTS, id="alerts"),
-        pytest.param(run_airport_board, layouts.AIRPORT_BOARD, NO_WAIT, streams_sql.STREAM_AIRPORT_BOARD, id="board"),
-        pytest.param(run_airport_sessions, layouts.SESSIONS, PATIENT, streams_sql.STREAM_AIRPORT_SESSIONS, id="busy"),
-        pytest.param(run_flight_pairing, layouts.OUTCOMES, PATIENT, streams_sql.STREAM_FLIGHT_PAIRING, id="pairing"),
-        pytest.param(run_flight_status, layouts.FLIGHT_STATUS, NO_WAIT, streams_sql.STREAM_FLIGHT_STATUS, id="status"),
-        pytest.param(run_message_dedup, layouts.CLEANED_FEED, NO_WAIT, streams_sql.STREAM_MESSAGE_DEDUP, id="dedup"),
-        pytest.param(run_feed_health, layouts.FEED_HEALTH, NO_WAIT, streams_sql.STREAM_FEED_HEALTH, id="health"),
-        pytest.param(run_dead_letters, layouts.DEAD_LETTERS, NO_WAIT, streams_sql.STREAM_DEAD_LETTERS, id="dead"),
-    ],
-)
-def test_stops_and_failures_change_nothing(
-    spark, work, publisher, options, thirds, monkeypatch, job, layout, lateness, statement
-):
-    table, options = work.table("output", layout), replace(options, allowed_lateness=lateness)
-    run_with_interruptions(partial(job, spark, publisher.bus, table), options, publisher, thirds, monkeypatch)
-    assert_table_is(work, table, statement)
-
-
-def test_the_delay_job_resumes_with_all_three_tables_right(spark, work, publisher, options, thirds, monkeypatch):
+INTERRUPTED_JOBS = {
+    "windows": (run_delay_windows, layouts.DELAYS, NO_WAIT, streams_sql.STREAM_DELAYS_LATE_DATA),
+    "alerts": (run_delay_alerts, layouts.ALERTS, PATIENT, streams_sql.STREAM_DELAY_ALERTS),
+    "board": (run_airport_board, layouts.AIRPORT_BOARD, NO_WAIT, streams_sql.STREAM_AIRPORT_BOARD),
+    "sessions": (run_airport_sessions, layouts.SESSIONS, PATIENT, streams_sql.STREAM_AIRPORT_SESSIONS),
+    "pairing": (run_flight_pairing, layouts.OUTCOMES, PATIENT, streams_sql.STREAM_FLIGHT_PAIRING),
+    "status": (run_flight_status, layouts.FLIGHT_STATUS, NO_WAIT, streams_sql.STREAM_FLIGHT_STATUS),
+    "dedup": (run_message_dedup, layouts.CLEANED_FEED, NO_WAIT, streams_sql.STREAM_MESSAGE_DEDUP),
+    "health": (run_feed_health, layouts.FEED_HEALTH, NO_WAIT, streams_sql.STREAM_FEED_HEALTH),
+    "dead_letters": (run_dead_letters, layouts.DEAD_LETTERS, NO_WAIT, streams_sql.STREAM_DEAD_LETTERS),
+}
+
+
+@pytest.mark.parametrize("case", INTERRUPTED_JOBS)
+def test_stops_and_failures_change_nothing(side_by_side, small_dir, thirds, tmp_path, case):
+    def check(session, name: str) -> None:
+        job, layout, lateness, statement = INTERRUPTED_JOBS[name]
+        work, publisher = Workspace(session, small_dir), Publisher(tmp_path / name)
+        table = work.table("output", layout)
+        with work.replay(until=Until.CAUGHT_UP, allowed_lateness=lateness, parsing_tasks=None) as options:
+            run_with_interruptions(partial(job, session, publisher.bus, table), options, publisher, thirds)
+        assert_table_is(work, table, statement)
+
+    side_by_side(check, case)
+
+
+def test_the_delay_job_resumes_with_all_three_tables_right(spark, work, publisher, options, thirds):
     tables, options = work.tables(**layouts.STREAMED), replace(options, allowed_lateness=PATIENT)
     job = partial(run_delay_job, spark, publisher.bus, tables)
-    run_with_interruptions(job, options, publisher, thirds, monkeypatch)
+    run_with_interruptions(job, options, publisher, thirds)
     assert_table_is(work, tables.delays, streams_sql.STREAM_AIRPORT_DELAYS)
     assert_table_is(work, tables.archive, streams_sql.STREAM_EVENT_ARCHIVE)
     from_its_channels = f"{streams_sql.STREAM_DEAD_LETTERS} AND channel IN ('departed', 'arrived')"
     assert_table_is(work, tables.dead_letters, from_its_channels)
 
 
-def test_predictions_resume_and_ignore_a_late_redelivery(spark, work, publisher, options, thirds, monkeypatch):
+def test_predictions_resume_and_ignore_a_late_redelivery(spark, work, publisher, options, thirds):
     table = work.table("predictions", layouts.PREDICTIONS)
     fit_arrival_delay(work.data.read("flights")).save(spark, work.path("model"))
     job = partial(run_arrival_prediction, spark, publisher.bus, table, model_path=work.path("model"))
-    run_with_interruptions(job, options, publisher, [thirds[0], thirds[1], thirds[2] + thirds[0]], monkeypatch)
+    run_with_interruptions(job, options, publisher, [thirds[0], thirds[1], thirds[2] + thirds[0]])
     assert_table_is(work, table, streams_sql.STREAM_ARRIVAL_PREDICTION)
 
 
-def test_taxi_hours_resume(spark, work, small_dir, publisher, options, thirds, monkeypatch):
+def test_taxi_hours_resume(spark, work, small_dir, publisher, options, thirds):
     table, options = work.table("taxi", layouts.TAXI_QUANTILES), replace(options, allowed_lateness=PATIENT)
     job = partial(run_taxi_quantiles, spark, publisher.bus, table)
-    run_with_interruptions(job, options, publisher, thirds, monkeypatch)
+    run_with_interruptions(job, options, publisher, thirds)
     assert_same_rows(work.rows(table), streams.stream_taxi_quantiles(spark, small_dir))
 
 
@@ -296,12 +313,12 @@ def test_contradictory_options_are_refused(faulty):
         StreamOptions(**{"checkpoint": "somewhere"} | faulty)
 
 
-def test_each_flight_file_is_processed_once(spark, work, options, tmp_path, monkeypatch):
+def test_each_flight_file_is_processed_once(spark, work, options, tmp_path):
     tables = work.tables(**layouts.LOADED_AS_DELIVERED)
     job = partial(run_flight_files, spark, str(tmp_path), zone_lookup(spark), tables, options)
     content = "\n".join([flight_line(), flight_line(dest_airport_seq_id=UNKNOWN_AIRPORT), "cut off"])
     (tmp_path / "first.json").write_text(content)
-    fail_after_writing(job, monkeypatch)
+    fail_after_writing(job)
     (tmp_path / "second.json").write_text(content)
     job()
     job()
