@@ -1,10 +1,12 @@
 """The command line, from empty tables to published delays."""
 
+import shlex
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from blocktime.cli import main
+from blocktime.cli import build_parser, main
 from blocktime.jobs.locations import read_locations
 from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.plans import batch, batch_sql, streams_sql
@@ -105,6 +107,14 @@ def test_a_query_by_name(blocktime, small_dir, capsys):
     assert "on_time_share" in capsys.readouterr().out
 
 
+def test_the_commands_in_the_readme_parse():
+    readme = (Path(__file__).parents[1] / "README.md").read_text().replace("\\\n", "")
+    shell = "".join(block.partition("```")[0] for block in readme.split("```shell")[1:])
+    commands = [shlex.split(line, comments=True) for line in shell.splitlines() if line.startswith("blocktime ")]
+    actions = [build_parser().parse_args(command[1:]).action for command in commands if "--help" not in command]
+    assert len(set(actions)) == 6
+
+
 def test_a_refusal_is_one_line_and_a_failing_status(blocktime, capsys):
     with pytest.raises(SystemExit) as stopped:
         blocktime("batch", "--database=nowhere", "--airport-master=airports.csv", "--json-export=json")
