@@ -7,11 +7,11 @@ a reliable checkpoint as it goes.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.operators.frames import one_row_each
-from blocktime.runtime import checkpointed, loop_settings, measure
+from blocktime.runtime import checkpointed, loop_settings, measure, staged
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -61,23 +61,16 @@ def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
             last_change = change
 
 
-def _with_least_neighbour(pairs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """The distinct ``node, neighbour`` pairs, with the ``least`` of the node and all its neighbours."""
-    in_order = Window.partitionBy(*graph, "node").orderBy("neighbour")
-    return (
-        pairs.withColumns(
-            {
-                "least": F.least("node", F.first("neighbour").over(in_order.rowsBetween(Window.unboundedPreceding, 0))),
-                "repeated": F.col("neighbour").eqNullSafe(F.lag("neighbour").over(in_order)),
-            }
-        )
-        .where(~F.col("repeated"))
-        .drop("repeated")
-    )
+def _least_below(links: DataFrame, graph: Sequence[str], end: str) -> DataFrame:
+    """For each node that has a smaller neighbour the ``least`` one, to be joined to the given ``end`` of links."""
+    return links.groupBy(*graph, F.col("high").alias(end)).agg(F.min("low").alias("least"))
 
 
-def _both_ways(first: Column, second: Column) -> Column:
-    return one_row_each({"node": first, "neighbour": second}, {"node": second, "neighbour": first})
+def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
+    """True if every node is either the centre of a star or one of its points."""
+    ends = one_row_each({"node": F.col("high"), "down": F.lit(1)}, {"node": F.col("low"), "down": F.lit(0)})
+    is_neither = ((F.max("down") == 1) & (F.count("*") > 1)).alias("is_neither")
+    return links.select(*graph, ends).groupBy(*graph, "node").agg(is_neither).where("is_neither").isEmpty()
 
 
 def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -85,20 +78,21 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
 
     Rows that differ in the ``graph`` columns belong to separate graphs; all are solved at once. The method
     alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014), so even a long chain takes only a logarithmic number of passes.
+    Beyond", 2014), so even a long chain takes only a logarithmic number of passes. A hub's neighbours are
+    never gathered: their least is an aggregate, which is stored and joined back.
     """
-    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-    given = measure(checkpointed(edges))
-    pairs = given.rows.select(*graph, _both_ways(F.col("source"), F.col("target")))
-    with loop_settings(edges.sparkSession, 2 * given.count):
-        while True:
-            adjacent = checkpointed(_with_least_neighbour(pairs, graph))
-            if adjacent.where((least < node) & (neighbour != least) & (neighbour != node)).isEmpty():
-                return adjacent.select(*graph, node, least.alias("component")).distinct()
-            larger = adjacent.where(neighbour >= node)
-            large_star = larger.select(*graph, neighbour.alias("node"), least.alias("neighbour"))
-            small_star = _both_ways(F.when(neighbour == least, node).otherwise(neighbour), least)
-            pairs = _with_least_neighbour(large_star, graph).select(*graph, small_star)
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+    given = staged(edges.select(*graph, *ends).distinct())
+    links = given.where(high != low)
+    while not _are_stars(links, graph):
+        lowest = measure(staged(_least_below(links, graph, "low"))).for_join()
+        large_star = links.join(lowest, [*graph, "low"], "left").withColumn("low", F.coalesce(least, low)).drop("least")
+        lowest = measure(staged(_least_below(large_star, graph, "high"))).for_join()
+        small_star = (F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
+        links = staged(large_star.join(lowest, [*graph, "high"]).select(*graph, *small_star).distinct())
+    centres = given.select(*graph, low.alias("high"), low)
+    return links.union(centres).groupBy(*graph, high.alias("node")).agg(F.min(low).alias("component"))
 
 
 def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ BROADCAST_LIMIT_SETTING = "spark.blocktime.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROWS_PER_SHORT_TASK = 50_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What jobs apply for as long as they run.
 JOB_SETTINGS = {
@@ -109,8 +110,9 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write a large intermediate result once, as Parquet, so that all its readers see the same rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    with job_settings(spark):
-        rows.write.parquet(path)
+    # Once the rows are stored nothing needs the shuffles behind them, so their disk space is given back at once.
+    with job_settings(spark), session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

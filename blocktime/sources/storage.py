@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return qualified(spark, path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a vocabulary."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _resolve(spark, path)
