@@ -1,11 +1,14 @@
 """Counting the connections that timetables offer and delays break, without listing them.
 
 A hub has a number of connections that is quadratic in its flights, so they cannot be joined. Instead the
-planned timeline is cut into cells of 1, 2, 4, ... slots. A departure lies in one cell of each size, and
-the planned departure times that suit an arrival are tiled exactly by at most two cells of each size. Every
+planned timeline is cut into cells of 1, 2, 4, ... minutes. A departure lies in one cell of each size, and
+the planned minutes that suit an arrival are tiled exactly by at most two cells of each size. Every
 connection thus shows up in exactly one cell, where *all* arrivals suit *all* departures: their number is a
 product, and the missed ones are a running sum over the actual times. The work is linear in the flights,
 and the cells spread a hub over the whole cluster.
+
+In the first and the last of an arrival's minutes, a layover may be seconds too short or too long. Those
+pairs are counted in the same way, in cells within the minute, and are taken away again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.instants import MICROS_PER_SECOND, MINUTE, floor_div
 from blocktime.operators.delays import gate_events
+from blocktime.operators.frames import one_row_each
 from blocktime.schemas import DEPARTED
 
 # In minutes: the planned layovers that make a connection, and the time that a traveller needs to change.
@@ -21,13 +25,9 @@ SHORTEST_LAYOVER, LONGEST_LAYOVER, TIME_TO_CHANGE = 45, 180, 30
 _MINUTE = MINUTE * MICROS_PER_SECOND
 _NETWORK = ("airport", "unique_carrier")
 
-
-def _slot_length(events: DataFrame) -> int:
-    """The coarsest step, in microseconds, that all event times are multiples of. It sets how many cell
-    sizes are needed: eight for times in whole minutes."""
-    micros = F.unix_micros("event_time")
-    step = F.coalesce(*(F.when(micros % length == 0, length) for length in (_MINUTE, MICROS_PER_SECOND, 1_000, 1)))
-    return events.agg(F.min(step)).first()[0] or _MINUTE
+# The edge is 0 for cells of whole minutes, and otherwise the layover at which pairs are taken away.
+_CELL = (*_NETWORK, "edge", "level", "cell")
+_FRACTION_BITS = _MINUTE.bit_length()
 
 
 def _cell_of(slot: Column) -> Column:
@@ -40,44 +40,67 @@ def _cells_tiling(first_slot: Column, end_slot: Column) -> Column:
     return F.when(first < end, F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1)))
 
 
+def _in_minute_cells(flights: DataFrame) -> DataFrame:
+    minute, levels = F.col("minute"), range((LONGEST_LAYOVER - SHORTEST_LAYOVER + 1).bit_length())
+    suitable = _cells_tiling(minute + SHORTEST_LAYOVER, minute + LONGEST_LAYOVER + 1)
+    return (
+        flights.withColumns({"edge": F.lit(0), "level": F.explode(F.lit(list(levels)))})
+        .withColumn("cell", F.explode(F.when(F.col("departs"), F.array(_cell_of(minute))).otherwise(suitable)))
+        .where(F.col("cell").isNotNull())
+    )
+
+
+def _in_edge_cells(flights: DataFrame) -> DataFrame:
+    """Cells for the pairs that are just outside: the one that has to be ``later`` in its minute is so.
+
+    Two fractions meet at the highest bit in which they differ. Only minutes in which something is planned off
+    the full minute take part, so one such flight costs nothing elsewhere.
+    """
+    departs, fraction, place = F.col("departs"), F.col("fraction"), [*_NETWORK, "edge", "edge_minute"]
+    edges = (
+        {"edge": F.lit(layover), "edge_minute": F.col("minute") + F.when(departs, 0).otherwise(layover), "later": later}
+        for layover, later in ((SHORTEST_LAYOVER, ~departs), (LONGEST_LAYOVER, departs))
+    )
+    at_edges = flights.select("*", one_row_each(*edges))
+    return (
+        at_edges.join(at_edges.where(F.col("later") & (fraction > 0)).select(place), place, "left_semi")
+        .withColumn("level", F.explode(F.lit(list(range(_FRACTION_BITS)))))
+        .where(F.bit_get(fraction, "level").cast("boolean") == F.col("later"))
+        .withColumn("cell", F.shiftright(_cell_of(F.shiftleft("edge_minute", _FRACTION_BITS) + fraction), 1))
+        .drop("edge_minute", "later")
+    )
+
+
 def missed_connections(events: DataFrame) -> DataFrame:
     """Per airport and carrier, the same-carrier connections that were planned and those that were missed."""
-    counted = gate_events(events)
-    slot_length = _slot_length(counted)
-    shortest, longest = (minutes * _MINUTE // slot_length for minutes in (SHORTEST_LAYOVER, LONGEST_LAYOVER))
-    levels = list(range((longest - shortest + 1).bit_length()))
-
     departs, actual = F.col("event_type") == DEPARTED, F.unix_micros("event_time")
     delay = F.when(departs, F.col("dep_delay")).otherwise(F.col("arr_delay"))
     # A departure's moment is when it leaves; an arrival's is when its passengers are ready to leave again.
     flights = (
-        counted.where(delay.isNotNull())
+        gate_events(events)
+        .where(delay.isNotNull())
         .groupBy(
             *_NETWORK,
             departs.alias("departs"),
-            floor_div(actual - delay * _MINUTE, slot_length).alias("slot"),
+            (floor_div(actual, _MINUTE) - delay).alias("minute"),
+            F.pmod(actual, F.lit(_MINUTE)).alias("fraction"),
             F.when(departs, actual).otherwise(actual + TIME_TO_CHANGE * _MINUTE).alias("moment"),
         )
         .agg(F.count_if(departs).alias("departures"), F.count_if(~departs).alias("arrivals"))
     )
-
-    slot, cell = F.col("slot"), (*_NETWORK, "level", "cell")
-    cells = F.when(F.col("departs"), F.array(_cell_of(slot))).otherwise(
-        _cells_tiling(slot + shortest, slot + longest + 1)
-    )
-    earlier = Window.partitionBy(*cell).orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_CELL).orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    sign = F.when(F.col("edge") == 0, 1).otherwise(-1)
     return (
-        flights.withColumn("level", F.explode(F.lit(levels)))
-        .withColumn("cell", F.explode(cells))
-        .where(F.col("cell").isNotNull())
+        _in_minute_cells(flights)
+        .unionByName(_in_edge_cells(flights))
         .withColumn("already_gone", F.zeroifnull(F.sum("departures").over(earlier)))
-        .groupBy(*cell)
+        .groupBy(*_CELL)
         .agg(
-            (F.sum("arrivals") * F.sum("departures")).alias("connections"),
-            F.sum(F.col("arrivals") * F.col("already_gone")).alias("missed"),
+            (sign * F.sum("arrivals") * F.sum("departures")).alias("connections"),
+            (sign * F.sum(F.col("arrivals") * F.col("already_gone"))).alias("missed"),
         )
-        .where(F.col("connections") > 0)
         .groupBy(*_NETWORK)
         .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+        .where(F.col("connections") > 0)
         .withColumn("missed_share", F.col("missed") / F.col("connections"))
     )

@@ -218,6 +218,7 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--heartbeat", action="store_true", help="close windows even if all channels are silent")
     group.add_argument("--files-per-batch", type=int, metavar="N", help="take a backlog of files in steps")
     group.add_argument("--parsing-tasks", type=int, metavar="N", help="spread each micro-batch before parsing")
+    group.add_argument("--state-partitions", type=int, metavar="N", help="fixed when the checkpoint is made")
     _strict_option(parser)
 
 

@@ -60,6 +60,8 @@ class StreamOptions:
         strict: Fail on input that would otherwise be quarantined or skipped.
         parsing_tasks: Shuffle each micro-batch into this many tasks before its payloads are parsed. Worth it
             only if the bus delivers fewer files or partitions at a time than there are cores.
+        state_partitions: How many tasks share the job's state; by default ``spark.sql.shuffle.partitions``.
+            A checkpoint keeps the number that it first ran with.
     """
 
     checkpoint: str
@@ -70,6 +72,7 @@ class StreamOptions:
     heartbeat: bool = False
     strict: bool = False
     parsing_tasks: int | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if not self.checkpoint:

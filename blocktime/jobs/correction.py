@@ -15,7 +15,7 @@ from blocktime.operators.correction import (
 )
 from blocktime.operators.events import flight_events, flight_json_lines
 from blocktime.operators.sampling import sample_rows
-from blocktime.runtime import concurrently, job_settings, spread, staged
+from blocktime.runtime import concurrently, job_settings, staged
 from blocktime.schemas import CORRECTED_FLIGHT
 from blocktime.sources.files import require_replaceable, write_lines
 from blocktime.sources.tables import clustered_for, read_table, replace_rows, require_tables
@@ -70,7 +70,7 @@ def run_correction(spark: SparkSession, config: JobConfig) -> DataFrame:
     with job_settings(spark):
         zones = load_zones(spark, config)
         flights = _flights_to_correct(spark, config)
-        assessed = assess_flights(spread(flights), zones)
+        assessed = assess_flights(flights, zones)
         if config.strict:
             refuse_invalid_flights(assessed)
         concurrently(

@@ -1,12 +1,15 @@
 """Separating what the carrier, the origin and the destination each add to arrival delay."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from itertools import permutations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.analytics.reports import completed_with
-from blocktime.operators.frames import one_row_each
+from blocktime.operators.frames import one_row_each, with_prefix
 from blocktime.runtime import checkpointed
 
 FACTOR_COLUMNS = {"carrier": "unique_carrier", "origin": "origin", "dest": "dest"}
@@ -14,48 +17,71 @@ FACTOR_COLUMNS = {"carrier": "unique_carrier", "origin": "origin", "dest": "dest
 # What each flight is charged per squared minute of each of its effects, beside its squared residual.
 PENALTY = 0.01
 
-# Up to this many effects the normal equations are solved directly; beyond it, iteratively.
-_MOST_EFFECTS_SOLVED_DIRECTLY = 2_048
+# In minutes: no effect is further than this from the one that minimises the penalised error.
+TOLERANCE = 0.005
+
+# The penalty keeps the condition number at 301 or less, for which about 200 steps gain ten digits.
+_MOST_STEPS = 1_000
+
+
+def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray, flights: np.ndarray) -> np.ndarray:
+    """Conjugate gradients on the normal equations, preconditioned with each effect's number of flights.
+
+    The matrix is at least ``PENALTY`` times those numbers, so what is left of the target bounds every error.
+    """
+    effects, left = np.zeros(len(target)), target
+    direction, size = left / flights, left @ (left / flights)
+    for _ in range(_MOST_STEPS):
+        if np.all(size <= (TOLERANCE * PENALTY) ** 2 * flights):
+            return effects
+        image = times_matrix(direction)
+        stride = size / (direction @ image)
+        effects, left = effects + stride * direction, left - stride * image
+        size, size_before = left @ (left / flights), size
+        direction = left / flights + size / size_before * direction
+    raise RuntimeError(f"the effects are not within {TOLERANCE} minutes after {_MOST_STEPS} steps")
 
 
-def _term(factor: Column, code: Column | str) -> Column:
-    return F.concat(factor, F.lit("="), code)
+def _shared_flights(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """The matrix off its diagonal: how many flights have both the effect of a ``row`` and that of a ``column``."""
+    pairs = (
+        {"row_factor": F.lit(row), "row_code": F.col(first), "column_factor": F.lit(column), "column_code": F.col(then)}
+        for (row, first), (column, then) in permutations(FACTOR_COLUMNS.items(), 2)
+    )
+    shared = cells.select("flights", one_row_each(*pairs))
+    shared = shared.groupBy(shared.columns[1:]).agg(F.sum("flights").alias("flights"))
+    for side in ("row", "column"):
+        shared = shared.join(with_prefix(levels, side), [f"{side}_factor", f"{side}_code"])
+    return checkpointed(shared.select("row_number", "column_number", "flights"))
 
 
 def delay_effects(flights: DataFrame) -> DataFrame:
     """The additive ``effect``, in minutes, of every carrier, origin and destination, by ridge regression.
 
-    Flights that share all three are one example, weighted by their number. The penalty on an effect grows
-    with its flights, and is expressed as one more example that has only this effect and a delay of zero.
-    The effects are the model's predictions for those same examples.
+    The flights are read once, into the sparse matrix of the normal equations. That stays a table, and each
+    step of the solver is one join with a vector of one number per effect.
     """
+    spark = flights.sparkSession
     cells = checkpointed(
         completed_with(flights, *FACTOR_COLUMNS.values(), "arr_delay")
         .groupBy(*FACTOR_COLUMNS.values())
         .agg(F.count("*").alias("flights"), F.sum(F.col("arr_delay").cast("double")).alias("minutes"))
     )
     roles = ({"factor": F.lit(factor), "code": F.col(name)} for factor, name in FACTOR_COLUMNS.items())
-    levels = checkpointed(
+    levels = (
         cells.select("flights", "minutes", one_row_each(*roles))
         .groupBy("factor", "code")
-        .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
-    ).withColumn("terms", F.array(_term(F.col("factor"), "code")))
-    mean_delay = F.col("minutes") / F.col("flights")
-    reported = ("factor", "code", "flights", mean_delay.alias("avg_arr_delay"))
-    effect_count, overall_mean = levels.agg(F.count("*"), F.sum("minutes") / F.sum("flights")).first()
-    if effect_count == 0:
-        return levels.select(*reported, F.lit(0.0).alias("effect"))
-
-    observed = cells.select(
-        F.array(*(_term(F.lit(factor), name) for factor, name in FACTOR_COLUMNS.items())).alias("terms"),
-        (mean_delay - overall_mean).alias("label"),
-        F.col("flights").cast("double").alias("weight"),
-    )
-    penalties = levels.select("terms", F.lit(0.0), F.col("flights") * PENALTY)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=effect_count).fit(levels)
-    solver = "normal" if effect_count <= _MOST_EFFECTS_SOLVED_DIRECTLY else "l-bfgs"
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, solver=solver, tol=1e-13, maxIter=10_000
+        .agg(F.sum("flights").alias("flights"), (F.sum("minutes") / F.sum("flights")).alias("avg_arr_delay"))
+        .toArrow()
     )
-    model = regression.fit(encoder.transform(observed.union(penalties)))
-    return model.transform(encoder.transform(levels)).select(*reported, "effect")
+    counts, means, numbers = levels["flights"].to_numpy(), levels["avg_arr_delay"].to_numpy(), np.arange(len(levels))
+    shared = _shared_flights(cells, spark.createDataFrame(levels.append_column("number", pa.array(numbers))))
+
+    def times_matrix(vector: np.ndarray) -> np.ndarray:
+        terms = shared.join(spark.createDataFrame(pa.table({"column_number": numbers, "x": vector})), "column_number")
+        sums = terms.groupBy("row_number").agg(F.sum(F.col("flights") * F.col("x")).alias("sum")).toArrow()
+        return (1 + PENALTY) * counts * vector + sums.sort_by("row_number")["sum"].to_numpy()
+
+    overall_mean = counts @ means / max(1, counts.sum())
+    effects = _solve(times_matrix, counts * (means - overall_mean), counts)
+    return spark.createDataFrame(levels.append_column("effect", pa.array(effects)))

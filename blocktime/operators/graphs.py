@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each runs until its result no longer changes, never for a set number of steps, and saves its state with
-a reliable checkpoint as it goes.
+Each runs until its result no longer changes, never for a set number of steps, and saves its state in
+the shared folder as it goes.
 """
 
 import math
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.operators.frames import one_row_each
-from blocktime.runtime import checkpointed, loop_settings, measure, staged
+from blocktime.runtime import checkpointed, measure, staged
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -50,15 +50,14 @@ def random_walk_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     start = F.lit(1 / (1 - damping))
     ranks = links.rows.where("stays").select("source", start.alias("rank"), start.alias("before"))
     momentum, last_change = 2 / (1 + math.sqrt(1 - damping**2)) - 1, math.inf
-    with loop_settings(edges.sparkSession, links.count):
-        while True:
-            ranks = _walk(ranks, links.for_join(), damping, momentum)
-            total, change = ranks.agg(F.sum("makes"), F.sum(F.abs(F.col("makes") - F.col("before")))).first()
-            if total is None or 2 * damping / (1 - damping) * change <= tolerance * total:
-                return ranks.select(F.col("source").alias("node"), (F.col("makes") / F.lit(total)).alias("share"))
-            if change > last_change * damping**_STEPS_PER_CHECKPOINT:
-                momentum = 0.0
-            last_change = change
+    while True:
+        ranks = _walk(ranks, links.for_join(), damping, momentum)
+        total, change = ranks.agg(F.sum("makes"), F.sum(F.abs(F.col("makes") - F.col("before")))).first()
+        if total is None or 2 * damping / (1 - damping) * change <= tolerance * total:
+            return ranks.select(F.col("source").alias("node"), (F.col("makes") / F.lit(total)).alias("share"))
+        if change > last_change * damping**_STEPS_PER_CHECKPOINT:
+            momentum = 0.0
+        last_change = change
 
 
 def _least_below(links: DataFrame, graph: Sequence[str], end: str) -> DataFrame:
@@ -123,9 +122,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     direct = measure(checkpointed(edges))
     onward = direct.for_join().selectExpr("source AS target", "target AS next", "length AS further")
-    (sources,) = direct.rows.agg(F.count_distinct("source")).first()
-    with loop_settings(edges.sparkSession, sources * direct.count):
-        paths = direct.rows.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-        while not paths.where("improved").isEmpty():
-            paths = checkpointed(_extended(paths, onward))
+    paths = direct.rows.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
+    while not paths.where("improved").isEmpty():
+        paths = checkpointed(_extended(paths, onward))
     return paths.select("source", "target", "hops", "length")

@@ -6,7 +6,6 @@ from blocktime.analytics import event_audits, flight_audits
 from blocktime.operators.airports import airport_positions, airport_versions
 from blocktime.operators.correction import corrected_flights
 from blocktime.plans.dataset import Dataset
-from blocktime.runtime import spread
 
 
 def flight_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def airport_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events whose payload is broken or disagrees with their columns."""
-    return event_audits.payload_faults(spread(Dataset(spark, data_dir).read("stored_events")))
+    return event_audits.payload_faults(Dataset(spark, data_dir).read("stored_events"))
 
 
 def flights_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from blocktime.jobs.main import run
 from blocktime.jobs.reload import DateRange, reload_dates
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.plans.dataset import Workspace
-from blocktime.runtime import job_settings, session_settings, spread
+from blocktime.runtime import job_settings, session_settings
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
@@ -155,7 +155,7 @@ def flight_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.table("rejected_lines", layouts.REJECTED_LINES)
     with job_settings(spark):
-        deliveries.quarantine_lines(parse_flight_lines(spread(work.data.read("flight_lines"))), table)
+        deliveries.quarantine_lines(parse_flight_lines(work.data.read("flight_lines")), table)
     return work.rows(table)
 
 

@@ -1,8 +1,6 @@
 """A dataset folder, which holds one Parquet table per input, and a workspace in which to run jobs on it."""
 
 import atexit
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +10,7 @@ from blocktime.config import StreamOptions, Tables, Until
 from blocktime.operators.airports import airport_locations
 from blocktime.operators.correction import assess_flights, corrected_flights
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import scratch_folder, session_settings, spread
-from blocktime.sources import storage
+from blocktime.runtime import scratch_folder
 from blocktime.sources.bus import FileBus
 from blocktime.sources.files import write_lines
 from blocktime.sources.layouts import Layout
@@ -30,9 +27,6 @@ TABLES = {
     "zone_offsets": schemas.ZONE_OFFSET,
 }
 
-# About 50,000 recorded messages; a task with fewer spends most of its time on starting and committing.
-_BYTES_PER_TASK = 2 * 1024 * 1024
-
 
 class Dataset:
     """The tables of ``TABLES``, each stored as ``<folder>/<name>.parquet``."""
@@ -62,7 +56,7 @@ class Dataset:
         return assess_flights(self.read("flights"), self.zones())
 
     def corrected_flights(self) -> DataFrame:
-        return corrected_flights(assess_flights(spread(self.read("flights")), self.zones()))
+        return corrected_flights(self.assessed_flights())
 
 
 class Workspace:
@@ -110,20 +104,12 @@ class Workspace:
         self.data.read("flight_lines").write.partitionBy("file_name").text(self.path("deliveries"))
         return self.path("deliveries")
 
-    @contextmanager
-    def replay(self, recording: str | None = None, **overrides) -> Iterator[StreamOptions]:
-        """Options that run a streaming job over recorded input to its end, with no message counted as late.
-
-        A stream cannot adapt its number of tasks as a batch does, so they are fitted to the recording here.
-        """
-        size = storage.size_in_bytes(self.spark, recording or self.data.path("feed_messages"))
-        cores = self.spark.sparkContext.defaultParallelism
+    def replay(self, **overrides) -> StreamOptions:
+        """Options that run a streaming job over recorded input to its end, with no message counted as late."""
         defaults = {
             "checkpoint": self.path("checkpoint"),
             "until": Until.DRAINED,
             "allowed_lateness": None,
-            "parsing_tasks": cores if size < cores * _BYTES_PER_TASK else None,
+            "state_partitions": self.spark.sparkContext.defaultParallelism,
         }
-        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 2 + size // _BYTES_PER_TASK)
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            yield StreamOptions(**defaults | overrides)
+        return StreamOptions(**defaults | overrides)

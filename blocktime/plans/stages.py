@@ -13,7 +13,6 @@ from blocktime.operators.messages import with_payload
 from blocktime.operators.zones import standard_offset
 from blocktime.plans.batch import FEED_END, FEED_START
 from blocktime.plans.dataset import Dataset
-from blocktime.runtime import spread
 from blocktime.schemas import ARRIVED, CLOCKS, DEPARTED, FLIGHT_KEY, RAW_FLIGHT, UNKNOWN_AT_EVENT, WHEELSOFF
 
 
@@ -143,7 +142,7 @@ def format_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every well-formed payload on the bus, usable or not."""
-    messages = spread(Dataset(spark, data_dir).read("feed_messages"))
+    messages = Dataset(spark, data_dir).read("feed_messages")
     return with_payload(messages).where("well_formed").select("message_id", "payload.*")
 
 

@@ -44,8 +44,7 @@ _SingleTableJob = Callable[[SparkSession, Bus, str, StreamOptions], None]
 
 def _replay(work: Workspace, job: _SingleTableJob, layout: layouts.Layout, **options) -> DataFrame:
     table = work.table("output", layout)
-    with work.replay(**options) as stream:
-        job(work.spark, work.data.bus(), table, stream)
+    job(work.spark, work.data.bus(), table, work.replay(**options))
     return work.rows(table)
 
 
@@ -53,8 +52,7 @@ def stream_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole delay job, archive and quarantine included, and return the delay table."""
     work = Workspace(spark, data_dir)
     tables = work.tables(**layouts.STREAMED)
-    with work.replay() as stream:
-        run(spark, JobConfig(Mode.STREAMING, tables, bus=work.data.bus(), stream=stream))
+    run(spark, JobConfig(Mode.STREAMING, tables, bus=work.data.bus(), stream=work.replay()))
     return work.rows(tables.delays)
 
 
@@ -64,8 +62,7 @@ def flights_to_delay_table(spark: SparkSession, data_dir: str) -> DataFrame:
     config, feeds = correction_config(work, **layouts.STREAMED), FileBus(work.path("feeds"))
     run(spark, config)
     export_feed(spark, config.tables.events, FEED_START, FEED_END, feeds)
-    with work.replay(feeds.path) as stream:
-        run(spark, replace(config, mode=Mode.STREAMING, bus=feeds, stream=stream))
+    run(spark, replace(config, mode=Mode.STREAMING, bus=feeds, stream=work.replay()))
     return work.rows(config.tables.delays)
 
 
@@ -73,8 +70,7 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed archive of every usable departure and arrival."""
     work = Workspace(spark, data_dir)
     tables = work.tables(archive=layouts.ARCHIVE, dead_letters=layouts.DEAD_LETTERS)
-    with work.replay() as stream:
-        run_archive(spark, work.data.bus(), tables, stream)
+    run_archive(spark, work.data.bus(), tables, work.replay())
     return work.rows(tables.archive)
 
 
@@ -107,12 +103,12 @@ def stream_delays_idle_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = work.data.read("feed_messages").where(F.col("event_type").isin(*GATE_EVENT_TYPES))
     channel, silent_from, silent_until = _worst_stall(recorded)
     before_recovery = F.coalesce(F.col("publish_time") < silent_until, F.lit(False))
-    with work.replay(allowed_lateness=IDLE_CHANNEL_LATENESS, idle_timeout=IDLE_CHANNEL_TIMEOUT) as stream:
-        recorded.where(before_recovery).write.mode("append").parquet(bus.path)
-        run_delay_windows(spark, bus, table, replace(stream, until=Until.CAUGHT_UP))
-        (last_batch_of_stall,) = read_table(spark, table).agg(F.max("batch_id")).first()
-        recorded.where(~before_recovery).write.mode("append").parquet(bus.path)
-        run_delay_windows(spark, bus, table, stream)
+    stream = work.replay(allowed_lateness=IDLE_CHANNEL_LATENESS, idle_timeout=IDLE_CHANNEL_TIMEOUT)
+    recorded.where(before_recovery).write.mode("append").parquet(bus.path)
+    run_delay_windows(spark, bus, table, replace(stream, until=Until.CAUGHT_UP))
+    (last_batch_of_stall,) = read_table(spark, table).agg(F.max("batch_id")).first()
+    recorded.where(~before_recovery).write.mode("append").parquet(bus.path)
+    run_delay_windows(spark, bus, table, stream)
     ended_in_silence = add_seconds("window_start", WINDOW_SECONDS) > silent_from
     without = F.when(ended_in_silence & (F.col("batch_id") <= F.lit(last_batch_of_stall).cast("string")), channel)
     return read_table(spark, table).withColumn("published_without", without).drop("batch_id")
@@ -122,8 +118,7 @@ def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream without waiting for late messages, repair the table, and return it with what the repair did."""
     work = Workspace(spark, data_dir)
     table, bus = work.table("delays", layouts.DELAYS), work.data.bus()
-    with work.replay(allowed_lateness=timedelta(0)) as stream:
-        run_delay_windows(spark, bus, table, stream)
+    run_delay_windows(spark, bus, table, work.replay(allowed_lateness=timedelta(0)))
     report = repair_delays(spark, bus, table, work.path("journal"))
     key = ["airport", "window_start"]
     return work.rows(table).join(report.select(*key, "action", "recovered"), key, "left")
@@ -176,8 +171,7 @@ def stream_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table, model_path = work.table("predictions", layouts.PREDICTIONS), work.path("model")
     fit_arrival_delay(work.data.read("flights")).save(spark, model_path)
-    with work.replay() as stream:
-        run_arrival_prediction(spark, work.data.bus(), table, stream, model_path)
+    run_arrival_prediction(spark, work.data.bus(), table, work.replay(), model_path)
     return work.rows(table).drop("publish_time", "day")
 
 

@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 BROADCAST_LIMIT_SETTING = "spark.blocktime.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_ROWS_PER_SHORT_TASK = 50_000
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What jobs apply for as long as they run.
@@ -72,22 +71,6 @@ def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {**JOB_SETTINGS, "spark.sql.files.minPartitionNum": str(splits)})
 
 
-def loop_settings(spark: SparkSession, rows_per_step: int) -> AbstractContextManager[None]:
-    """Settings for a loop whose steps each handle about this many rows.
-
-    Small steps spend their time on being planned and compiled, so they get a fixed number of tasks, no
-    adaptive execution, and the same generated code each time. Larger ones keep the session's settings.
-    """
-    tasks, cores = 2 + rows_per_step // _ROWS_PER_SHORT_TASK, spark.sparkContext.defaultParallelism
-    for_small_steps = {
-        "spark.sql.shuffle.partitions": str(min(tasks, cores)),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return session_settings(spark, for_small_steps if tasks <= 10 * cores else {})
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -163,18 +146,6 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return measure(checkpointed(rows)).for_join()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large scans are left alone.
-
-    Below about 2 MB per core, a Parquet table has too few row groups to be split evenly.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
-        splits = scan.rdd.getNumPartitions()
-    return scan.repartition(cores) if 2 * splits <= cores else scan
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

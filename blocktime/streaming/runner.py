@@ -64,7 +64,8 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
         writer = writer.trigger(processingTime=as_interval(options.interval))
     else:
         writer = writer.trigger(availableNow=True)
-    with session_settings(output.rows.sparkSession, output.settings):
+    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
+    with session_settings(output.rows.sparkSession, {**output.settings, **partitions}):
         return writer.option("checkpointLocation", f"{options.checkpoint}/{output.name}").start()
 
 

@@ -106,9 +106,14 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(medium):
     assert_same_rows(plain, disturbed)
 
 
-@pytest.mark.parametrize("solved_directly", [2_048, 0], ids=["direct", "iterative"])
-def test_effects_minimise_the_penalised_error(spark, medium, monkeypatch, solved_directly):
-    monkeypatch.setattr(attribution, "_MOST_EFFECTS_SOLVED_DIRECTLY", solved_directly)
+def test_effects_that_have_not_converged_are_not_returned(medium, monkeypatch):
+    monkeypatch.setattr(attribution, "_MOST_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not within"):
+        attribution.delay_effects(medium.read("flights"))
+    assert attribution.delay_effects(medium.read("flights").limit(0)).isEmpty()
+
+
+def test_effects_minimise_the_penalised_error(spark, medium):
     known = completed_with(medium.read("flights"), *attribution.FACTOR_COLUMNS.values(), "arr_delay").toPandas()
     codes = known[list(attribution.FACTOR_COLUMNS.values())]
     design = pd.get_dummies(codes, prefix=list(attribution.FACTOR_COLUMNS), prefix_sep="=", dtype=float)

@@ -61,8 +61,7 @@ def publisher(tmp_path) -> Publisher:
 
 @pytest.fixture
 def options(work):
-    with work.replay(until=Until.CAUGHT_UP, allowed_lateness=NO_WAIT, parsing_tasks=None) as stream:
-        yield stream
+    return work.replay(until=Until.CAUGHT_UP, allowed_lateness=NO_WAIT, state_partitions=2)
 
 
 @pytest.fixture(scope="module")
@@ -130,8 +129,8 @@ def test_stops_and_failures_change_nothing(side_by_side, small_dir, thirds, tmp_
         job, layout, lateness, statement = INTERRUPTED_JOBS[name]
         work, publisher = Workspace(session, small_dir), Publisher(tmp_path / name)
         table = work.table("output", layout)
-        with work.replay(until=Until.CAUGHT_UP, allowed_lateness=lateness, parsing_tasks=None) as options:
-            run_with_interruptions(partial(job, session, publisher.bus, table), options, publisher, thirds)
+        options = work.replay(until=Until.CAUGHT_UP, allowed_lateness=lateness, state_partitions=2)
+        run_with_interruptions(partial(job, session, publisher.bus, table), options, publisher, thirds)
         assert_table_is(work, table, statement)
 
     side_by_side(check, case)
