@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.llm.credential_grammar import ALPHABET, Automaton
-from blocktime.llm.documents import beside, whole_text
+from blocktime.llm.documents import whole_text
 from blocktime.llm.tasks import Columns, map_batches, map_groups, per_text
 from blocktime.runtime import staged
 
