@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import parse_date
+from blocktime.functions.predicates import is_finite
 
 # The spellings of a flag, compared in any case.
 TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
@@ -28,16 +29,19 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A decimal number. Words such as ``NaN``, which a cast would accept, do not fit."""
-    return F.when(text.rlike(rf"\A{_DIGITS}({_EXPONENT})?\z"), text.try_cast("double"))
+    """A finite decimal number. A cast would also accept words such as ``NaN``, and read ``1e999`` as infinite."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{_DIGITS}({_EXPONENT})?\z") & is_finite(value), value)
 
 
 def parse_whole_number(text: Column) -> Column:
-    """A number without a fraction, however it is written: ``8``, ``8.00`` and ``8e0`` fit, ``8.5`` not."""
+    """A number without a fraction, however it is written: ``8``, ``8.00``, ``8e0`` and ``.0`` fit, ``8.5`` not."""
     value = text.try_cast("double")
-    return F.when(
-        text.rlike(r"\A[+-]?[0-9]+(\.0*)?\z"), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).when(text.rlike(rf"\A{_DIGITS}{_EXPONENT}\z") & (value == F.rint(value)), value.try_cast("bigint"))
+    return (
+        F.when(text.rlike(r"\A[+-]?[0-9]+(\.0*)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(text.rlike(r"\A[+-]?\.0+\z"), 0)
+        .when(text.rlike(rf"\A{_DIGITS}{_EXPONENT}\z") & (value == F.rint(value)), value.try_cast("bigint"))
+    )
 
 
 def parse_flag(text: Column) -> Column:

@@ -11,7 +11,7 @@ from blocktime.operators.events import flight_events
 from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines, valid_flights
 from blocktime.operators.zones import ZoneLookup
 from blocktime.runtime import cached, concurrently, job_settings
-from blocktime.sources.files import read_deliveries
+from blocktime.sources.files import LINE_FEED, read_deliveries
 from blocktime.sources.tables import clustered_for, replace_rows, require_tables
 
 Store = Callable[[DataFrame, str], None]
@@ -26,10 +26,12 @@ def quarantine_lines(parsed: DataFrame, table: str, strict: bool = False, store:
     store(invalid.hint("rebalance"), table)
 
 
-def load_flight_files(spark: SparkSession, folder: str, tables: Tables, strict: bool = False) -> None:
+def load_flight_files(
+    spark: SparkSession, folder: str, tables: Tables, strict: bool = False, line_end: str = LINE_FEED
+) -> None:
     """Replace the raw flights table with a folder's valid lines, and the line quarantine with the others."""
     require_tables(spark, tables.flights, tables.rejected_lines)
-    with job_settings(spark), cached(parse_flight_lines(read_deliveries(spark, folder))) as parsed:
+    with job_settings(spark), cached(parse_flight_lines(read_deliveries(spark, folder, line_end))) as parsed:
         quarantine_lines(parsed, tables.rejected_lines, strict)
         replace_rows(clustered_for(valid_flights(parsed), tables.flights), tables.flights)
 
@@ -49,9 +51,9 @@ def correct_lines(parsed: DataFrame, zones: ZoneLookup, tables: Tables, strict:
 
 
 def correct_flight_files(
-    spark: SparkSession, folder: str, zones: ZoneLookup, tables: Tables, strict: bool = False
+    spark: SparkSession, folder: str, zones: ZoneLookup, tables: Tables, strict: bool = False, line_end: str = LINE_FEED
 ) -> None:
     """Replace the corrected and event tables straight from files, without a raw flights table."""
     require_tables(spark, tables.corrected, tables.events, tables.rejected_flights, tables.rejected_lines)
     with job_settings(spark):
-        correct_lines(parse_flight_lines(read_deliveries(spark, folder)), zones, tables, strict, replace_rows)
+        correct_lines(parse_flight_lines(read_deliveries(spark, folder, line_end)), zones, tables, strict, replace_rows)

@@ -22,8 +22,6 @@ MASTER_FIELDS = {0: "airport_seq_id", 1: "airport_id", 10: "state_code", 21: "la
 # Older location files spell a missing zone like this; an empty field means the same.
 NO_ZONE = "None"
 
-_END_OF_LINE = "<end of line>"
-
 
 @cache
 def _id_and_position() -> tuple[Column, ...]:
@@ -77,12 +75,12 @@ def airport_locations(lines: DataFrame, polygons: DataFrame, country: str = DEFA
 
 def parse_locations(lines: DataFrame) -> DataFrame:
     """One location per id from ``id,latitude,longitude,zone`` lines. Unusable lines are dropped."""
-    # An empty zone is allowed and a missing one is not; the appended field tells the two apart.
-    fields = csv_fields(F.concat("line_text", F.lit(f",{_END_OF_LINE}")), [*AIRPORT_LOCATION, "appended"])
-    zone = F.col("fields.timezone")
+    line, zone = F.col("line_text"), F.col("fields.timezone")
+    # An empty zone is allowed and a missing one is not. Only in the first case does one more field change nothing.
+    longer = csv_fields(F.concat(line, F.lit(",more")), AIRPORT_LOCATION)
     locations = (
-        with_costly_columns(lines, fields=fields)
-        .where(~zone.eqNullSafe(_END_OF_LINE))
+        with_costly_columns(lines, fields=csv_fields(line, AIRPORT_LOCATION))
+        .where(zone.isNotNull() | (longer == F.col("fields")))
         .select(*_id_and_position(), F.when(~zone.isin("", NO_ZONE), zone).alias("timezone"))
     )
     return _one_per_id(locations, "latitude", "longitude", "timezone")

@@ -20,7 +20,7 @@ from blocktime.runtime import job_settings, session_settings
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
-from blocktime.sources.files import read_lines
+from blocktime.sources.files import PADDED_LINE_FEED, read_deliveries, read_lines
 from blocktime.sources.tables import replace_rows
 
 FEED_START, FEED_END = "2015-05-01 00:00:00 UTC", "2015-05-04 00:00:00 UTC"
@@ -146,7 +146,7 @@ def flight_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered JSON-lines files into a raw flights table, and return it."""
     work = Workspace(spark, data_dir)
     tables = work.tables(flights=layouts.FLIGHTS, rejected_lines=layouts.REJECTED_LINES)
-    deliveries.load_flight_files(spark, work.delivery_folder(), tables)
+    deliveries.load_flight_files(spark, work.delivery_folder(), tables, line_end=PADDED_LINE_FEED)
     return work.rows(tables.flights)
 
 
@@ -154,8 +154,9 @@ def flight_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that are invalid, and return them with their first fault."""
     work = Workspace(spark, data_dir)
     table = work.table("rejected_lines", layouts.REJECTED_LINES)
+    lines = read_deliveries(spark, work.delivery_folder(), PADDED_LINE_FEED)
     with job_settings(spark):
-        deliveries.quarantine_lines(parse_flight_lines(work.data.read("flight_lines")), table)
+        deliveries.quarantine_lines(parse_flight_lines(lines), table)
     return work.rows(table)
 
 
@@ -164,5 +165,5 @@ def flight_json_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     tables = work.tables(**layouts.LOADED_WHOLE)
     zones = locations.load_zones(spark, JobConfig(tables=tables, location_csv=work.text_file("location_lines")))
-    deliveries.correct_flight_files(spark, work.delivery_folder(), zones, tables)
+    deliveries.correct_flight_files(spark, work.delivery_folder(), zones, tables, line_end=PADDED_LINE_FEED)
     return work.rows(tables.corrected)

@@ -42,7 +42,8 @@ def as_integer(text: str) -> str:
 
 def as_decimal(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
 
 
 def as_date(text: str) -> str:
@@ -107,7 +108,7 @@ def _delivered_value(name: str) -> str:
     return {
         "string": f"CASE WHEN json_type({name}_json) = 'VARCHAR' THEN {text} END",
         "date": as_date(text),
-        "bigint": f"try_cast({whole} AS BIGINT)",
+        "bigint": f"if(regexp_full_match({text}, '[+-]?\\.0+'), 0, try_cast({whole} AS BIGINT))",
         "double": as_decimal(text),
         "boolean": f"""CASE WHEN lower({text}) IN ('1', 't', 'true', 'y', 'yes', 'on') THEN true
             WHEN lower({text}) IN ('0', 'f', 'false', 'n', 'no', 'off') THEN false END""",
@@ -190,6 +191,8 @@ CORRECTED_DELIVERIES = f"{CSV_LOCATIONS},\n{DELIVERED},\n{_correction('delivered
 def flight_json(omitted: tuple[str, ...] = (), more: str = "") -> str:
     def member(name: str) -> str:
         value = f"coalesce(strftime({name}, '%Y-%m-%d %H:%M:%S'), '')" if name in CLOCKS else name
+        if name == "distance":
+            value = "CASE WHEN isfinite(distance) THEN distance END"
         return f"'{name}', {value}"
 
     members = ", ".join(member(name) for name in CORRECTED_FLIGHT if name not in omitted)

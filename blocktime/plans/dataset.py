@@ -12,7 +12,7 @@ from blocktime.operators.correction import assess_flights, corrected_flights
 from blocktime.operators.zones import ZoneLookup
 from blocktime.runtime import scratch_folder
 from blocktime.sources.bus import FileBus
-from blocktime.sources.files import write_lines
+from blocktime.sources.files import write_deliveries, write_lines
 from blocktime.sources.layouts import Layout
 from blocktime.sources.tables import create_table, read_table
 
@@ -100,8 +100,8 @@ class Workspace:
         return self.path(name)
 
     def delivery_folder(self) -> str:
-        """``flight_lines`` as the delivered files that it stands for."""
-        self.data.read("flight_lines").write.partitionBy("file_name").text(self.path("deliveries"))
+        """``flight_lines`` as the delivered files that it stands for. Their lines end in ``PADDED_LINE_FEED``."""
+        write_deliveries(self.data.read("flight_lines"), self.path("deliveries"))
         return self.path("deliveries")
 
     def replay(self, **overrides) -> StreamOptions:

@@ -20,9 +20,9 @@ from blocktime.operators.delays import WINDOW_SECONDS
 from blocktime.plans.batch import FEED_END, FEED_START, correction_config
 from blocktime.plans.dataset import Workspace
 from blocktime.schemas import GATE_EVENT_TYPES
-from blocktime.sources import layouts
+from blocktime.sources import layouts, storage
 from blocktime.sources.bus import Bus, FileBus
-from blocktime.sources.files import read_deliveries
+from blocktime.sources.files import PADDED_LINE_FEED
 from blocktime.sources.tables import read_table
 from blocktime.streaming.board import run_airport_board
 from blocktime.streaming.dedup import run_message_dedup
@@ -181,7 +181,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = work.tables(**layouts.LOADED_AS_DELIVERED)
     zones = load_zones(spark, JobConfig(tables=tables, location_csv=work.text_file("location_lines")))
     folder = work.delivery_folder()
-    files_per_batch = math.ceil(len(read_deliveries(spark, folder).inputFiles()) / FILE_DELIVERIES)
+    files_per_batch = math.ceil(storage.count_files(spark, folder) / FILE_DELIVERIES)
     stream = StreamOptions(work.path("checkpoint"), Until.CAUGHT_UP)
-    run_flight_files(spark, folder, zones, tables, stream, files_per_batch)
+    run_flight_files(spark, folder, zones, tables, stream, files_per_batch, PADDED_LINE_FEED)
     return work.rows(tables.events)

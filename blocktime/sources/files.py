@@ -1,7 +1,8 @@
 """Folders of files: the airport master, location CSVs, delivered flights and the JSON export."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.errors import JobSetupError
 from blocktime.schemas import AIRPORT_LOCATION
@@ -17,7 +18,15 @@ PARQUET_OPTIONS = {
 _SUFFIXES = {"text": "txt"}
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
-_DELIVERY_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+LINE_FEED = "\n"
+
+# White space that ends in a line feed. It is harmless after any JSON line, and lets a line hold line feeds itself.
+PADDED_LINE_FEED = " \t\t \r \t\n"
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Spark's name for the folder of an empty partition value.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,19 +34,51 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line_text"))
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _below(spark: SparkSession, folder: str, path: str) -> Column:
+    """The part of the column ``path`` that follows the folder."""
+    depth = storage.qualified(spark, folder).count("/")
+    return F.split(F.regexp_replace(path, r"\A(\w+:)///", "$1/"), "/", depth + 2)[depth + 1]
+
 
+def _delivered_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    path = _unescaped(_below(spark, folder, "_metadata.file_path"))
+    name_of_parts = F.replace(_unescaped(F.regexp_extract(path, r"\Afile_name=([^/]*)", 1)), F.lit(_NO_NAME))
+    file_name = F.when(path.startswith("file_name="), name_of_parts).otherwise(path)
+    return reader.text(folder, recursiveFileLookup=True).select(file_name, "value").toDF("file_name", "line_text")
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` for every line of every file below a folder."""
-    return _with_file_name(spark.read.options(**_DELIVERY_OPTIONS).text(folder))
 
+def read_deliveries(spark: SparkSession, folder: str, line_end: str = LINE_FEED) -> DataFrame:
+    """``file_name`` and ``line_text`` for every line of every file below a folder.
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    A file is named by its path below the folder. A large one may come in parts, as a folder ``file_name=NAME``.
+    A byte-order mark at the start of a file belongs to no line.
+    """
+    return _delivered_lines(spark, spark.read.option("lineSep", line_end), folder)
+
+
+def watch_deliveries(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = LINE_FEED
+) -> DataFrame:
     """:func:`read_deliveries` as a stream that takes each file once, when it appears."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _with_file_name(spark.readStream.options(**_DELIVERY_OPTIONS, **limit).text(folder))
+    return _delivered_lines(spark, spark.readStream.options(lineSep=line_end, **limit), folder)
+
+
+def write_deliveries(lines: DataFrame, folder: str) -> None:
+    """Write a new folder from which :func:`read_deliveries`, with ``PADDED_LINE_FEED``, gets exactly these rows.
+
+    A file whose first line starts with a byte-order mark gets a mark of its own, so that the line keeps its.
+    """
+    line = F.col("line_text")
+    is_marked = line.startswith(_BYTE_ORDER_MARK)
+    opens_file = F.row_number().over(Window.partitionBy("file_name").orderBy(line)) == 1
+    guarded = F.when(opens_file, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    files = lines.where(~is_marked).unionByName(lines.where(is_marked).withColumn("line_text", guarded))
+    files.write.partitionBy("file_name").text(folder, lineSep=PADDED_LINE_FEED)
 
 
 def require_replaceable(spark: SparkSession, folder: str, file_format: str, partition: str | None = None) -> None:
@@ -45,11 +86,9 @@ def require_replaceable(spark: SparkSession, folder: str, file_format: str, part
     if not storage.exists(spark, folder):
         return
     sub_folder = f"{partition}=[^/]*/" if partition else ""
-    depth = storage.qualified(spark, folder).count("/")
-    relative_path = F.split("path", "/", depth + 2)[depth + 1]
     own = rf"\A{sub_folder}part-[^/]*\.{_SUFFIXES.get(file_format, file_format)}[^/]*\z"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    if other := files.select("path").where(~relative_path.rlike(own)).first():
+    if other := files.select("path").where(~_below(spark, folder, "path").rlike(own)).first():
         raise JobSetupError(f"{folder} is not replaced, because {other.path} is not from an earlier run")
 
 

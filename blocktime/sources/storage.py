@@ -23,10 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def count_files(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

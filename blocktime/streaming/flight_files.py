@@ -8,7 +8,7 @@ from blocktime.config import StreamOptions, Tables
 from blocktime.jobs.deliveries import correct_lines
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.operators.zones import ZoneLookup
-from blocktime.sources.files import watch_deliveries
+from blocktime.sources.files import LINE_FEED, watch_deliveries
 from blocktime.sources.tables import append_batch, require_partitioned
 from blocktime.streaming.runner import Output, run_outputs
 
@@ -20,6 +20,7 @@ def run_flight_files(
     tables: Tables,
     options: StreamOptions,
     files_per_batch: int | None = None,
+    line_end: str = LINE_FEED,
 ) -> None:
     """Watch a folder, and append each new file's corrected flights, events and rejects exactly once."""
     targets = (tables.corrected, tables.events, tables.rejected_flights, tables.rejected_lines)
@@ -28,5 +29,5 @@ def run_flight_files(
     def write(parsed: DataFrame, batch_id: str) -> None:
         correct_lines(parsed, zones, tables, options.strict, partial(append_batch, batch_id=batch_id))
 
-    lines = watch_deliveries(spark, folder, files_per_batch)
+    lines = watch_deliveries(spark, folder, files_per_batch, line_end)
     run_outputs([Output("flight_files", parse_flight_lines(lines), write)], options)

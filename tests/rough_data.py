@@ -79,11 +79,15 @@ def _odd_flight_lines(rows: list[dict], _dice: random.Random) -> list[dict]:
         {"cancelled": "OFF", "diverted": 1},
         {"cancelled": 2},
         {"distance": "NaN"},
+        {"distance": "1e999"},
+        {"taxi_out": ".0"},
         {"distance": [1]},
         {"fl_date": "2015-3-1"},
     ]
     texts = [f"{good[:-1]}, {json.dumps(override)[1:]}" for override in overrides] + [f"{good}x", f"{good}\r", "{}"]
-    return [{"file_name": "odd name%.json", "line_text": text} for text in texts]
+    marked = f"\N{BYTE ORDER MARK}{good}"
+    files = {"odd name%+.json": [*texts, marked, good.replace(",", ",\n", 1), "\n"], "a/é": [marked] * 2, "": [""]}
+    return [{"file_name": name, "line_text": text} for name, lines in files.items() for text in lines]
 
 
 _ODD_ROWS = {

@@ -59,6 +59,12 @@ def test_location_lines(spark):
     assert zones == {1: "A/B", 2: None, 3: None, 4: None, 5: "a/b", 6: None, 7: "Z"}
 
 
+def test_an_unclosed_quote_and_an_infinite_position_leave_no_trace(spark):
+    texts = ['1,2,3,"America/Chicago', '2,2,"3', "3,1e400,3,America/Chicago", "4,2,3,more"]
+    found = airports.parse_locations(lines(spark, texts))
+    assert sorted(values(found, "airport_seq_id", "timezone")) == [(1, "America/Chicago"), (4, "more")]
+
+
 def test_a_location_file_reads_back_as_it_was_written(spark, tmp_path):
     rows = [(1, 0.00027778, -100.29972222, None), (2, 1.0, 2.0, ' a "b", c')]
     locations = spark.createDataFrame(rows, schemas.ddl(schemas.AIRPORT_LOCATION))

@@ -146,7 +146,7 @@ def test_strict_loading_stops_at_an_invalid_line_and_keeps_the_table(spark, work
     (tmp_path / "first.json").write_text(f"{flight_line()}\r\n{flight_line(dep_delay='n/a')}\r\n")
     load_flight_files(spark, str(tmp_path), tables)
     ((file_name, field_name),) = values(work.rows(tables.rejected_lines), "file_name", "field_name")
-    assert file_name.endswith("first.json") and field_name == "dep_delay"
+    assert (file_name, field_name) == ("first.json", "dep_delay")
 
     (tmp_path / "second.json").write_text(flight_line())
     with pytest.raises(InvalidInputError, match="first.json"):
@@ -154,6 +154,15 @@ def test_strict_loading_stops_at_an_invalid_line_and_keeps_the_table(spark, work
     assert work.rows(tables.flights).count() == 1
 
 
+def test_every_delivered_line_is_either_loaded_or_rejected_as_it_came(spark, tmp_path):
+    marked = f"\N{BYTE ORDER MARK}{flight_line()}"
+    valid = [flight_line(taxi_in=".0"), flight_line(taxi_in=1).replace(",", ",\n", 1)]
+    rows = [("a b.json", marked), *(("c.json", text) for text in valid)]
+    spark.createDataFrame(rows, ["file_name", "line_text"]).write.parquet(f"{tmp_path}/flight_lines.parquet")
+    assert sorted(values(batch.flight_json_load(spark, tmp_path), "taxi_in")) == [0, 1]
+    assert values(batch.flight_json_rejects(spark, tmp_path), "file_name", "line_text") == rows[:1]
+
+
 @pytest.fixture
 def scattered(work) -> str:
     table = work.table("events", layouts.EVENTS)

@@ -45,6 +45,8 @@ def test_an_invalid_line_names_its_first_fault(spark):
         flight_line(dep_delay=True): ("bad_value", "dep_delay"),
         flight_line(taxi_in=""): ("bad_value", "taxi_in"),
         flight_line(wheels_on={}): ("bad_value", "wheels_on"),
+        flight_line(distance="1e999"): ("bad_value", "distance"),
+        flight_line(taxi_in=".5"): ("bad_value", "taxi_in"),
         flight_line(cancelled="1.0"): ("bad_value", "cancelled"),
     }
     found = values(parsed_lines(spark, expected), "line_text", "reason", "field_name")
