@@ -61,8 +61,8 @@ def run_correction(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Correct the flights, or a sample, and replace the three outputs and the quarantine. Returns the input.
 
     The export and the events are made from the corrected table once it is written. All three therefore
-    hold the same flights, and nothing is kept in executors' memory between the writes. The writes are not
-    one transaction, but each replaces its output, so a rerun repairs whatever a stop left behind.
+    hold the same flights, and nothing is kept in executors' memory between the writes. Each output shows its
+    old rows until its new ones are complete. They do not change together, but a rerun brings all up to date.
     """
     tables = config.tables
     require_replaceable(spark, require_export_path(config.json_export), "text")

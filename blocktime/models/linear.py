@@ -31,7 +31,8 @@ class LinearModel:
         model = one_row(spark).select(
             F.lit(self.intercept).alias("intercept"), weights.cast("map<string, double>").alias("weights")
         )
-        replacing(model, path, "json").save(path)
+        with replacing(spark, path, "json") as draft:
+            model.write.json(draft)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

@@ -69,7 +69,8 @@ class FileBus:
     def publish(self, messages: DataFrame) -> None:
         """Replace the folder's feeds. A feed's files, taken in the order of their names, are in time order."""
         ordered = sorted_by(messages, "event_type", "notify_time")
-        replacing(ordered, self.path, "parquet", "event_type").save(self.path, **PARQUET_OPTIONS)
+        with replacing(messages.sparkSession, self.path, "parquet", "event_type") as draft:
+            ordered.write.options(**PARQUET_OPTIONS).partitionBy("event_type").parquet(draft)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What :meth:`publish` wrote, feed by feed, in the order in which it lies in the files."""

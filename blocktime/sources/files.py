@@ -1,6 +1,8 @@
 """Folders of files: the airport master, location CSVs, delivered flights and the JSON export."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -82,7 +84,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, folder: str, file_format: str, partition: str | None = None) -> None:
-    """Refuse a folder that holds anything but earlier output of this kind, so a mistyped path erases nothing."""
+    """Refuse a folder that holds anything but earlier output of this kind, so a mistyped path does no harm."""
     if not storage.exists(spark, folder):
         return
     sub_folder = f"{partition}=[^/]*/" if partition else ""
@@ -92,19 +94,22 @@ def require_replaceable(spark: SparkSession, folder: str, file_format: str, part
         raise JobSetupError(f"{folder} is not replaced, because {other.path} is not from an earlier run")
 
 
-def replacing(rows: DataFrame, folder: str, file_format: str, partition: str | None = None) -> DataFrameWriter:
-    """A writer that takes the place of the folder's earlier output, after :func:`require_replaceable`."""
-    require_replaceable(rows.sparkSession, folder, file_format, partition)
-    writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(partition) if partition else writer
+def replacing(
+    spark: SparkSession, folder: str, file_format: str, partition: str | None = None
+) -> AbstractContextManager[str]:
+    """:func:`storage.replacement` for a folder that has passed :func:`require_replaceable`."""
+    require_replaceable(spark, folder, file_format, partition)
+    return storage.replacement(spark, folder)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single text column as sharded files, in place of those of an earlier run."""
-    replacing(lines, folder, "text").save(folder)
+    with replacing(lines.sparkSession, folder, "text") as draft:
+        lines.write.text(draft)
 
 
 def write_locations(locations: DataFrame, folder: str) -> None:
     """Write headerless ``id,latitude,longitude,zone`` files. A null zone is an empty field."""
-    writer = replacing(locations.select(*AIRPORT_LOCATION), folder, "csv")
-    writer.save(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    with replacing(locations.sparkSession, folder, "csv") as draft:
+        writer = locations.select(*AIRPORT_LOCATION).write
+        writer.csv(draft, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -1,10 +1,15 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
+import logging
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -66,3 +71,31 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location, _resolve(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new, random path next to a folder. Whatever the block has made there and leaves behind is removed."""
+    draft = f"{qualified(spark, folder)}.draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, location = _resolve(spark, draft)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def replacement(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write to, which takes the place of ``folder`` if the block succeeds.
+
+    Until then readers keep the old content, and a failure leaves it as it was. It is never deleted here: it
+    is kept below ``<folder>.retired`` by the time of its replacement, to be restored or left to expire.
+    """
+    with draft_beside(spark, folder) as draft:
+        yield draft
+        if exists(spark, folder):
+            retired = f"{qualified(spark, folder)}.retired"
+            make_folder(spark, retired)
+            rename(spark, folder, f"{retired}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+            log.info("the earlier content of %s is kept in %s", folder, retired)
+        rename(spark, draft, folder)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from blocktime.functions.instants import utc_date
 from blocktime.runtime import cached, measure
 from blocktime.schemas import ddl
 from blocktime.sources import storage
-from blocktime.sources.files import PARQUET_OPTIONS, replacing
+from blocktime.sources.files import PARQUET_OPTIONS, require_replaceable
 from blocktime.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
@@ -94,9 +95,28 @@ def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
 
 
 def replace_rows(rows: DataFrame, table: str) -> None:
-    """Make ``rows`` the whole content of an existing table."""
-    require_tables(rows.sparkSession, table)
-    _insert_overwrite(rows, table, "static")
+    """Make ``rows`` the whole content of an existing table. It shows its old rows until the new ones are complete.
+
+    A plain overwrite of files would delete them first. So partitions are swapped one by one once all are
+    written, and a table without partitions is written beside its folder, as :func:`storage.replacement` does it.
+    """
+    spark = rows.sparkSession
+    require_tables(spark, table)
+    entry = describe_table(spark, table)
+    if entry["provider"].lower() not in _FILE_FORMATS:
+        _insert_overwrite(rows, table, "static")
+    elif entry["partition_columns"]:
+        replace_where(rows, table, F.lit(True))
+    else:
+        names = {"table": table, "draft": f"{table}_draft_{uuid.uuid4().hex[:12]}"}
+        with storage.replacement(spark, entry["location"]) as folder:
+            like = "CREATE TABLE IDENTIFIER(:draft) LIKE IDENTIFIER(:table) LOCATION :folder"
+            spark.sql(like, {**names, "folder": folder})
+            try:
+                _insert_overwrite(rows, names["draft"], "static")
+            finally:
+                spark.sql("DROP TABLE IDENTIFIER(:draft)", names)
+        spark.catalog.refreshTable(table)
 
 
 def replace_partitions(rows: DataFrame, table: str) -> None:
@@ -119,17 +139,13 @@ def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
     The new rows go in first, so readers never find the range empty. Every write names its files anew, so a
     partition that still has an old file afterwards got no rows, and is emptied.
     """
-    spark = rows.sparkSession
-    old_files = set(read_table(spark, table).where(scope).inputFiles())
+    spark, file_name = rows.sparkSession, F.col("_metadata.file_name")
+    keys = _partition_columns(spark, table)
+    old_files = read_table(spark, table).where(scope).select(F.struct(*keys).alias("partition"), file_name).distinct()
+    one_per_partition = [name for _, name in old_files.groupBy("partition").agg(F.min("file_name")).collect()]
     replace_partitions(rows, table)
-    if not old_files:
-        return
-    in_scope = read_table(spark, table).where(scope)
-    old_file_by_folder = dict(url.rsplit("/", 1) for url in in_scope.inputFiles() if url in old_files)
-    # A listing may ignore the scope, so it only names suspects. Normally there are none, and no row is read.
-    left_over = in_scope.where(F.col("_metadata.file_name").isin(list(old_file_by_folder.values())))
-    keys = (F.col(key).cast("string") for key in _partition_columns(spark, table))
-    for partition in left_over.select(*keys).distinct().collect():
+    left_over = read_table(spark, table).where(scope & file_name.isin(one_per_partition))
+    for partition in left_over.select(*(F.col(key).cast("string") for key in keys)).distinct().collect():
         _empty_partition(spark, table, partition.asDict())
 
 
@@ -179,7 +195,8 @@ class TableUpdater:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all rows if the table has no partitions."""
-        replacing(clustered_for(rows, self.table), self.journal, "parquet").save(self.journal)
+        require_replaceable(self.spark, self.journal, "parquet")
+        clustered_for(rows, self.table).write.parquet(self.journal, mode="overwrite")
         storage.touch(self.spark, f"{self.journal}/_PENDING")
         self._apply_journal()
 

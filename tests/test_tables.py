@@ -1,11 +1,13 @@
 """Writing to catalog tables, and the helpers that jobs run with."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.runtime import scratch_folder, session_settings
 from blocktime.sources import tables
+from blocktime.sources.files import read_lines, write_lines
 from blocktime.sources.layouts import Layout
 from tests.builders import values
 
@@ -35,6 +37,34 @@ def test_a_column_that_the_table_lacks_is_not_dropped_silently(spark, table):
         tables.replace_rows(numbers(spark, 1).withColumn("extra", F.lit(2)), table)
 
 
+def failing_at(rows, number: int):
+    return rows.withColumn("number", F.expr(f"if(number = {number}, raise_error('lost'), number)"))
+
+
+@pytest.mark.parametrize("partitions", [(), ("note",)])
+def test_a_replacement_that_fails_midway_leaves_the_old_rows(spark, work, partitions):
+    table = work.table("notes", Layout(NOTES.columns, partitions))
+    tables.replace_rows(numbers(spark, 1, 2).withColumn("note", F.lit("old")), table)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        tables.replace_rows(failing_at(numbers(spark, 3, 4), 4), table)
+    assert stored(spark, table) == [1, 2]
+    tables.replace_rows(numbers(spark, 5), table)
+    assert stored(spark, table) == [5] and len(spark.catalog.listTables(work.database)) == 1
+
+
+def test_a_replaced_folder_is_kept_and_a_failed_draft_is_not(spark, tmp_path):
+    def export(rows) -> None:
+        write_lines(rows.select(F.col("number").cast("string")), str(tmp_path / "export"))
+
+    export(numbers(spark, 1))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        export(failing_at(numbers(spark, 2, 3).coalesce(1), 3))
+    assert values(read_lines(spark, f"{tmp_path}/*"), "line_text") == ["1"] and len(list(tmp_path.iterdir())) == 1
+    export(numbers(spark, 4))
+    assert values(read_lines(spark, f"{tmp_path}/export"), "line_text") == ["4"]
+    assert values(read_lines(spark, f"{tmp_path}/export.retired/*"), "line_text") == ["1"]
+
+
 def test_a_batch_that_is_appended_again_counts_once(spark, table):
     tables.replace_rows(numbers(spark, 1), table)
     for batch_id, rows in (("a", (2, 2)), ("b", (3,)), ("a", (2, 2)), ("c", ())):
