@@ -4,34 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.config import StreamOptions, Tables
-from blocktime.operators.delays import DELAY_FIELDS, SLIDE_SECONDS, sliding_window, statistics, totals_of_events
-from blocktime.schemas import GATE_EVENT_TYPES
+from blocktime.functions.instants import add_seconds, floor_time
+from blocktime.operators.delays import (
+    DELAY_FIELDS,
+    SLIDE_SECONDS,
+    sliding_window,
+    statistics,
+    totals_of_events,
+    totals_of_totals,
+)
+from blocktime.schemas import DELAY_TOTALS, GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
 from blocktime.streaming.intake import intake_output
-from blocktime.streaming.runner import Output, Subscription, append_to
+from blocktime.streaming.runner import SHIFTED_TIME, STATE_ON_DISK, Output, Subscription, append_to, unshifted
 
 DEFAULT_ALERT_MINUTES = 30.0
 
 
+def _with_open_windows(subscription: Subscription) -> DataFrame:
+    """Usable messages. Each counts in the windows that hold ``counts_from`` and begin by ``last_start``."""
+    messages = subscription.usable(DELAY_FIELDS).withColumns(
+        {
+            "counts_from": floor_time(F.greatest("notify_time", subscription.closed_until()), SLIDE_SECONDS),
+            "last_start": floor_time("notify_time", SLIDE_SECONDS),
+        }
+    )
+    if subscription.options.idle_timeout is None:
+        return messages
+    # A timeout may close any number of a message's windows before it is read, so it is offered to each apart.
+    return (
+        messages.select("*", sliding_window("counts_from"))
+        .where(F.col("window.start") <= F.col("last_start"))
+        .withColumns({"counts_from": add_seconds("window.end", -SLIDE_SECONDS), "last_start": F.col("window.start")})
+        .drop("window")
+    )
+
+
 def closed_windows(subscription: Subscription) -> DataFrame:
-    """The statistics of each airport and window, once, when the window closes.
+    """The statistics of each airport and ``window`` of shifted time, once, when the window closes.
 
     A message is placed by the time on its envelope. If it is late it still counts in those of its twelve
-    windows that are open. The state is one row of totals per airport and open window.
+    windows that are open. Messages with the same open windows are totalled first, and only these totals are
+    copied into the windows, when the first of them closes.
     """
+    first_to_close = F.window(SHIFTED_TIME, f"{SLIDE_SECONDS} seconds").alias("slice")
     return (
-        subscription.with_watermark(subscription.usable(DELAY_FIELDS), "notify_time")
-        .select("*", sliding_window("notify_time"))
-        .where(subscription.in_time_for("window"))
-        .groupBy("airport", "window")
+        subscription.with_watermark(_with_open_windows(subscription), "counts_from")
+        .groupBy("airport", "last_start", first_to_close)
         .agg(*totals_of_events())
+        .select("airport", "last_start", *DELAY_TOTALS, sliding_window("slice"))
+        .where(unshifted("window.start") <= F.col("last_start"))
+        .groupBy("airport", "window")
+        .agg(*totals_of_totals())
         .select("airport", "window", *statistics())
     )
 
 
 def _delay_output(subscription: Subscription, table: str) -> Output:
-    windows = closed_windows(subscription).withColumn("window_start", F.col("window.start")).drop("window")
-    return Output("delays", windows, append_to(subscription.spark, table))
+    windows = closed_windows(subscription).withColumn("window_start", unshifted("window.start")).drop("window")
+    return Output("delays", windows, append_to(subscription.spark, table), STATE_ON_DISK)
 
 
 def run_delay_job(spark: SparkSession, bus: Bus, tables: Tables, options: StreamOptions) -> None:
@@ -57,7 +88,7 @@ def run_delay_alerts(
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
     spells = (
         closed_windows(subscription)
-        .withColumn("window_end", F.col("window.end"))
+        .withColumn("window_end", unshifted("window.end"))
         .where(F.col("avg_dep_delay") >= threshold)
         .groupBy("airport", F.session_window("window", f"{SLIDE_SECONDS} seconds"))
         .agg(
@@ -68,4 +99,4 @@ def run_delay_alerts(
         )
         .drop("session_window")
     )
-    subscription.run(Output("alerts", spells, append_to(spark, table)))
+    subscription.run(Output("alerts", spells, append_to(spark, table), STATE_ON_DISK))

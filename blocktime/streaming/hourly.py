@@ -9,7 +9,7 @@ from blocktime.functions.predicates import all_present
 from blocktime.operators.messages import parse_messages
 from blocktime.schemas import WHEELSOFF
 from blocktime.sources.bus import ALL_CHANNELS, Bus
-from blocktime.streaming.runner import STATE_ON_DISK, Output, Subscription, append_to
+from blocktime.streaming.runner import SHIFTED_TIME, STATE_ON_DISK, Output, Subscription, append_to, unshifted
 
 # A message that is published more than this long after its event is slow.
 SLOW_SECONDS = 300
@@ -31,7 +31,7 @@ def run_feed_health(spark: SparkSession, bus: Bus, table: str, options: StreamOp
     )
     per_run = (
         subscription.with_watermark(envelopes, "publish_time")
-        .groupBy("channel", F.shiftright("message_id", 6).alias("run"), F.window("publish_time", "1 hour"))
+        .groupBy("channel", F.shiftright("message_id", 6).alias("run"), F.window(SHIFTED_TIME, "1 hour"))
         .agg(
             F.expr("bit_or(shiftleft(1L, int(message_id & 63)))").alias("seen"),
             F.count("*").alias("deliveries"),
@@ -43,7 +43,7 @@ def run_feed_health(spark: SparkSession, bus: Bus, table: str, options: StreamOp
         )
     )
     per_hour = per_run.groupBy("channel", "window").agg(
-        F.col("window.start").alias("hour_start"),
+        unshifted("window.start").alias("hour_start"),
         F.sum("deliveries").alias("deliveries"),
         F.zeroifnull(F.sum(F.bit_count("seen"))).alias("messages"),
         F.sum("unusable").alias("unusable"),
@@ -62,7 +62,7 @@ def run_taxi_quantiles(spark: SparkSession, bus: Bus, table: str, options: Strea
     )
     hours = (
         subscription.with_watermark(takeoffs, "notify_time")
-        .select("*", F.window("notify_time", "1 hour"))
+        .select("*", F.window(SHIFTED_TIME, "1 hour"))
         .where(subscription.in_time_for("window"))
         .groupBy("origin", "window")
         .agg(
@@ -71,7 +71,7 @@ def run_taxi_quantiles(spark: SparkSession, bus: Bus, table: str, options: Strea
         )
         .select(
             "origin",
-            F.col("window.start").alias("hour_start"),
+            unshifted("window.start").alias("hour_start"),
             "takeoffs",
             F.col("quantiles")[0].alias("p50_taxi_out"),
             F.col("quantiles")[1].alias("p90_taxi_out"),

@@ -8,7 +8,7 @@ from blocktime.functions.instants import DAY, MINUTE, add_seconds, seconds_betwe
 from blocktime.functions.predicates import all_present
 from blocktime.schemas import ARRIVED, DEPARTED, FLIGHT_KEY, GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
-from blocktime.streaming.runner import STATE_ON_DISK, Output, Subscription, append_to
+from blocktime.streaming.runner import SHIFTED_TIME, STATE_ON_DISK, Output, Subscription, append_to
 
 # A flight is overdue if it has not arrived this long after leaving the gate.
 LONGEST_FLIGHT_SECONDS = DAY
@@ -58,8 +58,8 @@ def run_flight_pairing(spark: SparkSession, bus: Bus, table: str, options: Strea
     events = subscription.usable(FLIGHT_KEY).where((F.col("event_type") == channel) & all_present(*FLIGHT_KEY))
     flights = (
         subscription.with_watermark(events, "event_time")
-        .select("*", F.window(time, f"{DAY + LONGEST_FLIGHT_SECONDS} seconds", f"{DAY} seconds"))
-        .where((channel == ARRIVED) | (time < add_seconds("window.start", DAY)))
+        .select("*", F.window(SHIFTED_TIME, f"{DAY + LONGEST_FLIGHT_SECONDS} seconds", f"{DAY} seconds"))
+        .where((channel == ARRIVED) | (F.col(SHIFTED_TIME) < add_seconds("window.start", DAY)))
         .where(subscription.in_time_for("window"))
         .groupBy(*FLIGHT_KEY, "window")
         .agg(

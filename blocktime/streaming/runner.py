@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocktime.config import StreamOptions, Until
+from blocktime.functions.instants import DAY, add_seconds
 from blocktime.operators.frames import one_row
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.runtime import job_settings, session_settings
@@ -25,7 +26,7 @@ from blocktime.sources.tables import append_batch, require_partitioned
 
 log = logging.getLogger(__name__)
 
-# For jobs that keep state per flight or per message, which need not fit in the executors' heaps.
+# For jobs whose state grows with a backlog, so that it need not fit in the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +37,11 @@ STATE_ON_DISK = {
 # In seconds since the epoch; thousands of years after any time with a four-digit year.
 _END_OF_TIME = 2**39
 
+# Spark's first watermark is the epoch, so it takes all earlier times as late. Windows are therefore formed on
+# times that are moved forward by some ten thousand years; by whole days, which keeps them aligned.
+SHIFTED_TIME = "shifted_time"
+_SHIFT_SECONDS = 4_000_000 * DAY
+
 
 class Output(NamedTuple):
     """One streaming query. ``write`` gets each micro-batch with an id that stays the same in a retry."""
@@ -91,6 +97,11 @@ def as_interval(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 
 
+def unshifted(instant: Column | str) -> Column:
+    """The real time of a bound of a window over ``SHIFTED_TIME``."""
+    return add_seconds(instant, -_SHIFT_SECONDS)
+
+
 def _union(streams: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
 
@@ -118,29 +129,35 @@ class Subscription:
         parsed = parse_messages(self.messages(), fields)
         return usable_messages(parsed, self.options.strict).drop("event_data", "reason")
 
+    def closed_until(self) -> Column:
+        """The windows that end by this time had closed when a message was published; null if none ever closes."""
+        lateness = self.options.allowed_lateness
+        return F.lit(None).cast("timestamp") if lateness is None else _earlier(F.col("publish_time"), lateness)
+
     def in_time_for(self, window: str) -> Column:
         """True if a message was published before the window closed, however the stream is cut into batches."""
-        lateness = self.options.allowed_lateness
-        if lateness is None:
-            return F.lit(True)
-        return _earlier(F.col("publish_time"), lateness) < F.col(f"{window}.end")
+        return F.coalesce(self.closed_until() < unshifted(f"{window}.end"), F.lit(True))
 
     def with_watermark(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """Make ``time_column`` the event time of ``rows``, with a watermark that follows the clock.
+        """Add ``SHIFTED_TIME`` for ``time_column`` as the event time, with a watermark that follows the clock.
 
         Spark takes the least watermark of a query's branches. Each channel's clock is one more branch, whose
         rows are dropped once they have been seen, so the watermark can never run ahead of a channel.
         """
+
+        def shifted(instant: str) -> Column:
+            return add_seconds(instant, _SHIFT_SECONDS).alias(SHIFTED_TIME)
+
         self._tick_folder = f"{self.options.checkpoint}/ticks"
         storage.make_folder(self.spark, self._tick_folder)
         ticks = self.spark.readStream.schema("instant timestamp").parquet(self._tick_folder)
         delay = as_interval(self.options.allowed_lateness or timedelta(0))
-        packed = rows.select(time_column, F.struct(*rows.drop(time_column).columns).alias("message"))
-        clocks = [clock.toDF(time_column) for clock in self._clocks(ticks)]
-        branches = [_union([packed, ticks.toDF(time_column)]), *clocks]
-        watermarked = _union(branch.withWatermark(time_column, delay) for branch in branches)
+        packed = rows.select(shifted(time_column), F.struct("*").alias("message"))
+        clocks = [clock.select(shifted("instant")) for clock in self._clocks(ticks)]
+        branches = [_union([packed, ticks.select(shifted("instant"))]), *clocks]
+        watermarked = _union(branch.withWatermark(SHIFTED_TIME, delay) for branch in branches)
         # A generator drops the clocks' rows. A filter, here or later, would be moved before the watermarks.
-        return watermarked.select(time_column, F.inline(F.when(F.col("message").isNotNull(), F.array("message"))))
+        return watermarked.select(SHIFTED_TIME, F.inline(F.when(F.col("message").isNotNull(), F.array("message"))))
 
     def _clocks(self, ticks: DataFrame) -> list[DataFrame]:
         """Per channel, a stream of the instants up to which that channel is taken to be complete."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.config import StreamOptions
 from blocktime.schemas import DEPARTED, GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
-from blocktime.streaming.runner import Output, Subscription, append_to, as_interval
+from blocktime.streaming.runner import SHIFTED_TIME, Output, Subscription, append_to, as_interval
 
 DEFAULT_SILENCE = timedelta(minutes=30)
 
@@ -27,7 +27,7 @@ def run_airport_sessions(
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
     sessions = (
         subscription.with_watermark(subscription.usable(), "notify_time")
-        .groupBy("airport", F.session_window("notify_time", as_interval(silence)))
+        .groupBy("airport", F.session_window(SHIFTED_TIME, as_interval(silence)))
         .agg(
             F.min("notify_time").alias("first_time"),
             F.max("notify_time").alias("last_time"),

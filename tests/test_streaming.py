@@ -187,6 +187,24 @@ def test_a_late_message_counts_only_in_its_open_windows(spark, work, publisher,
     assert counts_at(work, table) == [1] * closed + [2] * (12 - closed)
 
 
+JOBS_WITH_WINDOWS = {
+    "windows": (run_delay_windows, layouts.DELAYS, "window_start", [f"09:{5 * step:02}" for step in range(12)]),
+    "alerts": (run_delay_alerts, layouts.ALERTS, "raised_at", ["10:00"]),
+    "sessions": (run_airport_sessions, layouts.SESSIONS, "first_time", ["09:58"]),
+    "taxi": (run_taxi_quantiles, layouts.TAXI_QUANTILES, "hour_start", ["09:00"]),
+    "pairing": (run_flight_pairing, layouts.OUTCOMES, "departed_at", ["09:58"]),
+}
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_WINDOWS)
+def test_messages_from_before_1970_are_not_late(spark, work, publisher, options, name):
+    (job, layout, column, times), days = JOBS_WITH_WINDOWS[name], ("0001-01-01", "1969-12-20")
+    table, channels = work.table("output", layout), ("departed", "wheelsoff")
+    publisher.deliver(*(message(kind, f"{day} 09:58", dep_delay=45, taxi_out=9) for day in days for kind in channels))
+    job(spark, publisher.bus, table, replace(options, until=Until.DRAINED))
+    assert sorted(values(work.rows(table), column)) == [at(f"{day} {time}") for day in days for time in times]
+
+
 def test_event_times_far_in_the_future_close_no_window(spark, work, publisher, options):
     table = work.table("delays", layouts.DELAYS)
     stray = [message(channel, "2030-01-01 00:00", published="10:04") for channel in ("departed", "arrived")]
