@@ -154,7 +154,7 @@ def backfill_delays(spark: SparkSession, args: Arguments) -> None:
 def repair_delays(spark: SparkSession, args: Arguments) -> None:
     """Merge the messages that the stream dropped as late into the delay table."""
     time_range = getattr(args, "between", None)
-    report = delay_table.repair_delays(spark, _bus(args), _tables(args).delays, args.journal, time_range)
+    report = delay_table.repair_delays(spark, _bus(args), _tables(args).delays, time_range, "drained" in args)
     report.groupBy("action").agg({"*": "count", "recovered": "sum"}).show()
 
 
@@ -163,6 +163,16 @@ def compact_events(spark: SparkSession, args: Arguments) -> None:
     print(f"the old files are kept as the table {compaction.compact_events(spark, _tables(args).events)}")
 
 
+def compact_delays(spark: SparkSession, args: Arguments) -> None:
+    """Merge the delay table's micro-batches into few files per date."""
+    print(f"the old files are kept as the table {compaction.compact_delays(spark, _tables(args).delays)}")
+
+
+def fold_status(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the table of the status stream with one row per flight."""
+    print(f"the old files are kept as the table {status.fold_flight_status(spark, args.output_table)}")
+
+
 def fit_model(spark: SparkSession, args: Arguments) -> None:
     """Fit and save the arrival delay model that the prediction stream applies."""
     fit_arrival_delay(spark.table(_tables(args).flights)).save(spark, args.model_path)
@@ -268,10 +278,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill_delays, _table_options, _airport_options)
 
     options = command(repair_delays, _table_options, _bus_options)
-    options.add_argument("--journal", metavar="FOLDER", required=True, help="this job's own, the same in every run")
+    options.add_argument("--drained", action="store_true", help="the stream has ended, so no window is left to it")
     options.add_argument("--between", nargs=2, metavar=("START", "END"), help="the window starts to recompute")
 
     command(compact_events, _table_options)
+    command(compact_delays, _table_options)
+    command(fold_status).add_argument("output_table")
     command(fit_model, _table_options).add_argument("model_path")
 
     options = command(extract_locations, _table_options)

@@ -1,6 +1,7 @@
-"""Rewriting an event table of many small files into few files per event date."""
+"""Rewriting a table of many small files into few files per date."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from blocktime.functions.instants import utc_date
 from blocktime.operators.frames import lower_case_names
 from blocktime.runtime import job_settings
-from blocktime.sources.layouts import Layout
+from blocktime.sources.layouts import DATE_OF, Layout
 from blocktime.sources.tables import (
+    TableUpdater,
     clustered_for,
     create_table,
     describe_table,
@@ -42,27 +44,27 @@ def _finish_interrupted_swap(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def _counts_agree(old: DataFrame, new: DataFrame) -> bool:
-    old_rows = old.select(utc_date("event_time").alias("event_date"), F.lit(1).alias("balance"))
-    new_rows = new.select("event_date", F.lit(-1).alias("balance"))
-    per_date = old_rows.union(new_rows).groupBy("event_date").agg(F.sum("balance").alias("balance"))
-    return per_date.where(F.col("balance") != 0).isEmpty()
+def _counts_agree(old: DataFrame, new: DataFrame, date: str) -> bool:
+    signed = old.select(date, F.lit(1).alias("balance")).union(new.select(date, F.lit(-1)))
+    return signed.groupBy(date).agg(F.sum("balance").alias("balance")).where(F.col("balance") != 0).isEmpty()
 
 
-def _write_draft(spark: SparkSession, table: str, draft: str) -> None:
-    """Copy a table to a new one beside it. Its own partitions stay, below the date, so its writers can go on."""
-    entry = describe_table(spark, table)
-    partitions = tuple(dict.fromkeys(["event_date", *map(str.lower, entry["partition_columns"])]))
-    events = lower_case_names(read_table(spark, table)).withColumn("event_date", utc_date("event_time"))
+def _write_draft(rows: DataFrame, table: str, draft: str, date: str, order: str) -> None:
+    """Store rows in a new table beside the old. Its own partitions stay, so its writers can go on."""
+    entry = describe_table(rows.sparkSession, table)
+    own = [name.lower() for name in entry["partition_columns"]]
+    partitions = tuple(sorted(dict.fromkeys([date, *own]), key=lambda name: name != "batch_id"))
     if "batch_id" in partitions:
-        events = events.withColumn("batch_id", F.lit(COMPACTED_BATCH))
+        rows = rows.withColumn("batch_id", F.lit(COMPACTED_BATCH))
     location = f"{entry['location'].rstrip('/').rpartition('/')[0]}/{draft.rpartition('.')[2]}"
-    create_table(spark, draft, Layout(dict(events.dtypes), partitions), location)
-    replace_rows(clustered_for(events, draft).sortWithinPartitions(*partitions, "event_time"), draft)
+    create_table(rows.sparkSession, draft, Layout(dict(rows.dtypes), partitions), location)
+    replace_rows(clustered_for(rows, draft).sortWithinPartitions(*partitions, order), draft)
 
 
-def compact_events(spark: SparkSession, table: str) -> str:
-    """Store a table's events by ``event_date``, the UTC date of their time, in files that are in time order.
+def compact(
+    spark: SparkSession, table: str, date: str, order: str, fold: Callable[[DataFrame], DataFrame] | None = None
+) -> str:
+    """Store a table's rows, or what ``fold`` leaves of them, by ``date`` in files that are sorted by ``order``.
 
     The rows are copied to a draft table. Only if both then count the same rows on every date does the draft
     take over the name, so a stop at any point loses nothing and a rerun repeats nothing. The old table is
@@ -75,9 +77,24 @@ def compact_events(spark: SparkSession, table: str) -> str:
     run_id = uuid.uuid4().hex[:12]
     draft, retired = table + _DRAFT + run_id, table + _RETIRED + run_id
     with job_settings(spark):
-        _write_draft(spark, table, draft)
-        if not _counts_agree(read_table(spark, table), read_table(spark, draft)):
+        rows = lower_case_names(TableUpdater.of(spark, table).read())
+        if date in DATE_OF:
+            rows = rows.withColumn(date, utc_date(DATE_OF[date]))
+        if fold:
+            rows = fold(rows)
+        _write_draft(rows, table, draft, date, order)
+        if not _counts_agree(rows, read_table(spark, draft), date):
             raise RuntimeError(f"{table} and its copy {draft} count different rows; {table} is unchanged")
     _rename(spark, table, retired)
     _rename(spark, draft, table)
     return retired
+
+
+def compact_events(spark: SparkSession, table: str) -> str:
+    """:func:`compact` an event table or the archive by ``event_date``, the UTC date of each event's time."""
+    return compact(spark, table, "event_date", "event_time")
+
+
+def compact_delays(spark: SparkSession, table: str) -> str:
+    """:func:`compact` the delay table by ``window_date``, the UTC date on which each window starts."""
+    return compact(spark, table, "window_date", "window_start")

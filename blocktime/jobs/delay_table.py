@@ -1,20 +1,32 @@
-"""Batch work on the delay table: filling it from history, and repairing what the stream missed."""
+"""The delay table's three writers: the stream, the backfill from history, and the repair of what the stream missed.
+
+All follow one rule. The table has one row per airport and window, and a row gives way only to one that counts
+more events. So they may run in any order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.config import Tables
-from blocktime.functions.instants import add_seconds
+from blocktime.functions.instants import add_seconds, utc_date
 from blocktime.jobs.feed import parse_time_range
 from blocktime.operators.correction import assess_flights, corrected_flights
 from blocktime.operators.delays import DELAY_FIELDS, WINDOW_SECONDS, delay_windows, gate_events
 from blocktime.operators.events import flight_events
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import as_lookup, job_settings, staged
+from blocktime.runtime import cached, checkpointed, job_settings
 from blocktime.schemas import DELAY_WINDOW, GATE_EVENT_TYPES
 from blocktime.sources.bus import Bus
-from blocktime.sources.tables import TableUpdater, replace_where, require_partitioned
+from blocktime.sources.layouts import DELAYS
+from blocktime.sources.tables import (
+    TableUpdater,
+    append_batch,
+    clustered_for,
+    read_table,
+    replace_where,
+    require_partitioned,
+)
 
 # The batch ids under which these jobs store rows beside those of the streaming job.
 BACKFILL_BATCH, REPAIR_BATCH = "backfill", "repair"
@@ -36,60 +48,86 @@ def windows_of_messages(messages: DataFrame) -> DataFrame:
     return delay_windows(usable_messages(parse_messages(at_gates, DELAY_FIELDS)), "notify_time")
 
 
-def backfill_delays(spark: SparkSession, tables: Tables, zones: ZoneLookup) -> None:
-    """Store the windows of all raw flights in place of an earlier backfill. Streamed rows stay."""
-    require_partitioned(spark, tables.delays, by="batch_id")
-    with job_settings(spark):
-        windows = windows_of_flights(spark.table(tables.flights), zones)
-        batch = F.lit(BACKFILL_BATCH)
-        replace_where(windows.withColumn("batch_id", batch), tables.delays, F.col("batch_id") == batch)
+def _stored_on_dates_of(windows: DataFrame, table: str) -> DataFrame:
+    (dates,) = windows.agg(F.collect_set(utc_date("window_start"))).first()
+    return TableUpdater.of(windows.sparkSession, table).read().where(F.col("window_date").isin(dates))
 
 
-def merge_windows(complete: DataFrame, table: str, journal: str) -> DataFrame:
-    """Merge recomputed windows into the delay table, and return them with ``action`` and ``recovered``.
+def merge_windows(windows: DataFrame, table: str, batch_id: str) -> DataFrame:
+    """Merge windows into the delay table, and return their keys with ``action`` and ``recovered``.
 
-    A window is ``inserted`` if the table lacked it, ``updated`` if its count differed, and otherwise
-    ``kept``. ``recovered`` is the number of events gained. No row is deleted, and only the stored batches
-    that hold a changed window are rewritten.
+    A window is ``inserted``, under ``batch_id``, if the table lacked it; ``updated`` if it counts more events
+    than the stored one; and otherwise ``kept``. ``recovered`` is the number of events gained. No row is
+    deleted, and only the partitions that hold a changed window are rewritten. ``windows`` are read twice.
     """
-    updater = TableUpdater(complete.sparkSession, table, journal)
-    stored = updater.read()
-    before = stored.groupBy(_WINDOW_KEY).agg(
-        F.max("num_flights").alias("counted"), F.max("batch_id").alias("batch_id")
-    )
-    recovered = F.col("num_flights") - F.zeroifnull("counted")
-    action = F.when(F.col("counted").isNull(), INSERTED).when(recovered != 0, UPDATED).otherwise(KEPT)
-    compared = staged(
-        complete.join(before, _WINDOW_KEY, "left").select(
+    stored, partition = _stored_on_dates_of(windows, table), F.struct("batch_id", "window_date")
+    before = stored.select(*_WINDOW_KEY, "batch_id", F.col("num_flights").alias("counted"))
+    recovered = F.greatest(F.col("num_flights") - F.zeroifnull("counted"), F.lit(0))
+    action = F.when(F.col("counted").isNull(), INSERTED).when(recovered > 0, UPDATED).otherwise(KEPT)
+    compared = checkpointed(
+        windows.join(before, _WINDOW_KEY, "left").select(
             *DELAY_WINDOW,
-            F.when(action == INSERTED, REPAIR_BATCH).otherwise(F.col("batch_id")).alias("batch_id"),
+            F.when(action == INSERTED, batch_id).otherwise(F.col("batch_id")).alias("batch_id"),
+            utc_date("window_start").alias("window_date"),
             action.alias("action"),
             recovered.alias("recovered"),
         )
     )
-    changed = compared.where(F.col("action") != KEPT).select(*DELAY_WINDOW, "batch_id")
-    touched = as_lookup(changed.select(F.col("batch_id").alias("touched")).distinct())
-    unchanged = stored.join(touched, F.col("batch_id").eqNullSafe(F.col("touched")), "left_semi").join(
-        changed.select(_WINDOW_KEY), _WINDOW_KEY, "left_anti"
-    )
-    updater.replace_partitions(unchanged.unionByName(changed, allowMissingColumns=True))
-    return compared.drop("batch_id")
+    changed = compared.where(F.col("action") != KEPT).drop("action", "recovered")
+    touched = changed.select(partition.alias("touched")).distinct()
+    beside_them = stored.join(touched, partition == F.col("touched"), "left_semi")
+    unchanged = beside_them.join(changed.select(_WINDOW_KEY), _WINDOW_KEY, "left_anti")
+    rewritten = unchanged.unionByName(changed, allowMissingColumns=True)
+    TableUpdater.of(windows.sparkSession, table).replace_partitions(rewritten)
+    return compared.select(*_WINDOW_KEY, "action", "recovered")
+
+
+def append_windows(windows: DataFrame, table: str, batch_id: str) -> None:
+    """Store a micro-batch's windows. They are merged if another writer has been at their dates, else appended."""
+    is_own = F.col("batch_id").startswith(batch_id.rpartition("-")[0]).eqNullSafe(True)
+    with cached(windows):
+        if _stored_on_dates_of(windows, table).where(~is_own).isEmpty():
+            append_batch(windows, table, batch_id)
+        else:
+            merge_windows(windows, table, batch_id)
+
+
+def backfill_delays(spark: SparkSession, tables: Tables, zones: ZoneLookup) -> None:
+    """Store the windows of all raw flights in place of an earlier backfill, and merge those that others wrote."""
+    table = require_delay_table(spark, tables.delays)
+    is_own = F.col("batch_id").eqNullSafe(BACKFILL_BATCH)
+    with job_settings(spark), cached(windows_of_flights(spark.table(tables.flights), zones)) as windows:
+        taken = checkpointed(TableUpdater.of(spark, table).read().where(~is_own).select(_WINDOW_KEY))
+        own = windows.join(taken, _WINDOW_KEY, "left_anti").withColumn("batch_id", F.lit(BACKFILL_BATCH))
+        replace_where(clustered_for(own, table), table, is_own)
+        if not taken.isEmpty():
+            merge_windows(windows.join(taken, _WINDOW_KEY, "left_semi"), table, BACKFILL_BATCH)
 
 
 def repair_delays(
-    spark: SparkSession, bus: Bus, table: str, journal: str, time_range: tuple[str, str] | None = None
+    spark: SparkSession, bus: Bus, table: str, time_range: tuple[str, str] | None = None, drained: bool = False
 ) -> DataFrame:
     """Recompute windows from the messages on the bus, late ones included, and :func:`merge_windows`.
 
-    With a ``time_range`` only the windows that start in it are recomputed. Give one unless the stream has
-    been drained and the bus still holds all its messages: windows at the edge of what the bus holds would
-    come out too small, and windows that the stream has yet to close would be stored twice.
+    With a ``time_range`` only the windows that start in it are recomputed. Windows after the last that the
+    stream has closed are left to it, unless it has been ``drained``. A bus that has lost old messages does no
+    harm, since no count is ever lowered.
     """
-    require_partitioned(spark, table, by="batch_id")
+    require_delay_table(spark, table)
     with job_settings(spark):
-        messages, wanted = bus.history(spark), F.lit(True)
+        messages, wanted, start_micros = bus.history(spark), F.lit(True), F.unix_micros("window_start")
         if time_range:
             start, end = parse_time_range(spark, *time_range)
             messages = messages.where(F.col("notify_time").between(start, add_seconds(end, WINDOW_SECONDS)))
             wanted = (F.col("window_start") >= start) & (F.col("window_start") < end)
-        return merge_windows(windows_of_messages(messages).where(wanted), table, journal)
+        if not drained:
+            streamed = read_table(spark, table).where(~F.col("batch_id").isin(BACKFILL_BATCH, REPAIR_BATCH))
+            wanted &= start_micros <= F.lit(streamed.agg(F.max(start_micros)).first()[0])
+        with cached(windows_of_messages(messages).where(wanted)) as windows:
+            return merge_windows(windows, table, REPAIR_BATCH)
+
+
+def require_delay_table(spark: SparkSession, table: str) -> str:
+    for column in DELAYS.partitioned_by:
+        require_partitioned(spark, table, by=column)
+    return table

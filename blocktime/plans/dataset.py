@@ -91,8 +91,8 @@ class Workspace:
         return Tables(**inputs | {role: self.table(role, layout) for role, layout in targets.items()})
 
     def rows(self, table: str) -> DataFrame:
-        """What a job has written to a table, without the ids of its batches."""
-        return read_table(self.spark, table).drop("batch_id")
+        """What a job has written to a table, without the columns that only sort rows into partitions."""
+        return read_table(self.spark, table).drop("batch_id", "window_date", "hour")
 
     def text_file(self, name: str) -> str:
         """A table of lines as the text file that it stands for."""

@@ -33,7 +33,7 @@ from blocktime.streaming.intake import run_archive, run_dead_letters
 from blocktime.streaming.pairing import run_flight_pairing
 from blocktime.streaming.prediction import run_arrival_prediction
 from blocktime.streaming.sessions import run_airport_sessions
-from blocktime.streaming.status import run_flight_status
+from blocktime.streaming.status import current_status, run_flight_status
 
 IDLE_CHANNEL_LATENESS = timedelta(minutes=1)
 IDLE_CHANNEL_TIMEOUT = timedelta(minutes=5)
@@ -71,7 +71,7 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     tables = work.tables(archive=layouts.ARCHIVE, dead_letters=layouts.DEAD_LETTERS)
     run_archive(spark, work.data.bus(), tables, work.replay())
-    return work.rows(tables.archive)
+    return work.rows(tables.archive).drop("event_date")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def stream_delays_idle_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     run_delay_windows(spark, bus, table, stream)
     ended_in_silence = add_seconds("window_start", WINDOW_SECONDS) > silent_from
     without = F.when(ended_in_silence & (F.col("batch_id") <= F.lit(last_batch_of_stall).cast("string")), channel)
-    return read_table(spark, table).withColumn("published_without", without).drop("batch_id")
+    return read_table(spark, table).withColumn("published_without", without).drop("batch_id", "window_date")
 
 
 def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table, bus = work.table("delays", layouts.DELAYS), work.data.bus()
     run_delay_windows(spark, bus, table, work.replay(allowed_lateness=timedelta(0)))
-    report = repair_delays(spark, bus, table, work.path("journal"))
+    report = repair_delays(spark, bus, table, drained=True)
     key = ["airport", "window_start"]
     return work.rows(table).join(report.select(*key, "action", "recovered"), key, "left")
 
@@ -146,8 +146,8 @@ def stream_flight_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The furthest stage that each flight has reached."""
-    status = _replay(Workspace(spark, data_dir), run_flight_status, layouts.FLIGHT_STATUS)
-    return status.select(*layouts.FLIGHT_STATUS.columns).drop("publish_time", "message_id", "channel")
+    reports = _replay(Workspace(spark, data_dir), run_flight_status, layouts.FLIGHT_STATUS)
+    return current_status(reports).drop("publish_time", "message_id", "channel")
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def stream_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     table, model_path = work.table("predictions", layouts.PREDICTIONS), work.path("model")
     fit_arrival_delay(work.data.read("flights")).save(spark, model_path)
     run_arrival_prediction(spark, work.data.bus(), table, work.replay(), model_path)
-    return work.rows(table).drop("publish_time", "day")
+    return work.rows(table).drop("publish_time")
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The columns and partitions of every table that a job writes.
 
-Tables that streams append to are partitioned by ``batch_id``. A micro-batch replaces its own partition,
-so one that is run again after a failure adds nothing twice and leaves all other rows alone.
+Tables that streams append to are partitioned first by ``batch_id``. A micro-batch names and replaces only its
+own partition, so one that is run again after a failure adds nothing twice and leaves all other rows alone.
 """
 
 from dataclasses import dataclass
@@ -17,9 +17,12 @@ class Layout:
 
 
 def _appended(columns: Columns, **partitions: str) -> Layout:
-    return Layout({**columns, **partitions, "batch_id": "string"}, (*partitions, "batch_id"))
+    return Layout({**columns, "batch_id": "string", **partitions}, ("batch_id", *partitions))
 
 
+# The date columns that a write fills in by itself, each with the time whose UTC date it is.
+DATE_OF = {"event_date": "event_time", "window_date": "window_start"}
+
 _FLIGHT_KEY = {name: schemas.CORRECTED_FLIGHT[name] for name in schemas.FLIGHT_KEY}
 
 # Tables that a job replaces as a whole.
@@ -37,8 +40,8 @@ SERVICE_SUMMARIES = Layout(
 )
 
 # Tables that streams append to.
-ARCHIVE = _appended(schemas.EVENT_PAYLOAD)
-DELAYS = _appended(schemas.DELAY_WINDOW)
+ARCHIVE = _appended(schemas.EVENT_PAYLOAD, event_date="date")
+DELAYS = _appended(schemas.DELAY_WINDOW, window_date="date")
 DEAD_LETTERS = _appended(
     {
         "message_id": "bigint",
@@ -51,7 +54,7 @@ DEAD_LETTERS = _appended(
 CLEANED_FEED = _appended(
     {"event_type": "string", "notify_time": "timestamp", "event_data": "string", "digest": "binary"},
     channel="string",
-    day="date",
+    hour="bigint",
 )
 PREDICTIONS = _appended(
     {
@@ -65,7 +68,7 @@ PREDICTIONS = _appended(
         "taxi_out": "bigint",
         "predicted_arr_delay": "double",
     },
-    day="date",
+    hour="bigint",
 )
 ALERTS = _appended(
     {
@@ -116,8 +119,8 @@ TAXI_QUANTILES = _appended(
     }
 )
 
-# Tables that streams update in place. The last columns of each let a later message be merged in.
-FLIGHT_STATUS = Layout(
+# Tables that streams keep up to date. The last columns of each let a later message be merged in.
+FLIGHT_STATUS = _appended(
     {
         **_FLIGHT_KEY,
         "status": "string",
@@ -128,7 +131,7 @@ FLIGHT_STATUS = Layout(
         "message_id": "bigint",
         "channel": "string",
     },
-    ("fl_date",),
+    fl_date="date",
 )
 AIRPORT_BOARD = Layout(
     {

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
-from blocktime.functions.instants import utc_date
+from blocktime.functions.instants import HOUR, floor_div, utc_date
 from blocktime.runtime import cached, measure
 from blocktime.schemas import ddl
 from blocktime.sources import storage
-from blocktime.sources.files import PARQUET_OPTIONS, require_replaceable
-from blocktime.sources.layouts import Layout
+from blocktime.sources.files import PARQUET_OPTIONS
+from blocktime.sources.journal import Journal
+from blocktime.sources.layouts import DATE_OF, Layout
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,8 @@ def require_partitioned(spark: SparkSession, *tables: str, by: str) -> None:
         entry = describe_table(spark, table)
         if entry["provider"].lower() not in _FILE_FORMATS or by not in map(str.lower, entry["partition_columns"]):
             raise JobSetupError(f"{table} must be a Parquet or ORC table that is partitioned by {by}")
+        if by == "batch_id" and entry["partition_columns"][0].lower() != by:
+            raise JobSetupError(f"{table} must be partitioned by {by} first")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -66,32 +69,36 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def _with_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    wanted = (name for name in columns if name in DATE_OF and name not in rows.columns)
+    return rows.select("*", *(utc_date(DATE_OF[name]).alias(name) for name in wanted))
+
+
 def clustered_for(rows: DataFrame, table: str) -> DataFrame:
     """Gather rows by the table's partitions, so that each gets few files. Large partitions are split."""
-    keys = [name for name in _partition_columns(rows.sparkSession, table) if name in rows.columns]
+    partitions = _partition_columns(rows.sparkSession, table)
+    rows = _with_dates(rows, partitions)
+    keys = [name for name in partitions if name in rows.columns]
     return rows.hint("rebalance", *keys) if keys else rows
 
 
-def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
-    """Write by column name. The table's other columns are left null, except ``event_date``."""
-    spark, given = rows.sparkSession, rows.columns
-    stored = [name.lower() for name in spark.table(table).columns]
-    surplus = [name for name in given if name not in stored]
-    if surplus:
+def _insert_overwrite(rows: DataFrame, table: str, mode: str, **partition: str | None) -> None:
+    """Write by column name, within ``partition``. The table's other columns are null, but for those of ``DATE_OF``."""
+    spark = rows.sparkSession
+    stored = [name for name in map(str.lower, spark.table(table).columns) if name not in partition]
+    rows = _with_dates(rows, stored)
+    given = rows.columns
+    if surplus := [name for name in given if name not in stored]:
         raise JobSetupError(f"{table} has no column {', '.join(surplus)}")
 
-    def value(name: str) -> Column | str:
-        if name in given:
-            return name
-        return (utc_date("event_time") if name == "event_date" else F.lit(None)).alias(name)
-
     # The mode is an option of the statement, not of the session, so writes can run side by side.
-    spark.sql(
-        f"INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}",
-        {"table": table},
-        rows=rows.select(*map(value, stored)),
-    )
-    log.info("replaced %s of %s", "all rows" if mode == "static" else "partitions", table)
+    statement = f"INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = '{mode}')"
+    if partition:
+        keys = (f"{key} = :{key}" if key in partition else key for key in _partition_columns(spark, table))
+        statement += f" PARTITION ({', '.join(keys)})"
+    in_order = rows.select(*(name if name in given else F.lit(None).alias(name) for name in stored))
+    spark.sql(statement + " SELECT * FROM {rows}", {"table": table, **partition}, rows=in_order)
+    log.info("replaced %s of %s", partition or ("all rows" if mode == "static" else "partitions"), table)
 
 
 def replace_rows(rows: DataFrame, table: str) -> None:
@@ -124,13 +131,9 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
     _insert_overwrite(rows, table, "dynamic")
 
 
-def _empty_partition(spark: SparkSession, table: str, partition: Mapping[str, str]) -> None:
-    which = ", ".join(f"{key} = :{key}" for key in partition)
-    spark.sql(
-        f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({which}) SELECT * FROM {{nothing}}",
-        {"table": table, **partition},
-        nothing=spark.createDataFrame([], spark.table(table).drop(*partition).schema).limit(0),
-    )
+def _empty_partition(spark: SparkSession, table: str, partition: Mapping[str, str | None]) -> None:
+    nothing = spark.createDataFrame([], spark.table(table).drop(*partition).schema).limit(0)
+    _insert_overwrite(nothing, table, "static", **partition)
 
 
 def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
@@ -150,58 +153,59 @@ def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: str) -> None:
-    """Add a batch of rows to a table. Adding a batch with the same id again replaces it."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table)
+    """Add a batch of rows to a table, without looking at earlier ones. Adding the same batch again replaces it."""
+    _insert_overwrite(rows, table, "dynamic", batch_id=batch_id)
 
 
 def append_unseen(rows: DataFrame, table: str, batch_id: str, key: Sequence[str], time_column: str) -> None:
     """:func:`append_batch` for those of the distinct ``rows`` that no other batch has stored.
 
     The table itself remembers what has been seen, so a repeat is recognised however late it comes, and no
-    state grows. Repeats agree in ``time_column``, so only the stored keys of the batch's days and times are
-    read. They are looked up among the batch's keys, and are not shuffled if those fit a broadcast.
+    state grows. Repeats agree in ``time_column``, by whose ``hour`` since the epoch the table is partitioned,
+    so only the keys of the hours that the batch holds are read. They are looked up among the batch's keys,
+    and are not shuffled if those fit a broadcast.
     """
-    key, micros = [*key, time_column], F.unix_micros(time_column)
-    with cached(rows.withColumn("day", utc_date(time_column))) as batch:
-        days, *span = batch.agg(F.collect_set("day"), F.min(micros), F.max(micros)).first()
-        if not days:
-            return
-        same_times = F.col(time_column).between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        stored = read_table(rows.sparkSession, table).where(
-            F.col("day").isin(days) & same_times & ~F.col("batch_id").eqNullSafe(batch_id)
-        )
+    key = [*key, time_column]
+    with cached(rows.withColumn("hour", floor_div(F.unix_seconds(time_column), HOUR))) as batch:
+        (hours,) = batch.agg(F.collect_set("hour")).first()
+        is_rival = F.col("hour").isin(hours) & ~F.col("batch_id").eqNullSafe(batch_id)
+        stored = read_table(rows.sparkSession, table).where(is_rival)
         if not stored.isEmpty():
             seen = stored.select(key).join(measure(batch.select(key)).for_join(), key, "left_semi")
             batch = batch.join(seen, key, "left_anti")
-        append_batch(batch, table, batch_id)
+        append_batch(clustered_for(batch, table), table, batch_id)
 
 
 @dataclass(frozen=True)
 class TableUpdater:
     """Updates a table with rows that are computed from the table itself, and survives a stop midway.
 
-    The new content of the changed partitions is first written to the folder ``journal``, which belongs to
-    this table and this job. If the job stops while partitions are being replaced, the next :meth:`read`
-    finishes from the journal. The job may then compute the same change again, which must be harmless.
+    The new content of the changed partitions goes through a :class:`Journal` in the folder ``journal``. If the
+    job stops while partitions are being replaced, the next :meth:`read` finishes the change. The job may then
+    compute the same change again, which must be harmless.
     """
 
     spark: SparkSession
     table: str
     journal: str
 
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> "TableUpdater":
+        """With the journal that all writers of the table share."""
+        return cls(spark, table, journal_folder(spark, table))
+
     def read(self) -> DataFrame:
-        self._apply_journal()
+        Journal(self.spark, self.journal, self._apply).recover()
         return read_table(self.spark, self.table)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all rows if the table has no partitions."""
-        require_replaceable(self.spark, self.journal, "parquet")
-        clustered_for(rows, self.table).write.parquet(self.journal, mode="overwrite")
-        storage.touch(self.spark, f"{self.journal}/_PENDING")
-        self._apply_journal()
-
-    def _apply_journal(self) -> None:
-        if storage.exists(self.spark, f"{self.journal}/_PENDING"):
-            rows = self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.journal)
-            replace_partitions(rows, self.table)
-            storage.rename(self.spark, f"{self.journal}/_PENDING", f"{self.journal}/_APPLIED")
+        with Journal(self.spark, self.journal, self._apply).entry() as entry:
+            clustered_for(rows, self.table).write.parquet(entry)
+
+    def _apply(self, entry: str) -> None:
+        replace_partitions(self.spark.read.schema(self.spark.table(self.table).schema).parquet(entry), self.table)
+
+
+def journal_folder(spark: SparkSession, table: str) -> str:
+    return f"{describe_table(spark, table)['location'].rstrip('/')}.journal"

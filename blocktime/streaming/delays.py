@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blocktime.config import StreamOptions, Tables
 from blocktime.functions.instants import add_seconds, floor_time
+from blocktime.jobs.delay_table import append_windows, require_delay_table
 from blocktime.operators.delays import (
     DELAY_FIELDS,
     SLIDE_SECONDS,
@@ -61,8 +62,9 @@ def closed_windows(subscription: Subscription) -> DataFrame:
 
 
 def _delay_output(subscription: Subscription, table: str) -> Output:
+    require_delay_table(subscription.spark, table)
     windows = closed_windows(subscription).withColumn("window_start", unshifted("window.start")).drop("window")
-    return Output("delays", windows, append_to(subscription.spark, table), STATE_ON_DISK)
+    return Output("delays", windows, lambda batch, batch_id: append_windows(batch, table, batch_id), STATE_ON_DISK)
 
 
 def run_delay_job(spark: SparkSession, bus: Bus, tables: Tables, options: StreamOptions) -> None:

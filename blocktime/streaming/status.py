@@ -5,40 +5,44 @@ from pyspark.sql import functions as F
 
 from blocktime.config import StreamOptions
 from blocktime.functions.predicates import all_present
+from blocktime.jobs.compaction import compact
 from blocktime.operators.delays import DELAY_FIELDS
-from blocktime.runtime import cached
 from blocktime.schemas import EVENT_TYPES, FLIGHT_KEY
 from blocktime.sources.bus import ALL_CHANNELS, Bus
 from blocktime.sources.layouts import FLIGHT_STATUS
-from blocktime.sources.tables import TableUpdater, require_partitioned
-from blocktime.streaming.runner import Output, Subscription
+from blocktime.sources.tables import clustered_for
+from blocktime.streaming.runner import Output, Subscription, append_to
 
+_REPORT = [name for name in FLIGHT_STATUS.columns if name != "batch_id"]
 
-def _winners(reports: DataFrame) -> DataFrame:
+
+def current_status(reports: DataFrame) -> DataFrame:
     """Each flight's report of the furthest stage; of several, the one that the bus took last.
 
-    This is a maximum, so it can be taken in any order and over the same report twice.
+    This is how the status table is read. It is a maximum, so it can be taken in any order and over the same
+    report twice, and a filter on ``fl_date`` reaches the partitions.
     """
     stage = F.array_position(F.lit(list(EVENT_TYPES)), F.col("status")).alias("stage")
     ranked = F.struct(stage, "publish_time", "message_id", "channel", "status", "event_time", *DELAY_FIELDS)
     best = reports.groupBy(*FLIGHT_KEY).agg(F.max(ranked).alias("winner"))
-    return best.select(*FLIGHT_KEY, "winner.*").select(*FLIGHT_STATUS.columns)
+    return best.select(*FLIGHT_KEY, "winner.*").select(_REPORT)
+
+
+def fold_flight_status(spark: SparkSession, table: str) -> str:
+    """Rewrite the status table with one row per flight, to keep reading it cheap. See :func:`compact`."""
+    return compact(spark, table, "fl_date", "crs_dep_time", current_status)
 
 
 def run_flight_status(spark: SparkSession, bus: Bus, table: str, options: StreamOptions) -> None:
     """Insert new flights into ``table`` and move known ones forward, as messages arrive on any channel.
 
-    The table is the job's only memory. A micro-batch rewrites the flight dates that it has news of, so a
-    message is applied however late it is.
+    A micro-batch appends its own best report of each flight, and :func:`current_status` lets the best of all
+    win. So a message is applied however late it is, and no stored file is read or rewritten for it.
     """
-    require_partitioned(spark, table, by="fl_date")
+    append = append_to(spark, table)
 
-    def write(batch: DataFrame, _batch_id: str) -> None:
-        updater = TableUpdater(batch.sparkSession, table, f"{options.checkpoint}/journal")
-        with cached(_winners(batch)) as news:
-            (dates,) = news.agg(F.collect_set("fl_date")).first()
-            known = updater.read().where(F.col("fl_date").isin(dates))
-            updater.replace_partitions(_winners(news.unionByName(known)))
+    def write(batch: DataFrame, batch_id: str) -> None:
+        append(clustered_for(current_status(batch), table), batch_id)
 
     subscription = Subscription(spark, bus, [ALL_CHANNELS], options)
     reports = (
@@ -46,4 +50,4 @@ def run_flight_status(spark: SparkSession, bus: Bus, table: str, options: Stream
         .withColumnRenamed("event_type", "status")
         .where(F.col("status").isin(*EVENT_TYPES) & all_present(*FLIGHT_KEY))
     )
-    subscription.run(Output("status", reports.select(*FLIGHT_STATUS.columns), write))
+    subscription.run(Output("status", reports.select(_REPORT), write))

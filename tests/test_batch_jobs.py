@@ -21,6 +21,7 @@ from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
 from blocktime.sources.files import read_lines
 from blocktime.sources.tables import append_batch, replace_rows
+from blocktime.streaming.delays import run_delay_windows
 from tests.builders import at, event, events, flight, flight_line, flights, message, messages, values, zone_lookup
 from tests.comparison import assert_same_rows, run_sql
 
@@ -224,7 +225,7 @@ def test_a_repair_keeps_to_its_range_and_can_be_repeated(spark, work):
     messages(spark, seen, *late).write.parquet(bus.path)
 
     def actions(time_range=None) -> dict:
-        report = repair_delays(spark, bus, table, work.path("journal"), time_range)
+        report = repair_delays(spark, bus, table, time_range, drained=True)
         return dict(values(report.groupBy("action").count(), "action", "count"))
 
     assert actions(("2015-06-01 09:00:00", "2015-06-01 12:00:00")) == {"kept": 6, "updated": 6, "inserted": 6}
@@ -232,3 +233,29 @@ def test_a_repair_keeps_to_its_range_and_can_be_repeated(spark, work):
     assert actions() == {"kept": 18, "inserted": 12}
     assert actions() == {"kept": 30}
     assert_same_rows(work.rows(table), windows_of_messages(messages(spark, seen, *late, no_longer_on_the_bus)))
+
+
+def test_a_repair_lowers_no_count_and_leaves_open_windows_to_the_stream(spark, work):
+    table, bus = work.table("delays", layouts.DELAYS), FileBus(work.path("bus"))
+    seen = message("departed", "10:03")
+    append_batch(windows_of_messages(messages(spark, seen, seen)), table, "live")
+    messages(spark, seen, message("departed", "20:03")).write.parquet(bus.path)
+    assert values(repair_delays(spark, bus, table), "action", "recovered") == [("kept", 0)] * 12
+    assert values(work.rows(table), "num_flights") == [2] * 12
+
+
+@pytest.mark.parametrize("order", ["stream repair backfill", "backfill repair stream", "repair stream backfill"])
+def test_the_three_writers_store_each_window_once_in_any_order(spark, work, order):
+    tables, bus = work.tables(flights=layouts.FLIGHTS, delays=layouts.DELAYS), FileBus(work.path("bus"))
+    # The flight leaves AAA at 16:05 UTC and reaches BBB at 17:58. The bus knows more of one, and less of the other.
+    replace_rows(flights(spark, flight(), flight()), tables.flights)
+    sent = [message("departed", "2015-01-05 16:05")] * 3 + [message("arrived", "2015-01-05 17:58")]
+    messages(spark, *sent).write.parquet(bus.path)
+    writers = {
+        "stream": lambda: run_delay_windows(spark, bus, tables.delays, work.replay(state_partitions=2)),
+        "repair": lambda: repair_delays(spark, bus, tables.delays, drained=True),
+        "backfill": lambda: backfill_delays(spark, tables, zone_lookup(spark)),
+    }
+    for name in order.split():
+        writers[name]()
+    assert sorted(values(work.rows(tables.delays), "airport", "num_flights")) == [("AAA", 3)] * 12 + [("BBB", 2)] * 12

@@ -84,7 +84,8 @@ def test_repair_and_prediction(blocktime, spark, work):
     sent = messages(spark, message("departed", "10:03"), message("wheelsoff", "10:20", dep_delay=100, taxi_out=17))
     sent.write.parquet(work.path("bus"))
     blocktime("create-tables", database)
-    blocktime("repair-delays", database, bus, "--journal", work.path("journal"))
+    blocktime("repair-delays", database, bus, "--drained")
+    blocktime("compact-delays", database)
     assert work.rows(f"{work.database}.airport_delays").count() == 12
 
     blocktime("fit-model", "--flights-table", work.data.table_name("flights"), work.path("model"))

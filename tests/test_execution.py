@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from blocktime.jobs.delay_table import windows_of_messages
 from blocktime.jobs.feed import parse_time_range
 from blocktime.operators.events import feed_messages
 from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines
@@ -12,6 +13,9 @@ from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.plans import audits, batch, reports, reports_sql, stages, stages_sql, streams
 from blocktime.plans.catalog import plans_in
 from blocktime.runtime import BROADCAST_LIMIT_SETTING, session_settings
+from blocktime.sources import layouts
+from blocktime.sources.tables import append_batch
+from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,6 +65,14 @@ def test_a_feed_pushes_its_range_into_the_scan_and_reads_only_its_days(spark, sm
     assert "GreaterThanOrEqual(event_time" in plan and "unique_carrier" not in plan
 
 
+def test_a_day_of_the_delay_table_is_read_without_the_others(spark, work, explain):
+    table = work.table("delays", layouts.DELAYS)
+    append_batch(windows_of_messages(work.data.read("feed_messages")), table, "live")
+    one_day = spark.table(table).where("window_date = DATE '2015-06-02'")
+    assert re.search(r"PartitionFilters: \[[^]]*window_date#\d+ = 2015-06-02", explain(one_day))
+    assert {start.day for start in values(one_day, "window_start")} == {2}
+
+
 def test_one_busy_date_of_the_status_table_is_written_by_several_tasks(spark, medium_dir):
     tiny_tasks = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",

@@ -31,7 +31,7 @@ from blocktime.streaming.intake import run_archive, run_dead_letters
 from blocktime.streaming.pairing import run_flight_pairing
 from blocktime.streaming.prediction import run_arrival_prediction
 from blocktime.streaming.sessions import run_airport_sessions
-from blocktime.streaming.status import run_flight_status
+from blocktime.streaming.status import current_status, fold_flight_status, run_flight_status
 from tests.builders import UNKNOWN_AIRPORT, at, event, events, flight_line, message, values, zone_lookup
 from tests.comparison import assert_same_rows, run_sql
 
@@ -131,6 +131,8 @@ def test_stops_and_failures_change_nothing(side_by_side, small_dir, thirds, tmp_
         table = work.table("output", layout)
         options = work.replay(until=Until.CAUGHT_UP, allowed_lateness=lateness, state_partitions=2)
         run_with_interruptions(partial(job, session, publisher.bus, table), options, publisher, thirds)
+        if job is run_flight_status:
+            fold_flight_status(session, table)
         assert_table_is(work, table, statement)
 
     side_by_side(check, case)
@@ -291,6 +293,16 @@ def test_a_departure_takes_the_earliest_arrival_within_a_day(spark, work, publis
     ]
 
 
+def test_a_status_message_rewrites_no_stored_file(spark, work, publisher, options):
+    table, files = work.table("status", layouts.FLIGHT_STATUS), []
+    for channel, moment in (("departed", "10:03"), ("arrived", "12:00"), ("wheelsoff", "10:20")):
+        publisher.deliver(message(channel, moment))
+        run_flight_status(spark, publisher.bus, table, options)
+        files.append(set(work.rows(table).inputFiles()))
+    assert files[0] < files[1] < files[2] and len(files[2]) == 3
+    assert values(current_status(work.rows(table)), "status") == ["arrived"]
+
+
 def test_an_event_that_is_published_again_months_later_is_dropped(spark, work, publisher, options):
     table = work.table("cleaned", layouts.CLEANED_FEED)
     for number, published in enumerate(("10:03", "2015-12-01 00:00")):

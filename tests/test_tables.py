@@ -1,15 +1,17 @@
 """Writing to catalog tables, and the helpers that jobs run with."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.runtime import scratch_folder, session_settings
-from blocktime.sources import tables
+from blocktime.sources import layouts, tables
 from blocktime.sources.files import read_lines, write_lines
 from blocktime.sources.layouts import Layout
-from tests.builders import values
+from tests.builders import at, values
 
 NOTES = Layout({"number": "int", "note": "string", "batch_id": "string"}, ("batch_id",))
 
@@ -72,6 +74,19 @@ def test_a_batch_that_is_appended_again_counts_once(spark, table):
     assert stored(spark, table) == [1, 2, 2, 3]
 
 
+def test_only_the_hours_of_a_batch_are_searched_for_repeats(spark, work):
+    table = work.table("cleaned", layouts.CLEANED_FEED)
+
+    def append(batch_id: str, *times: str) -> None:
+        rows = spark.createDataFrame([("departed", at(time)) for time in times], ["event_type", "notify_time"])
+        tables.append_unseen(rows, table, batch_id, ["event_type"], "notify_time")
+
+    append("first", "08:30", "09:30")
+    Path(max(work.rows(table).inputFiles()).removeprefix("file:")).write_text("made unreadable for the test")
+    append("second", "08:30", "10:30")
+    assert values(tables.read_table(spark, table).where("batch_id = 'second'"), "notify_time") == [at("10:30")]
+
+
 def test_replacing_all_rows_ignores_the_sessions_overwrite_mode(spark, table):
     tables.append_batch(numbers(spark, 1), table, "a")
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
