@@ -112,6 +112,11 @@ def export_feed(spark: SparkSession, args: Arguments) -> None:
     feed.export_feed(spark, _tables(args).events, args.start, args.end, _bus(args))
 
 
+def publish_range(spark: SparkSession, args: Arguments) -> None:
+    """Add the next time range of the event table to a live bus of files."""
+    feed.publish_range(spark, _tables(args).events, args.start, args.end, FileBus(args.path))
+
+
 def streaming(spark: SparkSession, args: Arguments) -> None:
     """Archive departures and arrivals, and publish each airport's delays over the last hour."""
     run(spark, _config(args, mode=Mode.STREAMING, bus=_bus(args), stream=_stream(args)))
@@ -218,6 +223,11 @@ def _bus_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--replayed", action="store_true", help="Kafka: the topics were filled from history")
 
 
+def _range_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--start", required=True, help="such as '2015-05-01 00:00:00 UTC'")
+    parser.add_argument("--end", required=True, help="not included")
+
+
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("streaming")
     group.add_argument("--checkpoint", metavar="FOLDER", required=True, help="shared, and this job's alone")
@@ -254,10 +264,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--sample-rate", type=float, help="the share of flights to use in a trial run")
     options.add_argument("--seed", type=int, help="of the sample")
 
-    options = command(export_feed, _table_options, _bus_options)
-    options.add_argument("--start", required=True, help="such as '2015-05-01 00:00:00 UTC'")
-    options.add_argument("--end", required=True, help="not included")
+    options = command(export_feed, _table_options, _bus_options, _range_options)
+    options.add_argument("--partitions", type=int, metavar="N", help="Kafka: how many of each topic to fill")
 
+    command(publish_range, _table_options, _range_options).add_argument("--bus-folder", dest="path", required=True)
     command(streaming, _table_options, _bus_options, _stream_options)
 
     jobs = command(stream).add_subparsers(dest="job", required=True, metavar="JOB")

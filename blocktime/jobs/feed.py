@@ -8,7 +8,7 @@ from blocktime.functions.instants import parse_typed_instant
 from blocktime.operators.events import feed_messages
 from blocktime.operators.frames import one_row
 from blocktime.runtime import job_settings
-from blocktime.sources.bus import Bus
+from blocktime.sources.bus import Bus, FileBus
 
 
 def parse_time_range(spark: SparkSession, start: str, end: str) -> tuple[Column, Column]:
@@ -28,3 +28,10 @@ def export_feed(spark: SparkSession, event_table: str, start: str, end: str, bus
     time_range = parse_time_range(spark, start, end)
     with job_settings(spark):
         bus.publish(feed_messages(spark.table(event_table), *time_range))
+
+
+def publish_range(spark: SparkSession, event_table: str, start: str, end: str, bus: FileBus) -> None:
+    """Like :func:`export_feed`, but add to a live bus. A repeated run gives the same ids and adds nothing twice."""
+    first, last = parse_time_range(spark, start, end)
+    with job_settings(spark):
+        bus.append(feed_messages(spark.table(event_table), first, last), first)

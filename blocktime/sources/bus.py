@@ -1,16 +1,19 @@
 """The message bus between the feed job and the streaming jobs: one channel per event type."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import parse_typed_instant
-from blocktime.operators.frames import sorted_by
+from blocktime.errors import JobSetupError
+from blocktime.functions.instants import HOUR, parse_typed_instant
+from blocktime.operators.running import running_max, with_earlier
+from blocktime.runtime import checkpointed
 from blocktime.schemas import EVENT_TYPES, MESSAGE, ddl
-from blocktime.sources.files import PARQUET_OPTIONS, replacing
+from blocktime.sources import storage
+from blocktime.sources.files import PARQUET_OPTIONS, replacing, require_replaceable
 
 # The name of the message attribute that carries the event time, as RFC 3339 text.
 EVENT_TIME_ATTRIBUTE = "EventTimeStamp"
@@ -18,7 +21,7 @@ EVENT_TIME_ATTRIBUTE = "EventTimeStamp"
 # Subscribes to the whole bus as if it were one channel.
 ALL_CHANNELS = "*"
 
-_PUBLISHED = "notify_time timestamp, event_timestamp string, event_data string, event_type string"
+_PUBLISHED = "message_id bigint, notify_time timestamp, event_timestamp string, event_data string, event_type string"
 
 
 class Bus(Protocol):
@@ -31,6 +34,9 @@ class Bus(Protocol):
     def subscribe(self, spark: SparkSession, channel: str) -> DataFrame:
         """One channel, as a stream."""
 
+    def require_order(self, spark: SparkSession, channels: Sequence[str]) -> None:
+        """Refuse to go on if a micro-batch would bring a message of these channels after a later one."""
+
     def history(self, spark: SparkSession) -> DataFrame:
         """All the messages that the bus still holds, as a batch."""
 
@@ -38,13 +44,36 @@ class Bus(Protocol):
         """Send each message to the channel of its type, in time order."""
 
 
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Add ``message_id``, from 1 in each channel by time and then by payload. Partitions come in time order.
+
+    Each task numbers its own stretch of time. Its first ids come from the counts of the tasks before it, which
+    are broadcast: one row per task and channel, no more than a feed has files.
+    """
+    order = ("notify_time", "event_data")
+    stretches = checkpointed(
+        messages.withColumn("task", F.spark_partition_id())
+        .repartitionByRange(*order, "task")
+        .sortWithinPartitions("event_type", *order)
+        .withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    through = F.sum(F.count("*")).over(Window.partitionBy("event_type").orderBy("task"))
+    shifts = stretches.groupBy("event_type", "task").agg((through - F.max("serial")).alias("shift"))
+    message_id = (F.col("serial") + F.col("shift")).alias("message_id")
+    return stretches.join(F.broadcast(shifts), ["event_type", "task"]).select(message_id, *messages.columns)
+
+
+def _file_writer(numbered: DataFrame) -> DataFrameWriter:
+    return numbered.sortWithinPartitions("event_type", "message_id").write.options(**PARQUET_OPTIONS)
+
+
 @dataclass(frozen=True)
 class FileBus:
     """Parquet files in a folder, either with an ``event_type`` column or in one sub-folder per channel.
 
     A message without a ``publish_time``, as in an exported feed, counts as published at its event time.
-    With ``files_per_batch`` a backlog is taken oldest file first, which suits only files that were written
-    in the order of publishing. An exported feed is written in parallel: read it once it is complete, unthrottled.
+    With ``files_per_batch`` a backlog is taken oldest file first. The files that are written here have
+    modification times in the order of their messages; a copy of the folder must preserve them.
     """
 
     path: str
@@ -63,25 +92,65 @@ class FileBus:
         files = spark.readStream.schema(ddl(MESSAGE)).options(**limit).parquet(self.path)
         return self._received(files if channel == ALL_CHANNELS else files.where(F.col("event_type") == channel))
 
+    def require_order(self, spark: SparkSession, channels: Sequence[str]) -> None:
+        if not self.throttled:
+            return
+        files = spark.read.schema(ddl(MESSAGE)).parquet(self.path).select("*", "_metadata")
+        spans = (
+            self._received(files.where(F.col("event_type").isin(*channels) | F.lit(ALL_CHANNELS in channels)))
+            .groupBy("_metadata.file_path", "_metadata.file_modification_time")
+            .agg(F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+            .withColumn("modified", F.unix_millis("file_modification_time"))
+        )
+        # Files of the same age may be taken in any order, so the worst is assumed.
+        just_as_old = F.lag("last").over(Window.partitionBy("modified").orderBy(F.desc("last"), F.desc("first")))
+        overtaken = (
+            with_earlier(spans, [], "modified", 1_000 * HOUR, {"older": running_max("last")})
+            .withColumn("overtaken", F.greatest("older", just_as_old) > F.col("first"))
+            .where("overtaken")
+        )
+        if file := overtaken.select("file_path").first():
+            raise JobSetupError(f"{file[0]} would be read after later messages; read the bus without files_per_batch")
+
     def history(self, spark: SparkSession) -> DataFrame:
         return self._received(spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
     def publish(self, messages: DataFrame) -> None:
         """Replace the folder's feeds. A feed's files, taken in the order of their names, are in time order."""
-        ordered = sorted_by(messages, "event_type", "notify_time")
-        with replacing(messages.sparkSession, self.path, "parquet", "event_type") as draft:
-            ordered.write.options(**PARQUET_OPTIONS).partitionBy("event_type").parquet(draft)
+        spark = messages.sparkSession
+        with replacing(spark, self.path, "parquet", "event_type") as draft:
+            _file_writer(_numbered(messages)).partitionBy("event_type").parquet(draft)
+            storage.stamp_in_order(spark, f"{draft}/*/part-*")
+
+    def append(self, messages: DataFrame, start: Column) -> None:
+        """Add the messages of a time range that begins at ``start``, keeping the earlier ones and their ids.
+
+        Files become visible one by one, in time order, so subscribers may be running. Messages that the bus has
+        from an earlier attempt get the same ids again and are skipped. Ranges have to follow one another.
+        """
+        spark = messages.sparkSession
+        storage.make_folder(spark, self.path)
+        require_replaceable(spark, self.path, "parquet")
+        earlier = F.count_if(F.col("notify_time") < start).alias("earlier")
+        ends = (earlier, F.max("message_id").alias("last_id"), F.max("notify_time").alias("last_time"))
+        known = checkpointed(self.history(spark).groupBy("event_type").agg(*ends))
+        # One row per channel. A shuffle here would undo the time order.
+        numbered = _numbered(messages).join(F.broadcast(known), "event_type", "left")
+        numbered = numbered.withColumn("message_id", F.col("message_id") + F.zeroifnull("earlier"))
+        is_new, envelope = F.col("message_id") > F.zeroifnull("last_id"), ["event_type", "message_id", "notify_time"]
+        misplaced = numbered.where(~is_new | (F.col("notify_time") < F.col("last_time"))).select(envelope)
+        on_the_bus = self.history(spark).where(F.col("notify_time") >= start)
+        if not misplaced.join(on_the_bus, envelope, "left_anti").isEmpty():
+            raise JobSetupError(f"{self.path} already has later messages than some of these, so it is unchanged")
+        with storage.draft_beside(spark, self.path) as draft:
+            _file_writer(numbered.where(is_new).select("message_id", *messages.columns)).parquet(draft)
+            for file in storage.stamp_in_order(spark, f"{draft}/part-*"):
+                storage.rename(spark, file, f"{self.path}/{file.rpartition('/')[2]}")
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """What :meth:`publish` wrote, feed by feed, in the order in which it lies in the files."""
-        file_name = F.col("_metadata.file_name")
-        return (
-            spark.read.schema(_PUBLISHED)
-            .parquet(self.path)
-            .orderBy("event_type", F.length(file_name), file_name, "_metadata.row_index")
-            .select("event_type", "notify_time", "event_timestamp", "event_data")
-            .fillna("", "event_type")
-        )
+        """What :meth:`publish` wrote, feed by feed, in the order of the ids."""
+        files = spark.read.schema(_PUBLISHED).parquet(self.path).orderBy("event_type", "message_id")
+        return files.select("event_type", "notify_time", "event_timestamp", "event_data").fillna("", "event_type")
 
 
 @dataclass(frozen=True)
@@ -89,13 +158,15 @@ class KafkaBus:
     """One Kafka topic per channel, named ``<topic_prefix><event type>``. Needs Spark's Kafka connector.
 
     Set ``replayed`` for topics that were filled from history: their records' own timestamps would make
-    every message late, so each counts as published at its event time. Publishing is at least once and keeps
-    the time order within each of Spark's tasks; run ``streaming.dedup`` where repeats matter.
+    every message late, so each counts as published at its event time. Publishing is at least once; run
+    ``streaming.dedup`` where repeats matter. It fills the first ``partitions`` partitions of each topic, each
+    from one task and in time order. Several do not keep in step, so a reader of a replay needs some lateness.
     """
 
     servers: str
     topic_prefix: str = ""
     replayed: bool = False
+    partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -123,14 +194,23 @@ class KafkaBus:
         )
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        """Rows for Spark's Kafka sink."""
+        """Rows for Spark's Kafka sink. Those of one Kafka partition lie in one of Spark's, in time order."""
         event_time = F.col("event_timestamp").cast("binary").alias("value")
-        return messages.select(
-            F.concat(F.lit(self.topic_prefix), "event_type").alias("topic"),
-            F.col("event_data").cast("binary").alias("value"),
-            F.array(F.struct(F.lit(EVENT_TIME_ATTRIBUTE).alias("key"), event_time)).alias("headers"),
+        return (
+            messages.withColumn("partition", F.pmod(F.hash("notify_time", "event_data"), F.lit(self.partitions)))
+            .repartition("event_type", "partition")
+            .sortWithinPartitions("notify_time", "event_data")
+            .select(
+                F.concat(F.lit(self.topic_prefix), "event_type").alias("topic"),
+                "partition",
+                F.col("event_data").cast("binary").alias("value"),
+                F.array(F.struct(F.lit(EVENT_TIME_ATTRIBUTE).alias("key"), event_time)).alias("headers"),
+            )
         )
 
+    def require_order(self, spark: SparkSession, channels: Sequence[str]) -> None:
+        """Kafka delivers each partition in the order in which it was filled."""
+
     def subscribe(self, spark: SparkSession, channel: str) -> DataFrame:
         return self.from_records(spark.readStream.format("kafka").options(**self._read_options(channel)).load())
 
@@ -138,5 +218,4 @@ class KafkaBus:
         return self.from_records(spark.read.format("kafka").options(**self._read_options(ALL_CHANNELS)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        records = self.to_records(sorted_by(messages, "notify_time"))
-        records.write.format("kafka").options(**self._connection()).save()
+        self.to_records(messages).write.format("kafka").options(**self._connection()).save()

@@ -91,7 +91,7 @@ def require_replaceable(spark: SparkSession, folder: str, file_format: str, part
     own = rf"\A{sub_folder}part-[^/]*\.{_SUFFIXES.get(file_format, file_format)}[^/]*\z"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     if other := files.select("path").where(~_below(spark, folder, "path").rlike(own)).first():
-        raise JobSetupError(f"{folder} is not replaced, because {other.path} is not from an earlier run")
+        raise JobSetupError(f"{folder} is left alone, because {other.path} is not from an earlier run")
 
 
 def replacing(

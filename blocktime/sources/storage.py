@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
 import logging
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -73,6 +74,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def stamp_in_order(spark: SparkSession, pattern: str) -> list[str]:
+    """Give the part files of one write rising modification times, by their task numbers, and list them so."""
+    file_system, location = _resolve(spark, pattern)
+    files = [status.getPath() for status in file_system.globStatus(location) or []]
+    files.sort(key=lambda file: (len(name := file.getName()), name))
+    millis = 0
+    for file in files:
+        millis = max(millis + 1, time.time_ns() // 1_000_000)
+        file_system.setTimes(file, millis, -1)
+    return [file.toString() for file in files]
+
+
 @contextmanager
 def draft_beside(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new, random path next to a folder. Whatever the block has made there and leaves behind is removed."""

@@ -115,7 +115,7 @@ class Subscription:
 
     def __init__(self, spark: SparkSession, bus: Bus, channels: Sequence[str], options: StreamOptions):
         self.spark, self.options = spark, options
-        self._bus = bus
+        self._bus, self._channel_names = bus, channels
         self._channels = [bus.subscribe(spark, channel) for channel in channels]
         self._tick_folder: str | None = None
 
@@ -184,6 +184,11 @@ class Subscription:
     def run(self, *outputs: Output) -> None:
         """Run the job's queries until ``options.until``."""
         options, has_windows = self.options, self._tick_folder is not None
+        if has_windows and options.allowed_lateness is not None:
+            # Channels that share a clock must be in order together, or their messages would be dropped unseen.
+            names = self._channel_names
+            for on_one_clock in zip(names) if options.idle_timeout is None else [names]:
+                self._bus.require_order(self.spark, on_one_clock)
         if has_windows and options.until == Until.DRAINED:
             self._drain(outputs)
         else:
