@@ -1,13 +1,16 @@
 """Checks of stored events before they are fed, and of how the bus delivered them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import DAY, MICROS_PER_SECOND, MINUTE, add_seconds, floor_div
+from blocktime.functions.instants import DAY, MICROS_PER_SECOND, MINUTE, floor_div, seconds_between
 from blocktime.functions.predicates import all_present
-from blocktime.operators.frames import with_costly_columns
+from blocktime.operators.frames import one_row, with_costly_columns
 from blocktime.operators.messages import with_payload
 from blocktime.operators.running import running_max, running_sum, with_earlier
+from blocktime.runtime import checkpointed
 from blocktime.schemas import EVENT_PAYLOAD, EVENT_TYPES, FLIGHT_KEY
 
 # The waiting times, in minutes, for which the lateness profile is reported.
@@ -82,25 +85,36 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def channel_stalls(messages: DataFrame, shortest_minutes: int = 10) -> DataFrame:
+def channel_stalls(
+    messages: DataFrame, shortest_minutes: int = 10, expected: Sequence[str] = EVENT_TYPES
+) -> DataFrame:
     """The silences of a channel during which the others went on, to choose a streaming job's idle timeout.
 
+    ``silent_until`` is null if the channel has not come back, and ``silent_from`` if it started late. Both are
+    null for an ``expected`` channel that never spoke. Such a silence is measured to the end of the recording.
     ``other_messages`` counts the deliveries on other channels in the whole clock minutes of the silence.
     It tells a stall, which has many, from a quiet night. Only one row per channel and minute is ever sorted.
     """
-    minutes = messages.groupBy(
-        F.col("event_type").alias("channel"), floor_div(F.unix_seconds("publish_time"), MINUTE).alias("minute")
-    ).agg(F.count("*").alias("n"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
-    in_order = Window.partitionBy("channel").orderBy("minute")
+    minutes = checkpointed(
+        messages.groupBy(
+            F.col("event_type").alias("channel"), floor_div(F.unix_seconds("publish_time"), MINUTE).alias("minute")
+        ).agg(F.count("*").alias("n"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+    )
+    total, *span = minutes.agg(F.sum("n"), F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
+    began, ended = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    channels = minutes.select("channel").union(one_row(messages.sparkSession).select(F.explode(F.lit([*expected]))))
+    after_the_end = channels.distinct().withColumn("before", F.lit(total))
+    in_order = Window.partitionBy("channel").orderBy(F.asc_nulls_last("minute"))
+    length = seconds_between(F.coalesce("silent_from", began), F.coalesce("silent_until", ended))
     return (
         with_earlier(minutes, [], "minute", DAY // MINUTE, {"before": running_sum("n")})
         .withColumn("through", F.col("before") + F.sum("n").over(Window.partitionBy("minute")))
+        .unionByName(after_the_end, allowMissingColumns=True)
         .select(
             "channel",
             F.lag("last").over(in_order).alias("silent_from"),
             F.col("first").alias("silent_until"),
-            (F.col("before") - F.lag("through").over(in_order)).alias("other_messages"),
+            (F.col("before") - F.lag("through", default=0).over(in_order)).alias("other_messages"),
         )
-        .where(F.col("silent_until") >= add_seconds("silent_from", shortest_minutes * MINUTE))
-        .where(F.col("other_messages") > 0)
+        .where((length >= shortest_minutes * MINUTE) & (F.col("other_messages") > 0))
     )

@@ -55,6 +55,9 @@ STREAM_JOBS = {
     "dead-letters": (intake.run_dead_letters, layouts.DEAD_LETTERS),
     "dedup": (dedup.run_message_dedup, layouts.CLEANED_FEED),
 }
+FURTHER_TABLES = {name: layout for name, (_, layout) in STREAM_JOBS.items()} | {
+    "missed": layouts.MISSED,
+}
 
 
 def _given(args: Arguments, settings: type) -> dict:
@@ -87,8 +90,8 @@ def create_tables(spark: SparkSession, args: Arguments) -> None:
 
 
 def create_stream_table(spark: SparkSession, args: Arguments) -> None:
-    """Create the empty table that one of the further streaming jobs writes."""
-    create_table(spark, args.output_table, STREAM_JOBS[args.job][1])
+    """Create the empty table that one of the further jobs writes."""
+    create_table(spark, args.output_table, FURTHER_TABLES[args.job])
 
 
 def build_zone_offsets(spark: SparkSession, args: Arguments) -> None:
@@ -124,7 +127,7 @@ def streaming(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run one of the further streaming jobs."""
-    own = {name: getattr(args, name) for name in ("threshold", "silence", "model_path") if name in args}
+    own = {name: getattr(args, name) for name in ("threshold", "silence", "model_path", "missed_table") if name in args}
     STREAM_JOBS[args.job][0](spark, _bus(args), args.output_table, _stream(args), **own)
 
 
@@ -273,6 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = command(stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job, _) in STREAM_JOBS.items():
         add(jobs, name, job, _bus_options, _stream_options).add_argument("output_table")
+    jobs.choices["delay-windows"].add_argument("--missed-table", metavar="NAME", help="counts what came too late")
     jobs.choices["alerts"].add_argument("--threshold", type=float, metavar="MINUTES", help="default: 30")
     jobs.choices["sessions"].add_argument("--silence", type=minutes, metavar="MINUTES", help="default: 30")
     jobs.choices["prediction"].add_argument("--model-path", required=True, help="as saved by fit-model")
@@ -311,7 +315,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--inputs", nargs="+", choices=list(INPUT_TABLES), default=[], help="create these too")
 
     options = command(create_stream_table)
-    options.add_argument("job", choices=list(STREAM_JOBS))
+    options.add_argument("job", choices=list(FURTHER_TABLES))
     options.add_argument("output_table")
 
     options = command(query)

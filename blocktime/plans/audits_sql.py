@@ -140,14 +140,17 @@ FROM (SELECT *, unnest([0, 1, 5, 15, 60, 240]) AS allowed_minutes FROM behind) G
 
 FEED_CHANNEL_STALLS = f"""
 WITH {DELIVERIES},
+channels AS (SELECT channel FROM deliveries UNION SELECT unnest(['departed', 'wheelsoff', 'arrived'])),
 silences AS (
-    SELECT channel, lag(publish_time) OVER (PARTITION BY channel ORDER BY publish_time) AS silent_from,
+    SELECT channel, lag(publish_time) OVER (PARTITION BY channel ORDER BY publish_time NULLS LAST) AS silent_from,
         publish_time AS silent_until
-    FROM deliveries QUALIFY silent_until >= silent_from + INTERVAL 10 MINUTE
+    FROM (SELECT channel, publish_time FROM deliveries UNION ALL SELECT channel, NULL FROM channels)
+    QUALIFY coalesce(silent_until, max(publish_time) OVER ())
+        >= coalesce(silent_from, min(publish_time) OVER ()) + INTERVAL 10 MINUTE
 )
 SELECT silences.*, count(*) AS other_messages
 FROM silences JOIN deliveries
-    ON date_trunc('minute', publish_time) > date_trunc('minute', silent_from)
-    AND date_trunc('minute', publish_time) < date_trunc('minute', silent_until)
+    ON date_trunc('minute', publish_time) > coalesce(date_trunc('minute', silent_from), '-infinity')
+    AND date_trunc('minute', publish_time) < coalesce(date_trunc('minute', silent_until), 'infinity')
 GROUP BY ALL
 """

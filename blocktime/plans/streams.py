@@ -4,13 +4,12 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.analytics.event_audits import channel_stalls
 from blocktime.config import JobConfig, Mode, StreamOptions, Until
-from blocktime.functions.instants import add_seconds
 from blocktime.jobs.delay_table import repair_delays
 from blocktime.jobs.feed import export_feed
 from blocktime.jobs.locations import load_zones
@@ -19,7 +18,7 @@ from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.operators.delays import WINDOW_SECONDS
 from blocktime.plans.batch import FEED_END, FEED_START, correction_config
 from blocktime.plans.dataset import Workspace
-from blocktime.schemas import GATE_EVENT_TYPES
+from blocktime.schemas import DELAY_WINDOW, GATE_EVENT_TYPES
 from blocktime.sources import layouts, storage
 from blocktime.sources.bus import Bus, FileBus
 from blocktime.sources.files import PADDED_LINE_FEED
@@ -38,7 +37,9 @@ from blocktime.streaming.status import current_status, run_flight_status
 IDLE_CHANNEL_LATENESS = timedelta(minutes=1)
 IDLE_CHANNEL_TIMEOUT = timedelta(minutes=5)
 FILE_DELIVERIES = 3
+MESSAGE_DELIVERIES = 4
 
+_WINDOW_KEY = ["airport", "window_start"]
 _SingleTableJob = Callable[[SparkSession, Bus, str, StreamOptions], None]
 
 
@@ -84,34 +85,42 @@ def stream_delays_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(Workspace(spark, data_dir), run_delay_windows, layouts.DELAYS, allowed_lateness=timedelta(0))
 
 
-def _worst_stall(recorded: DataFrame) -> tuple[Column, Column, Column]:
-    """The channel, start and end of the stall that the other channels outran most; nulls if there is none."""
-    worst_first = channel_stalls(recorded).orderBy(F.desc("other_messages"), "silent_from", "channel")
-    stall = worst_first.select("channel", F.unix_micros("silent_from"), F.unix_micros("silent_until")).first()
-    channel, *times = map(F.lit, stall or (None, None, None))
-    return channel.cast("string"), *(F.timestamp_micros(micros.cast("bigint")) for micros in times)
+def _in_publish_order(recorded: DataFrame, deliveries: int) -> list[DataFrame]:
+    """The messages as consecutive deliveries of about equal size."""
+    published = F.unix_seconds("publish_time")
+    (ends,) = recorded.agg(F.percentile_approx(published, [part / deliveries for part in range(1, deliveries)])).first()
+    bounds = [-math.inf, *(ends or ()), math.inf]
+    return [recorded.where((published > after) & (published <= until)) for after, until in pairwise(bounds)]
 
 
 def stream_delays_idle_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay table when a window waits one minute for messages, and five more for a channel that lags.
+    """The delay table when a message has a minute to arrive, and a silent channel is waited for five minutes.
 
-    The bus first delivers everything up to the last moment of its worst stall, then the backlog and the
-    rest. ``published_without`` names the silent channel for the windows that went out in spite of it.
+    The bus delivers in the order of publishing, in four parts. ``dropped_late`` counts the messages that came
+    too late for a window; one that got no other has ``num_flights`` 0. ``published_without`` names the channel
+    that had not yet reached a window's end when the window went out.
     """
     work = Workspace(spark, data_dir)
-    table, bus = work.table("delays", layouts.DELAYS), FileBus(work.path("bus"))
-    recorded = work.data.read("feed_messages").where(F.col("event_type").isin(*GATE_EVENT_TYPES))
-    channel, silent_from, silent_until = _worst_stall(recorded)
-    before_recovery = F.coalesce(F.col("publish_time") < silent_until, F.lit(False))
+    table, missed = work.table("delays", layouts.DELAYS), work.table("missed", layouts.MISSED)
+    bus, without = FileBus(work.path("bus")), F.when(F.lit(False), "")
     stream = work.replay(allowed_lateness=IDLE_CHANNEL_LATENESS, idle_timeout=IDLE_CHANNEL_TIMEOUT)
-    recorded.where(before_recovery).write.mode("append").parquet(bus.path)
-    run_delay_windows(spark, bus, table, replace(stream, until=Until.CAUGHT_UP))
-    (last_batch_of_stall,) = read_table(spark, table).agg(F.max("batch_id")).first()
-    recorded.where(~before_recovery).write.mode("append").parquet(bus.path)
-    run_delay_windows(spark, bus, table, stream)
-    ended_in_silence = add_seconds("window_start", WINDOW_SECONDS) > silent_from
-    without = F.when(ended_in_silence & (F.col("batch_id") <= F.lit(last_batch_of_stall).cast("string")), channel)
-    return read_table(spark, table).withColumn("published_without", without).drop("batch_id", "window_date")
+    recorded = work.data.read("feed_messages").where(F.col("event_type").isin(*GATE_EVENT_TYPES))
+    for delivery in _in_publish_order(recorded, MESSAGE_DELIVERIES):
+        delivery.write.mode("append").parquet(bus.path)
+        run_delay_windows(spark, bus, table, replace(stream, until=Until.CAUGHT_UP), missed)
+        (last_batch,) = read_table(spark, table).agg(F.max("batch_id")).first()
+        without = without.when(F.col("batch_id") <= F.lit(last_batch), _channel_behind_window(bus.history(spark)))
+    run_delay_windows(spark, bus, table, stream, missed)
+    dropped = work.rows(missed).groupBy(_WINDOW_KEY).agg(F.sum("dropped_late").alias("dropped_late"))
+    published = read_table(spark, table).select(*DELAY_WINDOW, without.alias("published_without"))
+    return published.join(dropped, _WINDOW_KEY, "full").fillna(0, ["num_flights", "dropped_late"])
+
+
+def _channel_behind_window(delivered: DataFrame) -> Column:
+    """The channel, if any, whose last delivered message was published before the window's end."""
+    clocks = dict(delivered.groupBy("event_type").agg(F.max(F.unix_seconds("publish_time"))).collect())
+    clock, slowest = min((clocks.get(channel, -math.inf), channel) for channel in GATE_EVENT_TYPES)
+    return F.when(F.unix_seconds("window_start") + WINDOW_SECONDS > clock, slowest)
 
 
 def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +129,7 @@ def delay_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table, bus = work.table("delays", layouts.DELAYS), work.data.bus()
     run_delay_windows(spark, bus, table, work.replay(allowed_lateness=timedelta(0)))
     report = repair_delays(spark, bus, table, drained=True)
-    key = ["airport", "window_start"]
-    return work.rows(table).join(report.select(*key, "action", "recovered"), key, "left")
+    return work.rows(table).join(report, _WINDOW_KEY, "left")
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ SERVICE_SUMMARIES = Layout(
 # Tables that streams append to.
 ARCHIVE = _appended(schemas.EVENT_PAYLOAD, event_date="date")
 DELAYS = _appended(schemas.DELAY_WINDOW, window_date="date")
+MISSED = _appended({"airport": "string", "window_start": "timestamp", "dropped_late": "bigint"}, window_date="date")
 DEAD_LETTERS = _appended(
     {
         "message_id": "bigint",

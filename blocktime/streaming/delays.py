@@ -73,10 +73,29 @@ def run_delay_job(spark: SparkSession, bus: Bus, tables: Tables, options: Stream
     subscription.run(intake_output(subscription, tables), _delay_output(subscription, tables.delays))
 
 
-def run_delay_windows(spark: SparkSession, bus: Bus, table: str, options: StreamOptions) -> None:
-    """Append each closed window to the delay table, without archiving the messages."""
+def _missed_output(subscription: Subscription, table: str) -> Output:
+    append = append_to(subscription.spark, table)
+
+    def write(batch: DataFrame, batch_id: str) -> None:
+        missed = batch.select("*", sliding_window("notify_time")).where(F.col("window.end") <= F.col("closed_until"))
+        per_window = missed.groupBy("airport", F.col("window.start").alias("window_start"))
+        append(per_window.agg(F.count("*").alias("dropped_late")), batch_id)
+
+    messages = subscription.usable().select("airport", "notify_time", subscription.closed_until().alias("closed_until"))
+    return Output("missed", messages.where(floor_time("closed_until", SLIDE_SECONDS) > F.col("notify_time")), write)
+
+
+def run_delay_windows(
+    spark: SparkSession, bus: Bus, table: str, options: StreamOptions, missed_table: str | None = None
+) -> None:
+    """Append each closed window to the delay table, without archiving the messages.
+
+    ``missed_table`` gets, per micro-batch, how many messages were published too late for each window. Its
+    sums are what a repair would recover, as long as the bus delivers in the order of publishing.
+    """
     subscription = Subscription(spark, bus, GATE_EVENT_TYPES, options)
-    subscription.run(_delay_output(subscription, table))
+    missed = [_missed_output(subscription, missed_table)] if missed_table else []
+    subscription.run(_delay_output(subscription, table), *missed)
 
 
 def run_delay_alerts(

@@ -1,5 +1,6 @@
 """The streaming jobs under restarts, failures, late messages and silent channels."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
@@ -8,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -227,12 +229,19 @@ def test_a_silent_channel_holds_windows_back_only_until_the_timeout(spark, work,
     assert counts_at(work, table) == [1] * closed + [2] * (12 - closed)
 
 
-def test_windows_keep_coming_through_a_recorded_stall(spark, medium_dir):
-    found = streams.stream_delays_idle_channel(spark, medium_dir)
-    assert_same_rows(found.drop("published_without"), run_sql(streams_sql.DELAYS_WITH_A_MINUTE_OF_LATENESS, medium_dir))
-    # The recorded arrivals stall from 18:00 to 19:00 on this day.
-    starts = values(found.where(F.col("published_without") == "arrived"), "window_start")
-    assert at("2015-06-03 17:45") <= max(starts) <= at("2015-06-03 17:50")
+def test_windows_keep_coming_after_a_channel_has_died_and_what_they_miss_is_counted(spark, small_dir, tmp_path):
+    folder, died = shutil.copytree(small_dir, tmp_path / "data"), at("2015-06-02 18:00")
+    recorded = pq.read_table(folder / "feed_messages.parquet")
+    alive = recorded.filter((pc.field("event_type") != "arrived") | (pc.field("publish_time") < died))
+    pq.write_table(alive, folder / "feed_messages.parquet")
+
+    found = streams.stream_delays_idle_channel(spark, folder)
+    published = found.where("num_flights > 0").drop("published_without", "dropped_late")
+    assert_same_rows(published, run_sql(streams_sql.DELAYS_WITH_A_MINUTE_OF_LATENESS, folder))
+    accounted = found.selectExpr("airport", "window_start", "num_flights + dropped_late AS num_flights")
+    assert_same_rows(accounted, run_sql(streams_sql.STREAM_AIRPORT_DELAYS, folder).select(accounted.columns))
+    in_the_silence = found.where(F.col("window_start").between(died, at("2015-06-04 18:00"))).where("num_flights > 0")
+    assert set(values(in_the_silence, "published_without")) == {"arrived"}
 
 
 def test_a_heartbeat_closes_windows_while_the_whole_bus_is_silent(spark, work, publisher, options):
