@@ -85,7 +85,7 @@ class FileBus:
 
     @staticmethod
     def _received(files: DataFrame) -> DataFrame:
-        return files.withColumn("publish_time", F.coalesce("publish_time", "notify_time"))
+        return files.withColumn("publish_time", F.coalesce("publish_time", "notify_time")).fillna("", "event_type")
 
     def subscribe(self, spark: SparkSession, channel: str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.throttled else {}

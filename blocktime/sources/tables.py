@@ -3,7 +3,8 @@
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,6 +102,21 @@ def _insert_overwrite(rows: DataFrame, table: str, mode: str, **partition: str |
     log.info("replaced %s of %s", partition or ("all rows" if mode == "static" else "partitions"), table)
 
 
+@contextmanager
+def _twin_table(spark: SparkSession, entry: dict, folder: str) -> Iterator[str]:
+    """For the length of a block, a table on ``folder`` with the columns, buckets and options of a catalog entry."""
+
+    def quoted(name: str) -> str:
+        return ".".join(f"`{part.replace('`', '``')}`" for part in (*entry["namespace"], name))
+
+    twin = quoted(f"{entry['table_name']}_draft_{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE TABLE {twin} LIKE {quoted(entry['table_name'])} LOCATION :folder", {"folder": folder})
+    try:
+        yield twin
+    finally:
+        spark.sql(f"DROP TABLE {twin}")
+
+
 def replace_rows(rows: DataFrame, table: str) -> None:
     """Make ``rows`` the whole content of an existing table. It shows its old rows until the new ones are complete.
 
@@ -115,14 +131,8 @@ def replace_rows(rows: DataFrame, table: str) -> None:
     elif entry["partition_columns"]:
         replace_where(rows, table, F.lit(True))
     else:
-        names = {"table": table, "draft": f"{table}_draft_{uuid.uuid4().hex[:12]}"}
-        with storage.replacement(spark, entry["location"]) as folder:
-            like = "CREATE TABLE IDENTIFIER(:draft) LIKE IDENTIFIER(:table) LOCATION :folder"
-            spark.sql(like, {**names, "folder": folder})
-            try:
-                _insert_overwrite(rows, names["draft"], "static")
-            finally:
-                spark.sql("DROP TABLE IDENTIFIER(:draft)", names)
+        with storage.replacement(spark, entry["location"]) as folder, _twin_table(spark, entry, folder) as draft:
+            _insert_overwrite(rows, draft, "static")
         spark.catalog.refreshTable(table)
 
 
@@ -146,7 +156,7 @@ def replace_where(rows: DataFrame, table: str, scope: Column) -> None:
     keys = _partition_columns(spark, table)
     old_files = read_table(spark, table).where(scope).select(F.struct(*keys).alias("partition"), file_name).distinct()
     one_per_partition = [name for _, name in old_files.groupBy("partition").agg(F.min("file_name")).collect()]
-    replace_partitions(rows, table)
+    _insert_overwrite(rows, table, "dynamic")
     left_over = read_table(spark, table).where(scope & file_name.isin(one_per_partition))
     for partition in left_over.select(*(F.col(key).cast("string") for key in keys)).distinct().collect():
         _empty_partition(spark, table, partition.asDict())
