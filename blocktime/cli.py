@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from blocktime.config import JobConfig, Mode, StreamOptions, Tables, Until
 from blocktime.errors import InvalidInputError, JobSetupError
-from blocktime.jobs import compaction, delay_table, deliveries, feed, locations, reload
+from blocktime.jobs import compaction, delay_table, deliveries, feed, locations, reload, report_merge, retention
 from blocktime.jobs.main import run
 from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.plans.catalog import all_plans
@@ -19,6 +19,7 @@ from blocktime.sources import layouts
 from blocktime.sources.bus import Bus, FileBus, KafkaBus
 from blocktime.sources.tables import create_table
 from blocktime.streaming import (
+    accuracy,
     board,
     dedup,
     delays,
@@ -50,13 +51,18 @@ STREAM_JOBS = {
     "status": (status.run_flight_status, layouts.FLIGHT_STATUS),
     "pairing": (pairing.run_flight_pairing, layouts.OUTCOMES),
     "prediction": (prediction.run_arrival_prediction, layouts.PREDICTIONS),
+    "accuracy": (accuracy.run_prediction_accuracy, layouts.PREDICTION_ERRORS),
     "taxi-times": (hourly.run_taxi_quantiles, layouts.TAXI_QUANTILES),
     "feed-health": (hourly.run_feed_health, layouts.FEED_HEALTH),
     "dead-letters": (intake.run_dead_letters, layouts.DEAD_LETTERS),
+    "recorder": (intake.run_recorder, layouts.RECEIVED),
     "dedup": (dedup.run_message_dedup, layouts.CLEANED_FEED),
 }
 FURTHER_TABLES = {name: layout for name, (_, layout) in STREAM_JOBS.items()} | {
     "missed": layouts.MISSED,
+    "current-flights": layouts.CURRENT_FLIGHTS,
+    "rejected-by-file": layouts.REJECTED_LINES_BY_FILE,
+    "daily-totals": layouts.DAILY_TOTALS,
 }
 
 
@@ -154,6 +160,16 @@ def watch_files(spark: SparkSession, args: Arguments) -> None:
     flight_files.run_flight_files(spark, args.folder, zones, _tables(args), _stream(args), limit)
 
 
+def merge_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge a delivery of JSON-lines files into a table with one current row per flight."""
+    report_merge.merge_flight_files(spark, args.folder, args.output_table, args.quarantine_table, "strict" in args)
+
+
+def expire_events(spark: SparkSession, args: Arguments) -> None:
+    """Fold the archive's old events into daily totals per airport, and delete them."""
+    retention.expire_events(spark, _tables(args).archive, args.totals_table, args.before)
+
+
 def backfill_delays(spark: SparkSession, args: Arguments) -> None:
     """Compute the delay windows of all raw flights in one batch."""
     delay_table.backfill_delays(spark, _tables(args), locations.load_zones(spark, _config(args)))
@@ -279,7 +295,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs.choices["delay-windows"].add_argument("--missed-table", metavar="NAME", help="counts what came too late")
     jobs.choices["alerts"].add_argument("--threshold", type=float, metavar="MINUTES", help="default: 30")
     jobs.choices["sessions"].add_argument("--silence", type=minutes, metavar="MINUTES", help="default: 30")
-    jobs.choices["prediction"].add_argument("--model-path", required=True, help="as saved by fit-model")
+    for name in ("prediction", "accuracy"):
+        jobs.choices[name].add_argument("--model-path", required=True, help="as saved by fit-model")
 
     options = command(reload_dates, _table_options, _airport_options)
     options.add_argument("--first", type=date.fromisoformat, metavar="DATE")
@@ -291,6 +308,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(watch_files, _table_options, _airport_options, _stream_options).add_argument("folder")
     command(backfill_delays, _table_options, _airport_options)
 
+    options = command(merge_files, _strict_option)
+    for name in ("folder", "output_table", "quarantine_table"):
+        options.add_argument(name)
+
+    options = command(expire_events, _table_options)
+    options.add_argument("totals_table")
+    options.add_argument("--before", required=True, help="such as '2015-06-02 00:00:00 UTC'")
+
     options = command(repair_delays, _table_options, _bus_options)
     options.add_argument("--drained", action="store_true", help="the stream has ended, so no window is left to it")
     options.add_argument("--between", nargs=2, metavar=("START", "END"), help="the window starts to recompute")

@@ -1,5 +1,7 @@
 """The correction job: from raw flights to the corrected table, the JSON export and the event table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,3 +87,15 @@ def run_correction(spark: SparkSession, config: JobConfig) -> DataFrame:
             lambda: export_json(corrected, config.json_export),
         )
     return flights
+
+
+def summarise_outputs(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Per output and flight date, the rows that readers now find and their mean departure delay."""
+    outputs = {
+        "json": spark.read.schema("fl_date date, dep_delay bigint").json(require_export_path(config.json_export)),
+        "corrected": read_table(spark, config.tables.corrected),
+        "events": read_table(spark, config.tables.events),
+    }
+    named = (rows.select(F.lit(name).alias("output_name"), "fl_date", "dep_delay") for name, rows in outputs.items())
+    per_date = reduce(DataFrame.union, named).groupBy("output_name", "fl_date")
+    return per_date.agg(F.count("*").alias("row_count"), F.avg("dep_delay").alias("avg_dep_delay"))

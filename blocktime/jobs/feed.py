@@ -10,19 +10,33 @@ from blocktime.operators.frames import one_row
 from blocktime.runtime import job_settings
 from blocktime.sources.bus import Bus, FileBus
 
+# In microseconds from the epoch; over a hundred thousand years.
+_OPEN_END = 2**62
 
-def parse_time_range(spark: SparkSession, start: str, end: str) -> tuple[Column, Column]:
-    """Two texts such as ``2015-05-01 00:00:00 UTC`` as timestamp constants. Refuses what does not parse."""
-    parsed = (F.unix_micros(parse_typed_instant(F.lit(text).cast("string"))) for text in (start, end))
-    first, last = one_row(spark).select(*parsed).first()
-    for text, micros in ((start, first), (end, last)):
-        if micros is None:
-            raise JobSetupError(f"{text!r} is not a time like '2015-05-01 00:00:00 UTC'")
+
+def _micros(spark: SparkSession, text: str) -> int:
+    (micros,) = one_row(spark).select(F.unix_micros(parse_typed_instant(F.lit(text).cast("string")))).first()
+    if micros is None:
+        raise JobSetupError(f"{text!r} is not a time like '2015-05-01 00:00:00 UTC'")
+    return micros
+
+
+def _time_range(first: int, last: int) -> tuple[Column, Column]:
     if first > last:
-        raise JobSetupError(f"the range starts at {start}, after its end at {end}")
+        raise JobSetupError("the time range starts after its end")
     return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
 
 
+def parse_time(spark: SparkSession, text: str) -> Column:
+    """A text such as ``2015-05-01 00:00:00 UTC`` as a timestamp constant. Refuses what does not parse."""
+    return F.timestamp_micros(F.lit(_micros(spark, text)))
+
+
+def parse_time_range(spark: SparkSession, start: str, end: str) -> tuple[Column, Column]:
+    """:func:`parse_time` for both ends of a range. Refuses one that runs backwards."""
+    return _time_range(_micros(spark, start), _micros(spark, end))
+
+
 def export_feed(spark: SparkSession, event_table: str, start: str, end: str, bus: Bus) -> None:
     """Publish the events of completed flights from ``start`` up to, not including, ``end``."""
     time_range = parse_time_range(spark, start, end)
@@ -30,8 +44,10 @@ def export_feed(spark: SparkSession, event_table: str, start: str, end: str, bus
         bus.publish(feed_messages(spark.table(event_table), *time_range))
 
 
-def publish_range(spark: SparkSession, event_table: str, start: str, end: str, bus: FileBus) -> None:
-    """Like :func:`export_feed`, but add to a live bus. A repeated run gives the same ids and adds nothing twice."""
-    first, last = parse_time_range(spark, start, end)
+def publish_range(spark: SparkSession, event_table: str, start: str | None, end: str | None, bus: FileBus) -> None:
+    """Like :func:`export_feed`, but add to a live bus; see :meth:`FileBus.append`. An end that is None is open."""
+    first, last = _time_range(
+        -_OPEN_END if start is None else _micros(spark, start), _OPEN_END if end is None else _micros(spark, end)
+    )
     with job_settings(spark):
         bus.append(feed_messages(spark.table(event_table), first, last), first)

@@ -114,11 +114,12 @@ def corrected_flights(assessed: DataFrame) -> DataFrame:
     return with_corrected_times(accepted_flights(assessed)).select(*CORRECTED_FLIGHT)
 
 
-def daylight_aware_times(assessed: DataFrame) -> DataFrame:
+def daylight_aware_times(assessed: DataFrame, *kept: str) -> DataFrame:
     """Scheduled and actual times in true UTC, for kept flights with two zones and two scheduled clocks.
 
     The scheduled arrival is placed within the 24 hours after the scheduled departure. Actual times follow
-    from the reported delays, so they fall on the right day however long the delay was.
+    from the reported delays, so they fall on the right day however long the delay was. The columns ``kept``
+    follow the times unchanged.
     """
     scheduled = accepted_flights(assessed).where(
         all_present("origin_zone", "dest_zone") & is_clock("crs_dep_time") & is_clock("crs_arr_time")
@@ -134,5 +135,6 @@ def daylight_aware_times(assessed: DataFrame) -> DataFrame:
             "scheduled_arr",
             add_seconds("scheduled_dep", F.col("dep_delay") * MINUTE).alias("actual_dep"),
             add_seconds("scheduled_arr", F.col("arr_delay") * MINUTE).alias("actual_arr"),
+            *kept,
         )
     )

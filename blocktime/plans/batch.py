@@ -14,17 +14,19 @@ from blocktime.jobs.delay_table import backfill_delays
 from blocktime.jobs.feed import export_feed
 from blocktime.jobs.main import run
 from blocktime.jobs.reload import DateRange, reload_dates
+from blocktime.jobs.report_merge import merge_flight_files
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.plans.dataset import Workspace
 from blocktime.runtime import job_settings, session_settings
 from blocktime.schemas import CORRECTED_FLIGHT, EVENT_TIME_COLUMNS
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus
-from blocktime.sources.files import PADDED_LINE_FEED, read_deliveries, read_lines
+from blocktime.sources.files import PADDED_LINE_FEED, read_deliveries, read_lines, write_deliveries
 from blocktime.sources.tables import replace_rows
 
 FEED_START, FEED_END = "2015-05-01 00:00:00 UTC", "2015-05-04 00:00:00 UTC"
 TRIAL_SAMPLE_RATE = 0.001
+FILE_DELIVERIES = 3
 SMALL_FILE_ROWS = 200_000
 RELOADS = (
     DateRange(last=date(2015, 4, 15)),
@@ -167,3 +169,15 @@ def flight_json_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = locations.load_zones(spark, JobConfig(tables=tables, location_csv=work.text_file("location_lines")))
     deliveries.correct_flight_files(spark, work.delivery_folder(), zones, tables, line_end=PADDED_LINE_FEED)
     return work.rows(tables.corrected)
+
+
+def flight_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered files, in three deliveries that ignore their order, into one current row per flight."""
+    work = Workspace(spark, data_dir)
+    tables = work.table("current", layouts.CURRENT_FLIGHTS), work.table("rejected", layouts.REJECTED_LINES_BY_FILE)
+    delivery = F.pmod(F.hash("file_name"), F.lit(FILE_DELIVERIES))
+    for number in range(FILE_DELIVERIES):
+        folder = work.path(f"delivery_{number}")
+        write_deliveries(work.data.read("flight_lines").where(delivery == number), folder)
+        merge_flight_files(spark, folder, *tables, line_end=PADDED_LINE_FEED)
+    return work.rows(tables[0]).select(*layouts.CURRENT_FLIGHTS.columns).drop("reports_by_file")

@@ -9,6 +9,7 @@ from blocktime.plans.common_sql import (
     DELIVERED,
     FEED_RANGE,
     FLIGHT_EVENTS,
+    KEY,
     MASTER_LOCATIONS,
     RAW_COLUMNS,
     STORED,
@@ -58,3 +59,11 @@ SELECT file_name, line_text, fault[1] AS reason, fault[2] AS field_name FROM lin
 """
 
 FLIGHT_JSON_CORRECTION = f"WITH {CORRECTED_DELIVERIES} SELECT * FROM corrected"
+
+FLIGHT_REPORT_MERGE = f"""
+WITH {DELIVERED}
+SELECT {RAW_COLUMNS}, file_name, min(file_name) OVER flight AS first_file, count(*) OVER flight AS reports
+FROM line_faults WHERE fault IS NULL WINDOW flight AS (PARTITION BY {KEY})
+QUALIFY row_number() OVER (
+    PARTITION BY {KEY} ORDER BY file_name DESC, {RAW_COLUMNS.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
+"""

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.analytics import connections, estimates, network, reports, traffic
+from blocktime.analytics import connections, estimates, network, propagation, rebooking, reports, traffic
 from blocktime.jobs.delay_table import windows_of_flights
 from blocktime.jobs.services import count_services, store_service_summaries
 from blocktime.operators import correction
@@ -102,6 +102,18 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connections(Dataset(spark, data_dir).read("stored_events"))
 
 
+def cancellation_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled flight's earliest replacement, direct or with one change, and the delay that this means."""
+    timed = correction.daylight_aware_times(Dataset(spark, data_dir).assessed_flights(), "cancelled", "diverted")
+    return rebooking.earliest_replacements(timed)
+
+
+def airport_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every route, how closely the destination's departure delays follow the origin's, up to six hours later."""
+    data = Dataset(spark, data_dir)
+    return propagation.delay_propagation(data.read("flights"), data.corrected_flights())
+
+
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail departure delays per airport and month."""
     return estimates.delay_quantiles(Dataset(spark, data_dir).read("flights"))

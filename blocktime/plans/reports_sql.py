@@ -15,17 +15,63 @@ from blocktime.plans.common_sql import (
 
 AIRPORT_DELAYS = AIRPORT_DELAYS_BACKFILL
 
-DAYLIGHT_AWARE_TIMES = f"""
-WITH {CORRECTED},
+_TIMED = f"""{CORRECTED},
 same_day AS (
     SELECT *, {clock("crs_dep_time", "origin_utc")} AS scheduled_dep, {clock("crs_arr_time", "dest_utc")} AS arrival
     FROM assessed WHERE reason IS NULL AND origin_zone IS NOT NULL AND dest_zone IS NOT NULL
         AND {is_clock("crs_dep_time")} AND {is_clock("crs_arr_time")}
+),
+timed AS (
+    SELECT {KEY}, scheduled_dep,
+        arrival + to_days(floor(date_diff('second', arrival, scheduled_dep) / 86400)::INT + 1) AS scheduled_arr,
+        scheduled_dep + to_minutes(dep_delay) AS actual_dep, scheduled_arr + to_minutes(arr_delay) AS actual_arr,
+        cancelled, diverted
+    FROM same_day
+)"""
+
+DAYLIGHT_AWARE_TIMES = f"WITH {_TIMED} SELECT * EXCLUDE (cancelled, diverted) FROM timed"
+
+CANCELLATION_REBOOKING = f"""
+WITH {_TIMED},
+flown AS (SELECT * FROM timed WHERE {COMPLETED} AND actual_dep < actual_arr),
+started AS (
+    SELECT DISTINCT unique_carrier, origin, lost.dest, lost.scheduled_dep, flown.dest AS via, flown.actual_arr
+    FROM timed lost JOIN flown USING (unique_carrier, origin)
+    WHERE lost.cancelled AND flown.actual_dep BETWEEN lost.scheduled_dep AND lost.scheduled_dep + INTERVAL 24 HOUR
+),
+journeys AS (
+    SELECT unique_carrier, origin, dest, scheduled_dep, actual_arr AS rebooked_arr, 1 AS legs FROM started
+    WHERE via = dest
+    UNION ALL
+    SELECT unique_carrier, started.origin, dest, started.scheduled_dep, flown.actual_arr, 2
+    FROM started JOIN flown USING (unique_carrier, dest)
+    WHERE flown.origin = via
+        AND flown.actual_dep BETWEEN started.actual_arr + INTERVAL 45 MINUTE AND started.actual_arr + INTERVAL 24 HOUR
+),
+best AS (
+    SELECT DISTINCT ON (unique_carrier, origin, dest, scheduled_dep) * FROM journeys ORDER BY rebooked_arr, legs
+)
+SELECT fl_date, unique_carrier, origin, dest, scheduled_dep, scheduled_arr, rebooked_arr, legs,
+    date_diff('minute', scheduled_arr, rebooked_arr) AS delay_minutes
+FROM timed LEFT JOIN best USING (unique_carrier, origin, dest, scheduled_dep) WHERE cancelled
+"""
+
+AIRPORT_DELAY_PROPAGATION = f"""
+WITH hourly AS (
+    SELECT airport, window_start, avg_dep_delay AS delay FROM ({AIRPORT_DELAYS})
+    WHERE minute(window_start) = 0 AND delay IS NOT NULL
+),
+lags AS (
+    SELECT DISTINCT origin, dest, unnest(range(7))::INT AS lag_hours FROM flights WHERE {COMPLETED} AND origin <> dest
+),
+pairs AS (
+    SELECT lags.*, here.delay AS x, there.delay AS y
+    FROM lags JOIN hourly here ON here.airport = origin
+    JOIN hourly there ON there.airport = dest AND there.window_start = here.window_start + to_hours(lag_hours)
 )
-SELECT {KEY}, scheduled_dep,
-    arrival + to_days(floor(date_diff('second', arrival, scheduled_dep) / 86400)::INT + 1) AS scheduled_arr,
-    scheduled_dep + to_minutes(dep_delay) AS actual_dep, scheduled_arr + to_minutes(arr_delay) AS actual_arr
-FROM same_day
+SELECT origin, dest, lag_hours, count(x) AS paired_hours,
+    if(count(x) >= 24 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, corr(x, y), NULL) AS correlation
+FROM lags LEFT JOIN pairs USING (origin, dest, lag_hours) GROUP BY ALL
 """
 
 AIRPORT_DAILY_DELAYS = f"""

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +12,26 @@ from pyspark.sql import functions as F
 
 from blocktime.config import JobConfig, Mode, StreamOptions, Until
 from blocktime.jobs.delay_table import repair_delays
-from blocktime.jobs.feed import export_feed
+from blocktime.jobs.feed import export_feed, parse_time, publish_range
 from blocktime.jobs.locations import load_zones
 from blocktime.jobs.main import run
+from blocktime.jobs.retention import daily_statistics, expire_events
 from blocktime.models.arrivals import fit_arrival_delay
 from blocktime.operators.delays import WINDOW_SECONDS
-from blocktime.plans.batch import FEED_END, FEED_START, correction_config
+from blocktime.plans.batch import FEED_END, FEED_START, FILE_DELIVERIES, correction_config
 from blocktime.plans.dataset import Workspace
 from blocktime.schemas import DELAY_WINDOW, GATE_EVENT_TYPES
 from blocktime.sources import layouts, storage
 from blocktime.sources.bus import Bus, FileBus
 from blocktime.sources.files import PADDED_LINE_FEED
 from blocktime.sources.tables import read_table
+from blocktime.streaming.accuracy import prediction_scores, run_prediction_accuracy
 from blocktime.streaming.board import run_airport_board
 from blocktime.streaming.dedup import run_message_dedup
 from blocktime.streaming.delays import run_delay_alerts, run_delay_windows
 from blocktime.streaming.flight_files import run_flight_files
 from blocktime.streaming.hourly import run_feed_health, run_taxi_quantiles
-from blocktime.streaming.intake import run_archive, run_dead_letters
+from blocktime.streaming.intake import run_archive, run_dead_letters, run_recorder
 from blocktime.streaming.pairing import run_flight_pairing
 from blocktime.streaming.prediction import run_arrival_prediction
 from blocktime.streaming.sessions import run_airport_sessions
@@ -36,8 +39,8 @@ from blocktime.streaming.status import current_status, run_flight_status
 
 IDLE_CHANNEL_LATENESS = timedelta(minutes=1)
 IDLE_CHANNEL_TIMEOUT = timedelta(minutes=5)
-FILE_DELIVERIES = 3
 MESSAGE_DELIVERIES = 4
+EXPIRY_CUTOFFS = "2015-06-02 00:00:00 UTC", "2015-06-04 00:00:00 UTC"
 
 _WINDOW_KEY = ["airport", "window_start"]
 _SingleTableJob = Callable[[SparkSession, Bus, str, StreamOptions], None]
@@ -183,6 +186,39 @@ def stream_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.rows(table).drop("publish_time")
 
 
+def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model's error per carrier and day, beside that of expecting the departure delay to last."""
+    work = Workspace(spark, data_dir)
+    fit_arrival_delay(work.data.read("flights")).save(spark, work.path("model"))
+    job = partial(run_prediction_accuracy, model_path=work.path("model"))
+    return prediction_scores(_replay(work, job, layouts.PREDICTION_ERRORS))
+
+
+def event_archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the messages in two steps, expire old events after each, and return the daily statistics."""
+    work = Workspace(spark, data_dir)
+    tables = work.tables(archive=layouts.ARCHIVE, dead_letters=layouts.DEAD_LETTERS)
+    totals, bus = work.table("totals", layouts.DAILY_TOTALS), FileBus(work.path("bus"))
+    is_early = F.col("publish_time") < parse_time(spark, EXPIRY_CUTOFFS[0])
+    for delivered, cutoff in zip((is_early, ~is_early), EXPIRY_CUTOFFS):
+        work.data.read("feed_messages").where(delivered).write.mode("append").parquet(bus.path)
+        run_archive(spark, bus, tables, work.replay())
+        expire_events(spark, tables.archive, totals, cutoff)
+    return daily_statistics(spark, tables.archive, totals)
+
+
+def event_bus_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all stored events to one bus in three ranges, and return what a subscriber got with each read."""
+    work = Workspace(spark, data_dir)
+    table, bus = work.table("received", layouts.RECEIVED), FileBus(work.path("bus"))
+    for start, end in pairwise((None, FEED_START, FEED_END, None)):
+        publish_range(spark, work.data.table_name("stored_events"), start, end, bus)
+        run_recorder(spark, bus, table, work.replay())
+    read_no = F.substring_index("batch_id", "-", -1).cast("bigint") + 1
+    received = read_table(spark, table).withColumnRenamed("event_type", "channel")
+    return received.select("channel", "message_id", "notify_time", "event_data", read_no.alias("read_no"))
+
+
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files in three micro-batches, and return the event table."""
     work = Workspace(spark, data_dir)

@@ -10,6 +10,7 @@ from blocktime.plans.common_sql import (
     FLIGHT_EVENTS,
     KEY,
     MESSAGES,
+    STORED,
     delay_windows,
 )
 from blocktime.schemas import EVENT_PAYLOAD, FLIGHT_KEY
@@ -118,18 +119,54 @@ SELECT channel, time_bucket(INTERVAL 1 HOUR, publish_time) AS hour_start, count(
 FROM (SELECT *, (epoch_us(publish_time) - epoch_us(notify_time)) / 1e6 AS waited FROM messages) GROUP BY ALL
 """
 
-STREAM_ARRIVAL_PREDICTION = f"""
-WITH {MESSAGES},
+_PREDICTIONS = f"""{MESSAGES},
 moments AS (
     SELECT avg(dep_delay) AS d, avg(taxi_out) AS t, avg(arr_delay) AS a,
         var_pop(dep_delay) AS dd, var_pop(taxi_out) AS tt, covar_pop(dep_delay, taxi_out) AS dt,
         covar_pop(dep_delay, arr_delay) AS da, covar_pop(taxi_out, arr_delay) AS ta
     FROM flights WHERE {COMPLETED} AND dep_delay + taxi_out + arr_delay IS NOT NULL
+),
+predictions AS (
+    SELECT DISTINCT message_id, {KEY}, event_time, dep_delay, taxi_out, (
+        SELECT a + ((dep_delay - d) * (da * tt - ta * dt) + (taxi_out - t) * (ta * dd - da * dt)) / (dd * tt - dt * dt)
+        FROM moments) AS predicted_arr_delay
+    FROM usable WHERE channel = 'wheelsoff' AND event_type = 'wheelsoff'
+)"""
+
+STREAM_ARRIVAL_PREDICTION = f"WITH {_PREDICTIONS} SELECT * EXCLUDE (fl_date, crs_dep_time) FROM predictions"
+
+STREAM_PREDICTION_ACCURACY = f"""
+WITH {_PREDICTIONS},
+arrivals AS (
+    SELECT {KEY}, event_time AS arrived_at, arr_delay FROM usable
+    WHERE channel = 'arrived' AND event_type = 'arrived' AND arr_delay IS NOT NULL
+),
+outcomes AS (
+    SELECT message_id, unique_carrier, event_time::DATE AS takeoff_date, dep_delay, predicted_arr_delay,
+        first(arr_delay ORDER BY arrived_at, arr_delay)
+            FILTER (arrived_at BETWEEN event_time AND event_time + INTERVAL 24 HOUR) AS outcome
+    FROM predictions LEFT JOIN arrivals USING ({KEY})
+    WHERE predicted_arr_delay IS NOT NULL AND unique_carrier IS NOT NULL GROUP BY ALL
 )
-SELECT DISTINCT message_id, unique_carrier, origin, dest, event_time, dep_delay, taxi_out, (
-    SELECT a + ((dep_delay - d) * (da * tt - ta * dt) + (taxi_out - t) * (ta * dd - da * dt)) / (dd * tt - dt * dt)
-    FROM moments) AS predicted_arr_delay
-FROM usable WHERE channel = 'wheelsoff' AND event_type = 'wheelsoff'
+SELECT unique_carrier, takeoff_date, count(*) AS predictions, count(outcome) AS scored,
+    avg(abs(predicted_arr_delay - outcome)) AS model_error, avg(abs(dep_delay - outcome)) AS baseline_error
+FROM outcomes GROUP BY ALL
+"""
+
+EVENT_ARCHIVE_RETENTION = f"""
+WITH {MESSAGES}
+SELECT airport, event_time::DATE AS event_date, if(event_time < DATE '2015-06-04', 'totals', 'archive') AS tier,
+    count(*) AS num_flights, avg(dep_delay) FILTER (event_type = 'departed') AS avg_dep_delay,
+    avg(arr_delay) FILTER (event_type = 'arrived') AS avg_arr_delay
+FROM at_gates GROUP BY ALL
+"""
+
+EVENT_BUS_PUBLISH = f"""
+WITH {STORED}
+SELECT event_type AS channel, row_number() OVER (PARTITION BY event_type ORDER BY event_time, event_data) AS message_id,
+    event_time AS notify_time, event_data,
+    dense_rank() OVER (ORDER BY event_time >= DATE '2015-05-01', event_time >= DATE '2015-05-04') AS read_no
+FROM stored WHERE {COMPLETED}
 """
 
 STREAM_FLIGHT_FILES = f"WITH {CORRECTED_DELIVERIES}, {FLIGHT_EVENTS} SELECT * FROM flight_events"

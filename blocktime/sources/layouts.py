@@ -39,8 +39,23 @@ SERVICE_SUMMARIES = Layout(
     ("month_start",),
 )
 
+# Tables that batch jobs update, a partition at a time.
+CURRENT_FLIGHTS = Layout(
+    {
+        **schemas.RAW_FLIGHT,
+        "file_name": "string",
+        "first_file": "string",
+        "reports": "bigint",
+        "reports_by_file": "map<string, bigint>",
+    },
+    ("fl_date",),
+)
+REJECTED_LINES_BY_FILE = Layout(REJECTED_LINES.columns, ("file_name",))
+DAILY_TOTALS = Layout({"airport": "string", **schemas.DELAY_TOTALS, "event_date": "date"}, ("event_date",))
+
 # Tables that streams append to.
 ARCHIVE = _appended(schemas.EVENT_PAYLOAD, event_date="date")
+RECEIVED = _appended(schemas.MESSAGE)
 DELAYS = _appended(schemas.DELAY_WINDOW, window_date="date")
 MISSED = _appended({"airport": "string", "window_start": "timestamp", "dropped_late": "bigint"}, window_date="date")
 DEAD_LETTERS = _appended(
@@ -71,6 +86,16 @@ PREDICTIONS = _appended(
     },
     hour="bigint",
 )
+PREDICTION_ERRORS = _appended(
+    {
+        "unique_carrier": "string",
+        "predictions": "bigint",
+        "scored": "bigint",
+        "model_minutes": "double",
+        "baseline_minutes": "double",
+    },
+    takeoff_date="date",
+)
 ALERTS = _appended(
     {
         "airport": "string",

@@ -38,3 +38,9 @@ def run_dead_letters(spark: SparkSession, bus: Bus, table: str, options: StreamO
     subscription = Subscription(spark, bus, [ALL_CHANNELS], options)
     unusable = dead_letters(parse_messages(subscription.messages()), options.strict)
     subscription.run(Output("dead_letters", unusable, append_to(spark, table)))
+
+
+def run_recorder(spark: SparkSession, bus: Bus, table: str, options: StreamOptions) -> None:
+    """Append every delivery as it came, envelope included, so that the bus can be audited or replayed later."""
+    subscription = Subscription(spark, bus, [ALL_CHANNELS], options)
+    subscription.run(Output("recorder", subscription.messages(), append_to(spark, table)))

@@ -24,6 +24,7 @@ from blocktime.plans.dataset import Workspace
 from blocktime.sources import layouts
 from blocktime.sources.bus import FileBus, KafkaBus
 from blocktime.streaming import runner
+from blocktime.streaming.accuracy import prediction_scores, run_prediction_accuracy
 from blocktime.streaming.board import run_airport_board
 from blocktime.streaming.dedup import run_message_dedup
 from blocktime.streaming.delays import run_delay_alerts, run_delay_job, run_delay_windows
@@ -158,6 +159,14 @@ def test_predictions_resume_and_ignore_a_late_redelivery(spark, work, publisher,
     assert_table_is(work, table, streams_sql.STREAM_ARRIVAL_PREDICTION)
 
 
+def test_prediction_scores_resume(spark, work, small_dir, publisher, options, thirds):
+    table, options = work.table("errors", layouts.PREDICTION_ERRORS), replace(options, allowed_lateness=PATIENT)
+    fit_arrival_delay(work.data.read("flights")).save(spark, work.path("model"))
+    job = partial(run_prediction_accuracy, spark, publisher.bus, table, model_path=work.path("model"))
+    run_with_interruptions(job, options, publisher, thirds)
+    assert_same_rows(prediction_scores(work.rows(table)), run_sql(streams_sql.STREAM_PREDICTION_ACCURACY, small_dir))
+
+
 def test_taxi_hours_resume(spark, work, small_dir, publisher, options, thirds):
     table, options = work.table("taxi", layouts.TAXI_QUANTILES), replace(options, allowed_lateness=PATIENT)
     job = partial(run_taxi_quantiles, spark, publisher.bus, table)

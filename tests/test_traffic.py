@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocktime.analytics.connections import missed_connections
+from blocktime.analytics.rebooking import earliest_replacements
 from blocktime.analytics.traffic import inbound_airborne, taxi_time_by_queue
 from blocktime.operators.delays import delay_windows, event_airport
 from blocktime.operators.running import running_max, running_sum, with_earlier
@@ -100,3 +101,17 @@ def test_a_flight_is_airborne_from_take_off_until_just_before_landing(spark):
         (at("10:05"), 2, 6.0),
         (at("10:10"), 1, None),
     ]
+
+
+def test_a_replacement_keeps_to_both_waits_and_takes_the_fewest_legs(spark):
+    def hours(number: float):
+        return at("00:00") + timedelta(hours=number)
+
+    flown = [("A", "B", -0.25, 1), ("A", "B", 24, 26), ("A", "X", 0, 1), ("X", "B", 1.5, 3), ("X", "B", 1.75, 26)]
+    flown += [("A", "X", 10, 11), ("X", "C", 35, 36), ("X", "D", 35.25, 36), ("A", "D", 24.25, 25)]
+    trips = [(*leg, False) for leg in flown] + [("A", dest, 0, 2, True) for dest in "BBCD"]
+    rows = [("any", "Q0", a, b, *[hours(off), hours(on)] * 2, lost, False) for a, b, off, on, lost in trips]
+    columns = "fl_date unique_carrier origin dest scheduled_dep scheduled_arr actual_dep actual_arr cancelled diverted"
+    found = earliest_replacements(spark.createDataFrame(rows, columns.split()))
+    expected = [("B", hours(26), 1, 1440)] * 2 + [("C", hours(36), 2, 2040), ("D", None, None, None)]
+    assert values(found.orderBy("dest"), "dest", "rebooked_arr", "legs", "delay_minutes") == expected
