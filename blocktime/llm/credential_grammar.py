@@ -7,7 +7,7 @@ also counts the characters themselves, so fixed prefixes stay literal while rand
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
@@ -67,12 +67,16 @@ def _fold(settled: _State, subtree: _State) -> None:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Per state, for each character that may follow and for the end: its log probability and the next state."""
+    """Per state, for each character that may follow and for the end: its log probability and the next state.
+
+    A loop forgets how long a random part was, so the length of the ``shortest`` example is kept beside them.
+    """
 
     states: list[dict[str, tuple[float, int]]]
+    shortest: int
 
     @classmethod
-    def learn(cls, examples: Iterable[str], significance: float = 0.01) -> "Automaton":
+    def learn(cls, examples: Sequence[str], significance: float = 0.01) -> "Automaton":
         """From one or more texts over ``ALPHABET``. A smaller ``significance`` merges more, and generalises more."""
         root = _prefix_tree(sorted(examples))
         settled = {root: 0}
@@ -88,10 +92,12 @@ class Automaton:
                 _fold(twin, subtree)
             else:
                 settled[subtree] = len(settled)
-        return cls([_probabilities(state, settled) for state in settled])
+        return cls([_probabilities(state, settled) for state in settled], min(map(len, examples)))
 
     def log_likelihood(self, text: str) -> float:
         """Minus infinity for a text that the automaton cannot produce."""
+        if len(text) < self.shortest:
+            return -math.inf
         total, state = 0.0, 0
         for character in (*text, _END):
             if (move := self.states[state].get(character)) is None:

@@ -1,7 +1,7 @@
 """Finding and redacting credentials, by fixed rules and by formats that are learned from labelled ones.
 
-The rules find a credential by its surroundings or by a known shape. Their matches teach the automata what such
-credentials look like, so that the same kind is also found where nothing announces it.
+The rules find a credential by its surroundings or by a known shape. Their matches, and examples of other
+formats, teach the automata what credentials look like, so that they are also found where nothing announces them.
 """
 
 import json
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.llm.credential_formats import example_credentials
 from blocktime.llm.credential_grammar import ALPHABET, Automaton
 from blocktime.llm.documents import whole_text
 from blocktime.llm.tasks import Columns, map_batches, map_groups, per_text
@@ -124,23 +125,23 @@ def _ordinary_steps(tokens: DataFrame) -> dict[tuple[str, str], float]:
 
 def _learn_format(examples: pa.Table) -> Columns:
     automaton = Automaton.learn(examples["value"].to_pylist())
-    return [examples["kind"][0].as_py()], [json.dumps(automaton.states)]
+    return [examples["kind"][0].as_py()], [json.dumps(automaton.states)], [automaton.shortest]
 
 
 def fit_secret_model(
     docs: DataFrame, credentials: DataFrame | None = None, examples_per_kind: int = 1000, longest_example: int = 200
 ) -> SecretModel:
-    """Learn a format from each rule's matches in ``docs``, and from further ``credentials`` (``kind``, ``value``).
+    """Learn a format from each rule's matches in ``docs``, and from labelled ``credentials`` (``kind``, ``value``).
 
-    Each automaton is inferred in a task of its own, from at most ``examples_per_kind`` distinct values of at
-    most ``longest_example`` characters: those with the least hashes. Null or empty values, and those with
-    characters that no candidate has, are left out. A kind without examples gets no automaton. What ordinary
-    tokens look like is counted over all documents.
+    By default the latter are examples of widely used formats. Each automaton is inferred inside a task, from
+    at most ``examples_per_kind`` distinct values of at most ``longest_example`` characters: those with the
+    least hashes. Null or empty values, and those with characters that no candidate has, are left out. A kind
+    without examples gets no automaton. What ordinary tokens look like is counted over all documents.
     """
+    if credentials is None:
+        credentials = small_table(docs.sparkSession, example_credentials(), "kind string, value string")
     tokens = staged(map_batches(docs.select(whole_text()), _tokens, "kind string, value string, count long"))
-    labelled = tokens.select("kind", "value")
-    if credentials is not None:
-        labelled = labelled.union(credentials.select("kind", "value"))
+    labelled = tokens.select("kind", "value").union(credentials.select("kind", "value"))
     is_usable = F.length("value").between(1, longest_example) & (F.translate("value", ALPHABET, "") == "")
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     sample = (
@@ -149,8 +150,8 @@ def fit_secret_model(
         .withColumn("place", place)
         .where(F.col("place") <= examples_per_kind)
     )
-    learned = map_groups(sample, ["kind"], _learn_format, "kind string, states string").collect()
-    formats = {kind: Automaton(json.loads(states)) for kind, states in learned}
+    learned = map_groups(sample, ["kind"], _learn_format, "kind string, states string, shortest int").collect()
+    formats = {kind: Automaton(json.loads(states), shortest) for kind, states, shortest in learned}
     return SecretModel(formats, _ordinary_steps(tokens.where(F.col("kind").isNull())))
 
 

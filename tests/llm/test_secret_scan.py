@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blocktime.llm import queries
+from blocktime.llm.credential_formats import FORMATS, example_credentials
 from blocktime.llm.credential_grammar import Automaton
 from blocktime.llm.secret_scan import LEARNED, SecretModel, find_secrets, fit_secret_model, redact_secrets
 from blocktime.llm.tasks import small_table
@@ -87,7 +88,7 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_part():
     assert all(sum(math.exp(move[0]) for move in state.values()) == pytest.approx(1) for state in automaton.states)
     for key in service_keys(50, seed=4):
         assert automaton.log_likelihood(key) > automaton.log_likelihood("xy" + key[2:]) + 10 > -math.inf
-        assert automaton.log_likelihood(key.upper()) == -math.inf
+        assert automaton.log_likelihood(key.upper()) == automaton.log_likelihood(key[:-1]) == -math.inf
 
 
 def test_unseen_credentials_are_found_where_nothing_announces_them(model):
@@ -114,8 +115,10 @@ def test_redaction_replaces_values_and_changes_nothing_else(spark, model):
     assert redacted.columns == docs.columns and not any(values(find_secrets(redacted, model), "secrets"))
 
 
-def test_odd_and_missing_documents_teach_nothing_and_hold_nothing(odd_docs, no_docs):
-    ignorant = fit_secret_model(odd_docs)
-    assert ignorant.formats == fit_secret_model(no_docs).formats == {}
-    assert values(find_secrets(odd_docs, ignorant), "secrets") == [[]] * len(ODD_ROWS)
-    assert find_secrets(no_docs, ignorant).isEmpty()
+def test_odd_and_missing_documents_hold_nothing_and_leave_the_well_known_formats(odd_docs, no_docs):
+    plain = fit_secret_model(odd_docs)
+    assert plain.formats == fit_secret_model(no_docs).formats and set(plain.formats) == set(FORMATS)
+    assert values(find_secrets(odd_docs, plain), "secrets") == [[]] * len(ODD_ROWS)
+    assert find_secrets(no_docs, plain).isEmpty() and plain.spans(" ".join(ORDINARY), 12) == []
+    unseen = example_credentials(50, seed=1)
+    assert sum(kind in (span[4] for span in plain.spans(value, 12)) for kind, value in unseen) >= 0.98 * len(unseen)
