@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blocktime.llm.credential_formats import example_credentials
 from blocktime.llm.credential_grammar import ALPHABET, Automaton
 from blocktime.llm.documents import whole_text
-from blocktime.llm.tasks import Columns, map_batches, map_groups, per_text
+from blocktime.llm.tasks import Columns, map_batches, map_groups, per_text, small_table
 from blocktime.runtime import staged
 
 RULES = ("assign", "access", "hex")
