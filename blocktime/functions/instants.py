@@ -1,5 +1,7 @@
 """Arithmetic, parsing and formatting of instants, always in UTC."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,16 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), DAY).cast("int"))
 
 
+def days_of(date: Column | str) -> Column:
+    """Aggregate: the distinct dates as days since the epoch, which unlike Python's dates hold any year."""
+    return F.collect_set(F.unix_date(date))
+
+
+def is_among_days(date: str, days: Iterable[int]) -> Column:
+    """True if the column holds one of the collected :func:`days_of`. It prunes partitions."""
+    return F.col(date).isin([F.expr(f"date_from_unix_date({day})") for day in days])
+
+
 def utc_hour(instant: Column | str) -> Column:
     return F.pmod(floor_div(F.unix_seconds(instant), HOUR), F.lit(24)).cast("int")
 

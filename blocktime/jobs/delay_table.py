@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.config import Tables
-from blocktime.functions.instants import add_seconds, utc_date
+from blocktime.functions.instants import add_seconds, days_of, is_among_days, utc_date
 from blocktime.jobs.feed import parse_time_range
 from blocktime.operators.correction import assess_flights, corrected_flights
 from blocktime.operators.delays import DELAY_FIELDS, WINDOW_SECONDS, delay_windows, gate_events
@@ -49,8 +49,8 @@ def windows_of_messages(messages: DataFrame) -> DataFrame:
 
 
 def _stored_on_dates_of(windows: DataFrame, table: str) -> DataFrame:
-    (dates,) = windows.agg(F.collect_set(utc_date("window_start"))).first()
-    return TableUpdater.of(windows.sparkSession, table).read().where(F.col("window_date").isin(dates))
+    (days,) = windows.agg(days_of(utc_date("window_start"))).first()
+    return TableUpdater.of(windows.sparkSession, table).read().where(is_among_days("window_date", days))
 
 
 def merge_windows(windows: DataFrame, table: str, batch_id: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.functions.instants import days_of, is_among_days
 from blocktime.jobs.deliveries import quarantine_lines
 from blocktime.operators.flight_lines import parse_flight_lines
 from blocktime.runtime import cached, job_settings
@@ -46,5 +47,5 @@ def merge_flight_files(
     with job_settings(spark), cached(parse_flight_lines(read_deliveries(spark, folder, line_end))) as parsed:
         quarantine_lines(parsed, quarantine, strict, replace_partitions)
         reports, updater = parsed.where(F.col("reason").isNull()), TableUpdater.of(spark, table)
-        (dates,) = reports.agg(F.collect_set("fl_date")).first()
-        updater.replace_partitions(merged_reports(updater.read().where(F.col("fl_date").isin(dates)), reports))
+        (days,) = reports.agg(days_of("fl_date")).first()
+        updater.replace_partitions(merged_reports(updater.read().where(is_among_days("fl_date", days)), reports))

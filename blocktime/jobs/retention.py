@@ -1,12 +1,11 @@
 """Keeping the event archive small: old events are folded into daily totals per airport, and then deleted."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.instants import utc_date
+from blocktime.functions.instants import days_of, is_among_days, utc_date
 from blocktime.jobs.feed import parse_time
 from blocktime.operators.delays import event_airport, statistics, totals_of_events, totals_of_totals
 from blocktime.runtime import checkpointed, job_settings
@@ -26,8 +25,8 @@ def _daily_totals(events: DataFrame) -> DataFrame:
     return events.groupBy(event_airport().alias("airport"), "event_date").agg(*totals_of_events())
 
 
-def _in_scope(batches: list[str], dates: list[date]) -> Column:
-    return F.col("batch_id").isin(batches) & F.col("event_date").isin(dates)
+def _in_scope(batches: list[str], days: list[int]) -> Column:
+    return F.col("batch_id").isin(batches) & is_among_days("event_date", days)
 
 
 def _apply_expiry(spark: SparkSession, archive: str, totals: str, entry: str) -> None:
@@ -54,16 +53,16 @@ def expire_events(spark: SparkSession, archive: str, totals: str, cutoff: str) -
         journal.recover()
         old = read_table(spark, archive).where(F.col("event_date") <= utc_date(before))
         expired = old.where(F.col("event_time") < before)
-        scope = checkpointed(expired.agg(F.collect_set("batch_id"), F.collect_set("event_date")))
-        batches, dates = scope.first()
-        if not dates:
+        scope = checkpointed(expired.agg(F.collect_set("batch_id"), days_of("event_date")))
+        batches, days = scope.first()
+        if not days:
             return
-        known = read_table(spark, totals).where(F.col("event_date").isin(dates))
+        known = read_table(spark, totals).where(is_among_days("event_date", days))
         merged = known.unionByName(_daily_totals(expired)).groupBy("airport", "event_date").agg(*totals_of_totals())
         with journal.entry() as entry:
             merged.write.parquet(f"{entry}/totals")
             old.where(_in_scope(batches, dates) & (F.col("event_time") >= before)).write.parquet(f"{entry}/kept")
-            scope.toDF("batches", "dates").write.parquet(f"{entry}/scope")
+            scope.toDF("batches", "days").write.parquet(f"{entry}/scope")
 
 
 def daily_statistics(spark: SparkSession, archive: str, totals: str) -> DataFrame:
