@@ -61,7 +61,7 @@ def expire_events(spark: SparkSession, archive: str, totals: str, cutoff: str) -
         merged = known.unionByName(_daily_totals(expired)).groupBy("airport", "event_date").agg(*totals_of_totals())
         with journal.entry() as entry:
             merged.write.parquet(f"{entry}/totals")
-            old.where(_in_scope(batches, dates) & (F.col("event_time") >= before)).write.parquet(f"{entry}/kept")
+            old.where(_in_scope(batches, days) & (F.col("event_time") >= before)).write.parquet(f"{entry}/kept")
             scope.toDF("batches", "days").write.parquet(f"{entry}/scope")
 
 
