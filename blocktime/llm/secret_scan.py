@@ -14,19 +14,23 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.llm.credential_formats import example_credentials
 from blocktime.llm.credential_grammar import ALPHABET, Automaton
 from blocktime.llm.documents import whole_text
 from blocktime.llm.tasks import Columns, map_batches, map_groups, per_text, small_table
+from blocktime.llm.training_samples import sample_per_label
 from blocktime.runtime import staged
 
 RULES = ("assign", "access", "hex")
 LEARNED = "learned"
 PLACEHOLDER = "[SECRET]"
 
+# Only so many kinds, those with most examples, get an automaton. This bounds the model that every task gets.
+MAX_FORMATS = 200
+
 # The rules' patterns, and the words of which an assignment has one.
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -125,7 +129,7 @@ def _ordinary_steps(tokens: DataFrame) -> dict[tuple[str, str], float]:
 
 def _learn_format(examples: pa.Table) -> Columns:
     automaton = Automaton.learn(examples["value"].to_pylist())
-    return [examples["kind"][0].as_py()], [json.dumps(automaton.states)], [automaton.shortest]
+    return [examples["label"][0].as_py()], [json.dumps(automaton.states)], [automaton.shortest]
 
 
 def fit_secret_model(
@@ -134,8 +138,8 @@ def fit_secret_model(
     """Learn a format from each rule's matches in ``docs``, and from labelled ``credentials`` (``kind``, ``value``).
 
     By default the latter are examples of widely used formats. Each automaton is inferred inside a task, from
-    at most ``examples_per_kind`` distinct values of at most ``longest_example`` characters: those with the
-    least hashes. Null or empty values, and those with characters that no candidate has, are left out. A kind
+    at most ``examples_per_kind`` distinct values of at most ``longest_example`` characters, chosen by
+    their hashes. Null or empty values, and those with characters that no candidate has, are left out. A kind
     without examples gets no automaton. What ordinary tokens look like is counted over all documents.
     """
     if credentials is None:
@@ -143,14 +147,8 @@ def fit_secret_model(
     tokens = staged(map_batches(docs.select(whole_text()), _tokens, "kind string, value string, count long"))
     labelled = tokens.select("kind", "value").union(credentials.select("kind", "value"))
     is_usable = F.length("value").between(1, longest_example) & (F.translate("value", ALPHABET, "") == "")
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = (
-        labelled.where(F.col("kind").isNotNull() & is_usable)
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= examples_per_kind)
-    )
-    learned = map_groups(sample, ["kind"], _learn_format, "kind string, states string, shortest int").collect()
+    _, sample = sample_per_label(labelled.dropna().where(is_usable), examples_per_kind, MAX_FORMATS)
+    learned = map_groups(sample, ["label"], _learn_format, "kind string, states string, shortest int").collect()
     formats = {kind: Automaton(json.loads(states), shortest) for kind, states, shortest in learned}
     return SecretModel(formats, _ordinary_steps(tokens.where(F.col("kind").isNull())))
 
