@@ -20,6 +20,7 @@ BROADCAST_WORDS = 500_000
 
 # A word has at most one id per byte, so this and the number of words bound the broadcast.
 _LONGEST_BROADCAST_WORD = 32
+_ITEMS_PER_ROW = 16
 _DOCUMENTS_AT_ONCE = 256
 
 
@@ -63,21 +64,29 @@ def _looked_up(
 ) -> DataFrame:
     """Join each ``row``'s ``items`` to a bounded table ``item, part`` and concatenate the parts as ``joined``.
 
-    A broadcast join streams a row's items past in order, so they are put together again without a shuffle.
+    An item that the table lacks gives ``missing``, and a null one nothing. A broadcast join streams a row's
+    items past in order, so they are put together again without a shuffle. Handing a row to Python costs far
+    more than a lookup, so neighbouring items share a row, and their joins share the broadcast.
     """
-    position = F.zeroifnull("position").alias("position")
+    places, position = range(_ITEMS_PER_ROW), F.col("position")
+    last_position = (F.zeroifnull(F.array_size("items")) / _ITEMS_PER_ROW).cast("int")
     found = (
-        rows.select("row", F.posexplode_outer(items).alias("position", "item"))
-        .join(F.broadcast(parts.toDF("item", "part")), "item", "left")
-        .select(F.when(position == 0, F.col("row")).alias("row"), position, "part")
+        rows.select("row", items.alias("items"))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
+        .withColumns({f"item_{place}": F.get("items", position * _ITEMS_PER_ROW + place) for place in places})
     )
+    for place in places:
+        found = found.join(F.broadcast(parts.toDF(f"item_{place}", f"part_{place}")), f"item_{place}", "left")
+    unmatched = (F.when(F.isnull(f"item_{place}"), b"").otherwise(missing) for place in places)
+    part = F.concat(*(F.coalesce(f"part_{place}", other) for place, other in zip(places, unmatched))).alias("part")
+    found = found.select(F.when(position == 0, F.col("row")).alias("row"), position, part)
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for table, bounds in whole_runs(batches, lambda table: table["position"].to_numpy() == 0):
             positions = table["position"].to_numpy()
             if np.any((np.diff(positions, prepend=-1) != 1) & (positions != 0)):
                 raise RuntimeError("the join did not keep the items of a document in order")
-            lists = pa.ListArray.from_arrays(bounds, table["part"].combine_chunks().fill_null(missing))
+            lists = pa.ListArray.from_arrays(bounds, table["part"].combine_chunks())
             yield table["row"].drop_null().combine_chunks(), finish(pc.binary_join(lists, b""))
 
     schema = StructType().add("row", rows.schema["row"].dataType).add("joined", BinaryType())
