@@ -13,11 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.llm.documents import beside, whole_text
 from blocktime.llm.tasks import Columns, as_matrix, map_groups, per_text, small_table
+from blocktime.llm.training_samples import sample_per_label
 
 UNDETERMINED = "und"
 
@@ -139,49 +140,36 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
     Every machine is trained in a task of its own, on at most ``texts_per_side`` distinct whole texts for
-    each side. They are those with the least hashes, so neither copies nor partitioning sway the sample. Only
-    the ``max_languages`` labels with most texts are learned, which bounds the model at 128 KB per pair of
-    them. Without any usable row the model knows no language.
+    each side, chosen by their hashes. Only the ``max_languages`` labels with most texts are learned, which
+    bounds the model at 128 KB per pair of them. Without any usable row the model knows no language.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(F.col("lang").cast("string"), whole_text())
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = (
-        rows.select("lang", "key")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= texts_per_side)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    )
-    # Among full samples, the one with the least last hash was drawn from most texts.
-    keys = dict(chosen.orderBy(F.desc(F.size("keys")), F.array_max("keys"), "lang").take(max_languages))
+    rows = labelled.select(F.col("lang").cast("string"), whole_text()).dropna().where(F.col("text").rlike(r"\p{L}"))
+    learned, sample = sample_per_label(rows, texts_per_side, max_languages)
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
-    for language in sorted(keys):
+    for language in learned:
         members[family_of.get(language, f"only {language}")].append(language)
     ballots = [members, *({language: [language] for language in relatives} for relatives in members.values())]
     duels = [pair for ballot in ballots for pair in combinations(ballot.values(), 2)]
     entrants = [
-        (language, key, number, side)
+        (language, number, side, max(1, texts_per_side // len(languages)))
         for number, pair in enumerate(duels)
         for side, languages in zip((1, -1), pair)
         for language in languages
-        for key in keys[language][: max(1, texts_per_side // len(languages))]
     ]
-    weights = _train_machines(rows, small_table(spark, entrants, "lang string, key long, duel int, side int"))
+    weights = _train_machines(sample, entrants)
     machines = np.split(weights, np.cumsum([len(ballot) * (len(ballot) - 1) // 2 for ballot in ballots])[:-1])
     family, *within = (Vote(list(ballot), np.ascontiguousarray(own.T)) for ballot, own in zip(ballots, machines))
     return LanguageModel(family, dict(zip(members, within)))
 
 
-def _train_machines(rows: DataFrame, entrants: DataFrame) -> np.ndarray:
-    """One row of weights per duel. The parameters of the fit bound the ``entrants``."""
-    text = ["lang", "key"]
-    sample = rows.join(F.broadcast(entrants), text, "left_semi").dropDuplicates(text).join(F.broadcast(entrants), text)
-    machines = map_groups(sample, ["duel"], _train_machine, "duel int, weights array<float>", order=text).toArrow()
+def _train_machines(sample: DataFrame, entrants: list[tuple]) -> np.ndarray:
+    """One row of weights per duel. Each entrant is a language, its duel and side, and how many texts it brings."""
+    quotas = F.broadcast(small_table(sample.sparkSession, entrants, "label string, duel int, side int, quota int"))
+    texts = sample.join(quotas, "label").where("place <= quota").withColumnRenamed("value", "text")
+    schema = "duel int, weights array<float>"
+    machines = map_groups(texts, ["duel"], _train_machine, schema, order=["label", "place"]).toArrow()
     return as_matrix(machines.sort_by("duel")["weights"]) if len(machines) else np.empty((0, 0), np.float32)
 
 
