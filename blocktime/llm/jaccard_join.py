@@ -3,6 +3,7 @@
 Exact copies count as one text from the start. Texts that share a band hash form a bucket, and the pairs of a
 bucket are verified on their full n-gram sets. A bucket is cut into tiles of bounded size, whose pairs are
 verified as a matrix inside one task, so that no pair is ever a row unless the pairs themselves are asked for.
+Every link is counted, so the tiles of one group of n different near copies do grow with the square of n.
 """
 
 from collections.abc import Iterator
@@ -11,17 +12,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.llm.documents import beside, doc_id, whole_text
 from blocktime.llm.minhash import Banding, jaccard_matrix, ngram_set
 from blocktime.llm.tasks import Columns, as_matrix, map_batches, map_groups, text_slices
 from blocktime.operators.graphs import connected_components
-from blocktime.runtime import measure, staged
+from blocktime.runtime import as_lookup, measure, staged
 
 # A tile has two blocks. Each has about this many texts or this many n-grams, whichever comes first.
-TEXTS_PER_BLOCK = 1024
+TEXTS_PER_BLOCK = 512
 _GRAMS_PER_BLOCK = 400_000
 
 _TILE = ("bucket", "low_block", "high_block")
@@ -139,24 +140,49 @@ class JaccardJoin:
         distinct = self._signed.where("grams > 0").groupBy("text_key").agg(F.count("*").alias("copies"), *facts)
         return staged(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    def _memberships(self) -> DataFrame:
-        """Each ``node`` that shares a band hash, with the ``buckets`` in which it has to be verified.
+    def _blocks(self, counts: Column) -> Column:
+        """Aggregate: how many blocks the texts need for which ``counts`` is true."""
+        texts, grams = F.count_if(counts), F.sum(F.when(counts, F.col("grams")))
+        return F.least(texts, F.ceil(F.greatest(texts / self._texts_per_block, grams / _GRAMS_PER_BLOCK)))
+
+    def _collisions(self) -> DataFrame:
+        """Each ``node`` in each shared ``bucket``; with the bucket's least node as ``crowd`` if it is a large one.
 
         Near copies collide in most bands. Of the buckets with the very same texts only the first is kept, since
         no pair can collide first in a later one.
         """
         members = self._texts.select("node", "grams", F.posexplode("hashes").alias("band", "bucket"))
-        load = F.greatest(F.count("*") / self._texts_per_block, F.sum("grams") / _GRAMS_PER_BLOCK)
         identity = {"low": F.min("node"), "high": F.max("node"), "digest": F.bit_xor(F.xxhash64("node"))}
+        crowd = F.when(self._blocks(F.lit(True)) > 1, F.min("node")).alias("crowd")
         buckets = (
             members.groupBy("bucket", "band")
-            .agg(F.ceil(load).alias("blocks"), *(value.alias(name) for name, value in identity.items()))
+            .agg(crowd, *(value.alias(name) for name, value in identity.items()))
             .where("low < high")
             .groupBy(*identity)
-            .agg(F.min_by("bucket", "band").alias("bucket"), F.min("blocks").alias("blocks"))
+            .agg(F.min_by("bucket", "band").alias("bucket"), F.min("crowd").alias("crowd"))
+            .drop(*identity)
         )
-        buckets_of_node = F.collect_list(F.struct("bucket", "band", "blocks")).alias("buckets")
-        return members.join(measure(staged(buckets)).for_join(), "bucket").groupBy("node").agg(buckets_of_node)
+        return staged(members.join(measure(staged(buckets)).for_join(), "bucket"))
+
+    def _memberships(self) -> DataFrame:
+        """Each ``node`` with its ``buckets``: in each its ``block``, and how many of the first blocks it ``faces``.
+
+        A large group of near copies fills a bucket of its own in every band, with nearly the same texts. So each
+        text joins the least crowd among its buckets, and a crowd is verified once, as a band before all others.
+        In a bucket, the texts of the least crowd are then ``acquainted``, and face only the blocks of the rest.
+        """
+        acquainted, strangers, spread = F.col("acquainted"), F.col("strange_blocks"), F.xxhash64("node")
+        in_bands = self._collisions().withColumn("crowd", F.min("crowd").over(Window.partitionBy("node")))
+        crowds = in_bands.dropna().selectExpr("node", "grams", "-1 AS band", "xxhash64(crowd) AS bucket").distinct()
+        members = staged(in_bands.unionByName(crowds, allowMissingColumns=True))
+        least = as_lookup(members.dropna().groupBy("bucket").agg(F.min("crowd").alias("least")))
+        members = members.join(least, "bucket", "left").withColumn("acquainted", F.expr("(crowd = least) IS TRUE"))
+        sizes = self._blocks(~acquainted).alias("strange_blocks"), self._blocks(acquainted).alias("acquainted_blocks")
+        block = F.when(acquainted, strangers + F.pmod(spread, "acquainted_blocks")).otherwise(F.pmod(spread, strangers))
+        faces = F.when(acquainted, strangers).otherwise(strangers + F.col("acquainted_blocks"))
+        place = F.struct("bucket", "band", "crowd", block.alias("block"), faces.alias("faces"))
+        unsettled = as_lookup(members.groupBy("bucket").agg(*sizes).where(strangers > 0))
+        return members.join(unsettled, "bucket").groupBy("node").agg(F.collect_list(place).alias("buckets"))
 
     def _tiles(self) -> DataFrame:
         """The texts of the shared buckets, once for each tile that has their block."""
@@ -169,16 +195,16 @@ class JaccardJoin:
             .select("node", "text")
             .dropDuplicates(["node"])
         )
+        with_crowd = F.array_prepend("hashes", F.coalesce("crowd", -1 - F.col("node")))
         return (
             texts.join(members, "node")
             .select("*", F.inline("buckets"))
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faces") - 1)))
             .select(
                 "bucket",
                 F.least("block", "facing").alias("low_block"),
                 F.greatest("block", "facing").alias("high_block"),
-                F.slice("hashes", 1, F.col("band")).alias("earlier_hashes"),
+                F.slice(with_crowd, 1, F.col("band") + 1).alias("earlier_hashes"),
                 *("block", "node", "doc_id", "copies", "text"),
             )
         )
