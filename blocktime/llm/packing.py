@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 SEQUENCE_TOKENS = 2048
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
+# A larger slice shares more words, but a worker holds some fifteen times its size.
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _SLOTS = "slot_length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
