@@ -166,6 +166,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     vocabulary = word_encoder(read_word_tokenizer(spark, tokenizer_path)).tokenizer.get_vocab()
     spaced = ((number, f" {piece}".encode()) for piece, number in vocabulary.items())
     pieces = small_table(spark, spaced, "id int, piece binary")
+    # A stand-in keeps the place of the text, and keeps the struct from being empty.
     others = F.struct("*").withField("text", F.lit(True)).dropFields("token_ids")
     rows = encoded.select(others.alias("row"), "token_ids")
     decoded = _looked_up(rows, F.col("token_ids"), pieces, missing=b"", finish=_without_first_byte)
