@@ -90,13 +90,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.make_temporary_folder(spark, shared_folder(spark), f"blocktime-{purpose}")
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write a large intermediate result once, as Parquet, so that all its readers see the same rows."""
+def staged(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
+    """Write a large intermediate result once, as Parquet, so that all its readers see the same rows.
+
+    A scan cannot split a row group among tasks, so rows that are costly to work on want a small ``row_group_bytes``.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
     # Once the rows are stored nothing needs the shuffles behind them, so their disk space is given back at once.
     with job_settings(spark), session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

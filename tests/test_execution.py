@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blocktime.jobs.delay_table import windows_of_messages
 from blocktime.jobs.feed import parse_time_range
@@ -12,7 +13,7 @@ from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.plans import audits, batch, reports, reports_sql, stages, stages_sql, streams
 from blocktime.plans.catalog import plans_in
-from blocktime.runtime import BROADCAST_LIMIT_SETTING, session_settings
+from blocktime.runtime import BROADCAST_LIMIT_SETTING, session_settings, staged
 from blocktime.sources import layouts
 from blocktime.sources.tables import append_batch
 from tests.builders import values
@@ -83,6 +84,14 @@ def test_one_busy_date_of_the_status_table_is_written_by_several_tasks(spark, me
     assert sum("fl_date=2015-06-02" in name for name in files) > 1
 
 
+def test_rows_that_one_task_staged_in_small_groups_are_read_by_several(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text")
+    whole, in_groups = staged(rows), staged(rows, row_group_bytes=64 << 10)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        one, several = (values(table, F.spark_partition_id()) for table in (whole, in_groups))
+    assert len(set(one)) == 1 and len(set(several)) >= 4 and len(several) == 20_000
+
+
 def test_texts_are_parsed_once_however_many_fields_are_tested(medium, explain):
     plan = explain(usable_messages(parse_messages(medium.read("feed_messages"))))
     # The variant is the second look that only a code like "123" gets.
