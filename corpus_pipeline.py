@@ -4,15 +4,25 @@ Each stage gets all that the one before it kept, written as Parquet to the share
 lost executor never costs more than a part of one stage. All but the last return the columns that they got.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.errors import JobSetupError
 from blocktime.llm.jaccard_join import JaccardJoin
 from blocktime.llm.language_id import fit_language_model, keep_identified
-from blocktime.llm.packing import cut_into_pieces, pack_pieces
-from blocktime.llm.queries import read_documents
+from blocktime.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from blocktime.llm.queries import SHARDS, read_documents
 from blocktime.llm.secret_scan import fit_secret_model, redact_secrets
-from blocktime.runtime import staged
+from blocktime.llm.sharding import DEFAULT_SLOTS, assign_shards, write_shards
+from blocktime.runtime import APPLICATION_SETTINGS, staged
+from blocktime.sources import storage
+
+# Lets a stage use every core, however few tasks wrote its input.
+_ROW_GROUP_BYTES = 2 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +61,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a dataset folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged(stage(spark, docs, sf_dir), _ROW_GROUP_BYTES)
     return docs
+
+
+def write_training_shards(spark: SparkSession, data_dir: str, output: str, shards: int = SHARDS) -> DataFrame:
+    """Run the pipeline, and write the assembled sequences as ``shard=N`` folders below a new folder ``output``.
+
+    Unlike the result of :func:`run`, they outlast the application. The arguments are checked before any work.
+    """
+    if not 1 <= shards <= DEFAULT_SLOTS:
+        raise JobSetupError(f"the number of shards must lie between 1 and {DEFAULT_SLOTS}")
+    if storage.exists(spark, output):
+        raise JobSetupError(f"{output} already exists")
+    sequences = assemble_sequences(run(spark, data_dir))
+    return write_shards(assign_shards(sequences, range(shards), key=["sequence_id"]), output)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="how many shards to write (default: %(default)s)")
+    options = parser.parse_args(arguments)
+    spark = spark or SparkSession.builder.appName("corpus-pipeline").config(map=APPLICATION_SETTINGS).getOrCreate()
+    try:
+        written = write_training_shards(spark, options.data_dir, options.output, options.shards)
+    except JobSetupError as error:
+        parser.error(str(error))
+    print(f"wrote {written.count()} sequences to {options.output}")
+
+
+if __name__ == "__main__":
+    logging.basicConfig()
+    logging.getLogger("blocktime").setLevel(logging.INFO)
+    main()
