@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from blocktime.llm.queries import read_documents
@@ -45,3 +46,24 @@ def test_the_filtering_stages_keep_the_columns_and_the_clean_documents(spark, co
 def test_no_documents_give_no_sequences(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_writes_shards_from_which_every_document_can_be_cut(spark, tmp_path, word_tokenizer):
+    texts = {doc_id: prose(30 * doc_id, doc_id) for doc_id in range(1, 21)}
+    documents(spark, [(*row, "en") for row in texts.items()]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards"), "--shards", "2"], spark)
+
+    written, found = spark.read.parquet(str(tmp_path / "shards")), []
+    for doc_ids, offsets, token_bytes in values(written, "doc_ids", "offsets", "token_bytes"):
+        ids = np.frombuffer(token_bytes, "<u4")
+        assert len(ids) <= 2048
+        found += zip(doc_ids, (part.tolist() for part in np.split(ids, offsets[1:])))
+    assert sorted(found) == [(doc_id, [*word_tokenizer.encode(text).ids, 0]) for doc_id, text in texts.items()]
+    assert set(values(written, "shard")) == {0, 1}
+
+
+@pytest.mark.parametrize(("output", "shards", "complaint"), [("", "2", "already exists"), ("new", "0", "between 1")])
+def test_the_command_refuses_bad_arguments_before_it_reads_anything(spark, tmp_path, capsys, output, shards, complaint):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "absent"), str(tmp_path / output), "--shards", shards], spark)
+    assert complaint in capsys.readouterr().err
