@@ -121,12 +121,22 @@ class PivotIndex:
         while reach.stop < self.cells.layout.sizes.sum():
             best, reach = staged(best), range(reach.stop, _GROWTH * reach.stop)
             floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-            probes = self._probes(asking.join(floors, "vec_id", "left"), reach)
-            if probes.isEmpty():
+            bounded = asking.join(floors, "vec_id", "left")
+            probes = self._probes(bounded, reach)
+            if not probes.isEmpty():
+                best = ranked(best.drop("rank").unionByName(self.cells.hits(probes, k)), k)
+            elif self._finished(bounded, reach.stop):
                 break
-            best = ranked(best.drop("rank").unionByName(self.cells.hits(probes, k)), k)
         return best.drop("cell")
 
+    def _finished(self, queries: DataFrame, passed: int) -> bool:
+        """True if no query has an annulus within its bound after ``passed`` entries.
+
+        An empty pass does not show that: one crowded annulus, such as a group of copies, can span all of it.
+        """
+        directory, rest = self.directory, range(passed, self.cells.layout.sizes.sum())
+        return self.cells.probes(queries, lambda query, floor: directory.value.annuli(query, floor, rest)[:1]).isEmpty()
+
     def _probes(self, queries: DataFrame, reach: range) -> DataFrame:
         directory = self.directory
         return self.cells.probes(queries, lambda query, floor: directory.value.annuli(query, floor, reach))

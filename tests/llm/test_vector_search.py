@@ -82,6 +82,18 @@ def test_bounds_skip_most_vectors_and_lose_no_tie_even_if_a_third_are_copies(spa
     assert max(values(index.cells.entries.groupBy("segment").count(), "count")) < 400
 
 
+def test_neighbours_behind_a_group_of_copies_longer_than_a_pass_are_found(spark):
+    distinct = np.floor(256 * clustered_vectors(1000)).astype(int)
+    rows = list(enumerate(distinct.tolist() + distinct[:8].tolist() * 1100))
+    table = embeddings(spark, rows, "bigint")
+    index = PivotIndex.build(table)
+    directory, second_pass = index.directory.value, range(64, 1024)
+    asking = [at for at, query in enumerate(distinct) if not len(directory.annuli(query, None, second_pass))]
+    found = values(index.search(table.where(F.col("vec_id").isin(asking)), 1), *RESULT)
+    truth = true_neighbours(rows, asking, 1)
+    assert asking and sorted(found) == truth, f"{len(set(truth) - set(found))} of {len(truth)} neighbours lost"
+
+
 @pytest.mark.parametrize(("index_type", "zero"), [(MultiIndex, []), (PivotIndex, [(5, [0.0, 0.0])])])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, index_type, zero):
     usable = [(1, [1.0, 0.0]), (3, [0.5, 2.0]), (2, [0.5, 2.0]), (2, [0.5, 2.0]), (-4, [-3.0, -1.0])]
