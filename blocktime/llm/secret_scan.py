@@ -8,8 +8,9 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,6 +44,10 @@ _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 _BOUNDARY = " "
 
+# A candidate's words are what lies between its punctuation. This finds each with the character on either side.
+_FRAMED_WORD = re.compile(r"(?=([^A-Za-z0-9][A-Za-z0-9]*[^A-Za-z0-9]))")
+_LONGEST_PREFIX = 8
+
 _SPANS = "array<struct<kind: string, start: long, end: long, value_start: long, format: string, log_odds: double>>"
 
 
@@ -75,12 +80,49 @@ def _matches(text: str) -> list[_Match]:
     return found
 
 
+def _stretches(value: str) -> set[tuple[str, str]]:
+    """A candidate's steps from character to character, in stretches, each after the context in which it counts once.
+
+    The context is the stretch's own word, but within a word's first characters only the prefix that leads to it.
+    """
+    found = set()
+    for framed in _FRAMED_WORD.findall(f"{_BOUNDARY}{value}{_BOUNDARY}"):
+        word = framed[1:-1]
+        found.add((word[:3], framed[:2]))
+        found.update((word[:at], word[at : at + 2]) for at in range(min(len(word), _LONGEST_PREFIX) - 1))
+        if len(word) > _LONGEST_PREFIX:
+            found.add((word[: _LONGEST_PREFIX - 1], word[_LONGEST_PREFIX - 1 :]))
+        if word:
+            found.add((word[:-1], framed[-2:]))
+    return found
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    """An automaton per labelled format, and the log probability of each character after another in other tokens."""
+    """An automaton per labelled format, and how often each pair of characters occurs in the words of other tokens."""
 
     formats: Mapping[str, Automaton]
-    ordinary: Mapping[tuple[str, str], float]
+    ordinary: Mapping[str, int]
+
+    @cached_property
+    def _totals(self) -> Counter[str]:
+        totals = Counter()
+        for step, count in self.ordinary.items():
+            totals[step[0]] += count
+        return totals
+
+    def _chain_without(self, value: str) -> Callable[[str, str], float]:
+        """The log probability of a character after another, less the value's own steps: it cannot vouch for itself."""
+        steps = Counter(first + second for _, stretch in _stretches(value) for first, second in pairwise(stretch))
+        own, own_totals = {step: min(count, self.ordinary.get(step, 0)) for step, count in steps.items()}, Counter()
+        for step, count in own.items():
+            own_totals[step[0]] += count
+
+        def log_probability(first: str, second: str) -> float:
+            count = self.ordinary.get(first + second, 0) - own.get(first + second, 0)
+            return math.log((count + 1) / (self._totals[first] - own_totals[first] + len(ALPHABET) + len(_BOUNDARY)))
+
+        return log_probability
 
     def score(self, value: str) -> tuple[str | None, float | None]:
         """The likeliest format, and its log odds against an ordinary token; nulls if no format allows the value."""
@@ -88,7 +130,7 @@ class SecretModel:
         likelihood, name = max(likelihoods, default=(-math.inf, None))
         if likelihood == -math.inf:
             return None, None
-        return name, likelihood - sum(map(self.ordinary.get, pairwise(f"{_BOUNDARY}{value}{_BOUNDARY}")))
+        return name, likelihood - sum(map(self._chain_without(value), _BOUNDARY + value, value + _BOUNDARY))
 
     def spans(self, text: str, min_log_odds: float) -> list[tuple]:
         spans = []
@@ -112,19 +154,26 @@ class SecretModel:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         texts = (text.as_py() for text in batch["text"])
-        seen = Counter((kind, text[start:end]) for text in texts for kind, _, end, start in _matches(text))
-        yield [kind for kind, _ in seen], [value for _, value in seen], list(seen.values())
+        seen = {(kind, text[start:end]) for text in texts for kind, _, end, start in _matches(text)}
+        yield [kind for kind, _ in seen], [value for _, value in seen]
 
 
-def _ordinary_steps(tokens: DataFrame) -> dict[tuple[str, str], float]:
-    """A character chain, counted over every unlabelled candidate. The alphabet bounds what is collected."""
-    framed = F.concat(F.lit(_BOUNDARY), "value", F.lit(_BOUNDARY)).cast("binary")
-    places = F.explode(F.sequence(F.lit(1), F.length("framed") - 1)).alias("place")
-    steps = tokens.withColumn("framed", framed).select("framed", "count", places)
-    counted = steps.groupBy(F.substring("framed", "place", 2).cast("string")).sum("count")
-    counts, symbols = Counter(dict(counted.collect())), ALPHABET + _BOUNDARY
-    totals = {first: sum(counts[first + second] + 1 for second in symbols) for first in symbols}
-    return {(a, b): math.log((counts[a + b] + 1) / totals[a]) for a in symbols for b in symbols}
+def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        seen = {stretch for value in batch["value"].unique().to_pylist() for stretch in _stretches(value)}
+        yield [context for context, _ in seen], [stretch for _, stretch in seen]
+
+
+def _ordinary_steps(tokens: DataFrame) -> dict[str, int]:
+    """The counts of a character chain over every unlabelled candidate. The alphabet bounds what is collected.
+
+    Each distinct word and prefix counts once, so a key does not become ordinary by being copied, by standing in
+    many paths, or by sharing its format's prefix with many other keys.
+    """
+    stretches = map_batches(tokens.select("value"), _all_stretches, "context string, stretch string").distinct()
+    places = F.explode(F.sequence(F.lit(1), F.length("stretch") - 1)).alias("place")
+    steps = stretches.select(F.col("stretch").cast("binary")).select("stretch", places)
+    return dict(steps.groupBy(F.substring("stretch", "place", 2).cast("string")).count().collect())
 
 
 def _learn_format(examples: pa.Table) -> Columns:
@@ -140,11 +189,12 @@ def fit_secret_model(
     By default the latter are examples of widely used formats. Each automaton is inferred inside a task, from
     at most ``examples_per_kind`` distinct values of at most ``longest_example`` characters, chosen by
     their hashes. Null or empty values, and those with characters that no candidate has, are left out. A kind
-    without examples gets no automaton. What ordinary tokens look like is counted over all documents.
+    without examples gets no automaton. What ordinary tokens look like is counted over all documents, and does
+    not depend on how often a token is repeated.
     """
     if credentials is None:
         credentials = small_table(docs.sparkSession, example_credentials(), "kind string, value string")
-    tokens = staged(map_batches(docs.select(whole_text()), _tokens, "kind string, value string, count long"))
+    tokens = staged(map_batches(docs.select(whole_text()), _tokens, "kind string, value string"))
     labelled = tokens.select("kind", "value").union(credentials.select("kind", "value"))
     is_usable = F.length("value").between(1, longest_example) & (F.translate("value", ALPHABET, "") == "")
     _, sample = sample_per_label(labelled.dropna().where(is_usable), examples_per_kind, MAX_FORMATS)

@@ -98,6 +98,21 @@ def test_unseen_credentials_are_found_where_nothing_announces_them(model):
             assert (kind, start, end, likeliest) == (LEARNED, 4, 4 + len(value), name)
 
 
+def test_many_unannounced_keys_of_one_format_do_not_hide_each_other(spark):
+    keys = made_up("ASIA", string.ascii_uppercase + string.digits, 16, 1000, seed=12)
+    fitted = fit_secret_model(documents(spark, enumerate(keys + ORDINARY)))
+    assert [fitted.redacted(key, 12) for key in keys].count("[SECRET]") == len(keys)
+
+
+def test_an_unannounced_key_is_found_however_many_documents_hold_it(spark):
+    (key,) = made_up("ghp_", string.ascii_letters + string.digits, 36, 1, seed=8)
+    rows = [(at, f"use {key} {prose(5, at)} {ORDINARY[at % 4]}") for at in range(3000)]
+    fitted = fit_secret_model(documents(spark, rows))
+    assert sum(fitted.redacted(text, 12) == text.replace(key, "[SECRET]") for _, text in rows) == len(rows)
+    without_key = fit_secret_model(documents(spark, enumerate(ORDINARY)))
+    assert fitted.score(key) == ("github_token", pytest.approx(without_key.score(key)[1], abs=2))
+
+
 def test_ordinary_long_tokens_are_left_alone(model):
     unseen = "https://example.org/a/long/path zq_test ----------------- 1.2.3-release-candidate CONSTANT_WITH_A_NAME"
     assert model.spans(" ".join([*ORDINARY, unseen, prose(5000, 9).replace(" th", "th")]), 12) == []
