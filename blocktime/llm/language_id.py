@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.errors import JobSetupError
 from blocktime.llm.documents import beside, whole_text
 from blocktime.llm.tasks import Columns, as_matrix, map_groups, per_text, small_table
 from blocktime.llm.training_samples import sample_per_label
@@ -135,16 +136,19 @@ def fit_language_model(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_side: int = 500,
-    max_languages: int = 48,
+    max_languages: int | None = None,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
     Every machine is trained in a task of its own, on at most ``texts_per_side`` distinct whole texts for
-    each side, chosen by their hashes. Only the ``max_languages`` labels with most texts are learned, which
-    bounds the model at 128 KB per pair of them. Without any usable row the model knows no language.
+    each side, chosen by their hashes. Every label is learned. The model takes 128 KB per pair of families and
+    per pair of relatives; to guard its size, give ``max_languages``, and more labels than that are refused
+    before any training. Without any usable row the model knows no language.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text()).dropna().where(F.col("text").rlike(r"\p{L}"))
-    learned, sample = sample_per_label(rows, texts_per_side, max_languages)
+    learned, sample = sample_per_label(rows, texts_per_side)
+    if max_languages is not None and len(learned) > max_languages:
+        raise JobSetupError(f"the texts have {len(learned)} languages, but max_languages is {max_languages}")
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blocktime.llm.tasks import small_table
 
 
-def sample_per_label(labelled: DataFrame, per_label: int, max_labels: int) -> tuple[list[str], DataFrame]:
-    """The ``max_labels`` labels with most distinct values, in order of name, and ``per_label`` values of each.
+def sample_per_label(labelled: DataFrame, per_label: int, max_labels: int | None = None) -> tuple[list[str], DataFrame]:
+    """All labels, or the ``max_labels`` with most distinct values, by name, and ``per_label`` values of each.
 
     ``labelled`` has a label and a value, both texts and not null. The sample has ``label``, ``value`` and its
     ``place`` from 1. Values are taken by their hash, so neither copies nor partitioning sway the choice. A first
@@ -15,7 +15,7 @@ def sample_per_label(labelled: DataFrame, per_label: int, max_labels: int) -> tu
     """
     rows = labelled.toDF("label", "value")
     counted = rows.groupBy("label").agg(F.approx_count_distinct("value").alias("values"))
-    sizes = counted.orderBy(F.desc("values"), "label").take(max_labels)
+    sizes = counted.collect() if max_labels is None else counted.orderBy(F.desc("values"), "label").take(max_labels)
     draw = F.pmod(F.xxhash64("value"), F.col("values"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "value"))
     sample = (

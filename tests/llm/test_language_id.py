@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from blocktime.errors import JobSetupError
 from blocktime.llm import language_id, queries
 from blocktime.llm.language_id import UNDETERMINED, Vote, fit_language_model, identify_languages, keep_identified
 from tests.builders import records, values
@@ -87,6 +88,16 @@ def test_without_labels_nothing_is_identified(odd_docs, no_docs, model):
     assert identify_languages(no_docs, model).isEmpty()
 
 
-def test_only_the_most_frequent_labels_are_learned(spark):
+def test_every_label_is_learned(spark):
+    # Made-up languages under all the listed codes, each with six letters of its own.
+    codes = [code for relatives in language_id.FAMILIES.values() for code in relatives]
+    letters = {code: [chr(0x4E00 + 6 * at + step) for step in range(6)] for at, code in enumerate(codes)}
+    rows = [(seed, prose(60, seed, letters[code]), code) for code in codes for seed in range(3)]
+    fitted = fit_language_model(documents(spark, rows))
+    assert sum(fitted.predict(prose(60, 9, letters[code]))[0] == code for code in codes) == len(codes)
+
+
+def test_more_labels_than_allowed_are_refused(spark):
     rows = [(1, "some words", "rare"), *((2, prose(9, seed), "common") for seed in range(3))]
-    assert fit_language_model(documents(spark, rows), max_languages=1).predict("some words") == ("common", 1.0)
+    with pytest.raises(JobSetupError, match="2 languages"):
+        fit_language_model(documents(spark, rows), max_languages=1)
