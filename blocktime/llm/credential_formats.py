@@ -13,6 +13,7 @@ _ALPHABETS = {
 }
 
 # The formats as their issuers document them: fixed text, and {alphabet:length} for each random part.
+# A length that varies is a range. Longer values than its end are recognised too, but none shorter than its start.
 FORMATS = {
     "aws_session_key": "ASIA{upper:16}",
     "digitalocean_token": "dop_v1_{hex:64}",
@@ -20,19 +21,23 @@ FORMATS = {
     "github_fine_grained_token": "github_pat_{word:22}_{word:59}",
     "gitlab_token": "glpat-{url:20}",
     "google_api_key": "AIza{url:35}",
-    "json_web_token": "eyJ{url:33}.eyJ{url:71}.{url:43}",
+    "json_web_token": "eyJ{url:17-48}.eyJ{url:7-58}.{url:43-86}",
     "npm_token": "npm_{word:36}",
     "sendgrid_key": "SG.{url:22}.{url:43}",
-    "slack_token": "xoxb-{digit:12}-{digit:13}-{word:24}",
-    "stripe_key": "sk_live_{word:24}",
+    "slack_token": "xoxb-{digit:10-13}-{digit:10-13}-{word:24}",
+    "stripe_key": "sk_live_{word:24-99}",
 }
 
 
 def example_credentials(per_format: int = 200, seed: int = 0) -> list[tuple[str, str]]:
-    """Rows ``(kind, value)``, so many for each of ``FORMATS``."""
+    """Rows ``(kind, value)``, so many for each of ``FORMATS``. The first of each is as short as its format allows."""
     draws = random.Random(seed)
 
-    def random_part(part: re.Match) -> str:
-        return "".join(draws.choices(_ALPHABETS[part[1]], k=int(part[2])))
+    def example(form: str, shortest: bool) -> str:
+        def random_part(part: re.Match) -> str:
+            length = int(part[2]) if shortest or not part[3] else draws.randint(int(part[2]), int(part[3]))
+            return "".join(draws.choices(_ALPHABETS[part[1]], k=length))
 
-    return [(kind, re.sub(r"{(\w+):(\d+)}", random_part, form)) for kind, form in list(FORMATS.items()) * per_format]
+        return re.sub(r"{(\w+):(\d+)(?:-(\d+))?}", random_part, form)
+
+    return [(kind, example(form, number == 0)) for number in range(per_format) for kind, form in FORMATS.items()]

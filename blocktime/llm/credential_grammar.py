@@ -7,7 +7,7 @@ also counts the characters themselves, so fixed prefixes stay literal while rand
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
@@ -65,6 +65,15 @@ def _fold(settled: _State, subtree: _State) -> None:
                 pending.append((one.moves[members], after))
 
 
+def _complete(states: Collection[_State]) -> None:
+    """Let each state that is no fixed text take the busiest state's classes: few visits miss rare ones by chance."""
+    busiest = max(states, key=lambda state: state.counts.total())
+    for state in states:
+        if len(state.moves) > 1:
+            state.counts.update(members[0] for members in busiest.moves if members not in state.moves)
+            state.moves = busiest.moves | state.moves
+
+
 @dataclass(frozen=True)
 class Automaton:
     """Per state, for each character that may follow and for the end: its log probability and the next state.
@@ -92,18 +101,51 @@ class Automaton:
                 _fold(twin, subtree)
             else:
                 settled[subtree] = len(settled)
+        _complete(settled)
         return cls([_probabilities(state, settled) for state in settled], min(map(len, examples)))
 
     def log_likelihood(self, text: str) -> float:
         """Minus infinity for a text that the automaton cannot produce."""
         if len(text) < self.shortest:
             return -math.inf
+        return walked[0] if (walked := self._walk((*text, _END))) else -math.inf
+
+    def best_parts(
+        self, text: str, starts: Mapping[int, float], ends: Container[int], shortest: int
+    ) -> Iterator[tuple[int, int, float]]:
+        """For each of ``ends``, the best part of ``text`` of at least ``shortest`` characters: start, end and score.
+
+        A part scores its log likelihood plus what ``starts`` gives its start. Of the walks that are long enough
+        and meet in a state only the best goes on, so the work grows with the text and not with its square.
+        """
+        shortest, joining, walks = max(shortest, self.shortest), {}, {}
+        for start, head_start in starts.items():
+            if start + shortest <= len(text) and (walked := self._walk(text[start : start + shortest])):
+                joining[start + shortest] = walked[1], (head_start + walked[0], start)
+        for place in range(min(joining, default=len(text) + 1), len(text) + 1):
+            if place in joining:
+                state, walk = joining[place]
+                walks[state] = max(walk, walks.get(state, walk))
+            if walks and place in ends:
+                yield from ((start, place, score) for score, start in self._advance(walks, _END).values())
+            if walks and place < len(text):
+                walks = self._advance(walks, text[place])
+
+    def _walk(self, characters: Iterable[str]) -> tuple[float, int] | None:
         total, state = 0.0, 0
-        for character in (*text, _END):
+        for character in characters:
             if (move := self.states[state].get(character)) is None:
-                return -math.inf
+                return None
             total, state = total + move[0], move[1]
-        return total
+        return total, state
+
+    def _advance(self, walks: dict[int, tuple[float, int]], character: str) -> dict[int, tuple[float, int]]:
+        advanced = {}
+        for state, (score, start) in walks.items():
+            if move := self.states[state].get(character):
+                walk = score + move[0], start
+                advanced[move[1]] = max(walk, advanced.get(move[1], walk))
+        return advanced
 
 
 def _probabilities(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float, int]]:

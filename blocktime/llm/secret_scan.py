@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,6 +44,10 @@ _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 _BOUNDARY = " "
 
+# Within a run, such as a URL or a path, a credential may begin after any of these and end before any.
+_PUNCTUATION = re.compile(r"[+/_.=-]")
+_SHORTEST_PART = 16
+
 # A candidate's words are what lies between its punctuation. This finds each with the character on either side.
 _FRAMED_WORD = re.compile(r"(?=([^A-Za-z0-9][A-Za-z0-9]*[^A-Za-z0-9]))")
 _LONGEST_PREFIX = 8
@@ -132,12 +136,41 @@ class SecretModel:
             return None, None
         return name, likelihood - sum(map(self._chain_without(value), _BOUNDARY + value, value + _BOUNDARY))
 
+    def _parts(self, run: str, min_log_odds: float) -> list[tuple[int, int, float, str]]:
+        """The credentials between a run's punctuation: start, end, log odds and format. Overlapping ones are joined."""
+        cuts = [match.start() for match in _PUNCTUATION.finditer(run)]
+        if not cuts:
+            return []
+        step = self._chain_without(run)
+        so_far = [0.0, *accumulate(map(step, run, run[1:]))]
+        firsts = (0, *(cut + 1 for cut in cuts if cut + 1 < len(run)))
+        starts = {start: so_far[start] - step(_BOUNDARY, run[start]) for start in firsts}
+        ends = {end: so_far[end - 1] + step(run[end - 1], _BOUNDARY) for end in (*cuts, len(run)) if end}
+        found = (
+            (start, end, score - ends[end], name)
+            for name, automaton in self.formats.items()
+            for start, end, score in automaton.best_parts(run, starts, ends, _SHORTEST_PART)
+            if score - ends[end] >= min_log_odds
+        )
+        joined = []
+        for part in sorted(found):
+            if joined and part[0] < (last := joined[-1])[1]:
+                joined[-1] = last[0], max(last[1], part[1]), *max(last[2:], part[2:])
+            else:
+                joined.append(part)
+        return joined
+
     def spans(self, text: str, min_log_odds: float) -> list[tuple]:
-        spans = []
+        spans, covered = [], bytearray(len(text))
         for kind, start, end, value_start in _matches(text):
             name, log_odds = self.score(text[value_start:end])
             if kind or (log_odds is not None and log_odds >= min_log_odds):
                 spans.append((kind or LEARNED, start, end, value_start, name, log_odds))
+                covered[start:end] = b"\1" * (end - start)
+                continue
+            for first, last, log_odds, name in self._parts(text[start:end], min_log_odds):
+                if 0 in covered[start + first : start + last]:
+                    spans.append((LEARNED, start + first, start + last, start + first, name, log_odds))
         return sorted(spans, key=lambda span: (span[1], (*RULES, LEARNED).index(span[0])))
 
     def redacted(self, text: str, min_log_odds: float) -> str | None:
@@ -209,7 +242,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_odds: float = 12.0
     The rules give, leftmost and without overlap within a kind: ``assign``, a name such as ``password`` with a
     value of 12 or more characters; ``access``, an ``AKIA`` key of 18 or more; and ``hex``, 16 or more lower-case
     hex digits. Any other run of 16 or more credential characters is added as ``learned`` if a format makes it
-    likelier than an ordinary token by ``min_log_odds``. Every span has its ``kind``, ``start``, exclusive
+    likelier than an ordinary token by ``min_log_odds``. Failing that, so is each such part of it that begins and
+    ends at punctuation, as a key in a URL or path does. Every span has its ``kind``, ``start``, exclusive
     ``end`` and ``value_start`` in code points, and its likeliest ``format`` with the ``log_odds`` for it.
 
     Nothing is shuffled. A null or empty text has no spans. Every row and column is kept, except an earlier

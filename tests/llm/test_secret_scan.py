@@ -113,6 +113,29 @@ def test_an_unannounced_key_is_found_however_many_documents_hold_it(spark):
     assert fitted.score(key) == ("github_token", pytest.approx(without_key.score(key)[1], abs=2))
 
 
+def test_keys_inside_urls_and_paths_are_redacted(spark):
+    word = string.ascii_letters + string.digits
+    keys = made_up("ghp_", word, 36, 1, seed=9) + made_up("sk_live_", word, 24, 1, seed=10)
+    places = ["https://{}@example.org/repo.git", "/v1/keys/{}", "backup-{}.json", "old_{}_copy", "a+{}=="]
+    places += [f"/v1/{at}/{{}}/usage" for at in range(1000)]
+    leaks = {place.format(key): place.format("[SECRET]") for place in places for key in keys}
+    leaks["/".join(keys)] = "[SECRET]/[SECRET]"
+    fitted = fit_secret_model(documents(spark, enumerate(leaks)))
+    assert sum(fitted.redacted(text, 12) == redacted for text, redacted in leaks.items()) == len(leaks)
+
+
+def test_a_key_is_found_at_the_end_of_a_very_long_path(model):
+    (key,), path = service_keys(1, seed=11), "zq_test_a/" * 10_000
+    assert model.redacted(path + key, 12) == path + "[SECRET]"
+
+
+def test_web_tokens_of_any_length_are_found(no_docs):
+    fitted, url = fit_secret_model(no_docs), string.ascii_letters + string.digits + "_-"
+    for lengths in ((17, 7, 43), (33, 20, 43), (33, 71, 43), (80, 600, 342)):
+        parts = (made_up(prefix, url, length, 200, length) for prefix, length in zip(("eyJ", "eyJ", ""), lengths))
+        assert [fitted.redacted(".".join(token), 12) for token in zip(*parts)].count("[SECRET]") == 200
+
+
 def test_ordinary_long_tokens_are_left_alone(model):
     unseen = "https://example.org/a/long/path zq_test ----------------- 1.2.3-release-candidate CONSTANT_WITH_A_NAME"
     assert model.spans(" ".join([*ORDINARY, unseen, prose(5000, 9).replace(" th", "th")]), 12) == []
