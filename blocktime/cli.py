@@ -284,7 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, help="of the sample")
 
     options = command(export_feed, _table_options, _bus_options, _range_options)
-    options.add_argument("--partitions", type=int, metavar="N", help="Kafka: how many of each topic to fill")
+    options.add_argument("--partitions", type=int, metavar="N", help="Kafka, required: how many each topic has")
 
     command(publish_range, _table_options, _range_options).add_argument("--bus-folder", dest="path", required=True)
     command(streaming, _table_options, _bus_options, _stream_options)

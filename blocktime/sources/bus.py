@@ -159,14 +159,14 @@ class KafkaBus:
 
     Set ``replayed`` for topics that were filled from history: their records' own timestamps would make
     every message late, so each counts as published at its event time. Publishing is at least once; run
-    ``streaming.dedup`` where repeats matter. It fills the first ``partitions`` partitions of each topic, each
-    from one task and in time order. Several do not keep in step, so a reader of a replay needs some lateness.
+    ``streaming.dedup`` where repeats matter. It requires ``partitions``, the number that each topic has, and fills
+    each from a task of its own, in time order. They do not keep in step, so a reader of a replay needs some lateness.
     """
 
     servers: str
     topic_prefix: str = ""
     replayed: bool = False
-    partitions: int = 1
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -196,9 +196,12 @@ class KafkaBus:
     def to_records(self, messages: DataFrame) -> DataFrame:
         """Rows for Spark's Kafka sink. Those of one Kafka partition lie in one of Spark's, in time order."""
         event_time = F.col("event_timestamp").cast("binary").alias("value")
+        partitions = self.partitions or 1
+        # Counted from 1; any other event types share channel 0.
+        channel = F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")).cast("int")
         return (
-            messages.withColumn("partition", F.pmod(F.hash("notify_time", "event_data"), F.lit(self.partitions)))
-            .repartition("event_type", "partition")
+            messages.withColumn("partition", F.pmod(F.hash("notify_time", "event_data"), F.lit(partitions)))
+            .repartitionById((len(EVENT_TYPES) + 1) * partitions, channel * partitions + F.col("partition"))
             .sortWithinPartitions("notify_time", "event_data")
             .select(
                 F.concat(F.lit(self.topic_prefix), "event_type").alias("topic"),
@@ -218,4 +221,6 @@ class KafkaBus:
         return self.from_records(spark.read.format("kafka").options(**self._read_options(ALL_CHANNELS)).load())
 
     def publish(self, messages: DataFrame) -> None:
+        if self.partitions is None or self.partitions < 1:
+            raise JobSetupError("publishing to Kafka needs the number of partitions of each topic (--partitions)")
         self.to_records(messages).write.format("kafka").options(**self._connection()).save()

@@ -88,3 +88,22 @@ def test_each_kafka_partition_is_filled_by_one_task_in_time_order(medium):
         sent[topic, partition].append((task, headers[0]["value"]))
     assert {partition for topic, partition in sent if topic == "arrived"} == {0, 1, 2, 3}
     assert all(own == sorted(own) and own[0][0] == own[-1][0] for own in sent.values())
+
+
+def test_no_two_kafka_partitions_share_a_task(spark):
+    # Made-up messages.
+    messages = spark.range(300).selectExpr(
+        "element_at(array('departed', 'wheelsoff', 'arrived'), int(id % 3) + 1) AS event_type",
+        "timestamp_seconds(id) AS notify_time",
+        "string(id) AS event_timestamp",
+        "string(id) AS event_data",
+    )
+    records = KafkaBus("unused", partitions=4).to_records(messages)
+    sent = set(values(records, "topic", "partition", F.spark_partition_id()))
+    assert len({task for _, _, task in sent}) == len(sent) == 12
+
+
+@pytest.mark.parametrize("given", [{}, {"partitions": 0}])
+def test_publishing_to_kafka_needs_the_number_of_partitions(spark, given):
+    with pytest.raises(JobSetupError, match="partitions"):
+        KafkaBus("unused", **given).publish(spark.range(0))
