@@ -19,7 +19,7 @@ from blocktime.operators.events import flight_events, flight_json_lines
 from blocktime.operators.sampling import sample_rows
 from blocktime.runtime import concurrently, job_settings, staged
 from blocktime.schemas import CORRECTED_FLIGHT
-from blocktime.sources.files import require_replaceable, write_lines
+from blocktime.sources.files import COMPRESSED_TEXT_OPTIONS, require_replaceable, write_lines
 from blocktime.sources.tables import clustered_for, read_table, replace_rows, require_tables
 
 
@@ -44,8 +44,8 @@ def quarantine_flights(assessed: DataFrame, table: str, strict: bool = False) ->
 
 
 def export_json(corrected: DataFrame, folder: str | None) -> None:
-    """Replace the JSON export."""
-    write_lines(flight_json_lines(corrected), require_export_path(folder))
+    """Replace the JSON export. Its files are compressed with gzip, which Spark's readers undo by themselves."""
+    write_lines(flight_json_lines(corrected), require_export_path(folder), **COMPRESSED_TEXT_OPTIONS)
 
 
 def replace_events(corrected: DataFrame, table: str) -> None:

@@ -17,6 +17,10 @@ PARQUET_OPTIONS = {
     "parquet.column.statistics.enabled#event_data": "false",
 }
 
+# JSON lines repeat their keys, so even the fastest level saves most of their room. Readers cannot split a gzip
+# file, so each is kept short enough for one task.
+COMPRESSED_TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 _SUFFIXES = {"text": "txt"}
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
@@ -102,10 +106,10 @@ def replacing(
     return storage.replacement(spark, folder)
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, **options: str) -> None:
     """Write a single text column as sharded files, in place of those of an earlier run."""
     with replacing(lines.sparkSession, folder, "text") as draft:
-        lines.write.text(draft)
+        lines.write.options(**options).text(draft)
 
 
 def write_locations(locations: DataFrame, folder: str) -> None:
