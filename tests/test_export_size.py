@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.jobs.correction import export_json
 from blocktime.operators.events import flight_json_lines
+from blocktime.plans import batch
 
 
 @pytest.fixture(scope="module")
@@ -23,3 +25,11 @@ def test_an_export_and_the_one_that_it_replaced_take_less_than_half_of_one_as_te
     for _ in range(2):
         export_json(corrected, str(tmp_path / "export"))
     assert 0 < bytes_below(tmp_path / "export.retired") < bytes_below(tmp_path) < plain_bytes / 2
+
+
+def workspace_of(result: DataFrame) -> Path:
+    return Path(result.inputFiles()[0].removeprefix("file:").partition("/tables/")[0])
+
+
+def test_all_outputs_of_the_correction_take_less_than_its_json_as_text(spark, medium_dir, plain_bytes):
+    assert 0 < bytes_below(workspace_of(batch.batch_correction(spark, medium_dir))) < 0.6 * plain_bytes
