@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blocktime.jobs.correction import export_json
 from blocktime.operators.events import flight_json_lines
-from blocktime.plans import batch
+from blocktime.plans import batch, streams
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +33,7 @@ def workspace_of(result: DataFrame) -> Path:
 
 def test_all_outputs_of_the_correction_take_less_than_its_json_as_text(spark, medium_dir, plain_bytes):
     assert 0 < bytes_below(workspace_of(batch.batch_correction(spark, medium_dir))) < 0.6 * plain_bytes
+
+
+def test_all_outputs_of_the_three_jobs_take_less_than_the_json_as_text(spark, medium_dir, plain_bytes):
+    assert 0 < bytes_below(workspace_of(streams.flights_to_delay_table(spark, medium_dir))) < 0.6 * plain_bytes
