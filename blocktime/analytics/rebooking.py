@@ -1,60 +1,112 @@
 """The delay that cancellations cause: each cancelled flight's earliest replacement, direct or with one change.
 
-Flights are never joined to flights. Equal times are merged first, and "the earliest arrival among the
-departures of a span" is read off running minima, so the work follows the timetable's minutes and not its size.
+Flights are never joined to flights, nor copied for the places that they lead on to. Each search asks for "the
+earliest arrival among the departures of a span", and all its spans are read off running minima in one pass over
+the legs. Only the cancelled flights are multiplied, by the airports at which a change could gain time.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.instants import DAY, MINUTE, floor_div
-from blocktime.functions.predicates import is_completed
+from blocktime.functions.predicates import all_present, is_completed
 from blocktime.operators.frames import one_row_each
-from blocktime.runtime import staged
+from blocktime.runtime import staged, tasks_for
 
 # In seconds: the longest wait for a leg, and the time that a traveller needs between two.
 LONGEST_WAIT, TIME_TO_CHANGE = DAY, 45 * MINUTE
 
+# The span in which a second leg may leave.
+_ONWARD_SPAN = LONGEST_WAIT - TIME_TO_CHANGE
+
 _ROUTE = ["unique_carrier", "origin", "dest"]
+_WISH = [*_ROUTE, "moment"]
+
+
+def _in_blocks(rows: DataFrame, width: int) -> DataFrame:
+    return rows.withColumn("block", floor_div(F.col("departure"), width))
+
+
+def _span_parts(rows: DataFrame, start: Column, width: int) -> DataFrame:
+    """Two rows for each span of departures, with time cut into blocks of the span's width.
+
+    The part that ``opens`` the span runs from its ``departure`` to the end of a block, and the other from the
+    start of the next block to its ``departure``.
+    """
+    ends = one_row_each({"opens": F.lit(True), "departure": start}, {"opens": F.lit(False), "departure": start + width})
+    return _in_blocks(rows.select("*", ends), width)
+
+
+def _with_arrivals(parts: DataFrame, legs: DataFrame, tasks: int) -> DataFrame:
+    """Add the ``earliest`` and ``latest`` arrival of the legs that leave in each part; null if none does.
+
+    A leg counts for the parts that agree with it in all of its columns but its two times.
+    """
+    keys = legs.drop("departure", "arrival").columns
+    from_here, up_to_here = (Window.partitionBy(keys).orderBy(order("departure")) for order in (F.desc, F.asc))
+
+    def running(extreme: Callable[[str], Column]) -> Column:
+        return F.when(F.col("opens"), extreme("arrival").over(from_here)).otherwise(extreme("arrival").over(up_to_here))
+
+    return (
+        parts.unionByName(legs, allowMissingColumns=True)
+        .repartition(tasks, *keys)
+        .select(*parts.columns, running(F.min).alias("earliest"), running(F.max).alias("latest"))
+        .where(all_present("opens"))
+    )
+
 
+def _before_direct(time: Column) -> Column:
+    return F.col("direct").isNull() | (time < F.col("direct"))
 
-def _best_within(wishes: DataFrame, offers: DataFrame, width: int) -> DataFrame:
-    """For each distinct route and ``moment``, the least ``outcome`` of the offers up to ``width`` seconds later.
 
-    Time is cut into blocks of that width. A span is then the end of one block and the start of the next, and
-    each part is a running minimum within its block.
+def _first_arrivals(wishes: DataFrame, legs: DataFrame, tasks: int) -> DataFrame:
+    """The times at which each wish can have ``landed`` at a ``via`` with a route onward, as far as they matter.
+
+    A later landing may catch a leg for which the earliest would wait too long. But of the landings within one
+    ``_ONWARD_SPAN``, the first and the last together catch every leg that any of them does.
     """
-    moment, is_wish = F.col("moment"), F.col("outcome").isNull()
-    until = F.when(is_wish, moment + width).otherwise(moment)
-    parts = one_row_each(
-        {"forward": F.lit(False), "block": floor_div(moment, width), "place": -moment},
-        {"forward": F.lit(True), "block": floor_div(until, width), "place": until},
+    departure, arrival, key = F.col("departure"), F.col("arrival"), ["unique_carrier", "origin", "via", "block"]
+    first_legs = legs.withColumnRenamed("dest", "via").withColumn("landing_block", floor_div(arrival, _ONWARD_SPAN))
+    groups = staged(
+        first_legs.groupBy(*key, "landing_block").agg(
+            F.min(arrival).alias("soonest"), F.min(arrival - departure).alias("quickest")
+        )
+    )
+    routes = groups.groupBy("unique_carrier", "origin", "via").agg(F.min("quickest").alias("to_via"))
+    ways = routes.join(routes.toDF("unique_carrier", "via", "dest", "from_via"), ["unique_carrier", "via"])
+    start, rest = F.greatest("moment", F.col("block") * LONGEST_WAIT), TIME_TO_CHANGE + F.col("from_via")
+    parts = (
+        _span_parts(wishes, F.col("moment"), LONGEST_WAIT)
+        .join(ways, _ROUTE)
+        .where(_before_direct(start + F.col("to_via") + rest))
+        .join(groups, key)
+        .where(_before_direct(F.col("soonest") + rest))
     )
-    so_far = Window.partitionBy(*_ROUTE, "forward", "block").orderBy("place")
     return (
-        offers.groupBy(*_ROUTE, "moment")
-        .agg(F.min("outcome").alias("outcome"))
-        .unionByName(wishes.select(*_ROUTE, "moment").distinct(), allowMissingColumns=True)
-        .select("*", parts)
-        .withColumn("best", F.min("outcome").over(so_far))
-        .where(is_wish & F.col("best").isNotNull())
-        .groupBy(*_ROUTE, "moment")
-        .agg(F.min("best").alias("outcome"))
+        _with_arrivals(parts, first_legs, tasks)
+        .withColumn("landed", F.explode(F.array_distinct(F.array("earliest", "latest"))))
+        .where(all_present("landed") & _before_direct(F.col("landed") + rest))
+        .select(*_WISH, "via", "landed")
     )
 
 
-def _journeys_with_a_change(legs: DataFrame, wishes: DataFrame) -> DataFrame:
-    """For the routes and days that are wished for, when each first leg leaves and the earliest final ``arrival``."""
-    day, days = floor_div(F.col("moment"), LONGEST_WAIT), ["unique_carrier", "origin", "day"]
-    needed = wishes.select(*_ROUTE, F.explode(F.array(day, day + 1)).alias("day")).distinct()
-    first_legs = legs.withColumn("day", day).withColumnRenamed("dest", "via")
-    onward_routes = legs.select(_ROUTE).distinct().withColumnRenamed("origin", "via")
-    ways = needed.join(first_legs.select(*days, "via").distinct(), days).join(onward_routes, onward_routes.columns)
-    changes = staged(ways.join(first_legs, [*days, "via"]).withColumn("ready", F.col("arrival") + TIME_TO_CHANGE))
-    change = ["unique_carrier", "via", "dest", "ready"]
-    second_legs = legs.withColumnRenamed("arrival", "outcome")
-    onward = _best_within(changes.select(change).toDF(*_ROUTE, "moment"), second_legs, LONGEST_WAIT - TIME_TO_CHANGE)
-    return changes.drop("arrival").join(onward.toDF(*change, "arrival"), change).select(legs.columns)
+def _best_journeys(cancelled: DataFrame, legs: DataFrame, tasks: int) -> DataFrame:
+    """For each distinct route and ``moment`` that has a journey, the least ``outcome``: its arrival, then its legs."""
+    spans = _span_parts(cancelled.select(_WISH).distinct(), F.col("moment"), LONGEST_WAIT)
+    wishes = staged(_with_arrivals(spans, legs, tasks).groupBy(_WISH).agg(F.min("earliest").alias("direct")))
+    changes = _span_parts(_first_arrivals(wishes, legs, tasks), F.col("landed") + TIME_TO_CHANGE, _ONWARD_SPAN)
+    second_legs = _in_blocks(legs.withColumnRenamed("origin", "via"), _ONWARD_SPAN)
+    return (
+        wishes.select(*_WISH, "direct", F.lit(1))
+        .union(_with_arrivals(changes, second_legs, tasks).select(*_WISH, "earliest", F.lit(2)))
+        .toDF(*_WISH, "arrival", "legs")
+        .where(all_present("arrival"))
+        .groupBy(_WISH)
+        .agg(F.min(F.struct("arrival", "legs")).alias("outcome"))
+    )
 
 
 def earliest_replacements(timed: DataFrame) -> DataFrame:
@@ -64,16 +116,15 @@ def earliest_replacements(timed: DataFrame) -> DataFrame:
     the cancelled flight's scheduled departure, and a second from 45 minutes to a day after the first arrived.
     """
     timed = staged(timed)
+    tasks = tasks_for(timed)
     cancelled = timed.where("cancelled").withColumn("moment", F.unix_seconds("scheduled_dep"))
     flown = timed.where(is_completed() & (F.col("actual_dep") < F.col("actual_arr")))
-    times = F.unix_seconds("actual_dep").alias("moment"), F.unix_seconds("actual_arr").alias("arrival")
-    legs = flown.select(*_ROUTE, *times).distinct()
-    direct, changing = (
-        journeys.withColumn("outcome", F.struct("arrival", F.lit(number).alias("legs")))
-        for number, journeys in enumerate((legs, _journeys_with_a_change(legs, cancelled)), start=1)
-    )
-    best, arrival = _best_within(cancelled, direct.union(changing), LONGEST_WAIT), F.col("outcome.arrival")
-    return cancelled.join(best, [*_ROUTE, "moment"], "left").select(
+    times = F.unix_seconds("actual_dep").alias("departure"), F.unix_seconds("actual_arr").alias("arrival")
+    legs = _in_blocks(flown.select(*_ROUTE, *times), LONGEST_WAIT).repartition(tasks, *_ROUTE, "block").distinct()
+    # In this order the legs compress well, in storage and in each pass's shuffle.
+    legs = staged(legs.sortWithinPartitions(*_ROUTE, "departure"))
+    best, arrival = _best_journeys(cancelled, legs, tasks), F.col("outcome.arrival")
+    return cancelled.join(best, _WISH, "left").select(
         *("fl_date", *_ROUTE, "scheduled_dep", "scheduled_arr"),
         F.timestamp_seconds(arrival).alias("rebooked_arr"),
         "outcome.legs",

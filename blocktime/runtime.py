@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 BROADCAST_LIMIT_SETTING = "spark.blocktime.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+TASK_ROWS_SETTING = "spark.blocktime.rowsPerTask"
+DEFAULT_TASK_ROWS = 400_000
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What jobs apply for as long as they run.
@@ -151,6 +154,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return measure(checkpointed(rows)).for_join()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks must share ``rows`` for each to hold its part in memory. Counting them should be cheap."""
+    spark = rows.sparkSession
+    each = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, -(-rows.count() // each))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
