@@ -1,5 +1,6 @@
 """The room that the JSON export takes, alone and among the outputs of the jobs that write it."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.jobs.correction import export_json
+from blocktime.operators.correction import assess_flights, corrected_flights
 from blocktime.operators.events import flight_json_lines
 from blocktime.plans import batch, streams
+from tests.builders import flight, flights, values, zone_lookup
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +40,11 @@ def test_all_outputs_of_the_correction_take_less_than_its_json_as_text(spark, me
 
 def test_all_outputs_of_the_three_jobs_take_less_than_the_json_as_text(spark, medium_dir, plain_bytes):
     assert 0 < bytes_below(workspace_of(streams.flights_to_delay_table(spark, medium_dir))) < 0.6 * plain_bytes
+
+
+def test_a_large_task_exports_several_files_that_any_gzip_reader_opens(spark, tmp_path):
+    one = corrected_flights(assess_flights(flights(spark, flight()), zone_lookup(spark)))
+    export_json(spark.range(100_001, numPartitions=1).crossJoin(F.broadcast(one)), str(tmp_path / "export"))
+    files = [gzip.decompress(file.read_bytes()).decode().splitlines() for file in tmp_path.glob("export/part-*")]
+    assert sorted(map(len, files)) == [1, 100_000]
+    assert {line for lines in files for line in lines} == set(values(flight_json_lines(one), "json_line"))
