@@ -11,9 +11,13 @@ from blocktime.errors import JobSetupError
 from blocktime.operators.correction import assess_flights, corrected_flights, rejected_flights
 from blocktime.operators.events import flight_events
 from blocktime.operators.zones import ZoneLookup
-from blocktime.runtime import concurrently, job_settings
+from blocktime.runtime import concurrently, job_settings, session_settings
 from blocktime.sources.tables import clustered_for, read_table, replace_where, require_partitioned
 
+# A task keeps a file open for each of its dates, where it would otherwise sort all its rows in memory first.
+# At the jobs' cost of opening a file, it reads 32 files at most, each of one date.
+_UNSORTED_WRITE = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -53,6 +57,7 @@ def reload_dates(spark: SparkSession, tables: Tables, zones: ZoneLookup, dates:
             lambda: replace_where(marked(corrected), tables.corrected, in_range),
             lambda: replace_where(marked(rejected), tables.rejected_flights, F.col("load_no") == load_no),
         )
-        # The stored flights already lie by date, so their events, ten times their size, need no shuffle.
+        # The stored flights already lie by date, so their events, ten times their size, need no shuffle and no sort.
         stored = read_table(spark, tables.corrected).where(in_range)
-        replace_where(marked(flight_events(stored)), tables.events, in_range)
+        with session_settings(spark, _UNSORTED_WRITE):
+            replace_where(marked(flight_events(stored)), tables.events, in_range)

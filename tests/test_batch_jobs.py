@@ -117,6 +117,23 @@ def test_a_reload_replaces_its_range_and_touches_no_other_file(spark, work):
         assert files_of_first_day() == untouched
 
 
+def test_a_reload_neither_sorts_nor_shuffles_its_events(spark, work, monkeypatch):
+    tables, run_statement, plans = work.tables(flights=layouts.FLIGHTS, **layouts.LOADED_BY_DATE), spark.sql, []
+
+    def explained(statement, args=None, **frames):
+        if statement.startswith("INSERT") and args["table"] == tables.events:
+            plans.append(run_statement(f"EXPLAIN {statement}", args, **frames).first()[0])
+        return run_statement(statement, args, **frames)
+
+    days = [date(2015, 1, day) for day in (1, 2, 3)]
+    replace_rows(flights(spark, *(flight(fl_date=day) for day in days)), tables.flights)
+    monkeypatch.setattr(spark, "sql", explained)
+    reload_dates(spark, tables, zone_lookup(spark), DateRange(), 1)
+    (plan,) = plans
+    assert "Generate" in plan and "Sort [" not in plan and "Exchange" not in plan
+    assert sorted(values(work.rows(tables.events), "fl_date")) == sorted(days * 3)
+
+
 def test_feed_files_are_in_time_order_and_a_rerun_replaces_them(spark, work, medium):
     feeds, table = FileBus(work.path("feeds")), medium.table_name("stored_events")
     export_feed(spark, table, "2015-04-01 00:00:00 UTC", "2015-06-01 00:00:00 UTC", feeds)
