@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import JobSetupError
 from blocktime.functions.instants import HOUR, floor_div, utc_date
-from blocktime.runtime import cached, measure
+from blocktime.runtime import cached, measure, session_settings
 from blocktime.schemas import ddl
 from blocktime.sources import storage
 from blocktime.sources.files import PARQUET_OPTIONS
@@ -167,19 +167,30 @@ def append_batch(rows: DataFrame, table: str, batch_id: str) -> None:
     _insert_overwrite(rows, table, "dynamic", batch_id=batch_id)
 
 
+def _small_partitions(spark: SparkSession) -> dict[str, str]:
+    """Settings under which shuffled rows, cached ones too, are cut by their size and not into a fixed few parts."""
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(64 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+
+
 def append_unseen(rows: DataFrame, table: str, batch_id: str, key: Sequence[str], time_column: str) -> None:
     """:func:`append_batch` for those of the distinct ``rows`` that no other batch has stored.
 
     The table itself remembers what has been seen, so a repeat is recognised however late it comes, and no
     state grows. Repeats agree in ``time_column``, by whose ``hour`` since the epoch the table is partitioned,
     so only the keys of the hours that the batch holds are read. They are looked up among the batch's keys,
-    and are not shuffled if those fit a broadcast.
+    and are not shuffled if those fit a broadcast. A backlog gets more tasks than a small batch, whatever the
+    stream's own number of partitions.
     """
-    key = [*key, time_column]
-    with cached(rows.withColumn("hour", floor_div(F.unix_seconds(time_column), HOUR))) as batch:
+    spark, key = rows.sparkSession, [*key, time_column]
+    hourly = rows.withColumn("hour", floor_div(F.unix_seconds(time_column), HOUR))
+    with session_settings(spark, _small_partitions(spark)), cached(hourly) as batch:
         (hours,) = batch.agg(F.collect_set("hour")).first()
         is_rival = F.col("hour").isin(hours) & ~F.col("batch_id").eqNullSafe(batch_id)
-        stored = read_table(rows.sparkSession, table).where(is_rival)
+        stored = read_table(spark, table).where(is_rival)
         if not stored.isEmpty():
             seen = stored.select(key).join(measure(batch.select(key)).for_join(), key, "left_semi")
             batch = batch.join(seen, key, "left_anti")

@@ -87,6 +87,22 @@ def test_only_the_hours_of_a_batch_are_searched_for_repeats(spark, work):
     assert values(tables.read_table(spark, table).where("batch_id = 'second'"), "notify_time") == [at("10:30")]
 
 
+def test_a_backlog_is_held_in_several_parts_even_if_its_stream_has_one(spark, work, monkeypatch):
+    table, cluster, parts = work.table("cleaned", layouts.CLEANED_FEED), tables.clustered_for, []
+
+    def counted(batch, target):
+        parts.extend(values(batch.groupBy(F.spark_partition_id().alias("part")).count(), "count"))
+        return cluster(batch, target)
+
+    # The payloads are made up for the test: a kilobyte each that hardly compresses.
+    payload = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)), '') AS event_data"
+    backlog = spark.range(60_000).selectExpr("'departed' AS event_type", "timestamp_millis(id) AS notify_time", payload)
+    monkeypatch.setattr(tables, "clustered_for", counted)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        tables.append_unseen(backlog.distinct(), table, "backlog", ["event_type"], "notify_time")
+    assert work.rows(table).count() == sum(parts) == 60_000 and max(parts) < 30_000
+
+
 def test_replacing_all_rows_ignores_the_sessions_overwrite_mode(spark, table):
     tables.append_batch(numbers(spark, 1), table, "a")
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
