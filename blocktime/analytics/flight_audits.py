@@ -11,6 +11,7 @@ from blocktime.functions.instants import DAY, MINUTE, seconds_between
 from blocktime.functions.predicates import all_present, is_finite
 from blocktime.operators.correction import REJECT_REASONS, accepted_flights, flight_columns, with_corrected_times
 from blocktime.operators.frames import one_row, with_costly_columns, with_prefix
+from blocktime.runtime import tasks_for
 from blocktime.schemas import CLOCKS, EVENT_TIME_COLUMNS, FLIGHT_KEY, RAW_FLIGHT
 
 # A reported distance is suspect if it is further than this from the great circle.
@@ -53,9 +54,14 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def duplicate_flights(flights: DataFrame) -> DataFrame:
-    """Flights that are reported more than once. ``versions`` is 1 if the reports are mere copies."""
+    """Flights that are reported more than once. ``versions`` is 1 if the reports are mere copies.
+
+    Nearly all reports differ, so counting them before the shuffle would hold a scan's whole part in memory and
+    save nothing. They are dealt out by flight first, which serves both groupings, to more tasks the more there are.
+    """
     return (
         flights.where(all_present(*FLIGHT_KEY))
+        .repartition(tasks_for(flights), *FLIGHT_KEY)
         .groupBy(*RAW_FLIGHT)
         .count()
         .groupBy(*FLIGHT_KEY)

@@ -13,7 +13,7 @@ from blocktime.operators.flight_lines import invalid_lines, parse_flight_lines
 from blocktime.operators.messages import parse_messages, usable_messages
 from blocktime.plans import audits, batch, reports, reports_sql, stages, stages_sql, streams
 from blocktime.plans.catalog import plans_in
-from blocktime.runtime import BROADCAST_LIMIT_SETTING, session_settings, staged
+from blocktime.runtime import BROADCAST_LIMIT_SETTING, TASK_ROWS_SETTING, session_settings, staged
 from blocktime.sources import layouts
 from blocktime.sources.tables import append_batch
 from tests.builders import values
@@ -84,6 +84,14 @@ def test_one_busy_date_of_the_status_table_is_written_by_several_tasks(spark, me
     assert sum("fl_date=2015-06-02" in name for name in files) > 1
 
 
+def test_duplicates_are_counted_after_one_shuffle_in_tasks_of_bounded_size(spark, medium, medium_dir, explain):
+    with session_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        found = audits.duplicate_flights(spark, medium_dir)
+    after_shuffle, before_shuffle = explain(found).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+    assert found.rdd.getNumPartitions() >= medium.read("flights").count() / 500
+
+
 def test_rows_that_one_task_staged_in_small_groups_are_read_by_several(spark):
     rows = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text")
     whole, in_groups = staged(rows), staged(rows, row_group_bytes=64 << 10)
