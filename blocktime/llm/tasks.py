@@ -1,6 +1,8 @@
 """Running numpy and Arrow code inside Spark tasks, a bounded number of rows at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -60,13 +62,25 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_batches([_as_batch(columns, layout)]))
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. An idle worker would otherwise keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` over the batches of each partition."""
     ship_library(rows.sparkSession)
     layout = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in work(batches)), schema)
+
+    def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, layout) for columns in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(each_partition, schema)
 
 
 def map_groups(

@@ -41,6 +41,8 @@ JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A key that is repeated inside a nested JSON value does not make its line malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch on its way to Python is held several times outside the heap, and 10,000 documents are a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5500k",
 }
 
 # For a session that runs nothing else. The jobs give the same results in any other, only more slowly.

@@ -7,8 +7,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blocktime.llm.tasks import small_table, text_slices, whole_runs
+from blocktime.llm.tasks import map_batches, small_table, text_slices, whole_runs
 from blocktime.llm.training_samples import sample_per_label
+from blocktime.runtime import staged
 from tests.builders import values
 
 
@@ -30,6 +31,13 @@ def test_slices_hold_every_text_and_exceed_their_limit_by_one_at_most(texts, lim
     assert sum(slices, []) == texts and all(len("".join(part[:-1]).encode()) <= limit for part in slices)
 
 
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    texts = spark.range(3_000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    sizes = map_batches(texts, lambda batches: (([len(part)], [part.nbytes]) for part in batches), "n long, size long")
+    counts, sizes = zip(*values(staged(sizes), "n", "size"))
+    assert sum(counts) == 3_000 and max(sizes) < 6 << 20
+
+
 def test_a_sample_is_bounded_and_depends_on_neither_copies_nor_partitions(spark):
     rows = [("many", str(number)) for number in range(5000)] + [("few", "a"), ("few", "b"), ("one", "c")]
 
