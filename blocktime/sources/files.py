@@ -17,9 +17,9 @@ PARQUET_OPTIONS = {
     "parquet.column.statistics.enabled#event_data": "false",
 }
 
-# JSON lines repeat their keys, so even the fastest level saves most of their room. Readers cannot split a gzip
+# JSON lines repeat their keys, so compression saves most of their room. Readers cannot split a gzip
 # file, so each is kept short enough for one task.
-COMPRESSED_TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+COMPRESSED_TEXT_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 _SUFFIXES = {"text": "txt"}
 
